@@ -7,6 +7,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Checkpoint files go once no DataFrame reads them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a call site for every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # ASCII cleaning needs no ICU tables, and loading them costs every JVM several seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
