@@ -180,3 +180,18 @@ def silhouettes(points, labels, squared):
             a, b = distances[row, labels == label].sum() / ((labels == label).sum() - 1), min(others)
             scores[row] = (b - a) / max(a, b) if max(a, b) else 0
     return scores
+
+
+def daily_kmeans(changes, start_rows):
+    """``(cluster_id, bucket, weight, mass)`` after one update per day on which changes were received."""
+    corpus = Corpus((change["text"] for change in changes), [row["bucket"] for row in start_rows])
+    days = np.array([change["received_at"].date() for change in changes])
+    ids, centroids = corpus.centroids(start_rows)
+    masses = np.ones(len(ids))
+    for day in sorted(set(days)):
+        points = corpus.counts[days == day]
+        membership = nearest(points, centroids)[0] == np.arange(len(ids))[:, None]
+        totals = masses[:, None] / 2 * centroids + membership @ points
+        masses = masses / 2 + membership.sum(axis=1)
+        centroids = totals / masses[:, None]
+    return [(*entry, masses[ids.index(entry[0])]) for entry in corpus.entries(ids, centroids)]

@@ -105,16 +105,22 @@ class ClusterTree:
         return totals.join(small_table(vectors.sparkSession, kinds, "cluster_id bigint, is_leaf boolean"), "cluster_id")
 
 
-def fit_bisecting(vectors: DataFrame, k: int, iterations: int = 20, seed: int = DEFAULT_SEED) -> ClusterTree:
-    """Fit a tree of ``k`` leaves, with up to ``iterations`` per split. Equal vectors can't be split."""
+def fit_bisecting(
+    vectors: DataFrame, k: int, iterations: int = 20, seed: int = DEFAULT_SEED, spare_levels: int = 0
+) -> ClusterTree:
+    """Fit a tree of ``k`` leaves, with up to ``iterations`` per split. Equal vectors can't be split.
+
+    MLlib splits a whole level at a time, tight clusters as well as loose ones. With ``spare_levels``
+    the tree is grown that much deeper, and only the splits that lower the error most are kept.
+    """
     _check_arguments(k, iterations)
     spark = vectors.sparkSession
     limit = size_limit(spark, MAX_MODEL_CELLS)
     buckets = buckets_in_use(vectors, limit)
-    affordable = min(k, limit // len(buckets) // 2) if buckets is not None and len(buckets) else 0
-    if affordable > 1:
+    affordable = min(k << spare_levels, limit // len(buckets) // 2) if buckets is not None and len(buckets) else 0
+    if min(k, affordable) > 1:
         model = BisectingKMeans(k=affordable, maxIter=iterations, seed=seed).fit(_as_features(vectors, buckets))
-        tree = _read_tree(spark, model, buckets)
+        tree = _read_tree(spark, model, buckets, k)
     else:
         mean = _overall_mean(vectors)
         tree = ClusterTree(mean, frozenset([ROOT] if mean else []))
@@ -146,27 +152,34 @@ def _split_leaves(
     return ClusterTree(Centroids.from_vectors(centres), frozenset(node_ids))
 
 
-def _read_tree(spark: SparkSession, model: BisectingKMeansModel, buckets: np.ndarray) -> ClusterTree:
-    """MLlib shows a model's inner nodes only in its saved form."""
+def _read_tree(spark: SparkSession, model: BisectingKMeansModel, buckets: np.ndarray, k: int) -> ClusterTree:
+    """The model's best splits, up to ``k`` leaves. MLlib shows inner nodes only in its saved form."""
     folder = new_folder(spark, "bisecting-model")
     model.save(folder)
     saved = spark.read.parquet(f"{folder}/data/data")
-    nodes = saved.select("index", "children", vector_to_array(F.col("center")).alias("centre")).toArrow()
+    nodes = saved.select("index", "children", "cost", vector_to_array(F.col("center")).alias("centre")).toArrow()
     indexes = nodes["index"].to_pylist()
-    children = dict(zip(indexes, nodes["children"].to_pylist()))
+    children, cost = (dict(zip(indexes, nodes[name].to_pylist())) for name in ("children", "cost"))
+
+    def halves(index: int) -> list[int]:
+        """A failed split leaves a single child, which stands for the same cluster."""
+        return halves(children[index][0]) if len(children[index]) == 1 else children[index]
+
+    def gain(node_id: int) -> float:
+        return cost[placed[node_id]] - sum(cost[half] for half in halves(placed[node_id]))
+
     (root,) = set(indexes).difference(*children.values())
+    placed = {ROOT: root}
+    for _ in range(k - 1):
+        divisible = [node_id for node_id, index in placed.items() if 2 * node_id not in placed and halves(index)]
+        if not divisible:
+            break
+        best = max(divisible, key=gain)
+        placed[2 * best], placed[2 * best + 1] = halves(placed[best])
 
-    placed, pending = {}, [(ROOT, root)]
-    while pending:
-        node_id, index = pending.pop()
-        placed[node_id] = nodes["centre"][indexes.index(index)].values.to_numpy()
-        # A failed split leaves a node with a single child, which stands for the same cluster.
-        while len(children[index]) == 1:
-            (index,) = children[index]
-        pending.extend((2 * node_id + side, child) for side, child in enumerate(children[index]))
     ids = sorted(placed)
-    matrix = CentroidMatrix(pa.array(ids, pa.int64()), buckets, np.array([placed[node_id] for node_id in ids]))
-    return ClusterTree(Centroids.from_matrix(spark, matrix), frozenset(ids))
+    centres = np.array([nodes["centre"][indexes.index(placed[node_id])].values for node_id in ids])
+    return ClusterTree(Centroids.from_matrix(spark, CentroidMatrix(pa.array(ids), buckets, centres)), frozenset(ids))
 
 
 def _as_features(vectors: DataFrame, used: np.ndarray) -> DataFrame:
