@@ -1,5 +1,7 @@
 """Building small DataFrames and comparing results."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -98,3 +100,9 @@ def assert_same_rows(actual, expected):
     )
     assert [(left, right) for left, right in zip(actual, expected) if not _close(left, right)][:3] == []
     assert len(actual) == len(expected)
+
+
+def physical_plan(frame):
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()

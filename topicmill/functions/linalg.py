@@ -17,12 +17,20 @@ COSINE = "cosine"
 # Differences below this share of the operands are floating-point noise, so they count as ties or zero.
 NOISE = 1e-12
 
-# Feature spaces up to this width are multiplied as dense matrices.
-_DENSE_WIDTH = 256
+# Vectors that fill more than this share of their feature space are multiplied as dense matrices.
+_DENSE_SHARE = 0.2
 
 # The most distances that a task holds at a time.
 _CHUNK_CELLS = 1 << 18
 
+# A batch of vectors: the lists of their buckets and of their weights.
+Vectors = tuple[pa.ListArray, pa.ListArray]
+
+
+def check_metric(metric: str) -> None:
+    if metric not in (EUCLIDEAN, COSINE):
+        raise ValueError(f"metric must be {EUCLIDEAN!r} or {COSINE!r}, not {metric!r}")
+
 
 class CentroidMatrix:
     """Centroids in id order, as dense rows over an ascending list of buckets."""
@@ -31,7 +39,7 @@ class CentroidMatrix:
         self.ids = ids
         self.buckets = buckets
         self.weights = weights
-        self.sq_norms = np.einsum("ij,ij->i", weights, weights)
+        self.sq_norms = _sq_lengths(weights)
 
     def __len__(self) -> int:
         return len(self.ids)
@@ -46,11 +54,16 @@ class CentroidMatrix:
         weights[pc.index_in(table["cluster_id"], ids).to_numpy(), columns] = table["weight"].to_numpy()
         return cls(ids, buckets, weights)
 
-    def widened(self, buckets: np.ndarray) -> "CentroidMatrix":
-        """The same centroids over an ascending superset of their buckets."""
+    def at(self, buckets: np.ndarray) -> np.ndarray:
+        """The weights with one column per given bucket."""
+        found, positions = locate(self.buckets, buckets)
         weights = np.zeros((len(self), len(buckets)))
-        weights[:, np.searchsorted(buckets, self.buckets)] = self.weights
-        return CentroidMatrix(self.ids, buckets, weights)
+        weights[:, found] = self.weights.take(positions[found], axis=1)
+        return weights
+
+    def split(self, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weights ``at`` the given buckets, and each centroid's squared length in all other buckets."""
+        return self.at(buckets), _sq_lengths(self.weights[:, ~np.isin(self.buckets, buckets)])
 
     def parts(self) -> tuple:
         """The constructor's arguments, which can be broadcast to executors that lack this class."""
@@ -75,53 +88,60 @@ class SparseRows:
         self.weights = weights.flatten().to_numpy()
         self.lengths = buckets.value_lengths().to_numpy()
         self.sq_norms = reduce_rows(np.add, np.square(self.weights), self.lengths)
+        self._dense = None
+        if len(self.weights) > _DENSE_SHARE * len(self) * (self.buckets.max(initial=0) + 1.0):
+            self._dense = np.zeros((len(self), len(self.buckets)))
+            self._dense[np.repeat(np.arange(len(self)), self.lengths), self.columns] = self.weights
 
     def __len__(self) -> int:
         return len(self.lengths)
 
-    def dots(self, matrix: CentroidMatrix) -> np.ndarray:
-        """The dot product of every vector with every centroid."""
-        found, positions = locate(matrix.buckets, self.buckets)
-        centroids = np.zeros((len(matrix), len(self.buckets)))
-        centroids[:, found] = matrix.weights[:, positions[found]]
-        if self.buckets.max(initial=0) < _DENSE_WIDTH:
-            vectors = np.zeros((len(self), len(self.buckets)))
-            vectors[np.repeat(np.arange(len(self)), self.lengths), self.columns] = self.weights
-            return vectors @ centroids.T
-        dots = np.empty((len(self), len(matrix)))
-        for position, centroid in enumerate(centroids):
-            dots[:, position] = reduce_rows(np.add, centroid.take(self.columns) * self.weights, self.lengths)
-        return dots
-
     def sq_distances(self, matrix: CentroidMatrix) -> np.ndarray:
         """The squared Euclidean distance of every vector to every centroid."""
-        return _sq_distance(self.sq_norms[:, None] + matrix.sq_norms, self.dots(matrix))
+        sq_norms, dots, centroid_sq_norms = self._products(matrix, centred=True)
+        return _sq_distance(sq_norms[:, None] + centroid_sq_norms, dots)
 
     def nearest(self, matrix: CentroidMatrix, metric: str = EUCLIDEAN) -> Nearest:
         """Each vector's closest centroid; the first one wins a tie."""
-        dots = self.dots(matrix)
+        sq_norms, dots, centroid_sq_norms = self._products(matrix, centred=metric != COSINE)
         if metric == COSINE:
-            cost = -ratio(dots, np.sqrt(matrix.sq_norms))
-            scale = np.sqrt(self.sq_norms)
+            cost, scale = -ratio(dots, np.sqrt(centroid_sq_norms)), np.sqrt(sq_norms)
         else:
-            cost = matrix.sq_norms - 2 * dots
-            scale = self.sq_norms
+            cost, scale = centroid_sq_norms - 2 * dots, sq_norms
         best = cost.min(axis=1)
         position = (cost <= (best + NOISE * (scale + np.abs(best)))[:, None]).argmax(axis=1)
-        dot, centroid_sq_norm = dots[np.arange(len(self)), position], matrix.sq_norms[position]
-        return Nearest(
-            position,
-            _sq_distance(self.sq_norms + centroid_sq_norm, dot),
-            ratio(dot, np.sqrt(self.sq_norms * centroid_sq_norm)),
-        )
-
-    def sums(self, position: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Add up the vectors by cluster: the cluster, column and value of every non-zero sum."""
-        width = max(len(self.buckets), 1)
+
+        if self._dense is None:
+            dot = dots[np.arange(len(self)), position]
+            sq_dist = _sq_distance(sq_norms + centroid_sq_norms[position], dot)
+        else:
+            shared, elsewhere = matrix.split(self.buckets)
+            dot, sq_dist = np.vecdot(self._dense, shared[position]), _sq_lengths(self._dense - shared[position])
+            sq_dist += elsewhere[position]
+            sq_dist[sq_dist <= NOISE**2 * self.sq_norms] = 0
+        return Nearest(position, sq_dist, ratio(dot, np.sqrt(self.sq_norms * matrix.sq_norms[position])))
+
+    def _products(self, matrix: CentroidMatrix, centred: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The vectors' squared lengths, their dot products with all centroids, and the centroids' squared lengths.
+
+        Dense data may lie far from the origin, where these terms would cancel out in a distance.
+        With ``centred`` it is measured from the middle of the centroids instead.
+        """
+        if self._dense is not None:
+            shared, elsewhere = matrix.split(self.buckets)
+            origin = np.median(shared, axis=0) if centred and len(matrix) else 0
+            vectors, centroids = self._dense - origin, shared - origin
+            return _sq_lengths(vectors), vectors @ centroids.T, _sq_lengths(centroids) + elsewhere
+        dots = np.empty((len(self), len(matrix)))
+        for position, centroid in enumerate(matrix.at(self.buckets)):
+            dots[:, position] = reduce_rows(np.add, centroid.take(self.columns) * self.weights, self.lengths)
+        return self.sq_norms, dots, matrix.sq_norms
+
+    def sums(self, position: np.ndarray, clusters: int) -> np.ndarray:
+        """Add up the vectors by cluster: one row per cluster, and one column per entry of ``buckets``."""
+        width = len(self.buckets)
         cells = np.repeat(position * width, self.lengths) + self.columns
-        totals = np.bincount(cells, self.weights, clusters * width)
-        used = np.flatnonzero(totals != 0)
-        return used // width, used % width, totals[used]
+        return np.bincount(cells, self.weights, clusters * width).reshape(clusters, width)
 
 
 def chunks(buckets: pa.ListArray, weights: pa.ListArray, clusters: int) -> Iterator[SparseRows]:
@@ -131,6 +151,17 @@ def chunks(buckets: pa.ListArray, weights: pa.ListArray, clusters: int) -> Itera
         yield SparseRows(buckets.slice(start, step), weights.slice(start, step))
 
 
+def count_runs(ascending: pa.ListArray) -> Vectors:
+    """Turn sorted lists of buckets, in which a bucket may repeat, into vectors of their counts."""
+    values, bounds = ascending.flatten().to_numpy(), np.append(0, np.cumsum(ascending.value_lengths().to_numpy()))
+    is_start = np.ones(len(values) + 1, bool)
+    is_start[1:-1] = values[1:] != values[:-1]
+    is_start[bounds] = True
+    starts = np.flatnonzero(is_start)
+    lengths = np.diff(np.searchsorted(starts, bounds))
+    return as_lists(values[starts[:-1]], lengths), as_lists(np.diff(starts).astype(float), lengths)
+
+
 def reduce_rows(operation: np.ufunc, values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Fold the values of each row, given back to back; an empty row gives 0."""
     result = np.zeros(len(lengths))
@@ -147,10 +178,11 @@ def locate(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.nd
     return found, positions
 
 
-def renumber(buckets: pa.Array, ascending: np.ndarray) -> np.ndarray:
-    """The position of each bucket in an ascending array that holds them all."""
-    encoded = pc.dictionary_encode(buckets)
-    return np.searchsorted(ascending, encoded.dictionary.to_numpy()).astype(np.int32)[encoded.indices.to_numpy()]
+def renumber(buckets: pa.ListArray, ascending: np.ndarray) -> pa.ListArray:
+    """Replace each bucket by its position in an ascending array that holds them all."""
+    encoded = pc.dictionary_encode(buckets.flatten())
+    positions = np.searchsorted(ascending, encoded.dictionary.to_numpy()).astype(np.int32)
+    return as_lists(positions[encoded.indices.to_numpy()], buckets.value_lengths().to_numpy())
 
 
 def ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
@@ -163,6 +195,10 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
 
+def _sq_lengths(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", rows, rows)
+
+
 def _sq_distance(sq_norm_sums: np.ndarray, dots: np.ndarray) -> np.ndarray:
     difference = sq_norm_sums - 2 * dots
     return np.where(difference > NOISE * sq_norm_sums, difference, 0.0)

@@ -4,6 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NUM_FEATURES = 1 << 20
+
+# The widest hashed space. It bounds every per-bucket table that is collected or broadcast.
+MAX_FEATURES = 1 << 22
+
 DEFAULT_SEED = 42
 
 
@@ -42,10 +46,17 @@ def bucket_of(term: Column, num_features: int = NUM_FEATURES) -> Column:
 
     This agrees with Spark's RDD-based HashingTF on the JVM, but not with ``pyspark.ml``'s.
     """
+    if not 1 <= num_features <= MAX_FEATURES:
+        raise ValueError(f"num_features must be between 1 and {MAX_FEATURES}, not {num_features}")
     # Coalescing tells Spark that buckets are never null, so it sorts them as primitives.
     return F.coalesce(F.pmod(F.hash(term), F.lit(num_features)), F.lit(0))
 
 
+def token_buckets(line: Column, num_features: int = NUM_FEATURES) -> Column:
+    """The bucket of each token of a line."""
+    return F.transform(tokens(line), lambda token: bucket_of(token, num_features))
+
+
 def draw_key(value: Column, seed: int = DEFAULT_SEED) -> Column:
     """A repeatable pseudo-random sort key: the hex MD5 of the seed, a colon and the value."""
     return F.md5(F.concat(F.lit(f"{seed}:"), value.cast("string")))

@@ -4,9 +4,15 @@ A vector is two aligned array columns: ``buckets``, ascending, and their non-zer
 The zero vector is two empty arrays.
 """
 
-from pyspark.sql import Column
+from collections.abc import Callable
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.functions.linalg import Vectors
+
 VECTOR = ("buckets", "weights")
 
 # An extra bucket given to every vector. Aggregating it counts the vectors in the same pass that
@@ -14,6 +20,47 @@ VECTOR = ("buckets", "weights")
 TALLY_BUCKET = -1
 
 
+class VectorSource(NamedTuple):
+    """Where a Python call gets its vectors: the columns that it is sent, and how to decode a batch of them.
+
+    Decoding within the call that uses the vectors saves them a trip from Python to the JVM and back.
+    """
+
+    columns: list[Column]
+    decode: Callable[..., Vectors]
+
+    @classmethod
+    def stored(cls) -> "VectorSource":
+        """The vectors in the ``buckets`` and ``weights`` columns."""
+        return cls([F.col(name) for name in VECTOR], lambda buckets, weights: (buckets, weights))
+
+    def map(self, function: Callable[[pa.ListArray, pa.ListArray], pa.Array], result_type) -> Column:
+        """Apply a function to the buckets and weights of each Arrow batch."""
+        decode = self.decode
+
+        @F.arrow_udf(result_type)
+        def over_vectors(*batch: pa.Array) -> pa.Array:
+            return function(*decode(*batch))
+
+        return over_vectors(*self.columns)
+
+    def add_to(self, frame: DataFrame) -> DataFrame:
+        """Put the vectors into the ``buckets`` and ``weights`` columns."""
+        packed = self.map(
+            lambda *lists: pa.StructArray.from_arrays(lists, VECTOR), "struct<buckets:array<int>, weights:array<double>>"
+        )
+        return with_fields(frame, packed, VECTOR)
+
+
+def with_fields(frame: DataFrame, struct: Column, names: tuple[str, ...]) -> DataFrame:
+    """Add or replace columns by the fields of a costly struct, which is computed exactly once.
+
+    Spark copies an expression into every filter on its result, but not through a generator.
+    """
+    unpacked = frame.withColumn("_struct", F.explode(F.array(struct)))
+    return unpacked.withColumns({name: F.col(f"_struct.{name}") for name in names}).drop("_struct")
+
+
 def sq_norm(weights: Column | str = "weights") -> Column:
     """The squared Euclidean length."""
     return F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight * weight)

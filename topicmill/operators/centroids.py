@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from topicmill.functions.linalg import COSINE, EUCLIDEAN, CentroidMatrix, as_lists
-from topicmill.functions.vectors import TALLY_BUCKET, VECTOR, entries
-from topicmill.operators.distances import BroadcastPlan, TiledPlan
+from topicmill.functions.linalg import EUCLIDEAN, CentroidMatrix, as_lists, check_metric
+from topicmill.functions.vectors import TALLY_BUCKET, VECTOR, VectorSource, entries
+from topicmill.operators.distances import ASSIGNMENT, BroadcastPlan, TiledPlan
+from topicmill.operators.features import TextFeatures
 from topicmill.operators.relational import number_rows
 from topicmill.operators.vectors import distinct_vectors, vector_means
 from topicmill.runtime import MAX_MODEL_CELLS, materialize, size_limit
@@ -98,23 +99,25 @@ class Centroids:
         rows = self.vectors().select("cluster_id", F.inline_outer(F.arrays_zip(*VECTOR)).alias("bucket", "weight"))
         return rows.fillna(0, ["bucket", "weight"])
 
-    def assign(self, vectors: DataFrame, metric: str = EUCLIDEAN) -> DataFrame:
+    def assign(self, frame: DataFrame, features: TextFeatures | None = None, metric: str = EUCLIDEAN) -> DataFrame:
         """Add the ``cluster_id`` of each vector's best centroid, and its ``sq_dist`` and ``cosine`` to it.
 
-        The best centroid is the nearest one, or with ``COSINE`` the one at the smallest angle. The
-        cosine with a zero vector is 0. Without any centroid all three columns are null.
+        With ``features`` the rows are texts, whose vectors are made on the fly. The best centroid is
+        the nearest one, or with ``COSINE`` the one at the smallest angle. The cosine with a zero
+        vector is 0. Without any centroid all three columns are null.
         """
-        if metric not in (EUCLIDEAN, COSINE):
-            raise ValueError(f"metric must be {EUCLIDEAN!r} or {COSINE!r}, not {metric!r}")
-        types = {"cluster_id": self._plan.id_type, "sq_dist": "double", "cosine": "double"}
+        check_metric(metric)
         if not self.count:
-            return vectors.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
-        scored = self._plan.with_nearest(vectors, metric)
-        return scored.withColumns({name: F.col(f"nearest.{name}") for name in types}).drop("nearest")
+            types = zip(ASSIGNMENT, [self._plan.id_type, "double", "double"])
+            return frame.withColumns({name: F.lit(None).cast(kind) for name, kind in types})
+        return self._plan.assign(frame, self._source(features), metric)
 
-    def with_distances(self, vectors: DataFrame) -> DataFrame:
+    def with_distances(self, frame: DataFrame, features: TextFeatures | None = None) -> DataFrame:
         """Add ``distances``: ``(cluster_id, sq_dist)`` for every centroid, in id order."""
-        return self._plan.with_distances(vectors)
+        return self._plan.with_distances(frame, self._source(features))
+
+    def _source(self, features: TextFeatures | None) -> VectorSource:
+        return features.source(self.spark) if features else VectorSource.stored()
 
     def moved_to_means(self, assigned: DataFrame) -> "Centroids":
         """Move each centroid to the mean of the vectors assigned to it; one without any stays put."""

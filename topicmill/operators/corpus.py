@@ -25,9 +25,8 @@ def normalize(texts: DataFrame, unicode: bool = False, min_words: int = MIN_WORD
 
 def prepare(texts: DataFrame, unicode: bool = False, min_words: int = MIN_WORDS) -> DataFrame:
     """Keep the rows whose ``text`` is long enough, with that text cleaned. Works on streams too."""
-    return normalize(texts, unicode, min_words).where("kept").drop("n_words", "kept").withColumnRenamed(
-        "clean_text", "text"
-    )
+    kept = normalize(texts, unicode, min_words).where("kept")
+    return kept.drop("n_words", "kept").withColumnRenamed("clean_text", "text")
 
 
 def prepare_reviews(reviews: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -35,7 +34,7 @@ def prepare_reviews(reviews: DataFrame, columns: Sequence[str] = ()) -> DataFram
 
     Rows that share a review_id are copies. They collapse within each task before the shuffle.
     """
-    return prepare(reviews.select("review_id", *columns, "text")).distinct()
+    return prepare(reviews.select("review_id", *columns, "text")).dropDuplicates(["review_id"])
 
 
 def prepare_changes(changes: DataFrame, columns: Sequence[str] = ()) -> DataFrame:

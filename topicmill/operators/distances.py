@@ -9,15 +9,16 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from topicmill.functions.linalg import COSINE, NOISE, CentroidMatrix, as_lists, chunks
-from topicmill.functions.vectors import VECTOR, sq_norm
+from topicmill.functions.vectors import VectorSource, with_fields
 from topicmill.operators.relational import number_rows
 from topicmill.runtime import ROWS_PER_TASK, materialize
 
+ASSIGNMENT = ("cluster_id", "sq_dist", "cosine")
 ROW_ID = "_row"
 
 
@@ -25,7 +26,7 @@ def nearest_in_batch(buckets: pa.Array, weights: pa.Array, matrix: CentroidMatri
     """``(cluster_id, sq_dist, cosine)`` of each vector's best centroid."""
     pieces = [rows.nearest(matrix, metric) for rows in chunks(buckets, weights, len(matrix))]
     position, sq_dist, cosine = (pa.array(np.concatenate(column)) for column in zip(*pieces))
-    return pa.StructArray.from_arrays([matrix.ids.take(position), sq_dist, cosine], ["cluster_id", "sq_dist", "cosine"])
+    return pa.StructArray.from_arrays([matrix.ids.take(position), sq_dist, cosine], ASSIGNMENT)
 
 
 def distances_in_batch(buckets: pa.Array, weights: pa.Array, matrix: CentroidMatrix) -> pa.ListArray:
@@ -51,21 +52,17 @@ class BroadcastPlan:
         self.matrix = matrix
         self.id_type = id_type
 
-    def with_nearest(self, vectors: DataFrame, metric: str) -> DataFrame:
-        return self._apply(vectors, "nearest", _nearest_type(self.id_type), nearest_in_batch, metric)
+    def assign(self, frame: DataFrame, source: VectorSource, metric: str) -> DataFrame:
+        nearest = self._measure(frame, source, _nearest_type(self.id_type), nearest_in_batch, metric)
+        return with_fields(frame, nearest, ASSIGNMENT)
 
-    def with_distances(self, vectors: DataFrame) -> DataFrame:
-        return self._apply(vectors, "distances", _distances_type(self.id_type), distances_in_batch)
+    def with_distances(self, frame: DataFrame, source: VectorSource) -> DataFrame:
+        distances = self._measure(frame, source, _distances_type(self.id_type), distances_in_batch)
+        return with_fields(frame, F.struct(distances.alias("distances")), ("distances",))
 
-    def _apply(self, vectors: DataFrame, name: str, result_type: str, measure, *options) -> DataFrame:
-        shared = vectors.sparkSession.sparkContext.broadcast(self.matrix.parts())
-
-        @F.arrow_udf(result_type)
-        def score(buckets: pa.Array, weights: pa.Array) -> pa.Array:
-            return measure(buckets, weights, CentroidMatrix(*shared.value), *options)
-
-        # Declared non-deterministic only so that Spark never copies the call into a filter.
-        return vectors.withColumn(name, score.asNondeterministic()(*VECTOR))
+    def _measure(self, frame: DataFrame, source: VectorSource, result_type: str, measure, *options) -> Column:
+        shared = frame.sparkSession.sparkContext.broadcast(self.matrix.parts())
+        return source.map(lambda *vectors: measure(*vectors, CentroidMatrix(*shared.value), *options), result_type)
 
 
 class TiledPlan:
@@ -78,42 +75,38 @@ class TiledPlan:
         self.blocks = math.ceil(clusters / clusters_per_block)
         self.id_type = table.schema["cluster_id"].dataType
 
-    def with_nearest(self, vectors: DataFrame, metric: str) -> DataFrame:
-        scored = self._apply(vectors, _nearest_type(self.id_type), nearest_in_batch, metric)
+    def assign(self, frame: DataFrame, source: VectorSource, metric: str) -> DataFrame:
+        scored = self._with_tiles(frame, source, _nearest_type(self.id_type), nearest_in_batch, metric)
         if metric == COSINE:
             floor = F.array_max("_tiles.cosine") - NOISE
             tied = F.filter("_tiles", lambda tile: tile["cosine"] >= floor)
         else:
-            ceiling = F.array_min("_tiles.sq_dist") * (1 + NOISE) + NOISE * sq_norm()
+            ceiling = F.array_min("_tiles.sq_dist") * (1 + NOISE)
             tied = F.filter("_tiles", lambda tile: tile["sq_dist"] <= ceiling)
-        return scored.withColumn("nearest", F.array_min(tied)).drop("_tiles")
+        return with_fields(scored, F.array_min(tied), ASSIGNMENT).drop("_tiles")
 
-    def with_distances(self, vectors: DataFrame) -> DataFrame:
-        scored = self._apply(vectors, _distances_type(self.id_type), distances_in_batch)
+    def with_distances(self, frame: DataFrame, source: VectorSource) -> DataFrame:
+        scored = self._with_tiles(frame, source, _distances_type(self.id_type), distances_in_batch)
         return scored.withColumn("distances", F.sort_array(F.flatten("_tiles"))).drop("_tiles")
 
-    def _apply(self, vectors: DataFrame, result_type: str, measure, *options) -> DataFrame:
+    def _with_tiles(self, frame: DataFrame, source: VectorSource, result_type: str, measure, *options) -> DataFrame:
         """Add ``_tiles``, which holds the result of ``measure`` for each block."""
-        rows = with_row_ids(vectors)
-        cores = vectors.sparkSession.sparkContext.defaultParallelism
+        rows, decode = with_row_ids(frame), source.decode
+        cores = frame.sparkSession.sparkContext.defaultParallelism
         shards = max(math.ceil(rows.count() / ROWS_PER_TASK), math.ceil(cores / self.blocks))
         vector_side = rows.select(
-            F.pmod(F.hash(ROW_ID), F.lit(shards)).alias("shard"),
-            F.explode(F.sequence(F.lit(0), F.lit(self.blocks - 1))).alias("block"),
-            ROW_ID,
-            *VECTOR,
-        )
+            F.pmod(F.hash(ROW_ID), F.lit(shards)).alias("shard"), ROW_ID, F.struct(*source.columns).alias("encoded")
+        ).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(self.blocks - 1))))
         centroid_side = self.blocked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
 
         def score(shard: pa.Table, block: pa.Table) -> pa.Table:
-            buckets, weights = (shard[name].combine_chunks() for name in VECTOR)
-            result = measure(buckets, weights, CentroidMatrix.from_entries(block), *options)
-            return pa.table({ROW_ID: shard[ROW_ID], "tile": result})
+            vectors = decode(*shard["encoded"].combine_chunks().flatten())
+            return pa.table([shard[ROW_ID], measure(*vectors, CentroidMatrix.from_entries(block), *options)], [ROW_ID, "tile"])
 
         pairs = vector_side.groupBy("shard", "block").cogroup(centroid_side.groupBy("shard", "block"))
         tiles = pairs.applyInArrow(score, f"{ROW_ID} bigint, tile {result_type}")
         gathered = tiles.groupBy(ROW_ID).agg(F.collect_list("tile").alias("_tiles"))
-        return rows.join(gathered, ROW_ID).select(*vectors.columns, "_tiles")
+        return rows.join(gathered, ROW_ID).select(*frame.columns, "_tiles")
 
 
 def with_row_ids(vectors: DataFrame) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.functions.linalg import CentroidMatrix, as_lists, renumber
+from topicmill.functions.linalg import CentroidMatrix, renumber
 from topicmill.functions.text import DEFAULT_SEED
-from topicmill.functions.vectors import VECTOR
+from topicmill.functions.vectors import VECTOR, VectorSource
 from topicmill.operators.centroids import Centroids, first_vectors, mean_centroids
 from topicmill.operators.lloyd import Lloyd
 from topicmill.operators.relational import small_table
@@ -186,14 +186,12 @@ def _as_features(vectors: DataFrame, used: np.ndarray) -> DataFrame:
     """The vectors as MLlib sparse vectors over the ``used`` buckets."""
     shared = vectors.sparkSession.sparkContext.broadcast(used)
 
-    @F.arrow_udf(VectorUDT())
-    def sparse_vector(buckets: pa.Array, weights: pa.Array) -> pa.Array:
-        rows = len(buckets)
-        indices = as_lists(renumber(buckets.flatten(), shared.value), buckets.value_lengths().to_numpy())
-        fields = [pa.array(np.zeros(rows, np.int8)), pa.array(np.full(rows, len(shared.value), np.int32))]
-        return pa.StructArray.from_arrays([*fields, indices, weights], ["type", "size", "indices", "values"])
+    def sparse_vectors(buckets: pa.ListArray, weights: pa.ListArray) -> pa.StructArray:
+        kind, size = np.zeros(len(buckets), np.int8), np.full(len(buckets), len(shared.value), np.int32)
+        fields = [kind, size, renumber(buckets, shared.value), weights]
+        return pa.StructArray.from_arrays(fields, ["type", "size", "indices", "values"])
 
-    return vectors.select(sparse_vector(*VECTOR).alias("features"))
+    return vectors.select(VectorSource.stored().map(sparse_vectors, VectorUDT()).alias("features"))
 
 
 def _overall_mean(vectors: DataFrame) -> Centroids:

@@ -8,12 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.functions.linalg import as_lists, locate, reduce_rows
-from topicmill.functions.text import NUM_FEATURES, bucket_of, tokens
-from topicmill.functions.vectors import TALLY_BUCKET, VECTOR
-
-# The widest hashed space. It bounds every per-bucket table that is collected or broadcast.
-MAX_FEATURES = 1 << 22
+from topicmill.functions.linalg import Vectors, as_lists, count_runs, locate, reduce_rows
+from topicmill.functions.text import MAX_FEATURES, NUM_FEATURES, token_buckets
+from topicmill.functions.vectors import TALLY_BUCKET, VECTOR, VectorSource
 
 
 def hashed_counts(lines: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
@@ -22,32 +19,36 @@ def hashed_counts(lines: DataFrame, num_features: int = NUM_FEATURES) -> DataFra
     Each line's buckets are sorted and counted where the line lies, so nothing is shuffled. Tokens
     that share a bucket add up. Works on streams too.
     """
-    if not 1 <= num_features <= MAX_FEATURES:
-        raise ValueError(f"num_features must be between 1 and {MAX_FEATURES}, not {num_features}")
 
     def with_run_ends(hashes: Column) -> Column:
         positions = F.sequence(F.lit(1), F.size(hashes))
         ends = F.filter(positions, lambda end: ~F.get(hashes, end - 1).eqNullSafe(F.get(hashes, end)))
         return F.struct(hashes.alias("_hashes"), ends.alias("_ends"))
 
-    ordered = F.sort_array(F.transform(tokens(F.col("text")), lambda token: bucket_of(token, num_features)))
+    def run_length(end: Column, run: Column) -> Column:
+        return (end - F.nvl(F.get("_ends", run - 1), F.lit(0))).cast("double")
+
+    ordered = F.sort_array(token_buckets(F.col("text"), num_features))
     # A generator keeps Spark from inlining the sort into the lambdas below.
     runs = lines.select("*", F.inline(F.transform(F.array(ordered), with_run_ends)))
     return runs.select(
         *lines.columns,
         F.transform("_ends", lambda end: F.get("_hashes", end - 1)).alias("buckets"),
-        F.transform("_ends", lambda end, run: (end - F.nvl(F.get("_ends", run - 1), F.lit(0))).cast("double")).alias(
-            "weights"
-        ),
+        F.transform("_ends", run_length).alias("weights"),
     )
 
 
-def document_frequencies(vectors: DataFrame, *by: str) -> DataFrame:
-    """Count the vectors that hold each bucket, as ``(*by, bucket, df)``.
+def held_buckets(lines: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
+    """Add only the ``buckets`` of each ``text``, in no order. That is all that frequencies need."""
+    return lines.withColumn("buckets", F.array_distinct(token_buckets(F.col("text"), num_features)))
+
+
+def document_frequencies(documents: DataFrame, *by: str) -> DataFrame:
+    """Count the documents whose ``buckets`` hold each bucket, as ``(*by, bucket, df)``.
 
-    The row of ``TALLY_BUCKET`` counts all vectors. Tables of this form can be added and subtracted.
+    The row of ``TALLY_BUCKET`` counts all documents. Tables of this form can be added and subtracted.
     """
-    held = vectors.select(*by, F.explode(F.array_append("buckets", TALLY_BUCKET)).alias("bucket"))
+    held = documents.select(*by, F.explode(F.array_append("buckets", TALLY_BUCKET)).alias("bucket"))
     return held.groupBy(*by, "bucket").agg(F.count("*").alias("df"))
 
 
@@ -63,24 +64,27 @@ def with_idf(frequencies: DataFrame, df: str = "df") -> DataFrame:
 
 @dataclass(frozen=True)
 class IdfModel:
-    """Document frequencies of a corpus. It has at most one entry per bucket, however large the corpus is."""
+    """Document frequencies of a corpus.
+
+    However large the corpus, there are at most ``MAX_FEATURES`` of them, which makes the model safe
+    to collect and to broadcast.
+    """
 
     documents: int
     buckets: np.ndarray
     frequencies: np.ndarray
 
     @classmethod
-    def fit(cls, counts: DataFrame) -> "IdfModel":
-        """Fit on the output of ``hashed_counts``. Repeated and token-free documents all count."""
-        return cls.from_table(document_frequencies(counts))
+    def fit(cls, documents: DataFrame) -> "IdfModel":
+        """Fit on ``held_buckets`` or ``hashed_counts``. Repeated and token-free documents all count."""
+        return cls.from_table(document_frequencies(documents))
 
     @classmethod
     def from_table(cls, frequencies: DataFrame) -> "IdfModel":
         """Load a table of ``document_frequencies``."""
-        bucket = F.when(F.col("bucket").between(TALLY_BUCKET, MAX_FEATURES - 1), F.col("bucket")).otherwise(
-            F.raise_error(f"IDF weights need buckets between 0 and {MAX_FEATURES - 1}")
-        )
-        return cls.from_arrow(frequencies.select(bucket.alias("bucket"), "df").toArrow())
+        in_range = F.col("bucket").between(TALLY_BUCKET, MAX_FEATURES - 1)
+        checked = frequencies.where(F.assert_true(in_range, f"buckets must lie below {MAX_FEATURES}").isNull())
+        return cls.from_arrow(checked.select("bucket", "df").toArrow())
 
     @classmethod
     def from_arrow(cls, frequencies: pa.Table) -> "IdfModel":
@@ -92,36 +96,23 @@ class IdfModel:
     def table(self, spark: SparkSession) -> DataFrame:
         """The model in the form that ``from_table`` loads."""
         buckets = np.append(TALLY_BUCKET, self.buckets).astype(np.int32)
-        return spark.createDataFrame(pa.table({"bucket": buckets, "df": np.append(self.documents, self.frequencies)}))
-
-    def transform(self, counts: DataFrame, unit_length: bool = False, unseen: str | None = None) -> DataFrame:
-        """Multiply count vectors by their buckets' IDF and drop the weights that become zero.
+        packed = pa.table({"bucket": [buckets], "df": [np.append(self.documents, self.frequencies)]})
+        return spark.createDataFrame(packed).select(F.inline(F.arrays_zip("bucket", "df")))
 
-        ``unit_length`` also scales each non-zero vector to length 1. ``unseen`` names an extra
-        column for the number of a document's tokens in buckets that the model has never seen.
-        """
-        shared = counts.sparkSession.sparkContext.broadcast((self.documents, self.buckets, self.frequencies))
+    def transform(self, counts: DataFrame) -> DataFrame:
+        """Multiply count vectors by their buckets' IDF, and drop the weights that become zero."""
+        return self.weighing(counts.sparkSession, VectorSource.stored()).add_to(counts)
 
-        @F.arrow_udf("struct<buckets:array<int>, weights:array<double>, unseen:int>")
-        def weigh(buckets: pa.Array, weights: pa.Array) -> pa.Array:
-            return IdfModel(*shared.value).weigh_batch(buckets, weights, unit_length)
+    def weighing(self, spark: SparkSession, counts: VectorSource, unit_length: bool = False) -> VectorSource:
+        """The vectors of ``counts``, weighed in the same Python call that decodes them."""
+        shared, decode = spark.sparkContext.broadcast((self.documents, self.buckets, self.frequencies)), counts.decode
+        return VectorSource(counts.columns, lambda *batch: IdfModel(*shared.value).weigh(*decode(*batch), unit_length))
 
-        outputs = {name: F.col(f"_tfidf.{name}") for name in VECTOR}
-        if unseen:
-            outputs[unseen] = F.col("_tfidf.unseen")
-        # Declared non-deterministic only so that Spark never copies the call into a filter.
-        return counts.withColumn("_tfidf", weigh.asNondeterministic()(*VECTOR)).withColumns(outputs).drop("_tfidf")
-
-    def weigh_batch(self, buckets: pa.ListArray, counts: pa.ListArray, unit_length: bool = False) -> pa.StructArray:
-        """Weigh one Arrow batch of count vectors, giving ``(buckets, weights, unseen)``."""
+    def weigh(self, buckets: pa.ListArray, counts: pa.ListArray, unit_length: bool = False) -> Vectors:
+        """Weigh one Arrow batch of count vectors."""
         lengths, held, values = buckets.value_lengths().to_numpy(), buckets.flatten(), counts.flatten().to_numpy()
-        encoded = pc.dictionary_encode(held)
-        seen, positions = locate(self.buckets, encoded.dictionary.to_numpy())
-        frequencies = np.zeros(len(seen))
-        frequencies[seen] = self.frequencies[positions[seen]]
-        factors = np.log((self.documents + 1) / (frequencies + 1)).take(encoded.indices)
-        unseen = reduce_rows(np.add, values * ~seen.take(encoded.indices), lengths).astype(np.int32)
-
+        frequencies, columns = self._look_up(held)
+        factors = np.log((self.documents + 1) / (frequencies + 1))[columns]
         kept = factors != 0
         if not kept.all():
             lengths = reduce_rows(np.add, kept.astype(np.int32), lengths).astype(np.int32)
@@ -132,12 +123,54 @@ class IdfModel:
             weights /= np.repeat(np.sqrt(reduce_rows(np.add, weights * weights, lengths)), lengths)
         else:
             weights = values * factors
-        return pa.StructArray.from_arrays(
-            [as_lists(held, lengths), as_lists(weights, lengths), pa.array(unseen)], [*VECTOR, "unseen"]
-        )
+        return as_lists(held, lengths), as_lists(weights, lengths)
+
+    def count_unseen(self, spark: SparkSession, buckets: Column) -> Column:
+        """How many elements of an array of buckets are held by no document of the corpus."""
+        shared = spark.sparkContext.broadcast((self.documents, self.buckets, self.frequencies))
+
+        @F.arrow_udf("int")
+        def unseen(lists: pa.Array) -> pa.Array:
+            frequencies, columns = IdfModel(*shared.value)._look_up(lists.flatten())
+            is_unseen = (frequencies == 0).astype(np.int32)[columns]
+            return pa.array(reduce_rows(np.add, is_unseen, lists.value_lengths().to_numpy()), pa.int32())
+
+        return unseen(buckets)
+
+    def _look_up(self, buckets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The frequency of each different bucket, and for every given bucket its position among these."""
+        encoded = pc.dictionary_encode(buckets)
+        seen, positions = locate(self.buckets, encoded.dictionary.to_numpy())
+        frequencies = np.zeros(len(seen))
+        frequencies[seen] = self.frequencies[positions[seen]]
+        return frequencies, encoded.indices.to_numpy()
+
+
+@dataclass(frozen=True)
+class TextFeatures:
+    """How a ``text`` becomes a vector: hashed counts, optionally weighed by IDF and scaled to length 1."""
+
+    num_features: int = NUM_FEATURES
+    idf: IdfModel | None = None
+    unit_length: bool = False
+
+    def __post_init__(self):
+        if self.unit_length and not self.idf:
+            raise ValueError("only TF-IDF vectors can be scaled to length 1")
+
+    @classmethod
+    def tfidf(cls, lines: DataFrame, num_features: int = NUM_FEATURES, unit_length: bool = False) -> "TextFeatures":
+        """TF-IDF with weights fitted on these lines."""
+        return cls(num_features, IdfModel.fit(held_buckets(lines, num_features)), unit_length)
+
+    def transform(self, lines: DataFrame) -> DataFrame:
+        """Add the vector of each ``text``."""
+        return self.source(lines.sparkSession).add_to(lines) if self.idf else hashed_counts(lines, self.num_features)
+
+    def source(self, spark: SparkSession) -> VectorSource:
+        """Spark tokenizes, hashes and sorts; the Python call that needs the vectors counts and weighs."""
+        counts = VectorSource([F.sort_array(token_buckets(F.col("text"), self.num_features))], count_runs)
+        return self.idf.weighing(spark, counts, self.unit_length) if self.idf else counts
 
 
-def tfidf(lines: DataFrame, num_features: int = NUM_FEATURES, unit_length: bool = False) -> DataFrame:
-    """Add the TF-IDF vector of each ``text``, with weights fitted on these same lines."""
-    counts = hashed_counts(lines, num_features)
-    return IdfModel.fit(counts).transform(counts, unit_length)
+WORD_COUNTS = TextFeatures()

@@ -11,9 +11,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructType
 
-from topicmill.functions.linalg import EUCLIDEAN, NOISE, CentroidMatrix, chunks
+from topicmill.functions.linalg import EUCLIDEAN, NOISE, CentroidMatrix, check_metric, chunks
 from topicmill.functions.vectors import VECTOR
 from topicmill.operators.centroids import Centroids
 from topicmill.operators.distances import ROW_ID, with_row_ids
@@ -25,6 +25,8 @@ from topicmill.runtime import MAX_MODEL_CELLS, materialize, size_limit
 # After its bucket sums, each cluster's row of totals holds its size, error and number of newcomers.
 _STATISTICS = 3
 
+_CELLS = StructType().add("cell", LongType()).add("total", DoubleType())
+
 
 @dataclass(frozen=True)
 class Assignment:
@@ -81,6 +83,7 @@ class Lloyd:
     after_move: Callable[[int, Centroids], None] | None = None
 
     def __post_init__(self):
+        check_metric(self.metric)
         if self.iterations < 0:
             raise ValueError(f"iterations must be at least 0, not {self.iterations}")
 
@@ -108,16 +111,20 @@ class Lloyd:
             else:
                 teams.append([index])
         for team in teams:
-            matrices = [starts[member].matrix.widened(buckets) for member in team]
+            given = (starts[member].matrix for member in team)
+            matrices = [CentroidMatrix(matrix.ids, buckets, matrix.at(buckets)) for matrix in given]
             results.update(zip(team, self._fit_with_broadcasts(vectors, matrices)))
         return [results[index] for index in range(len(starts))]
 
     def _fit_with_broadcasts(self, vectors: DataFrame, starts: list[CentroidMatrix]) -> list[Clustering]:
         spark = vectors.sparkSession
         runs = [_Run(start, None, []) for start in starts]
+        # The tasks' totals skip the shuffle only if together they stay within the size limit of a model.
+        cells = vectors.rdd.getNumPartitions() * sum(len(start) * (len(start.buckets) + _STATISTICS) for start in starts)
+        merge = cells > size_limit(spark, MAX_MODEL_CELLS)
         active = runs
         for iteration in range(1, self.iterations + 2):
-            scanned = zip(active, _scan(vectors, active, self.metric))
+            scanned = zip(active, _scan(vectors, active, self.metric, merge))
             active = []
             for run, (assignment, means) in scanned:
                 settled = run.has_settled(assignment, means)
@@ -137,7 +144,7 @@ class Lloyd:
         rows = with_row_ids(vectors)
         history, previous = [], None
         while True:
-            labels = materialize(centroids.assign(rows, self.metric).select(ROW_ID, "cluster_id", "sq_dist"))
+            labels = materialize(centroids.assign(rows, metric=self.metric).select(ROW_ID, "cluster_id", "sq_dist"))
             totals = sorted(cluster_totals(labels, centroids.ids()).collect())
             moved = None if previous is None else labels.join(previous, [ROW_ID, "cluster_id"], "left_anti").count()
             history.append(Assignment([row["size"] for row in totals], [row["error"] for row in totals], moved))
@@ -172,40 +179,43 @@ class _Run:
         return assignment, CentroidMatrix(self.current.ids, self.current.buckets, means)
 
 
-def _scan(vectors: DataFrame, runs: list[_Run], metric: str) -> list[tuple[Assignment, CentroidMatrix]]:
+def _scan(vectors: DataFrame, runs: list[_Run], metric: str, merge: bool) -> list[tuple[Assignment, CentroidMatrix]]:
     """Assign all vectors for each run, and return the outcome with the members' means.
 
-    The totals of all runs form one table with a row per cluster. Tasks emit its non-zero cells by
-    number, so what is collected is no larger than the centroids that were broadcast.
+    The totals of all runs form one table with a row per cluster, whose non-zero cells each task
+    emits by number. With ``merge`` a shuffle adds up the tasks' cells before they are collected.
     """
     models = [(run.current.parts(), run.previous and run.previous.parts()) for run in runs]
     shared = vectors.sparkSession.sparkContext.broadcast(models)
     try:
-        partial = vectors.mapInArrow(lambda batches: _add_up(batches, shared.value, metric), "cell long, total double")
-        cells = partial.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
+        partial = vectors.mapInArrow(lambda batches: _add_up(batches, shared.value, metric), _CELLS)
+        cells, amounts = (partial.groupBy("cell").sum("total") if merge else partial).toArrow().columns
     finally:
         shared.destroy()
 
-    ends = np.cumsum([len(run.current) for run in runs])
-    totals = np.zeros((ends[-1], len(runs[0].current.buckets) + _STATISTICS))
-    totals.put(cells["cell"].to_numpy(), cells["total"].to_numpy())
-    return [run.read_totals(rows) for run, rows in zip(runs, np.split(totals, ends[:-1]))]
+    totals, rows_by_run = _empty_totals([run.current for run in runs])
+    np.add.at(totals.ravel(), cells.to_numpy(), amounts.to_numpy())
+    return [run.read_totals(rows) for run, rows in zip(runs, rows_by_run)]
 
 
 def _add_up(batches: Iterator[pa.RecordBatch], models: list[tuple], metric: str) -> Iterator[pa.RecordBatch]:
     runs = [(CentroidMatrix(*current), previous and CentroidMatrix(*previous)) for current, previous in models]
-    buckets = runs[0][0].buckets
-    stride = len(buckets) + _STATISTICS
+    totals, rows_by_run = _empty_totals([current for current, _ in runs])
     for batch in batches:
-        for rows in chunks(batch["buckets"], batch["weights"], max(len(current) for current, _ in runs)):
-            columns, first_row = np.searchsorted(buckets, rows.buckets), 0
-            for current, previous in runs:
-                k, nearest = len(current), rows.nearest(current, metric)
-                before = rows.nearest(previous, metric) if previous else nearest
-                cluster, column, sums = rows.sums(nearest.position, k)
-                cells, totals = [(first_row + cluster) * stride + columns[column]], [sums]
-                for offset, amounts in enumerate([None, nearest.sq_dist, nearest.position != before.position]):
-                    cells.append((first_row + np.arange(k)) * stride + len(buckets) + offset)
-                    totals.append(np.bincount(nearest.position, amounts, k).astype(float))
-                yield pa.record_batch({"cell": np.concatenate(cells), "total": np.concatenate(totals)})
-                first_row += k
+        for vectors in chunks(batch["buckets"], batch["weights"], max(map(len, rows_by_run))):
+            columns = np.searchsorted(runs[0][0].buckets, vectors.buckets)
+            for (current, previous), rows in zip(runs, rows_by_run):
+                nearest = vectors.nearest(current, metric)
+                before = vectors.nearest(previous, metric) if previous else nearest
+                rows[:, columns] += vectors.sums(nearest.position, len(rows))
+                for column, amounts in enumerate([None, nearest.sq_dist, nearest.position != before.position]):
+                    rows[:, column - _STATISTICS] += np.bincount(nearest.position, amounts, len(rows))
+    cells = np.flatnonzero(totals != 0)
+    yield pa.record_batch({"cell": cells, "total": totals.take(cells)})
+
+
+def _empty_totals(models: list[CentroidMatrix]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """A table of zeros with a row per cluster, and a view of each model's rows."""
+    ends = np.cumsum([len(model) for model in models])
+    totals = np.zeros((ends[-1], len(models[0].buckets) + _STATISTICS))
+    return totals, np.split(totals, ends[:-1])

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicmill.functions.text import token_buckets
 from topicmill.functions.vectors import TALLY_BUCKET, VECTOR, entries
 from topicmill.operators.centroids import Centroids
 from topicmill.operators.corpus import prepare
-from topicmill.operators.features import IdfModel, hashed_counts, with_idf
+from topicmill.operators.features import WORD_COUNTS, IdfModel, TextFeatures, hashed_counts, with_idf
 from topicmill.operators.report import zero_if_negligible
 from topicmill.operators.terms import top_terms
 from topicmill.operators.vectors import vector_means
@@ -16,17 +17,19 @@ from topicmill.runtime import cached, materialize, persisted
 
 
 def score_reviews(
-    reviews: DataFrame, centroids: Centroids, columns: Sequence[str] = (), idf: IdfModel | None = None
+    reviews: DataFrame, centroids: Centroids, columns: Sequence[str] = (), features: TextFeatures = WORD_COUNTS
 ) -> DataFrame:
     """Each long review once, as ``review_id``, the given columns, ``cluster_id`` and ``sq_dist``.
 
-    Reviews are scored by their word counts, or with ``idf`` by TF-IDF, which adds ``unseen_words``.
+    TF-IDF ``features`` add ``unseen_words``, the words in buckets that their corpus doesn't use.
     Copies of a review are dropped after scoring, so only a few numbers per review are shuffled.
     """
-    vectors, scores = hashed_counts(prepare(reviews.select("review_id", *columns, "text"))), ["cluster_id", "sq_dist"]
-    if idf:
-        vectors, scores = idf.transform(vectors, unseen="unseen_words"), [*scores, "unseen_words"]
-    copies = centroids.assign(vectors).groupBy("review_id", *columns)
+    lines, scores = prepare(reviews.select("review_id", *columns, "text")), ["cluster_id", "sq_dist"]
+    if features.idf:
+        buckets = token_buckets(F.col("text"), features.num_features)
+        lines = lines.withColumn("unseen_words", features.idf.count_unseen(reviews.sparkSession, buckets))
+        scores.append("unseen_words")
+    copies = centroids.assign(lines, features).groupBy("review_id", *columns)
     return copies.agg(*(F.min(name).alias(name) for name in scores))
 
 

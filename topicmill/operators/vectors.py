@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.functions.linalg import as_lists, renumber
+from topicmill.functions.linalg import renumber
 from topicmill.functions.vectors import TALLY_BUCKET, VECTOR, all_finite, entries, fingerprint
 
 
@@ -59,7 +59,7 @@ def compact(vectors: DataFrame, used: np.ndarray) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def positions(buckets: pa.Array) -> pa.Array:
-        return as_lists(renumber(buckets.flatten(), shared.value), buckets.value_lengths().to_numpy())
+        return renumber(buckets, shared.value)
 
     return vectors.withColumn("buckets", positions("buckets"))
 

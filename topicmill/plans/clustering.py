@@ -11,7 +11,7 @@ from topicmill.functions.text import DEFAULT_SEED, NUM_FEATURES, draw_key
 from topicmill.functions.vectors import VECTOR
 from topicmill.operators.centroids import draw_centroids, drawable
 from topicmill.operators.estimators import fit_bisecting, fit_kmeans
-from topicmill.operators.features import hashed_counts, tfidf
+from topicmill.operators.features import TextFeatures, hashed_counts
 from topicmill.operators.groups import lloyd_by_group, tfidf_by_group
 from topicmill.operators.lloyd import Clustering, Lloyd
 from topicmill.operators.report import cluster_totals, nest_report
@@ -70,20 +70,20 @@ class Corpus(ExitStack):
         self.lines = lines
         self.seed = seed
         self.num_features = num_features
-        self._vectors = {False: hashed_counts(lines, num_features)}
+        self._features = {False: TextFeatures(num_features)}
         self._members = {}
 
-    def vectors(self, mode: Mode) -> DataFrame:
-        """The lines with their vectors."""
-        if mode.uses_idf not in self._vectors:
-            self._vectors[mode.uses_idf] = tfidf(self.lines, self.num_features)
-        return self._vectors[mode.uses_idf]
+    def features(self, mode: Mode) -> TextFeatures:
+        """How a mode turns these lines into vectors."""
+        if mode.uses_idf not in self._features:
+            self._features[mode.uses_idf] = TextFeatures.tfidf(self.lines, self.num_features)
+        return self._features[mode.uses_idf]
 
     def members(self, mode: Mode) -> DataFrame:
         """The cached vectors that a mode clusters."""
         kind = (mode.uses_idf, mode.is_lloyd)
         if kind not in self._members:
-            vectors, draw = self.vectors(mode), draw_key(F.col("text"), self.seed)
+            vectors, draw = self.features(mode).transform(self.lines), draw_key(F.col("text"), self.seed)
             members = drawable(vectors, draw) if mode.is_lloyd else vectors.select(*VECTOR)
             self._members[kind] = self.enter_context(cached(members))
         return self._members[kind]

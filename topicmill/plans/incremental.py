@@ -12,10 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.functions.vectors import VECTOR
 from topicmill.operators.centroids import Centroids
 from topicmill.operators.corpus import normalize, prepare_reviews
-from topicmill.operators.features import document_frequencies, hashed_counts, with_idf
+from topicmill.operators.features import WORD_COUNTS, document_frequencies, held_buckets, with_idf
 from topicmill.operators.report import for_all_clusters
 from topicmill.runtime import persisted
 from topicmill.sources.snapshots import Snapshot, Snapshots
@@ -143,7 +142,7 @@ class FrequencyTable(SummarizedTable):
     """Document frequencies of the current reviews, with each review's buckets kept for taking it back."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, lambda lines: hashed_counts(lines).drop("text", "weights"))
+        super().__init__(spark, folder, lambda lines: held_buckets(lines).drop("text"))
 
     def updated_summary(self, summary: DataFrame | None, removed: DataFrame, added: DataFrame) -> DataFrame:
         parts = [
@@ -162,7 +161,7 @@ class FrequencyTable(SummarizedTable):
 
 def assignments(centroids: Centroids) -> Callable[[DataFrame], DataFrame]:
     """Describes a review by the ``cluster_id`` and ``sq_dist`` of its word counts."""
-    return lambda lines: centroids.assign(hashed_counts(lines)).drop("text", *VECTOR, "cosine")
+    return lambda lines: centroids.assign(lines, WORD_COUNTS).drop("text", "cosine")
 
 
 class AssignmentTable(SummarizedTable):

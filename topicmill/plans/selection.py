@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from topicmill.functions.text import draw_key
 from topicmill.operators.agreement import with_adjusted_rand
 from topicmill.operators.centroids import Centroids, TooFewVectors, draw_centroids, first_vectors
-from topicmill.operators.features import hashed_counts
 from topicmill.operators.lloyd import Lloyd
 from topicmill.operators.relational import small_table
 from topicmill.operators.vectors import distinct_vectors
 from topicmill.plans.clustering import Corpus, Mode, Run
+from topicmill.plans.models import TopicModel
 from topicmill.runtime import cached, materialize
 
 # Restarts whose errors differ by less than this share are equally good.
@@ -44,7 +44,7 @@ def elbow_curve(lines: DataFrame, mode: Mode, cluster_counts: Sequence[int], ite
 def compare_restarts(lines: DataFrame, run: Run, seeds: Sequence[int]) -> tuple[DataFrame, Centroids]:
     """Run once per seed. Returns ``(run_seed, wsse, sizes, is_best)`` and the centroids of the best run."""
     draws = (F.min(draw_key(F.col("text"), seed)).alias(f"draw_{index}") for index, seed in enumerate(seeds))
-    with cached(distinct_vectors(Corpus(lines).vectors(run.mode), *draws)) as members:
+    with cached(distinct_vectors(Corpus(lines).features(run.mode).transform(lines), *draws)) as members:
         starts = [draw_centroids(members, run.k, f"draw_{index}") for index in range(len(seeds))]
         runs = dict(zip(seeds, Lloyd(run.iterations).fit_many(members, starts)))
     ceiling = min(clustering.last.wsse for clustering in runs.values()) * (1 + EQUAL_ERRORS)
@@ -56,21 +56,11 @@ def compare_restarts(lines: DataFrame, run: Run, seeds: Sequence[int]) -> tuple[
 
 def compare_weightings(lines: DataFrame, k: int, iterations: int) -> DataFrame:
     """Cross-tabulate all lines by their word-count and TF-IDF clusters, with the adjusted Rand index."""
-    with Corpus(lines) as corpus:
-        by_counts = corpus.fit_lloyd(Run(Mode.LLOYD_COUNTS, k, iterations)).centroids
-        by_tfidf = corpus.fit_lloyd(Run(Mode.LLOYD_TFIDF, k, iterations)).centroids
-    once = by_tfidf.assign(corpus.vectors(Mode.LLOYD_TFIDF)).select("text", F.col("cluster_id").alias("tfidf_cluster"))
-    twice = by_counts.assign(hashed_counts(once)).withColumnRenamed("cluster_id", "counts_cluster")
-    table = twice.groupBy("counts_cluster", "tfidf_cluster").agg(F.count("*").alias("n_lines"))
-    return with_adjusted_rand(table, "counts_cluster", "tfidf_cluster", "n_lines")
-
-
-def label_lines(lines: DataFrame, run: Run, name: str = "cluster_id") -> DataFrame:
-    """Add the column ``name``: each line's cluster in a Lloyd run on these lines."""
-    with Corpus(lines) as corpus:
-        centroids = corpus.fit_lloyd(run).centroids
-    vectors = corpus.vectors(run.mode).withColumn("_line", F.struct(*lines.columns))
-    return centroids.assign(vectors).select("_line.*", F.col("cluster_id").alias(name))
+    labelled, names = lines, {Mode.LLOYD_COUNTS: "counts_cluster", Mode.LLOYD_TFIDF: "tfidf_cluster"}
+    for mode, name in names.items():
+        labelled = _lloyd_model(lines, Run(mode, k, iterations)).predict(labelled).withColumnRenamed("cluster_id", name)
+    table = labelled.groupBy(*names.values()).agg(F.count("*").alias("n_lines"))
+    return with_adjusted_rand(table, *names.values(), "n_lines")
 
 
 def split_largest(lines: DataFrame, run: Run) -> DataFrame:
@@ -79,12 +69,18 @@ def split_largest(lines: DataFrame, run: Run) -> DataFrame:
     ``text`` is replaced by ``cluster_id`` and ``sub_id``. The latter is null outside that cluster,
     and everywhere if it has too few different vectors.
     """
-    with cached(label_lines(lines, run)) as labelled:
+    with cached(_lloyd_model(lines, run).predict(lines).select(*lines.columns, "cluster_id")) as labelled:
         largest = labelled.groupBy("cluster_id").count().orderBy(F.desc("count"), "cluster_id").first().cluster_id
-        inside = F.col("cluster_id") == largest
-        result = labelled.withColumn("sub_id", F.lit(None).cast("bigint"))
+        inside = labelled.where(F.col("cluster_id") == largest)
+        unsplit = labelled.withColumn("sub_id", F.lit(None).cast("bigint")).drop("text")
         try:
-            result = result.where(~inside).unionByName(label_lines(labelled.where(inside), run, "sub_id"))
+            again = _lloyd_model(inside, run).predict(inside)
         except TooFewVectors:
-            pass
-        return materialize(result.drop("text"))
+            return materialize(unsplit)
+        split = again.withColumns({"cluster_id": F.lit(largest), "sub_id": F.col("cluster_id")})
+        return materialize(unsplit.where(F.col("cluster_id") != largest).union(split.select(*unsplit.columns)))
+
+
+def _lloyd_model(lines: DataFrame, run: Run) -> TopicModel:
+    with Corpus(lines) as corpus:
+        return TopicModel(corpus.features(run.mode), corpus.fit_lloyd(run).centroids)

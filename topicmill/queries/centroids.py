@@ -7,11 +7,19 @@ from topicmill.functions.text import draw_key
 from topicmill.functions.vectors import VECTOR
 from topicmill.operators import terms
 from topicmill.operators.centroids import first_vectors, require_vectors
+from topicmill.operators.features import TextFeatures
 from topicmill.operators.relational import with_totals
 from topicmill.operators.report import cluster_totals, distinct_members, for_all_clusters, nest_report
 from topicmill.operators.vectors import distinct_vectors, vector_sums
 from topicmill.plans.clustering import Mode
-from topicmill.queries.inputs import LLOYD_CLUSTERS, corpus_lines, given_centroids, line_counts, line_tfidf
+from topicmill.queries.inputs import (
+    LLOYD_CLUSTERS,
+    corpus_lines,
+    given_centroids,
+    line_counts,
+    line_tfidf,
+    lines_by_counts,
+)
 from topicmill.runtime import materialize, new_folder
 from topicmill.sources.reports import read_report, write_report
 
@@ -26,14 +34,14 @@ def sample_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def centroid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The squared and plain distance from each line's TF-IDF vector to each given centroid."""
-    measured = given_centroids(spark, data_dir).with_distances(line_tfidf(spark, data_dir))
+    lines = corpus_lines(spark, data_dir)
+    measured = given_centroids(spark, data_dir).with_distances(lines, TextFeatures.tfidf(lines))
     return measured.select("line_id", F.inline("distances")).withColumn("dist", F.sqrt("sq_dist"))
 
 
 def assign_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's nearest given centroid by word counts."""
-    assigned = given_centroids(spark, data_dir).assign(line_counts(spark, data_dir))
-    return assigned.select("line_id", "cluster_id", "sq_dist")
+    return lines_by_counts(spark, data_dir).select("line_id", "cluster_id", "sq_dist")
 
 
 def update_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +52,10 @@ def update_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reassign_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's cluster before and after one Lloyd iteration on TF-IDF vectors."""
-    before, vectors = given_centroids(spark, data_dir), line_tfidf(spark, data_dir)
-    after = before.moved_to_means(before.assign(distinct_vectors(vectors)))
-    twice = after.assign(before.assign(vectors).withColumnRenamed("cluster_id", "previous_id"))
+    before, lines = given_centroids(spark, data_dir), corpus_lines(spark, data_dir)
+    features = TextFeatures.tfidf(lines)
+    after = before.moved_to_means(before.assign(distinct_vectors(features.transform(lines))))
+    twice = after.assign(before.assign(lines, features).withColumnRenamed("cluster_id", "previous_id"), features)
     moved = F.col("previous_id") != F.col("cluster_id")
     return twice.select("line_id", "previous_id", "cluster_id", moved.alias("moved"))
 

@@ -14,7 +14,7 @@ EXTRACT_SIZES = {"small": 1_000, "large": 100_000}
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's text cleaned to ASCII words, with its word count and whether it enters the corpus."""
-    return normalize(raw_reviews(spark, data_dir).select("review_id", "text")).distinct()
+    return normalize(raw_reviews(spark, data_dir).select("review_id", "text")).dropDuplicates(["review_id"])
 
 
 def normalize_text_unicode(spark: SparkSession, data_dir: str) -> DataFrame:

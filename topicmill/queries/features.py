@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.vectors import dense, entries, sq_norm
 from topicmill.operators import terms
-from topicmill.operators.features import IdfModel, document_frequencies, with_idf
+from topicmill.operators.features import TextFeatures, document_frequencies, held_buckets, with_idf
 from topicmill.operators.vectors import compact, compact_dictionary, is_well_formed, summarize_copies, to_sparse
 from topicmill.queries.inputs import DOC_VECTOR_DIMS, corpus_lines, line_counts, line_tfidf
 from topicmill.runtime import materialize, new_folder
@@ -38,7 +38,7 @@ def hashed_tf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of lines that hold each bucket, and its smoothed inverse document frequency."""
-    return with_idf(materialize(document_frequencies(line_counts(spark, data_dir))))
+    return with_idf(materialize(document_frequencies(held_buckets(corpus_lines(spark, data_dir)))))
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +49,12 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_compact_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store TF-IDF ``vectors`` over only the buckets in use, with the ``dictionary`` that maps them back."""
     output = output or new_folder(spark, "compact-vectors")
-    counts = line_counts(spark, data_dir)
-    idf = IdfModel.fit(counts)
-    write_table(compact_dictionary(spark, idf.buckets), f"{output}/dictionary")
-    packed = compact(idf.transform(counts), idf.buckets).select(
+    lines = corpus_lines(spark, data_dir)
+    features = TextFeatures.tfidf(lines)
+    write_table(compact_dictionary(spark, features.idf.buckets), f"{output}/dictionary")
+    packed = compact(features.transform(lines), features.idf.buckets).select(
         "line_id",
-        F.lit(len(idf.buckets)).alias("dims"),
+        F.lit(len(features.idf.buckets)).alias("dims"),
         F.col("buckets").alias("indices"),
         "weights",
         sq_norm().alias("sq_norm"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.operators.centroids import Centroids
-from topicmill.operators.features import hashed_counts, tfidf
+from topicmill.operators.features import WORD_COUNTS, TextFeatures, hashed_counts
 from topicmill.operators.vectors import numeric_vectors
 from topicmill.sources.tables import read_spread, read_table
 
@@ -26,7 +26,8 @@ def line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus lines with their TF-IDF vectors."""
-    return tfidf(corpus_lines(spark, data_dir))
+    lines = corpus_lines(spark, data_dir)
+    return TextFeatures.tfidf(lines).transform(lines)
 
 
 def raw_reviews(spark: SparkSession, data_dir: str, having: str | None = None) -> DataFrame:
@@ -43,3 +44,8 @@ def doc_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def given_centroids(spark: SparkSession, data_dir: str) -> Centroids:
     """The centroids that an analyst set by hand."""
     return Centroids.from_table(read_table(spark, data_dir, "start_centroids"))
+
+
+def lines_by_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus lines with the given centroid that is nearest to their word counts."""
+    return given_centroids(spark, data_dir).assign(corpus_lines(spark, data_dir), WORD_COUNTS)

@@ -8,7 +8,7 @@ from topicmill.functions.text import draw_key
 from topicmill.functions.vectors import VECTOR, dense
 from topicmill.operators.centroids import draw_centroids, drawable
 from topicmill.operators.corpus import prepare_reviews
-from topicmill.operators.features import IdfModel, hashed_counts, tfidf
+from topicmill.operators.features import IdfModel, TextFeatures, hashed_counts
 from topicmill.operators.lloyd import Lloyd
 from topicmill.operators.relational import lookup
 from topicmill.operators.report import zero_if_negligible
@@ -59,11 +59,12 @@ def resume_lloyd_after_stop(spark: SparkSession, data_dir: str, output: str | No
 
 def cosine_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster lines by the direction of their TF-IDF vectors, so that length doesn't matter."""
-    directions = tfidf(corpus_lines(spark, data_dir), unit_length=True).where(F.size("buckets") > 0)
+    lines = corpus_lines(spark, data_dir)
+    directions = TextFeatures.tfidf(lines, unit_length=True).transform(lines).where(F.size("buckets") > 0)
     with cached(directions.select("line_id", draw_key(F.col("text")).alias("draw"), *VECTOR)) as vectors:
         start = draw_centroids(drawable(vectors, F.col("draw")), LLOYD_CLUSTERS)
         centroids = Lloyd(ITERATIONS, COSINE).fit(vectors, start).centroids
-        return materialize(centroids.assign(vectors, COSINE).select("line_id", "cluster_id", "cosine"))
+        return materialize(centroids.assign(vectors, metric=COSINE).select("line_id", "cluster_id", "cosine"))
 
 
 def lloyd_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:

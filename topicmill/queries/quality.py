@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.operators import quality, terms
 from topicmill.operators.relational import lookup
-from topicmill.queries.inputs import given_centroids, line_counts, line_tfidf
+from topicmill.queries.inputs import given_centroids, line_tfidf, lines_by_counts
 from topicmill.runtime import cached, materialize
 from topicmill.sources.tables import read_table
 
@@ -38,16 +38,12 @@ def cluster_exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The farthest one percent of each word-count cluster's lines, and their shares of its error."""
-    return quality.outliers(_by_counts(spark, data_dir), "line_id")
+    return quality.outliers(lines_by_counts(spark, data_dir), "line_id")
 
 
 def distinctive_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten tokens that best set each word-count cluster apart from the other lines."""
-    return terms.distinctive_terms(_by_counts(spark, data_dir))
-
-
-def _by_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return given_centroids(spark, data_dir).assign(line_counts(spark, data_dir))
+    return terms.distinctive_terms(lines_by_counts(spark, data_dir))
 
 
 def _by_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:

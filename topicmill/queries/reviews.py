@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from topicmill.operators import sketches
 from topicmill.operators.agreement import with_purity_and_nmi
 from topicmill.operators.corpus import prepare_reviews
-from topicmill.operators.features import IdfModel, hashed_counts
+from topicmill.operators.features import WORD_COUNTS, TextFeatures
 from topicmill.operators.relational import lookup
 from topicmill.operators.reviews import describe_groups, monthly_trend, predict_labels, score_reviews, topic_mix
-from topicmill.queries.inputs import given_centroids, line_counts, raw_reviews
+from topicmill.queries.inputs import corpus_lines, given_centroids, raw_reviews
 from topicmill.runtime import cached, new_folder
 from topicmill.sources.sinks import write_table
 from topicmill.sources.tables import read_table
@@ -19,8 +19,8 @@ RADIUS_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def label_reviews_by_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score all reviews with the corpus's frozen IDF weights, and store them in one folder per cluster."""
-    idf = IdfModel.fit(line_counts(spark, data_dir))
-    labelled = score_reviews(raw_reviews(spark, data_dir), given_centroids(spark, data_dir), idf=idf)
+    frozen = TextFeatures.tfidf(corpus_lines(spark, data_dir))
+    labelled = score_reviews(raw_reviews(spark, data_dir), given_centroids(spark, data_dir), features=frozen)
     return write_table(labelled, output or new_folder(spark, "labelled-reviews"), partition_by="cluster_id")
 
 
@@ -75,8 +75,8 @@ def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up about half a percent or more of each cluster's reviews, with estimated counts."""
-    counts = hashed_counts(prepare_reviews(raw_reviews(spark, data_dir)))
-    return sketches.frequent_terms(given_centroids(spark, data_dir).assign(counts))
+    lines = prepare_reviews(raw_reviews(spark, data_dir))
+    return sketches.frequent_terms(given_centroids(spark, data_dir).assign(lines, WORD_COUNTS))
 
 
 def _scored_by_business(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ def replacing(frame: DataFrame, folder: str) -> DataFrameWriter:
     is_output = files.exists(f"{folder}/_SUCCESS") or files.exists(f"{folder}/_temporary")
     if not is_output and files.names(folder):
         raise FileExistsError(f"{folder} holds something other than an earlier output")
-    return frame.write.mode("overwrite")
+    return frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
 def write_table(frame: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:

@@ -48,8 +48,9 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("text"),
     )
     splits = lines.groupBy("split").agg(F.count("*").alias("lines"), F.min("scan_position").alias("first"))
-    shifts = running_offsets(splits, ["split"], "lines").select(
-        "split", (F.col("offset") - F.col("first") + 1).alias("shift")
-    )
+    # Spark shows paths percent-encoded, which would sort some names differently.
+    name = F.url_decode(F.replace("split.file_path", F.lit("+"), F.lit("%2B")))
+    offsets = running_offsets(splits.withColumn("name", name), ["name", "split.file_block_start"], "lines")
+    shifts = offsets.select("split", (F.col("offset") - F.col("first") + 1).alias("shift"))
     shifted = lookup(lines, materialize(shifts), "split", spread_by="scan_position")
     return shifted.select((F.col("scan_position") + F.col("shift")).alias("line_no"), "text")

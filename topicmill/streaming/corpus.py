@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from topicmill.operators.corpus import prepare, prepare_changes
-from topicmill.operators.features import document_frequencies, hashed_counts, with_idf
+from topicmill.operators.features import document_frequencies, held_buckets, with_idf
 from topicmill.sources.review_json import parse_reviews
 from topicmill.streaming.common import RunningTotals, StreamingJob, drop_repeats
 
@@ -35,7 +35,7 @@ class FrequencyStream(RunningTotals):
         return drop_repeats(prepare_changes(stream), ["change_id"])
 
     def totals_of(self, batch: DataFrame) -> DataFrame:
-        return document_frequencies(hashed_counts(batch))
+        return document_frequencies(held_buckets(batch))
 
     def read(self) -> DataFrame:
         """``(bucket, df, idf)``."""

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from topicmill.functions.vectors import VECTOR, fingerprint
 from topicmill.operators.centroids import Centroids
 from topicmill.operators.corpus import prepare_changes
-from topicmill.operators.features import hashed_counts
+from topicmill.operators.features import WORD_COUNTS, hashed_counts
 from topicmill.operators.relational import with_totals
 from topicmill.operators.report import for_all_clusters, sizes_and_errors
 from topicmill.plans.incremental import ReviewTable, assignments
@@ -51,7 +51,7 @@ class DailyTopicStream(RunningTotals):
 
     def totals_of(self, batch: DataFrame) -> DataFrame:
         is_late = F.col("received_at") > F.col("changed_at") + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
-        scored = self.centroids.assign(hashed_counts(batch))
+        scored = self.centroids.assign(batch, WORD_COUNTS)
         return scored.groupBy(F.to_date("changed_at").alias("event_day"), "cluster_id").agg(
             F.count_if(~is_late).alias("n_on_time"),
             F.count_if(is_late).alias("n_late"),
