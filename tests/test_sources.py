@@ -14,8 +14,8 @@ from topicmill.sources.text_files import BYTE_ORDER_MARK, read_lines, read_numbe
 
 def test_lines_survive_a_round_trip_and_a_second_run_replaces_them(spark, tmp_path):
     texts = [f"{BYTE_ORDER_MARK}first", *ODD_LINES, 'quote " and \\']
-    write_lines(lines_of(spark, ["stale"]), "text", str(tmp_path))
-    write_lines(lines_of(spark, texts), "text", str(tmp_path))
+    write_lines(lines_of(spark, ["stale"]), "text", str(tmp_path), replace=True)
+    write_lines(lines_of(spark, texts), "text", str(tmp_path), replace=True)
     assert_same_rows(read_lines(spark, str(tmp_path)), zip(texts))
 
 
@@ -23,7 +23,7 @@ def test_folder_with_foreign_files_is_not_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for target in (tmp_path, tmp_path / "notes.txt"):
         with pytest.raises(FileExistsError):
-            write_lines(lines_of(spark, ["a"]), "text", str(target))
+            write_lines(lines_of(spark, ["a"]), "text", str(target), replace=True)
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
@@ -74,6 +74,15 @@ def test_snapshots_skip_half_written_versions(spark, tmp_path):
     assert snapshots.latest(before=9) is None
 
 
+def test_snapshots_expire_only_what_they_wrote_themselves(spark, tmp_path):
+    Snapshots(spark, str(tmp_path)).commit(0, {})
+    snapshots = Snapshots(spark, str(tmp_path))
+    for version in (1, 2, 3):
+        snapshots.commit(version, {})
+    snapshots.expire(before=3)
+    assert [snapshot.version for snapshot in snapshots.newest_first()] == [3, 0]
+
+
 def test_dump_is_split_into_table_and_quarantine(spark, odd_dir, tmp_path):
     status = dict(rows_of(corpus.load_review_dump(spark, odd_dir, str(tmp_path)).select("dump_id", "status")))
     dump = [(row["dump_id"], row["payload"], status[row["dump_id"]]) for row in read_rows(odd_dir, "review_dump")]

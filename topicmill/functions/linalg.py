@@ -132,10 +132,12 @@ class SparseRows:
             origin = np.median(shared, axis=0) if centred and len(matrix) else 0
             vectors, centroids = self._dense - origin, shared - origin
             return _sq_lengths(vectors), vectors @ centroids.T, _sq_lengths(centroids) + elsewhere
-        dots = np.empty((len(self), len(matrix)))
-        for position, centroid in enumerate(matrix.at(self.buckets)):
-            dots[:, position] = reduce_rows(np.add, centroid.take(self.columns) * self.weights, self.lengths)
-        return self.sq_norms, dots, matrix.sq_norms
+        found, positions = locate(matrix.buckets, self.buckets)
+        positions, gathered, dots = positions[found], np.zeros(len(found)), np.empty((len(matrix), len(self)))
+        for centroid, row in zip(matrix.weights, dots):
+            gathered[found] = centroid.take(positions)
+            row[:] = reduce_rows(np.add, gathered.take(self.columns) * self.weights, self.lengths)
+        return self.sq_norms, dots.T, matrix.sq_norms
 
     def sums(self, position: np.ndarray, clusters: int) -> np.ndarray:
         """Add up the vectors by cluster: one row per cluster, and one column per entry of ``buckets``."""

@@ -31,11 +31,8 @@ def hashed_counts(lines: DataFrame, num_features: int = NUM_FEATURES) -> DataFra
     ordered = F.sort_array(token_buckets(F.col("text"), num_features))
     # A generator keeps Spark from inlining the sort into the lambdas below.
     runs = lines.select("*", F.inline(F.transform(F.array(ordered), with_run_ends)))
-    return runs.select(
-        *lines.columns,
-        F.transform("_ends", lambda end: F.get("_hashes", end - 1)).alias("buckets"),
-        F.transform("_ends", run_length).alias("weights"),
-    )
+    buckets = F.transform("_ends", lambda end: F.get("_hashes", end - 1))
+    return runs.withColumns({"buckets": buckets, "weights": F.transform("_ends", run_length)}).drop("_hashes", "_ends")
 
 
 def held_buckets(lines: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:

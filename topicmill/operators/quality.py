@@ -15,7 +15,10 @@ from topicmill.operators.vectors import summarize_copies
 from topicmill.runtime import materialize
 
 NEGLIGIBLE_SCATTER = 1e-3
-STRATA_PER_CLUSTER = 96
+
+# Strata per cluster in the silhouette estimate.
+FINE_STRATA = 2048
+COARSE_STRATA = 96
 
 # Ratios are compared at this many decimals, so that rounding noise doesn't decide between equal ones.
 _RANKING_DECIMALS = 11
@@ -34,43 +37,53 @@ def silhouette(assigned: DataFrame) -> DataFrame:
         "spreads",
         lambda to_mean, cluster: _average(cluster, to_mean["sq_dist"] + cluster["variance"]),
     )
-    per_cluster = _mean_silhouettes(measured.withColumn("spreads", _as_list(spreads)).withColumn("averages", averages))
+    each_once = measured.withColumns({"members": F.lit(1), "spreads": _as_list(spreads)})
+    per_cluster = _mean_silhouettes(each_once.withColumn("averages", averages))
     return with_totals(per_cluster, overall=F.sum(F.col("size") * F.col("silhouette")) / F.sum("size"))
 
 
-def approx_silhouette(assigned: DataFrame, key: str, strata: int = STRATA_PER_CLUSTER) -> DataFrame:
-    """Estimate the mean silhouette on plain distance: ``(cluster_id, size, silhouette)``.
+def approx_silhouette(assigned: DataFrame, key: str) -> DataFrame:
+    """Estimate the mean silhouette on plain distance: ``(cluster_id, size, silhouette)``. ``key`` must be unique.
 
     Distances between sparse vectors depend mostly on their lengths. So each cluster is ordered by
-    length and cut into strata, ever finer towards its longest members, and the middle member of a
-    stratum stands in for all of it. Every vector is then measured against these stand-ins, which
-    makes the work linear in the number of vectors. ``key`` must be unique.
+    length and cut into strata, and the middle member of a stratum stands in for all of it. Stand-ins
+    of fine strata are measured against those of coarse strata, at a cost that doesn't grow with the
+    data. Copies are neighbours in that order, so a much-repeated vector gets its true weight.
     """
     lengths = assigned.select(key, "cluster_id", sq_norm().alias("length"), F.xxhash64(*VECTOR).alias("kind"))
-    ranked = _with_cluster_extent(number_rows(lengths, ["cluster_id", "length", "kind", key], "rank"), key)
-    longer_share = (F.col("last") - F.col("rank")) / F.col("size")
-    middles = ranked.groupBy("cluster_id", "size", F.floor(strata * F.sqrt(longer_share))).agg(
-        F.count("*").alias("members"), F.floor(F.avg("rank")).alias("rank")
-    )
-    chosen = materialize(ranked.select(key, "rank").join(middles, "rank"))
-    stand_ins = assigned.select(key, *VECTOR).join(chosen.select(key, F.col("rank").alias("cluster_id")), key)
+    ranked = _rank_in_cluster(materialize(lengths), ["length", "kind"], key)
+    probes, targets = (materialize(_stand_ins(ranked, key, strata)) for strata in (FINE_STRATA, COARSE_STRATA))
 
-    # Stand-ins are ordered by rank, so those of one cluster are a slice of each vector's distances.
-    clusters = chosen.groupBy("cluster_id", "size").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "members"))).alias("strata")
-    )
+    def with_vectors(chosen: DataFrame) -> DataFrame:
+        return lookup(assigned.select(key, *VECTOR), chosen, key, spread_by=key, how="inner")
 
     def mean_distance(cluster: Column) -> Column:
+        """Targets are identified by rank, so those of one cluster are a slice of a probe's distances."""
         first = F.array_position("distances.cluster_id", cluster["strata"][0]["rank"]).cast("int")
         weighted = F.zip_with(
-            F.slice("distances", first, F.size(cluster["strata"])),
-            cluster["strata"],
-            lambda measured, stratum: F.sqrt(measured["sq_dist"]) * stratum["members"],
+            F.slice("distances.sq_dist", first, F.size(cluster["strata"])),
+            cluster["strata"]["members"],
+            lambda sq_dist, members: F.sqrt(sq_dist) * members,
         )
         return _average(cluster, F.aggregate(weighted, F.lit(0.0), lambda a, b: a + b) / cluster["size"])
 
-    measured = Centroids.from_vectors(stand_ins).with_distances(assigned).withColumn("clusters", _as_list(clusters))
-    return materialize(_mean_silhouettes(measured.withColumn("averages", F.transform("clusters", mean_distance))))
+    strata = F.sort_array(F.collect_list(F.struct("rank", "members"))).alias("strata")
+    landmarks = Centroids.from_vectors(with_vectors(targets).withColumn("cluster_id", F.col("rank")))
+    measured = (
+        landmarks.with_distances(with_vectors(probes))
+        .withColumn("clusters", _as_list(targets.groupBy("cluster_id", "size").agg(strata)))
+        .withColumn("averages", F.transform("clusters", mean_distance))
+    )
+    return materialize(_mean_silhouettes(measured))
+
+
+def _stand_ins(ranked: DataFrame, key: str, strata: int) -> DataFrame:
+    """The middle row of each stratum, with its number of ``members``. Strata narrow towards the top ranks."""
+    stratum = F.floor(strata * F.sqrt((F.col("last") - F.col("rank")) / F.col("size")))
+    middle = F.col("last") + 0.5 - F.col("size") * (stratum**2 + stratum + 0.5) / strata**2
+    closest = F.min_by(F.struct(key, "rank"), F.struct(F.abs(F.col("rank") - middle), "rank"))
+    chosen = ranked.groupBy("cluster_id", "size", stratum).agg(F.count("*").alias("members"), closest.alias("row"))
+    return chosen.select("row.*", "cluster_id", "size", "members")
 
 
 def _as_list(per_cluster: DataFrame) -> Column:
@@ -84,7 +97,10 @@ def _average(cluster: Column, distance: Column) -> Column:
 
 
 def _mean_silhouettes(frame: DataFrame) -> DataFrame:
-    """Average the silhouettes, given each vector's mean distances to all members of every cluster."""
+    """Average the silhouettes of rows that each stand for some ``members``.
+
+    ``averages`` holds a row's mean distance to all members of every cluster.
+    """
 
     def inside_and_outside(averages: Column) -> Column:
         own = F.filter(averages, lambda cluster: cluster["cluster_id"] == F.col("cluster_id"))[0]
@@ -93,16 +109,19 @@ def _mean_silhouettes(frame: DataFrame) -> DataFrame:
         inside = F.try_divide(own["mean"] * own["size"], own["size"] - 1)
         return F.struct(inside.alias("a"), F.array_min(others["mean"]).alias("b"))
 
-    sides = frame.select("cluster_id", F.inline(F.transform(F.array("averages"), inside_and_outside)))
+    sides = frame.select("cluster_id", "members", F.inline(F.transform(F.array("averages"), inside_and_outside)))
     score = F.nvl(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0))
-    return sides.groupBy("cluster_id").agg(F.count("*").alias("size"), F.avg(score).alias("silhouette"))
+    mean = F.sum(score * F.col("members")) / F.sum("members")
+    return sides.groupBy("cluster_id").agg(F.sum("members").alias("size"), mean.alias("silhouette"))
 
 
 def _own_sq_dist() -> Column:
     return F.filter("distances", lambda to: to["cluster_id"] == F.col("cluster_id"))[0]["sq_dist"]
 
 
-def _with_cluster_extent(ranked: DataFrame, key: str) -> DataFrame:
+def _rank_in_cluster(members: DataFrame, order: list[str], key: str) -> DataFrame:
+    """Add ``rank``, which counts on through all clusters, and the ``size`` and ``last`` rank of the cluster."""
+    ranked = number_rows(members, ["cluster_id", *order, key], "rank")
     extents = ranked.groupBy("cluster_id").agg(F.count("*").alias("size"), F.max("rank").alias("last"))
     return lookup(ranked, materialize(extents), "cluster_id", spread_by=key)
 
@@ -152,7 +171,7 @@ def outliers(assigned: DataFrame, key: str, percentile: int = 99) -> DataFrame:
     range-partitioned sort, so a cluster never has to fit in one task.
     """
     scores = materialize(assigned.select(key, "cluster_id", "sq_dist"))
-    ranked = _with_cluster_extent(number_rows(scores, ["cluster_id", "sq_dist", key], "rank"), key)
+    ranked = _rank_in_cluster(scores, ["sq_dist"], key)
     at_threshold = F.col("rank") == F.col("last") - F.expr(f"size * {100 - percentile} div 100")
     limits = ranked.groupBy("cluster_id").agg(
         F.max(F.when(at_threshold, F.col("sq_dist"))).alias("threshold"), F.sum("sq_dist").alias("error")

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.functions.vectors import TALLY_BUCKET, entries
 from topicmill.operators.vectors import summarize_copies
+from topicmill.runtime import materialize
 
 # Errors around fitted centroids that are smaller than this are reported as 0.
 NEGLIGIBLE_ERROR = 1e-6
@@ -33,6 +35,15 @@ def cluster_totals(assigned: DataFrame, ids: DataFrame) -> DataFrame:
     return for_all_clusters(sizes_and_errors(assigned), ids)
 
 
+def totals_and_sums(assigned: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``cluster_totals`` and the members' summed vectors, from a single scan."""
+    is_tally = F.col("bucket") == TALLY_BUCKET
+    cells = assigned.select("cluster_id", "sq_dist", entries(tally=True)).groupBy("cluster_id", "bucket")
+    sums = materialize(cells.agg(F.sum("weight").alias("weight"), F.sum("sq_dist").alias("error")))
+    totals = sums.where(is_tally).select("cluster_id", F.col("weight").cast("bigint").alias("size"), "error")
+    return for_all_clusters(totals, ids), sums.where(~is_tally).drop("error")
+
+
 def nest_report(algorithm: str, totals: DataFrame, terms: DataFrame) -> DataFrame:
     """The report as one row of ``(algorithm, wsse, clusters)``.
 

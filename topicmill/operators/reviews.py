@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicmill.functions.linalg import NOISE
 from topicmill.functions.text import token_buckets
 from topicmill.functions.vectors import TALLY_BUCKET, VECTOR, entries
 from topicmill.operators.centroids import Centroids
 from topicmill.operators.corpus import prepare
 from topicmill.operators.features import WORD_COUNTS, IdfModel, TextFeatures, hashed_counts, with_idf
-from topicmill.operators.report import zero_if_negligible
+from topicmill.operators.report import NEGLIGIBLE_ERROR, zero_if_negligible
 from topicmill.operators.terms import top_terms
 from topicmill.operators.vectors import vector_means
 from topicmill.runtime import cached, materialize, persisted
@@ -94,10 +95,13 @@ def describe_groups(lines: DataFrame, by: str) -> DataFrame:
         # One row per bucket, so the feature space bounds this broadcast.
         idf = F.broadcast(with_idf(materialize(moments.groupBy("bucket").agg(F.sum("df").alias("df")))).drop("df"))
         weighted = moments.join(idf, "bucket", "left").withColumn("weight", F.col("total") * F.col("idf"))
-        size = F.max(F.when(F.col("bucket") == TALLY_BUCKET, F.col("df"))).over(Window.partitionBy(by))
-        deviation = (F.col("squares") - F.col("total") ** 2 / F.col("size")) * F.col("idf") ** 2
-        totals = weighted.withColumn("size", size).groupBy(by, "size").agg(F.sum(deviation).alias("error"))
-        described = totals.fillna({"error": 0.0}).join(top_terms(weighted, lines, by), by, "left")
-        return materialize(
-            described.select(by, "size", zero_if_negligible("error"), F.nvl("terms", F.array()).alias("terms"))
+        totals = weighted.groupBy(by).agg(
+            F.max(F.when(F.col("bucket") == TALLY_BUCKET, F.col("df"))).alias("size"),
+            F.sum(F.col("squares") * F.col("idf") ** 2).alias("sq_lengths"),
+            F.sum(F.col("weight") ** 2).alias("sq_length_of_sum"),
         )
+        error = F.col("sq_lengths") - F.col("sq_length_of_sum") / F.col("size")
+        is_real = error >= F.greatest(NOISE * F.col("sq_lengths"), F.lit(NEGLIGIBLE_ERROR))
+        described = totals.select(by, "size", F.when(is_real, error).otherwise(0.0).alias("error"))
+        named = described.join(top_terms(weighted, lines, by).drop("weights"), by, "left")
+        return materialize(named.withColumn("terms", F.nvl("terms", F.array())))

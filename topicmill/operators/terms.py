@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.functions.text import NUM_FEATURES, bucket_of, tokens
-from topicmill.operators.relational import small_table, top_per_group
+from topicmill.operators.relational import lookup, small_table, top_per_group
 from topicmill.runtime import materialize
 
 TOP_TERMS = 10
@@ -68,8 +68,8 @@ def top_terms(
     One scan of the lines names all these buckets. One that no token falls into is named "".
     """
     top = materialize(top_buckets(profile, by, n, keep_ties))
-    names = bucket_terms(term_buckets(lines, num_features, only=top))
-    named = top.join(names, "bucket", "left").fillna({"term": ""})
+    names = materialize(bucket_terms(term_buckets(lines, num_features, only=top)).drop("n_terms"))
+    named = lookup(top, names, "bucket", spread_by=by).fillna({"term": ""})
     ranked = named.groupBy(by).agg(F.sort_array(F.collect_list(F.struct("term_rank", "term", "weight"))).alias("top"))
     return ranked.select(by, F.col("top.term").alias("terms"), F.col("top.weight").alias("weights"))
 
@@ -92,8 +92,8 @@ def distinctive_terms(assigned_lines: DataFrame, n: int = TOP_TERMS) -> DataFram
     )
     # Ranking by the score's exact numerator keeps equal scores equal.
     lead = F.col("lines_in") * F.col("rest") - F.col("lines_out") * F.col("size")
-    ahead = counts.where(F.col("term") != "").join(sizes, "cluster_id").withColumn("lead", lead).where("lead > 0")
-    top = top_per_group(ahead, "cluster_id", [F.desc("lead"), "term"], n, "term_rank")
+    scored = lookup(counts.where(F.col("term") != ""), sizes, "cluster_id", spread_by="term").withColumn("lead", lead)
+    top = top_per_group(scored.where("lead > 0"), "cluster_id", [F.desc("lead"), "term"], n, "term_rank")
     score = F.col("lead").cast("double") / (F.col("size") * F.col("rest")).cast("double")
     return top.select("cluster_id", "term_rank", "term", "lines_in", "lines_out", score.alias("score"))
 

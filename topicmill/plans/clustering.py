@@ -14,10 +14,9 @@ from topicmill.operators.estimators import fit_bisecting, fit_kmeans
 from topicmill.operators.features import TextFeatures, hashed_counts
 from topicmill.operators.groups import lloyd_by_group, tfidf_by_group
 from topicmill.operators.lloyd import Clustering, Lloyd
-from topicmill.operators.report import cluster_totals, nest_report
+from topicmill.operators.report import nest_report, totals_and_sums
 from topicmill.operators.terms import top_terms
-from topicmill.operators.vectors import vector_sums
-from topicmill.runtime import cached, materialize
+from topicmill.runtime import cached
 from topicmill.sources.reports import read_report, write_report
 from topicmill.sources.text_files import read_lines
 
@@ -105,8 +104,7 @@ class Corpus(ExitStack):
             members = self.members(run.mode)
             fit = fit_kmeans if run.mode is Mode.KMEANS else fit_bisecting
             model = fit(members, run.k, run.iterations, self.seed)
-            assigned = model.assign(members)
-            totals, profile = materialize(cluster_totals(assigned, model.ids())), vector_sums(assigned, "cluster_id")
+            totals, profile = totals_and_sums(model.assign(members), model.ids())
         return nest_report(run.mode.algorithm, totals, top_terms(profile, self.lines, num_features=self.num_features))
 
 

@@ -6,8 +6,10 @@ replayed changes need no special handling.
 """
 
 import datetime
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,20 +80,20 @@ class ReviewTable:
         self._commit(rows)
 
     def _commit(self, rows: DataFrame, **tables: DataFrame) -> None:
+        """Every version records its ``base``, the version of the last full copy."""
         latest = self.snapshots.latest()
-        layers = self._layers(latest) if latest else []
-        is_full = not 0 < len(layers) <= self._max_layers
-        stored = _overlay([*layers, rows]) if is_full else rows
-        self.snapshots.commit(latest.version + 1 if latest else 0, {"rows": stored, **tables}, is_full=is_full)
+        version, base = (latest.version + 1, latest.facts["base"]) if latest else (0, 0)
+        if version - base > self._max_layers:
+            # Readers may still be using the current base, but no older one.
+            self.snapshots.expire(before=base)
+            rows, base = _overlay([*self._layers(latest), rows]), version
+        self.snapshots.commit(version, {"rows": rows, **tables}, base=base)
 
     def _layers(self, latest: Snapshot) -> list[DataFrame]:
         """The last full copy, followed by the merges since."""
-        layers = []
-        for snapshot in self.snapshots.newest_first(before=latest.version + 1):
-            layers.insert(0, snapshot.table("rows"))
-            if snapshot.facts["is_full"]:
-                break
-        return layers
+        versions = self.snapshots.newest_first(before=latest.version + 1)
+        needed = takewhile(lambda snapshot: snapshot.version >= latest.facts["base"], versions)
+        return [snapshot.table("rows") for snapshot in needed][::-1]
 
 
 def _overlay(layers: list[DataFrame]) -> DataFrame:
@@ -104,7 +106,7 @@ def _overlay(layers: list[DataFrame]) -> DataFrame:
     return untouched.unionByName(latest_per_review(changed.unionByName(full.where(F.col("change_id").isNotNull()))))
 
 
-class SummarizedTable(ReviewTable):
+class SummarizedTable(ReviewTable, ABC):
     """A review table with a summary that each merge corrects from the changed reviews alone.
 
     Rows and summary are committed together. A merge in which no change wins commits nothing.
@@ -113,9 +115,9 @@ class SummarizedTable(ReviewTable):
     def summary(self) -> DataFrame:
         return self.snapshots.current().table("summary")
 
+    @abstractmethod
     def updated_summary(self, summary: DataFrame | None, removed: DataFrame, added: DataFrame) -> DataFrame:
         """The summary after the ``removed`` rows gave way to the ``added`` ones."""
-        raise NotImplementedError
 
     def _apply(self, rows: DataFrame) -> None:
         latest = self.snapshots.latest()

@@ -16,7 +16,7 @@ OUTCOMES = ("repeated", "malformed", "no_text", "too_short", "written")
 
 def write_corpus(reviews: DataFrame, folder: str) -> None:
     """Write each long review once, cleaned, as a line of text. A second run replaces the lines."""
-    write_lines(prepare_reviews(reviews), "text", folder)
+    write_lines(prepare_reviews(reviews), "text", folder, replace=True)
 
 
 def write_extracts(reviews: DataFrame, sizes: dict[str, int], folder: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -10,19 +10,19 @@ from topicmill.runtime import materialize
 from topicmill.sources.filesystem import FileSystem
 from topicmill.sources.reports import report_json
 
-ARGUMENTS = ["mode", "k", "rounds"]
+ARGUMENTS = ["mode", "k", "iterations"]
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
-    """Parse each request into ``(request_id, mode, k, rounds, fault)``; ``fault`` is null if it can run."""
-    mode, k, rounds = F.col("run_mode"), _whole_number("num_clusters"), _whole_number("iterations")
+    """Parse each request into ``(request_id, mode, k, iterations, fault)``; ``fault`` is null if it can run."""
+    mode, k, iterations = F.col("run_mode"), _whole_number("num_clusters"), _whole_number("iterations")
     min_iterations = F.coalesce(*(F.when(mode == known.value, known.min_iterations) for known in Mode))
     fault = (
         F.when(min_iterations.isNull(), "bad_mode")
         .when(k.isNull() | (k < 1), "bad_clusters")
-        .when(rounds.isNull() | (rounds < min_iterations), "bad_iterations")
+        .when(iterations.isNull() | (iterations < min_iterations), "bad_iterations")
     )
-    return requests.select("request_id", mode, k, rounds, fault).toDF("request_id", *ARGUMENTS, "fault")
+    return requests.select("request_id", mode, k, iterations, fault).toDF("request_id", *ARGUMENTS, "fault")
 
 
 def _whole_number(name: str) -> Column:
@@ -41,14 +41,14 @@ def run_requests(requests: DataFrame, lines: DataFrame, report_folder: str) -> D
     reports, outcomes = {}, []
     with Corpus(lines) as corpus:
         for request in checked.where(F.col("fault").isNull()).toLocalIterator():
-            run = Run(Mode(request.mode), request.k, request.rounds)
+            run = Run(Mode(request.mode), request.k, request.iterations)
             if run not in reports:
                 reports[run], *outcome = _attempt(corpus, run)
-                outcomes.append((request.mode, request.k, request.rounds, *outcome))
+                outcomes.append((request.mode, request.k, request.iterations, *outcome))
             if reports[run]:
                 files.write_text(f"{report_folder}/request-{request.request_id}.json", reports[run])
 
-    schema = "mode string, k int, rounds int, status string, algorithm string, members bigint, wsse double"
+    schema = "mode string, k int, iterations int, status string, algorithm string, members bigint, wsse double"
     answered = checked.join(small_table(spark, outcomes, schema), ARGUMENTS, "left")
     return answered.select("request_id", F.coalesce("fault", "status").alias("status"), "algorithm", "members", "wsse")
 

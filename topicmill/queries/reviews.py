@@ -21,7 +21,8 @@ def label_reviews_by_topic(spark: SparkSession, data_dir: str, output: str | Non
     """Score all reviews with the corpus's frozen IDF weights, and store them in one folder per cluster."""
     frozen = TextFeatures.tfidf(corpus_lines(spark, data_dir))
     labelled = score_reviews(raw_reviews(spark, data_dir), given_centroids(spark, data_dir), features=frozen)
-    return write_table(labelled, output or new_folder(spark, "labelled-reviews"), partition_by="cluster_id")
+    folder = output or new_folder(spark, "labelled-reviews")
+    return write_table(labelled, folder, partition_by="cluster_id", replace=True)
 
 
 def business_topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small file operations on any Hadoop file system: local, HDFS or an object store."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -9,12 +10,11 @@ class FileSystem:
     """Lists folders and moves small text files in and out of the storage that Spark is set up for."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark.sparkContext._jvm
-        self._hadoop = self._jvm.org.apache.hadoop.fs
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _open(self, location: str):
-        path = self._hadoop.Path(location)
+        path = self._path(location)
         return path.getFileSystem(self._configuration), path
 
     def exists(self, location: str) -> bool:
@@ -28,14 +28,13 @@ class FileSystem:
             return []
         return [status.getPath().getName() for status in system.listStatus(path)]
 
-    def make_folder(self, folder: str) -> None:
+    def make_folder(self, folder: str) -> Callable[[], None]:
+        """Create a new folder, and return a function that removes it again."""
         system, path = self._open(folder)
+        if system.exists(path):
+            raise FileExistsError(folder)
         system.mkdirs(path)
-
-    def rename(self, source: str, target: str) -> None:
-        system, path = self._open(source)
-        if not system.rename(path, self._hadoop.Path(target)):
-            raise OSError(f"could not rename {source} to {target}")
+        return lambda: system.delete(path, True)
 
     def read_text(self, location: str) -> str:
         system, path = self._open(location)
@@ -58,4 +57,6 @@ class FileSystem:
         """Create a new file that readers see either whole or not at all."""
         draft = f"{location}.{uuid.uuid4().hex}.draft"
         self.write_text(draft, text)
-        self.rename(draft, location)
+        system, path = self._open(draft)
+        if not system.rename(path, self._path(location)):
+            raise OSError(f"could not create {location}")

@@ -1,23 +1,31 @@
-"""Output folders that a second run replaces."""
+"""Output folders. One that is in use is refused, unless a job is meant to replace its own earlier output."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 
 from topicmill.sources.filesystem import FileSystem
 
+# Marks a folder as written by a job whose next run may replace it. Readers skip names with an underscore.
+REPLACEABLE = "_REPLACEABLE"
 
-def replacing(frame: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output in ``folder``.
 
-    A folder with other content is refused, so that a mistyped path can't cost anyone their files.
+def write_folder(
+    frame: DataFrame, folder: str, file_format: str, partition_by: str | None = None, replace: bool = False
+) -> None:
+    """Write files into a new or empty folder, or with ``replace`` over those of an earlier such call.
+
+    Files from anywhere else are never overwritten, so a mistyped path can't cost anyone their data.
     """
     files = FileSystem(frame.sparkSession)
-    is_output = files.exists(f"{folder}/_SUCCESS") or files.exists(f"{folder}/_temporary")
-    if not is_output and files.names(folder):
-        raise FileExistsError(f"{folder} holds something other than an earlier output")
-    return frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    replacing = replace and files.exists(f"{folder}/{REPLACEABLE}")
+    if not replacing and files.names(folder):
+        raise FileExistsError(f"{folder} already holds files")
+    writer = frame.write.mode("overwrite" if replacing else "append").option("partitionOverwriteMode", "static")
+    writer.save(folder, file_format, partitionBy=partition_by)
+    if replace:
+        files.write_text(f"{folder}/{REPLACEABLE}", "")
 
 
-def write_table(frame: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+def write_table(frame: DataFrame, folder: str, partition_by: str | None = None, replace: bool = False) -> DataFrame:
     """Write a Parquet table and return it as read from ``folder``."""
-    replacing(frame, folder).parquet(folder, partitionBy=partition_by)
+    write_folder(frame, folder, "parquet", partition_by, replace)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder).select(*frame.columns)

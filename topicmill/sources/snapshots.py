@@ -1,14 +1,14 @@
 """Job state as numbered folders of Parquet tables.
 
 Every attempt to write a version goes to a folder of its own and ends with a marker file. Readers
-skip folders without one, so a job that stops midway leaves the version before it intact. Nothing is
-overwritten or deleted; old versions can be expired by the storage's own retention rules. One job
+skip folders without one, so a job that stops midway leaves the version before it intact. One job
 writes to a state folder at a time.
 """
 
 import json
 import re
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -42,16 +42,24 @@ class Snapshots:
         self.spark = spark
         self.folder = folder
         self._files = FileSystem(spark)
+        self._written = deque()
 
     def commit(self, version: int, tables: dict[str, DataFrame], **facts) -> Snapshot:
         """Write the tables, then make them visible together."""
         folder = f"{self.folder}/v{version:08d}-{uuid.uuid4().hex[:12]}"
+        self._written.append((version, self._files.make_folder(folder)))
         for name, table in tables.items():
             table.write.parquet(f"{folder}/{name}")
         schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
         self._files.publish_text(f"{folder}/{MARKER}", json.dumps({"schemas": schemas, "facts": facts}))
         return Snapshot(self.spark, folder, version, schemas, facts)
 
+    def expire(self, before: int) -> None:
+        """Remove the versions below ``before`` that this very object wrote. Those of earlier runs stay."""
+        while self._written and self._written[0][0] < before:
+            _, remove = self._written.popleft()
+            remove()
+
     def newest_first(self, before: int | None = None) -> Iterator[Snapshot]:
         """The complete versions below ``before``, each once."""
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self._files.names(self.folder)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from topicmill.operators.relational import lookup, position_in_partition, running_offsets
 from topicmill.runtime import materialize, spread
-from topicmill.sources.sinks import replacing
+from topicmill.sources.sinks import write_folder
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -23,9 +23,9 @@ def as_lines(frame: DataFrame, column: str) -> DataFrame:
     return frame.select(F.when(at_risk, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line).alias("value"))
 
 
-def write_lines(frame: DataFrame, column: str, folder: str) -> None:
-    """Write one line per row into a folder of text files, replacing earlier ones."""
-    replacing(as_lines(frame, column), folder).text(folder)
+def write_lines(frame: DataFrame, column: str, folder: str, replace: bool = False) -> None:
+    """Write one line per row into a folder of text files."""
+    write_folder(as_lines(frame, column), folder, "text", replace=replace)
 
 
 def write_lines_in_order(frame: DataFrame, column: str, order: str, folder: str) -> None:
@@ -39,14 +39,16 @@ def write_lines_in_order(frame: DataFrame, column: str, order: str, folder: str)
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as ``(line_no, text)``, counting from 1 through the files in name order.
 
-    A first scan counts the lines of each file split. A second one adds each line's position within
-    its split to the number of lines before that split, so the texts are never sorted.
+    A line's number is its position within its file split plus the number of lines in all earlier
+    splits, so the texts are never sorted.
     """
-    lines = spark.read.text(path).select(
+    scan = spark.read.text(path).select(
         F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("scan_position"),
         F.col("value").alias("text"),
     )
+    # A second scan could cut the files differently, for instance after the cluster has lost executors.
+    lines = materialize(scan)
     splits = lines.groupBy("split").agg(F.count("*").alias("lines"), F.min("scan_position").alias("first"))
     # Spark shows paths percent-encoded, which would sort some names differently.
     name = F.url_decode(F.replace("split.file_path", F.lit("+"), F.lit("%2B")))

@@ -19,6 +19,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A running job keeps the results of this many earlier batches, for readers that are still using them.
+RETAINED_BATCHES = 100
+
 
 def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let each key through once, however far apart its rows arrive. The state holds only the keys.
@@ -60,10 +63,11 @@ class StreamingJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)
         settings = stream.sparkSession.conf
-        unset = [name for name in STATE_DEFAULTS if settings.get(name, None) is None]
+        defaults = {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        unset = [name for name in defaults if settings.get(name, None) is None]
         try:
             for name in unset:
-                settings.set(name, STATE_DEFAULTS[name])
+                settings.set(name, defaults[name])
             return writer.start()
         finally:
             # The query works on its own copy of the settings.
@@ -80,6 +84,10 @@ class RunningTotals(StreamingJob):
 
     keys: Sequence[str]
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._snapshots = Snapshots(spark, f"{folder}/totals")
+
     @abstractmethod
     def fresh(self, stream: DataFrame) -> DataFrame:
         """The rows of the stream that count."""
@@ -89,17 +97,15 @@ class RunningTotals(StreamingJob):
         """A batch of fresh rows as one row per key, with columns that can be summed."""
 
     def totals(self) -> DataFrame:
-        return self._snapshots().current().table("totals")
+        return self._snapshots.current().table("totals")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return self.fresh(stream).writeStream.foreachBatch(self._add)
 
     def _add(self, batch: DataFrame, batch_id: int) -> None:
-        totals, before = self.totals_of(batch), self._snapshots().latest(before=batch_id)
+        totals, before = self.totals_of(batch), self._snapshots.latest(before=batch_id)
         if before:
             sums = [F.sum(name).alias(name) for name in totals.drop(*self.keys).columns]
             totals = totals.unionByName(before.table("totals")).groupBy(*self.keys).agg(*sums)
-        self._snapshots().commit(batch_id, {"totals": totals})
-
-    def _snapshots(self) -> Snapshots:
-        return Snapshots(self.spark, f"{self.folder}/totals")
+        self._snapshots.commit(batch_id, {"totals": totals})
+        self._snapshots.expire(before=batch_id - RETAINED_BATCHES)

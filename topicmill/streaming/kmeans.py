@@ -12,7 +12,7 @@ from topicmill.operators.corpus import prepare_changes
 from topicmill.operators.features import hashed_counts
 from topicmill.runtime import persisted
 from topicmill.sources.snapshots import Snapshot, Snapshots
-from topicmill.streaming.common import StreamingJob, drop_repeats
+from topicmill.streaming.common import RETAINED_BATCHES, StreamingJob, drop_repeats
 
 # Snapshot versions are numbered by batch, and within a batch by the days that it holds.
 _DAYS_PER_BATCH = 100_000
@@ -55,7 +55,10 @@ class StreamingKMeans(StreamingJob):
         """Each batch builds on the state from before it, so a replayed batch isn't counted twice."""
         first_version = batch_id * _DAYS_PER_BATCH
         snapshot = self._snapshots.latest(before=first_version)
-        open_day = datetime.date.fromisoformat(snapshot.facts["day"]) if snapshot else None
+        open_day = None
+        if snapshot:
+            open_day = datetime.date.fromisoformat(snapshot.facts["day"])
+            self._snapshots.expire(before=snapshot.version - RETAINED_BATCHES * _DAYS_PER_BATCH)
         day = F.greatest(F.to_date("received_at"), F.lit(open_day).cast("date"))
         with persisted(hashed_counts(batch.select(day.alias("day"), "text")).drop("text")) as vectors:
             for offset, (today,) in enumerate(sorted(vectors.select("day").distinct().collect())):
