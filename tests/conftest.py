@@ -9,7 +9,15 @@ from topicmill.session import get_session
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.ui.showConsoleProgress": "false", "spark.sql.session.timeZone": "Pacific/Auckland"}
+    settings = {
+        "spark.ui.showConsoleProgress": "false",
+        # No result may depend on the time zone.
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+        # Thousands of tiny jobs run faster without the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseSerialGC",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+    }
     session = get_session(local_cores=3, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session

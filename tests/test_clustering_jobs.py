@@ -19,7 +19,9 @@ from topicmill.sources.tables import read_table
 TFIDF_RUN = Run(Mode.LLOYD_TFIDF, 2, 5)
 
 
-@pytest.mark.parametrize(("mode", "k", "iterations"), [("k", 2, 1), ("W", 0, 1), ("T", 2, -1), ("B", 2, 0), ("K", 2.0, 1)])
+@pytest.mark.parametrize(
+    ("mode", "k", "iterations"), [("k", 2, 1), ("W", 0, 1), ("T", 2, -1), ("B", 2, 0), ("K", 2.0, 1)]
+)
 def test_bad_arguments_are_refused_before_spark_is_used(mode, k, iterations):
     with pytest.raises(ValueError):
         cluster_files(None, "missing", mode, k, iterations, "unused")
@@ -77,7 +79,8 @@ def test_resuming_skips_finished_iterations_and_half_written_state(spark, tmp_pa
     lines, run, state = lines_of(spark, corpus.texts), Run(Mode.LLOYD_TFIDF, 3, 20), str(tmp_path)
     assert steps[2].wsse > steps[-1].wsse
 
-    assert_same_rows(run_lloyd(lines, state, run, stop_after=2).entries(), corpus.entries([1, 2, 3], steps[2].centroids))
+    paused = run_lloyd(lines, state, run, stop_after=2)
+    assert_same_rows(paused.entries(), corpus.entries([1, 2, 3], steps[2].centroids))
     next(tmp_path.glob(f"v*2-*/{MARKER}")).unlink()
     expected = corpus.entries([1, 2, 3], steps[-1].centroids)
     assert_same_rows(resume_lloyd(lines.repartition(2), state).entries(), expected)

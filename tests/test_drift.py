@@ -22,7 +22,7 @@ def test_new_topic_causes_one_refit_and_known_topics_keep_their_ids(spark, tmp_p
     rng = random.Random(0)
     corpus = lines_of(spark, texts(rng, "food", 80) + texts(rng, "hotel", 80))
     topic_by_day = dict(enumerate(["food", "hotel", "garage", "garage", "food", "hotel"], 1))
-    rows = [(datetime.date(2024, 1, day), text) for day, topic in topic_by_day.items() for text in texts(rng, topic, 40)]
+    rows = [(datetime.date(2024, 1, day), text) for day in topic_by_day for text in texts(rng, topic_by_day[day], 40)]
 
     log = DriftMonitor(str(tmp_path), k=3).watch(corpus, small_table(spark, rows, "day date, text string")).collect()
 

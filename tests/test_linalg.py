@@ -6,7 +6,8 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from tests import brute_force as brute
-from topicmill.functions.linalg import COSINE, CentroidMatrix, SparseRows, chunks, count_runs
+from topicmill.functions.batches import count_runs
+from topicmill.functions.linalg import COSINE, CentroidMatrix, DenseRows, SparseRows, chunks
 
 WIDTH = 6
 NARROW, WIDE = np.arange(WIDTH), np.arange(WIDTH) * 100_000
@@ -29,11 +30,11 @@ def as_matrix(centroids, buckets):
     return CentroidMatrix(pa.array(range(len(centroids))), buckets[: len(used)][used], centroids[:, used])
 
 
-@pytest.mark.parametrize("buckets", [NARROW, WIDE], ids=["dense", "sparse"])
+@pytest.mark.parametrize(("kind", "buckets"), [(DenseRows, NARROW), (SparseRows, WIDE)])
 @settings(deadline=None, database=None)
 @given(points=matrices(0), centroids=matrices(1))
-def test_distances_ties_and_sums_match_dense_arithmetic(buckets, points, centroids):
-    rows, matrix = SparseRows(*as_lists(points, buckets)), as_matrix(centroids, buckets)
+def test_distances_ties_and_sums_match_dense_arithmetic(kind, buckets, points, centroids):
+    rows, matrix = kind(*as_lists(points, buckets)), as_matrix(centroids, buckets)
     labels, sq_dist = brute.nearest(points, centroids)
     nearest = rows.nearest(matrix)
     assert np.array_equal(rows.sq_distances(matrix), brute.sq_distances(points, centroids))
@@ -59,7 +60,8 @@ def test_rounding_noise_does_not_break_a_tie():
 def test_numeric_vectors_far_from_the_origin_keep_their_small_distances():
     rng = np.random.default_rng(0)
     points, centroids = 1e9 + rng.normal(size=(50, WIDTH)), 1e9 + rng.normal(size=(4, WIDTH))
-    nearest = SparseRows(*as_lists(points, NARROW)).nearest(as_matrix(centroids, NARROW))
+    (rows,) = chunks(*as_lists(points, NARROW), clusters=4)
+    nearest = rows.nearest(as_matrix(centroids, NARROW))
     labels, sq_dist = brute.nearest(points, centroids)
     assert np.array_equal(nearest.position, labels) and nearest.sq_dist == pytest.approx(sq_dist)
 
@@ -74,4 +76,4 @@ def test_chunks_cover_a_batch_in_order():
     points = np.arange(1.0, 1001)[:, None]
     pieces = list(chunks(*as_lists(points, WIDE), clusters=100_000))
     assert len(pieces) > 1
-    assert np.array_equal(np.concatenate([piece.weights for piece in pieces]), points.ravel())
+    assert np.array_equal(np.concatenate([piece.sq_norms for piece in pieces]), points.ravel() ** 2)

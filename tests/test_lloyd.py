@@ -75,6 +75,14 @@ def test_runs_that_share_scans_equal_separate_runs(spark, set_conf, max_cells, p
     assert runs[0].iterations == 1
 
 
+def test_plans_stay_small_over_many_iterations_beyond_the_broadcast_limit(spark, set_conf):
+    set_conf(MAX_MODEL_CELLS, 2)
+    points = np.arange(1.0, 400)[:, None] ** 1.1
+    clustering = Lloyd(25).fit(vectors_of(spark, points), centroids_of(spark, points[:6]))
+    assert clustering.iterations == 25
+    assert clustering.last.errors == pytest.approx(brute.lloyd(points, points[:6], 25)[-1].errors)
+
+
 def test_bad_arguments(spark):
     with pytest.raises(ValueError, match="iterations"):
         Lloyd(-1)

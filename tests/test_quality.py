@@ -72,7 +72,8 @@ def test_nothing_to_train_on_predicts_null(spark):
 
 
 def test_group_of_only_ubiquitous_words_has_no_terms(spark):
-    assert rows_of(describe_groups(lines_of(spark, ["a", "a a"]).withColumn("shop", F.lit(1)), "shop")) == [(1, 2, 0, ())]
+    lines = lines_of(spark, ["a", "a a"]).withColumn("shop", F.lit(1))
+    assert rows_of(describe_groups(lines, "shop")) == [(1, 2, 0, ())]
 
 
 def test_frequent_terms_among_more_words_than_the_sketch_tracks(spark):

@@ -94,7 +94,8 @@ def test_fitted_reports(spark, data_dir, tables, query, algorithm):
 
 
 def test_requested_runs(spark, data_dir, tables, tmp_path):
-    answers = {row.request_id: row for row in reports.run_requested_clusterings(spark, data_dir, str(tmp_path)).collect()}
+    rows = reports.run_requested_clusterings(spark, data_dir, str(tmp_path)).collect()
+    answers = {row.request_id: row for row in rows}
     requests = read_rows(data_dir, "run_requests")
     done = [request for request in requests if answers[request["request_id"]].status == "done"]
     assert len(answers) == len(requests) and {request["run_mode"] for request in done} == set("WTKB")
@@ -102,7 +103,8 @@ def test_requested_runs(spark, data_dir, tables, tmp_path):
     assert all(row[2:] == (None, None, None) for row in answers.values() if row.status != "done")
     for request in done:
         answer, points = answers[request["request_id"]], tables.corpus.tfidf
-        assert report_file_rows(tmp_path / f"request-{answer.request_id}.json")[0][:2] == (answer.algorithm, answer.wsse)
+        written = report_file_rows(tmp_path / f"request-{answer.request_id}.json")
+        assert written[0][:2] == (answer.algorithm, answer.wsse)
         if request["run_mode"] in "WT":
             points = tables.corpus.counts if request["run_mode"] == "W" else points
             k, iterations = int(request["num_clusters"]), int(request["iterations"])

@@ -1,4 +1,4 @@
-"""Products of an Arrow batch of sparse vectors with a matrix of centroids.
+"""Distances between an Arrow batch of vectors and a matrix of centroids.
 
 Spark SQL has no sparse-by-dense product. Spelling one as explode, join and group-by costs a row per
 entry and centroid, plus a shuffle; these routines do it within the scan.
@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from topicmill.functions.batches import as_lists, dictionary_of, locate, reduce_rows, vectors_in
+
 EUCLIDEAN = "euclidean"
 COSINE = "cosine"
 
@@ -20,12 +22,9 @@ NOISE = 1e-12
 # Vectors that fill more than this share of their feature space are multiplied as dense matrices.
 _DENSE_SHARE = 0.2
 
-# The most distances that a task holds at a time.
+# The number of distances that a task aims to hold at a time.
 _CHUNK_CELLS = 1 << 18
 
-# A batch of vectors: the lists of their buckets and of their weights.
-Vectors = tuple[pa.ListArray, pa.ListArray]
-
 
 def check_metric(metric: str) -> None:
     if metric not in (EUCLIDEAN, COSINE):
@@ -46,24 +45,46 @@ class CentroidMatrix:
 
     @classmethod
     def from_entries(cls, table: pa.Table) -> "CentroidMatrix":
-        """Build from ``(cluster_id, bucket, weight)`` rows; a zero weight only declares its cluster."""
+        """Build from rows of ``(cluster_id, bucket, weight)``."""
         ids = pc.unique(table["cluster_id"]).sort()
-        table = table.filter(pc.not_equal(table["weight"], 0.0))
-        buckets, columns = np.unique(table["bucket"].to_numpy(), return_inverse=True)
-        weights = np.zeros((len(ids), len(buckets)))
-        weights[pc.index_in(table["cluster_id"], ids).to_numpy(), columns] = table["weight"].to_numpy()
-        return cls(ids, buckets, weights)
+        return cls._filled(ids, pc.index_in(table["cluster_id"], ids), table["bucket"], table["weight"])
+
+    @classmethod
+    def from_vectors(cls, table: pa.Table) -> "CentroidMatrix":
+        """Build from rows of ``(cluster_id, buckets, weights)``."""
+        ordered = table.sort_by("cluster_id")
+        ids, (buckets, weights) = ordered["cluster_id"].combine_chunks(), vectors_in(ordered)
+        return cls._filled(ids, buckets.value_parent_indices(), buckets.flatten(), weights.flatten())
+
+    @classmethod
+    def _filled(cls, ids: pa.Array, rows: pa.Array, buckets: pa.Array, weights: pa.Array) -> "CentroidMatrix":
+        used, columns = np.unique(buckets.to_numpy(), return_inverse=True)
+        matrix = np.zeros((len(ids), len(used)))
+        matrix[rows.to_numpy(), columns] = weights.to_numpy()
+        return cls(ids, used, matrix)
+
+    def to_vectors(self) -> pa.Table:
+        """Rows of ``(cluster_id, buckets, weights)``, without the zeros."""
+        held = self.weights != 0
+        buckets, lengths = np.broadcast_to(self.buckets.astype(np.int32), held.shape), held.sum(axis=1)
+        columns = [self.ids, as_lists(buckets[held], lengths), as_lists(self.weights[held], lengths)]
+        return pa.table(columns, ["cluster_id", "buckets", "weights"])
 
     def at(self, buckets: np.ndarray) -> np.ndarray:
         """The weights with one column per given bucket."""
         found, positions = locate(self.buckets, buckets)
         weights = np.zeros((len(self), len(buckets)))
-        weights[:, found] = self.weights.take(positions[found], axis=1)
+        weights[:, found] = self.weights.take(positions, axis=1)
         return weights
 
-    def split(self, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The weights ``at`` the given buckets, and each centroid's squared length in all other buckets."""
-        return self.at(buckets), _sq_lengths(self.weights[:, ~np.isin(self.buckets, buckets)])
+    def widened(self, buckets: np.ndarray) -> "CentroidMatrix":
+        """The same centroids over an ascending superset of their buckets."""
+        return CentroidMatrix(self.ids, buckets, self.at(buckets))
+
+    def moved(self, sums: np.ndarray, sizes: np.ndarray) -> "CentroidMatrix":
+        """The members' means, from their sums over the same buckets. A centroid without members stays."""
+        means = np.divide(sums, sizes[:, None], out=self.weights.copy(), where=sizes[:, None] > 0)
+        return CentroidMatrix(self.ids, self.buckets, means)
 
     def parts(self) -> tuple:
         """The constructor's arguments, which can be broadcast to executors that lack this class."""
@@ -79,124 +100,97 @@ class Nearest(NamedTuple):
 
 
 class SparseRows:
-    """Vectors in compressed row form, over only the buckets that they use."""
+    """Vectors in compressed row form, over only the ``buckets`` that they use."""
 
     def __init__(self, buckets: pa.ListArray, weights: pa.ListArray):
-        encoded = pc.dictionary_encode(buckets.flatten())
-        self.buckets = encoded.dictionary.to_numpy()
-        self.columns = encoded.indices.to_numpy().astype(np.intp)
-        self.weights = weights.flatten().to_numpy()
-        self.lengths = buckets.value_lengths().to_numpy()
-        self.sq_norms = reduce_rows(np.add, np.square(self.weights), self.lengths)
-        self._dense = None
-        if len(self.weights) > _DENSE_SHARE * len(self) * (self.buckets.max(initial=0) + 1.0):
-            self._dense = np.zeros((len(self), len(self.buckets)))
-            self._dense[np.repeat(np.arange(len(self)), self.lengths), self.columns] = self.weights
+        self.buckets, self._columns = dictionary_of(buckets)
+        self._weights = weights.flatten().to_numpy()
+        self._lengths = buckets.value_lengths().to_numpy()
+        self.sq_norms = reduce_rows(np.add, np.square(self._weights), self._lengths)
 
     def __len__(self) -> int:
-        return len(self.lengths)
+        return len(self._lengths)
 
     def sq_distances(self, matrix: CentroidMatrix) -> np.ndarray:
         """The squared Euclidean distance of every vector to every centroid."""
-        sq_norms, dots, centroid_sq_norms = self._products(matrix, centred=True)
+        sq_norms, dots, centroid_sq_norms = self._products(matrix, EUCLIDEAN)
         return _sq_distance(sq_norms[:, None] + centroid_sq_norms, dots)
 
     def nearest(self, matrix: CentroidMatrix, metric: str = EUCLIDEAN) -> Nearest:
         """Each vector's closest centroid; the first one wins a tie."""
-        sq_norms, dots, centroid_sq_norms = self._products(matrix, centred=metric != COSINE)
+        sq_norms, dots, centroid_sq_norms = self._products(matrix, metric)
         if metric == COSINE:
-            cost, scale = -ratio(dots, np.sqrt(centroid_sq_norms)), np.sqrt(sq_norms)
+            cost, scale = -_ratio(dots, np.sqrt(centroid_sq_norms)), np.sqrt(sq_norms)
         else:
-            cost, scale = centroid_sq_norms - 2 * dots, sq_norms
+            cost, scale = centroid_sq_norms / 2 - dots, sq_norms / 2
         best = cost.min(axis=1)
         position = (cost <= (best + NOISE * (scale + np.abs(best)))[:, None]).argmax(axis=1)
+        dot, sq_dist = self._against_chosen(matrix, position, dots)
+        return Nearest(position, sq_dist, _ratio(dot, np.sqrt(self.sq_norms * matrix.sq_norms[position])))
 
-        if self._dense is None:
-            dot = dots[np.arange(len(self)), position]
-            sq_dist = _sq_distance(sq_norms + centroid_sq_norms[position], dot)
-        else:
-            shared, elsewhere = matrix.split(self.buckets)
-            dot, sq_dist = np.vecdot(self._dense, shared[position]), _sq_lengths(self._dense - shared[position])
-            sq_dist += elsewhere[position]
-            sq_dist[sq_dist <= NOISE**2 * self.sq_norms] = 0
-        return Nearest(position, sq_dist, ratio(dot, np.sqrt(self.sq_norms * matrix.sq_norms[position])))
-
-    def _products(self, matrix: CentroidMatrix, centred: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The vectors' squared lengths, their dot products with all centroids, and the centroids' squared lengths.
-
-        Dense data may lie far from the origin, where these terms would cancel out in a distance.
-        With ``centred`` it is measured from the middle of the centroids instead.
-        """
-        if self._dense is not None:
-            shared, elsewhere = matrix.split(self.buckets)
-            origin = np.median(shared, axis=0) if centred and len(matrix) else 0
-            vectors, centroids = self._dense - origin, shared - origin
-            return _sq_lengths(vectors), vectors @ centroids.T, _sq_lengths(centroids) + elsewhere
+    def sums(self, position: np.ndarray, clusters: int) -> np.ndarray:
+        """Add up the vectors by cluster: one row per cluster, and one column per entry of ``buckets``."""
+        width = len(self.buckets)
+        cells = np.repeat(position * width, self._lengths) + self._columns
+        return np.bincount(cells, self._weights, clusters * width).astype(float, copy=False).reshape(clusters, width)
+
+    def _products(self, matrix: CentroidMatrix, metric: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The vectors' squared lengths, their dot products with all centroids, and the centroids' squared lengths."""
         found, positions = locate(matrix.buckets, self.buckets)
-        positions, gathered, dots = positions[found], np.zeros(len(found)), np.empty((len(matrix), len(self)))
+        gathered, dots = np.zeros(len(found)), np.empty((len(matrix), len(self)))
         for centroid, row in zip(matrix.weights, dots):
             gathered[found] = centroid.take(positions)
-            row[:] = reduce_rows(np.add, gathered.take(self.columns) * self.weights, self.lengths)
+            row[:] = reduce_rows(np.add, gathered.take(self._columns) * self._weights, self._lengths)
         return self.sq_norms, dots.T, matrix.sq_norms
 
-    def sums(self, position: np.ndarray, clusters: int) -> np.ndarray:
-        """Add up the vectors by cluster: one row per cluster, and one column per entry of ``buckets``."""
-        width = len(self.buckets)
-        cells = np.repeat(position * width, self.lengths) + self.columns
-        return np.bincount(cells, self.weights, clusters * width).reshape(clusters, width)
+    def _against_chosen(self, matrix: CentroidMatrix, position: np.ndarray, dots: np.ndarray) -> tuple:
+        """Each vector's dot product with the centroid at its position, and their squared distance."""
+        dot = dots[np.arange(len(self)), position]
+        return dot, _sq_distance(self.sq_norms + matrix.sq_norms[position], dot)
 
 
-def chunks(buckets: pa.ListArray, weights: pa.ListArray, clusters: int) -> Iterator[SparseRows]:
-    """Cut a batch into one or more pieces whose distances to ``clusters`` centroids take little memory."""
-    step = max(_CHUNK_CELLS // max(clusters, 1), 256)
-    for start in range(0, max(len(buckets), 1), step):
-        yield SparseRows(buckets.slice(start, step), weights.slice(start, step))
-
+class DenseRows(SparseRows):
+    """Numeric features, which go through a dense matrix product.
 
-def count_runs(ascending: pa.ListArray) -> Vectors:
-    """Turn sorted lists of buckets, in which a bucket may repeat, into vectors of their counts."""
-    values, bounds = ascending.flatten().to_numpy(), np.append(0, np.cumsum(ascending.value_lengths().to_numpy()))
-    is_start = np.ones(len(values) + 1, bool)
-    is_start[1:-1] = values[1:] != values[:-1]
-    is_start[bounds] = True
-    starts = np.flatnonzero(is_start)
-    lengths = np.diff(np.searchsorted(starts, bounds))
-    return as_lists(values[starts[:-1]], lengths), as_lists(np.diff(starts).astype(float), lengths)
+    Unlike word vectors they may all lie far from the origin, where lengths and dot products would
+    cancel out. So distances are measured from the middle of the centroids, or entry by entry.
+    """
 
+    def __init__(self, buckets: pa.ListArray, weights: pa.ListArray):
+        super().__init__(buckets, weights)
+        self._dense = np.zeros((len(self), len(self.buckets)))
+        self._dense[np.repeat(np.arange(len(self)), self._lengths), self._columns] = self._weights
 
-def reduce_rows(operation: np.ufunc, values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Fold the values of each row, given back to back; an empty row gives 0."""
-    result = np.zeros(len(lengths))
-    filled = lengths > 0
-    result[filled] = operation.reduceat(values, (np.cumsum(lengths) - lengths)[filled])
-    return result
+    def _products(self, matrix: CentroidMatrix, metric: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        centroids = matrix.at(self.buckets)
+        origin = np.median(centroids, axis=0) if metric == EUCLIDEAN and len(matrix) else 0
+        vectors, centroids = self._dense - origin, centroids - origin
+        return _sq_lengths(vectors), vectors @ centroids.T, _sq_lengths(centroids) + self._elsewhere(matrix)
 
+    def _against_chosen(self, matrix: CentroidMatrix, position: np.ndarray, dots: np.ndarray) -> tuple:
+        chosen = matrix.at(self.buckets)[position]
+        sq_dist = _sq_lengths(self._dense - chosen) + self._elsewhere(matrix)[position]
+        return np.vecdot(self._dense, chosen), np.where(sq_dist > NOISE**2 * self.sq_norms, sq_dist, 0.0)
 
-def locate(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the wanted values occur in an ascending array, and at which positions."""
-    positions = np.searchsorted(ascending, wanted)
-    found = positions < len(ascending)
-    found[found] = ascending[positions[found]] == wanted[found]
-    return found, positions
+    def _elsewhere(self, matrix: CentroidMatrix) -> np.ndarray:
+        """Each centroid's squared length in the buckets that these vectors don't use."""
+        return _sq_lengths(matrix.weights[:, ~np.isin(matrix.buckets, self.buckets)])
 
 
-def renumber(buckets: pa.ListArray, ascending: np.ndarray) -> pa.ListArray:
-    """Replace each bucket by its position in an ascending array that holds them all."""
-    encoded = pc.dictionary_encode(buckets.flatten())
-    positions = np.searchsorted(ascending, encoded.dictionary.to_numpy()).astype(np.int32)
-    return as_lists(positions[encoded.indices.to_numpy()], buckets.value_lengths().to_numpy())
+def chunks(buckets: pa.ListArray, weights: pa.ListArray, clusters: int) -> Iterator[SparseRows]:
+    """Cut a batch into one or more pieces whose distances to ``clusters`` centroids take little memory."""
+    held = buckets.flatten().to_numpy()
+    rows = DenseRows if len(held) > _DENSE_SHARE * len(buckets) * (held.max(initial=0) + 1.0) else SparseRows
+    step = max(_CHUNK_CELLS // max(clusters, 1), 256)
+    for start in range(0, max(len(buckets), 1), step):
+        yield rows(buckets.slice(start, step), weights.slice(start, step))
 
 
-def ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
+def _ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
     """Divide, giving 0 where the denominator is 0."""
     return np.divide(numerator, denominator, out=np.zeros(numerator.shape), where=denominator != 0)
 
 
-def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
-    """Cut values, given back to back, into one list per row."""
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
-
-
 def _sq_lengths(rows: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", rows, rows)
 

@@ -10,10 +10,12 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from topicmill.functions.linalg import Vectors
+from topicmill.functions.batches import Vectors
 
 VECTOR = ("buckets", "weights")
+VECTOR_FIELDS = "buckets array<int>, weights array<double>"
 
 # An extra bucket given to every vector. Aggregating it counts the vectors in the same pass that
 # aggregates their real buckets, zero vectors included.
@@ -34,7 +36,7 @@ class VectorSource(NamedTuple):
         """The vectors in the ``buckets`` and ``weights`` columns."""
         return cls([F.col(name) for name in VECTOR], lambda buckets, weights: (buckets, weights))
 
-    def map(self, function: Callable[[pa.ListArray, pa.ListArray], pa.Array], result_type) -> Column:
+    def map(self, function: Callable[[pa.ListArray, pa.ListArray], pa.Array], result_type: DataType | str) -> Column:
         """Apply a function to the buckets and weights of each Arrow batch."""
         decode = self.decode
 
@@ -46,9 +48,7 @@ class VectorSource(NamedTuple):
 
     def add_to(self, frame: DataFrame) -> DataFrame:
         """Put the vectors into the ``buckets`` and ``weights`` columns."""
-        packed = self.map(
-            lambda *lists: pa.StructArray.from_arrays(lists, VECTOR), "struct<buckets:array<int>, weights:array<double>>"
-        )
+        packed = self.map(lambda *lists: pa.StructArray.from_arrays(lists, VECTOR), VECTOR_FIELDS)
         return with_fields(frame, packed, VECTOR)
 
 

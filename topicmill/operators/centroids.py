@@ -1,18 +1,15 @@
 """Sets of centroids: drawing them, assigning vectors to them and moving them."""
 
-import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from topicmill.functions.linalg import EUCLIDEAN, CentroidMatrix, as_lists, check_metric
-from topicmill.functions.vectors import TALLY_BUCKET, VECTOR, VectorSource, entries
+from topicmill.functions.linalg import EUCLIDEAN, CentroidMatrix, check_metric
+from topicmill.functions.vectors import VECTOR, VectorSource, entries
 from topicmill.operators.distances import ASSIGNMENT, BroadcastPlan, TiledPlan
 from topicmill.operators.features import TextFeatures
 from topicmill.operators.relational import number_rows
-from topicmill.operators.vectors import distinct_vectors, vector_means
+from topicmill.operators.vectors import distinct_vectors, pack_entries, vector_means
 from topicmill.runtime import MAX_MODEL_CELLS, materialize, size_limit
 
 # A centroid table up to this many rows is fetched at once, without measuring it first.
@@ -33,62 +30,47 @@ class Centroids:
     Beyond it ``matrix`` is None, and they stay in a table and meet the vectors in a shuffle.
     """
 
-    def __init__(self, spark: SparkSession, count: int, plan: BroadcastPlan | TiledPlan):
-        self.spark = spark
-        self.count = count
+    def __init__(self, plan: BroadcastPlan | TiledPlan):
+        self.spark = plan.spark
+        self.matrix = plan.matrix
         self._plan = plan
 
     def __len__(self) -> int:
-        return self.count
+        return self._plan.count
 
     @classmethod
     def from_matrix(cls, spark: SparkSession, matrix: CentroidMatrix) -> "Centroids":
-        return cls(spark, len(matrix), BroadcastPlan(matrix, from_arrow_type(matrix.ids.type)))
+        return cls(BroadcastPlan(spark, matrix))
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "Centroids":
-        """Load stored rows of ``(cluster_id, bucket, weight)``. Buckets that aren't listed weigh zero."""
-        spark, table = table.sparkSession, table.select("cluster_id", "bucket", "weight")
+    def from_vectors(cls, vectors: DataFrame) -> "Centroids":
+        """Take each row of ``(cluster_id, buckets, weights)`` as a centroid, and pick the plan by their size."""
+        spark, stored = vectors.sparkSession, materialize(vectors.select("cluster_id", *VECTOR))
         limit = size_limit(spark, MAX_MODEL_CELLS)
-        head = table.limit(_SMALL_TABLE_ROWS + 1).toArrow()
-        is_whole = head.num_rows <= _SMALL_TABLE_ROWS
-        if is_whole:
-            count, width = (pc.count_distinct(head[name]).as_py() for name in ("cluster_id", "bucket"))
-        else:
-            count, width = table.agg(F.count_distinct("cluster_id"), F.count_distinct("bucket")).first()
-        if count * width > limit:
-            return cls(spark, count, TiledPlan(table, count, max(limit // width, 1)))
-        return cls.from_matrix(spark, CentroidMatrix.from_entries(head if is_whole else table.toArrow()))
+        # The number of entries bounds that of the buckets in use, which is only counted if it has to be.
+        count, width = stored.agg(F.count("*"), F.sum(F.size("buckets"))).first()
+        if count and count * width > limit:
+            width = stored.select(F.explode("buckets")).distinct().count()
+            if count * width > limit:
+                return cls(TiledPlan(stored, count, max(limit // width, 1)))
+        return cls.from_matrix(spark, CentroidMatrix.from_vectors(stored.toArrow()))
 
     @classmethod
-    def from_vectors(cls, vectors: DataFrame) -> "Centroids":
-        """Take each row of ``(cluster_id, buckets, weights)`` as a centroid."""
-        rows = materialize(vectors.select("cluster_id", *VECTOR)).select("cluster_id", entries(tally=True))
-        # The tally entry, set to zero, gives even an all-zero centroid a row.
-        weight = F.when(F.col("bucket") == TALLY_BUCKET, 0.0).otherwise(F.col("weight"))
-        return cls.from_table(rows.withColumn("weight", weight))
+    def from_table(cls, table: DataFrame) -> "Centroids":
+        """Load stored rows of ``(cluster_id, bucket, weight)``. Buckets that aren't listed weigh zero."""
+        head = table.select("cluster_id", "bucket", "weight").limit(_SMALL_TABLE_ROWS + 1).toArrow()
+        cells = pc.count_distinct(head["cluster_id"]).as_py() * pc.count_distinct(head["bucket"]).as_py()
+        if head.num_rows <= _SMALL_TABLE_ROWS and cells <= size_limit(table.sparkSession, MAX_MODEL_CELLS):
+            return cls.from_matrix(table.sparkSession, CentroidMatrix.from_entries(head))
+        return cls.from_vectors(pack_entries(table, "cluster_id"))
 
-    @property
-    def matrix(self) -> CentroidMatrix | None:
-        return self._plan.matrix if isinstance(self._plan, BroadcastPlan) else None
+    def ids(self) -> DataFrame:
+        """One row of ``(cluster_id)`` per centroid."""
+        return self._plan.ids()
 
     def vectors(self) -> DataFrame:
         """One row of ``(cluster_id, buckets, weights)`` per centroid."""
-        if self.matrix is None:
-            entry = F.when(F.col("weight") != 0, F.struct("bucket", "weight"))
-            packed = self._plan.blocked.groupBy("cluster_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-            return packed.select("cluster_id", "entries.bucket", "entries.weight").toDF("cluster_id", *VECTOR)
-        held = self.matrix.weights != 0
-        lengths = held.sum(axis=1)
-        buckets = np.broadcast_to(self.matrix.buckets.astype(np.int32), held.shape)[held]
-        columns = [self.matrix.ids, as_lists(buckets, lengths), as_lists(self.matrix.weights[held], lengths)]
-        return self.spark.createDataFrame(pa.table(columns, ["cluster_id", *VECTOR]))
-
-    def ids(self) -> DataFrame:
-        """One row of ``(cluster_id)`` per centroid."""
-        if self.matrix is None:
-            return self._plan.blocked.select("cluster_id").distinct()
-        return self.spark.createDataFrame(pa.table({"cluster_id": self.matrix.ids}))
+        return self._plan.vectors()
 
     def entries(self) -> DataFrame:
         """One row of ``(cluster_id, bucket, weight)`` per non-zero weight."""
@@ -107,7 +89,7 @@ class Centroids:
         vector is 0. Without any centroid all three columns are null.
         """
         check_metric(metric)
-        if not self.count:
+        if not self:
             types = zip(ASSIGNMENT, [self._plan.id_type, "double", "double"])
             return frame.withColumns({name: F.lit(None).cast(kind) for name, kind in types})
         return self._plan.assign(frame, self._source(features), metric)

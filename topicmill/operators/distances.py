@@ -6,14 +6,17 @@ each shard together with each block. ``Centroids`` picks the plan.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import DataType
 
-from topicmill.functions.linalg import COSINE, NOISE, CentroidMatrix, as_lists, chunks
+from topicmill.functions.batches import as_lists
+from topicmill.functions.linalg import COSINE, NOISE, CentroidMatrix, chunks
 from topicmill.functions.vectors import VectorSource, with_fields
 from topicmill.operators.relational import number_rows
 from topicmill.runtime import ROWS_PER_TASK, materialize
@@ -48,32 +51,49 @@ def _distances_type(id_type: DataType) -> str:
 class BroadcastPlan:
     """Sends the centroids to every task. It needs no shuffle and works on streams too."""
 
-    def __init__(self, matrix: CentroidMatrix, id_type: DataType):
+    def __init__(self, spark: SparkSession, matrix: CentroidMatrix):
+        self.spark = spark
         self.matrix = matrix
-        self.id_type = id_type
+        self.count = len(matrix)
+        self.id_type = from_arrow_type(matrix.ids.type)
+
+    def ids(self) -> DataFrame:
+        return self.spark.createDataFrame(pa.table({"cluster_id": self.matrix.ids}))
+
+    def vectors(self) -> DataFrame:
+        return self.spark.createDataFrame(self.matrix.to_vectors())
 
     def assign(self, frame: DataFrame, source: VectorSource, metric: str) -> DataFrame:
-        nearest = self._measure(frame, source, _nearest_type(self.id_type), nearest_in_batch, metric)
+        nearest = self._measure(source, _nearest_type(self.id_type), nearest_in_batch, metric)
         return with_fields(frame, nearest, ASSIGNMENT)
 
     def with_distances(self, frame: DataFrame, source: VectorSource) -> DataFrame:
-        distances = self._measure(frame, source, _distances_type(self.id_type), distances_in_batch)
+        distances = self._measure(source, _distances_type(self.id_type), distances_in_batch)
         return with_fields(frame, F.struct(distances.alias("distances")), ("distances",))
 
-    def _measure(self, frame: DataFrame, source: VectorSource, result_type: str, measure, *options) -> Column:
-        shared = frame.sparkSession.sparkContext.broadcast(self.matrix.parts())
+    def _measure(self, source: VectorSource, result_type: str, measure: Callable, *options) -> Column:
+        shared = self.spark.sparkContext.broadcast(self.matrix.parts())
         return source.map(lambda *vectors: measure(*vectors, CentroidMatrix(*shared.value), *options), result_type)
 
 
 class TiledPlan:
     """Keeps the centroids in a table. No task sees more than one block of them and one shard of vectors."""
 
-    def __init__(self, table: DataFrame, clusters: int, clusters_per_block: int):
-        numbered = number_rows(table.select("cluster_id").distinct(), ["cluster_id"], "number")
-        block = F.floor((F.col("number") - 1) / clusters_per_block).cast("int")
-        self.blocked = table.join(numbered.select("cluster_id", block.alias("block")), "cluster_id")
-        self.blocks = math.ceil(clusters / clusters_per_block)
-        self.id_type = table.schema["cluster_id"].dataType
+    matrix = None
+
+    def __init__(self, vectors: DataFrame, count: int, clusters_per_block: int):
+        self.spark = vectors.sparkSession
+        self.count = count
+        self.id_type = vectors.schema["cluster_id"].dataType
+        block = F.floor((F.col("block") - 1) / clusters_per_block).cast("int")
+        self._blocked = number_rows(vectors, ["cluster_id"], "block").withColumn("block", block)
+        self._blocks = math.ceil(count / clusters_per_block)
+
+    def ids(self) -> DataFrame:
+        return self._blocked.select("cluster_id")
+
+    def vectors(self) -> DataFrame:
+        return self._blocked.drop("block")
 
     def assign(self, frame: DataFrame, source: VectorSource, metric: str) -> DataFrame:
         scored = self._with_tiles(frame, source, _nearest_type(self.id_type), nearest_in_batch, metric)
@@ -89,19 +109,22 @@ class TiledPlan:
         scored = self._with_tiles(frame, source, _distances_type(self.id_type), distances_in_batch)
         return scored.withColumn("distances", F.sort_array(F.flatten("_tiles"))).drop("_tiles")
 
-    def _with_tiles(self, frame: DataFrame, source: VectorSource, result_type: str, measure, *options) -> DataFrame:
+    def _with_tiles(
+        self, frame: DataFrame, source: VectorSource, result_type: str, measure: Callable, *options
+    ) -> DataFrame:
         """Add ``_tiles``, which holds the result of ``measure`` for each block."""
         rows, decode = with_row_ids(frame), source.decode
-        cores = frame.sparkSession.sparkContext.defaultParallelism
-        shards = max(math.ceil(rows.count() / ROWS_PER_TASK), math.ceil(cores / self.blocks))
+        cores = self.spark.sparkContext.defaultParallelism
+        shards = max(math.ceil(rows.count() / ROWS_PER_TASK), math.ceil(cores / self._blocks))
         vector_side = rows.select(
             F.pmod(F.hash(ROW_ID), F.lit(shards)).alias("shard"), ROW_ID, F.struct(*source.columns).alias("encoded")
-        ).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(self.blocks - 1))))
-        centroid_side = self.blocked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+        ).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(self._blocks - 1))))
+        centroid_side = self._blocked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
 
         def score(shard: pa.Table, block: pa.Table) -> pa.Table:
             vectors = decode(*shard["encoded"].combine_chunks().flatten())
-            return pa.table([shard[ROW_ID], measure(*vectors, CentroidMatrix.from_entries(block), *options)], [ROW_ID, "tile"])
+            tile = measure(*vectors, CentroidMatrix.from_vectors(block), *options)
+            return pa.table({ROW_ID: shard[ROW_ID], "tile": tile})
 
         pairs = vector_side.groupBy("shard", "block").cogroup(centroid_side.groupBy("shard", "block"))
         tiles = pairs.applyInArrow(score, f"{ROW_ID} bigint, tile {result_type}")

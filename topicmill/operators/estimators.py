@@ -15,7 +15,8 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.functions.linalg import CentroidMatrix, renumber
+from topicmill.functions.batches import renumber
+from topicmill.functions.linalg import CentroidMatrix
 from topicmill.functions.text import DEFAULT_SEED
 from topicmill.functions.vectors import VECTOR, VectorSource
 from topicmill.operators.centroids import Centroids, first_vectors, mean_centroids

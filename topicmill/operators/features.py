@@ -4,13 +4,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.functions.linalg import Vectors, as_lists, count_runs, locate, reduce_rows
+from topicmill.functions.batches import Vectors, as_lists, count_runs, dictionary_of, locate, reduce_rows
 from topicmill.functions.text import MAX_FEATURES, NUM_FEATURES, token_buckets
-from topicmill.functions.vectors import TALLY_BUCKET, VECTOR, VectorSource
+from topicmill.functions.vectors import TALLY_BUCKET, VectorSource
 
 
 def hashed_counts(lines: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
@@ -108,11 +107,11 @@ class IdfModel:
     def weigh(self, buckets: pa.ListArray, counts: pa.ListArray, unit_length: bool = False) -> Vectors:
         """Weigh one Arrow batch of count vectors."""
         lengths, held, values = buckets.value_lengths().to_numpy(), buckets.flatten(), counts.flatten().to_numpy()
-        frequencies, columns = self._look_up(held)
+        frequencies, columns = self._look_up(buckets)
         factors = np.log((self.documents + 1) / (frequencies + 1))[columns]
         kept = factors != 0
         if not kept.all():
-            lengths = reduce_rows(np.add, kept.astype(np.int32), lengths).astype(np.int32)
+            lengths = reduce_rows(np.add, kept.astype(np.int32), lengths)
             held, values, factors = held.filter(kept), values[kept], factors[kept]
         if unit_length:
             # Dividing by the largest count first gives proportional vectors the very same bits.
@@ -128,19 +127,19 @@ class IdfModel:
 
         @F.arrow_udf("int")
         def unseen(lists: pa.Array) -> pa.Array:
-            frequencies, columns = IdfModel(*shared.value)._look_up(lists.flatten())
+            frequencies, columns = IdfModel(*shared.value)._look_up(lists)
             is_unseen = (frequencies == 0).astype(np.int32)[columns]
-            return pa.array(reduce_rows(np.add, is_unseen, lists.value_lengths().to_numpy()), pa.int32())
+            return pa.array(reduce_rows(np.add, is_unseen, lists.value_lengths().to_numpy()))
 
         return unseen(buckets)
 
-    def _look_up(self, buckets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The frequency of each different bucket, and for every given bucket its position among these."""
-        encoded = pc.dictionary_encode(buckets)
-        seen, positions = locate(self.buckets, encoded.dictionary.to_numpy())
-        frequencies = np.zeros(len(seen))
-        frequencies[seen] = self.frequencies[positions[seen]]
-        return frequencies, encoded.indices.to_numpy()
+    def _look_up(self, buckets: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """The frequency of each different bucket of a batch, and for every entry its position among these."""
+        different, columns = dictionary_of(buckets)
+        seen, positions = locate(self.buckets, different)
+        frequencies = np.zeros(len(different))
+        frequencies[seen] = self.frequencies[positions]
+        return frequencies, columns
 
 
 @dataclass(frozen=True)

@@ -1,32 +1,21 @@
-"""Lloyd's k-means on a table of vectors.
+"""Lloyd's k-means on a table of vectors, with one scan per iteration."""
 
-An iteration is one scan. Each task assigns its vectors to the broadcast centroids and adds them up
-by cluster; Spark merges these partial sums by cluster and bucket, so the vectors are never shuffled
-and a dominant cluster is no hot key. Several runs over the same vectors share their scans.
-"""
-
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, LongType, StructType
 
-from topicmill.functions.linalg import EUCLIDEAN, NOISE, CentroidMatrix, check_metric, chunks
+from topicmill.functions.linalg import EUCLIDEAN, NOISE, CentroidMatrix, check_metric
 from topicmill.functions.vectors import VECTOR
 from topicmill.operators.centroids import Centroids
 from topicmill.operators.distances import ROW_ID, with_row_ids
 from topicmill.operators.relational import small_table
 from topicmill.operators.report import NEGLIGIBLE_ERROR, cluster_totals
+from topicmill.operators.scans import STATISTICS, Scanner, Totals
 from topicmill.operators.vectors import buckets_in_use
 from topicmill.runtime import MAX_MODEL_CELLS, materialize, size_limit
 
-# After its bucket sums, each cluster's row of totals holds its size, error and number of newcomers.
-_STATISTICS = 3
-
-_CELLS = StructType().add("cell", LongType()).add("total", DoubleType())
-
 
 @dataclass(frozen=True)
 class Assignment:
@@ -80,7 +69,7 @@ class Lloyd:
     iterations: int = 20
     metric: str = EUCLIDEAN
     count_moves: bool = False
-    after_move: Callable[[int, Centroids], None] | None = None
+    after_move: Callable[[int, Centroids], None] = lambda iteration, centroids: None
 
     def __post_init__(self):
         check_metric(self.metric)
@@ -94,54 +83,41 @@ class Lloyd:
         """Make one run per start. As many as the broadcast limit allows advance in the same scans."""
         if not all(starts):
             raise ValueError("a run needs at least one centroid")
-        vectors = vectors.select(*VECTOR)
         limit = size_limit(vectors.sparkSession, MAX_MODEL_CELLS)
-        buckets = buckets_in_use(vectors, limit)
-        capacity = 0
+        buckets, capacity = buckets_in_use(vectors, limit), 0
         if buckets is not None:
             buckets = np.unique(np.concatenate([buckets, *(start.matrix.buckets for start in starts if start.matrix)]))
-            capacity = limit // (len(buckets) + _STATISTICS) // (2 if self.count_moves else 1)
-
-        results, teams = {}, []
-        for index, start in enumerate(starts):
-            if start.matrix is None or len(start) > capacity:
-                results[index] = self._fit_with_tables(vectors, start)
-            elif teams and len(start) + sum(len(starts[member]) for member in teams[-1]) <= capacity:
-                teams[-1].append(index)
-            else:
-                teams.append([index])
-        for team in teams:
-            given = (starts[member].matrix for member in team)
-            matrices = [CentroidMatrix(matrix.ids, buckets, matrix.at(buckets)) for matrix in given]
+            capacity = limit // (len(buckets) + STATISTICS) // self._generations
+
+        results = {}
+        waiting = [index for index, start in enumerate(starts) if start.matrix and len(start) <= capacity]
+        while waiting:
+            team_size = np.searchsorted(np.cumsum([len(starts[index]) for index in waiting]), capacity, "right")
+            team, waiting = waiting[:team_size], waiting[team_size:]
+            matrices = [starts[index].matrix.widened(buckets) for index in team]
             results.update(zip(team, self._fit_with_broadcasts(vectors, matrices)))
-        return [results[index] for index in range(len(starts))]
+        return [results.get(index) or self._fit_with_tables(vectors, start) for index, start in enumerate(starts)]
+
+    @property
+    def _generations(self) -> int:
+        """How many sets of centroids a run sends to the tasks: counting moves takes the previous one too."""
+        return 2 if self.count_moves else 1
 
     def _fit_with_broadcasts(self, vectors: DataFrame, starts: list[CentroidMatrix]) -> list[Clustering]:
-        spark = vectors.sparkSession
-        runs = [_Run(start, None, []) for start in starts]
-        # The tasks' totals skip the shuffle only if together they stay within the size limit of a model.
-        cells = vectors.rdd.getNumPartitions() * sum(len(start) * (len(start.buckets) + _STATISTICS) for start in starts)
-        merge = cells > size_limit(spark, MAX_MODEL_CELLS)
-        active = runs
-        for iteration in range(1, self.iterations + 2):
-            scanned = zip(active, _scan(vectors, active, self.metric, merge))
-            active = []
-            for run, (assignment, means) in scanned:
-                settled = run.has_settled(assignment, means)
-                run.history.append(assignment)
-                if settled or iteration > self.iterations:
-                    continue
-                run.previous, run.current = run.current if self.count_moves else None, means
-                active.append(run)
-                if self.after_move:
-                    self.after_move(iteration, Centroids.from_matrix(spark, means))
-            if not active:
-                break
-        return [Clustering(Centroids.from_matrix(spark, run.current), run.history) for run in runs]
+        spark, scanner = vectors.sparkSession, Scanner(vectors, self.metric)
+        runs = [_Run([start], []) for start in starts]
+        while active := [run for run in runs if not run.is_done]:
+            for run, totals in zip(active, scanner.scan([run.newest_first for run in active])):
+                means = run.record(totals)
+                run.is_done |= len(run.history) > self.iterations
+                if not run.is_done:
+                    run.newest_first = [means, *run.newest_first][: self._generations]
+                    self.after_move(len(run.history), Centroids.from_matrix(spark, means))
+        return [Clustering(Centroids.from_matrix(spark, run.newest_first[0]), run.history) for run in runs]
 
     def _fit_with_tables(self, vectors: DataFrame, centroids: Centroids) -> Clustering:
         """The same loop for a model beyond the broadcast limit, with its state checkpointed as tables."""
-        rows = with_row_ids(vectors)
+        rows = with_row_ids(vectors.select(*VECTOR))
         history, previous = [], None
         while True:
             labels = materialize(centroids.assign(rows, metric=self.metric).select(ROW_ID, "cluster_id", "sq_dist"))
@@ -151,71 +127,26 @@ class Lloyd:
             if moved == 0 or len(history) > self.iterations:
                 return Clustering(centroids, history)
             centroids, previous = centroids.moved_to_means(rows.join(labels, ROW_ID)), labels
-            if self.after_move:
-                self.after_move(len(history), centroids)
+            self.after_move(len(history), centroids)
 
 
 @dataclass
 class _Run:
-    """A run in progress. It keeps its previous centroids only if moves are counted."""
+    """A run in progress, with its latest centroids."""
 
-    current: CentroidMatrix
-    previous: CentroidMatrix | None
+    newest_first: list[CentroidMatrix]
     history: list[Assignment]
-
-    def has_settled(self, assignment: Assignment, means: CentroidMatrix) -> bool:
-        """Whether no vector changed cluster. That is so exactly if all sizes and means are as before."""
-        if assignment.moved is not None:
-            return assignment.moved == 0
-        if not self.history or assignment.sizes != self.history[-1].sizes:
-            return False
-        return np.allclose(means.weights, self.current.weights, rtol=NOISE, atol=0)
-
-    def read_totals(self, totals: np.ndarray) -> tuple[Assignment, CentroidMatrix]:
-        sums, (sizes, errors, newcomers) = totals[:, :-_STATISTICS], totals[:, -_STATISTICS:].T
-        means = np.divide(sums, sizes[:, None], out=self.current.weights.copy(), where=sizes[:, None] > 0)
-        moved = int(newcomers.sum()) if self.previous else None
-        assignment = Assignment(sizes.astype(int).tolist(), errors.tolist(), moved)
-        return assignment, CentroidMatrix(self.current.ids, self.current.buckets, means)
-
-
-def _scan(vectors: DataFrame, runs: list[_Run], metric: str, merge: bool) -> list[tuple[Assignment, CentroidMatrix]]:
-    """Assign all vectors for each run, and return the outcome with the members' means.
-
-    The totals of all runs form one table with a row per cluster, whose non-zero cells each task
-    emits by number. With ``merge`` a shuffle adds up the tasks' cells before they are collected.
-    """
-    models = [(run.current.parts(), run.previous and run.previous.parts()) for run in runs]
-    shared = vectors.sparkSession.sparkContext.broadcast(models)
-    try:
-        partial = vectors.mapInArrow(lambda batches: _add_up(batches, shared.value, metric), _CELLS)
-        cells, amounts = (partial.groupBy("cell").sum("total") if merge else partial).toArrow().columns
-    finally:
-        shared.destroy()
-
-    totals, rows_by_run = _empty_totals([run.current for run in runs])
-    np.add.at(totals.ravel(), cells.to_numpy(), amounts.to_numpy())
-    return [run.read_totals(rows) for run, rows in zip(runs, rows_by_run)]
-
-
-def _add_up(batches: Iterator[pa.RecordBatch], models: list[tuple], metric: str) -> Iterator[pa.RecordBatch]:
-    runs = [(CentroidMatrix(*current), previous and CentroidMatrix(*previous)) for current, previous in models]
-    totals, rows_by_run = _empty_totals([current for current, _ in runs])
-    for batch in batches:
-        for vectors in chunks(batch["buckets"], batch["weights"], max(map(len, rows_by_run))):
-            columns = np.searchsorted(runs[0][0].buckets, vectors.buckets)
-            for (current, previous), rows in zip(runs, rows_by_run):
-                nearest = vectors.nearest(current, metric)
-                before = vectors.nearest(previous, metric) if previous else nearest
-                rows[:, columns] += vectors.sums(nearest.position, len(rows))
-                for column, amounts in enumerate([None, nearest.sq_dist, nearest.position != before.position]):
-                    rows[:, column - _STATISTICS] += np.bincount(nearest.position, amounts, len(rows))
-    cells = np.flatnonzero(totals != 0)
-    yield pa.record_batch({"cell": cells, "total": totals.take(cells)})
-
-
-def _empty_totals(models: list[CentroidMatrix]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """A table of zeros with a row per cluster, and a view of each model's rows."""
-    ends = np.cumsum([len(model) for model in models])
-    totals = np.zeros((ends[-1], len(models[0].buckets) + _STATISTICS))
-    return totals, np.split(totals, ends[:-1])
+    is_done: bool = False
+
+    def record(self, totals: Totals) -> CentroidMatrix:
+        """Note an assignment and whether any vector changed cluster in it, and return the members' means."""
+        current, *previous = self.newest_first
+        means, sizes = current.moved(totals.sums, totals.sizes), totals.sizes.astype(int).tolist()
+        moved = int(totals.newcomers.sum()) if previous else None
+        if previous:
+            self.is_done = moved == 0
+        elif self.history and sizes == self.history[-1].sizes:
+            # No vector changed cluster exactly if all sizes and all means are as before.
+            self.is_done = np.allclose(means.weights, current.weights, rtol=NOISE, atol=0)
+        self.history.append(Assignment(sizes, totals.errors.tolist(), moved))
+        return means

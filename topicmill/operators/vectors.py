@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.functions.linalg import renumber
+from topicmill.functions.batches import renumber
 from topicmill.functions.vectors import TALLY_BUCKET, VECTOR, all_finite, entries, fingerprint
 
 
@@ -37,6 +37,13 @@ def to_sparse(frame: DataFrame, values: str, positions: str | None = None) -> Da
     )
 
 
+def pack_entries(rows: DataFrame, by: str) -> DataFrame:
+    """Turn ``(by, bucket, weight)`` rows, at most one per group and bucket, into one vector per group."""
+    entry = F.when(F.col("weight") != 0, F.struct("bucket", "weight"))
+    packed = rows.groupBy(by).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return packed.select(by, "entries.bucket", "entries.weight").toDF(by, *VECTOR)
+
+
 def numeric_vectors(mixed: DataFrame, dims: int) -> DataFrame:
     """The well-formed rows of a table of ``(dims, indices, weights)``, as sparse vectors."""
     return to_sparse(mixed.where(is_well_formed(dims)).drop("dims"), "weights", "indices")
@@ -93,18 +100,21 @@ def vector_sums(vectors: DataFrame, by: str) -> DataFrame:
 
 
 def vector_means(vectors: DataFrame, by: str) -> DataFrame:
-    """Average each group's vectors: one row of ``(by, size, buckets, weights)`` per group.
+    """Average each group's vectors: one row of ``(by, size, buckets, weights)`` per group."""
+    return means_of_sums(vectors.select(by, entries(tally=True)), by)
+
+
+def means_of_sums(partial: DataFrame, *by: str) -> DataFrame:
+    """Finish ``vector_means`` from ``(*by, bucket, weight)`` rows, which include those of ``TALLY_BUCKET``.
 
     Sums are taken per group and bucket, which spreads a large group over all tasks. Only the
     finished sums, at most one per bucket, are gathered into a row.
     """
-    sums = vectors.select(by, entries(tally=True)).groupBy(by, "bucket").agg(F.sum("weight").alias("weight"))
+    sums = partial.groupBy(*by, "bucket").agg(F.sum("weight").alias("weight")).where(F.col("weight") != 0)
     is_tally = F.col("bucket") == TALLY_BUCKET
-    packed = sums.groupBy(by).agg(
+    packed = sums.groupBy(*by).agg(
         F.max(F.when(is_tally, F.col("weight"))).cast("bigint").alias("size"),
-        F.sort_array(F.collect_list(F.when(~is_tally & (F.col("weight") != 0), F.struct("bucket", "weight")))).alias(
-            "sums"
-        ),
+        F.sort_array(F.collect_list(F.when(~is_tally, F.struct("bucket", "weight")))).alias("sums"),
     )
     means = F.transform("sums.weight", lambda total: total / F.col("size"))
-    return packed.select(by, "size", F.col("sums.bucket").alias("buckets"), means.alias("weights"))
+    return packed.select(*by, "size", F.col("sums.bucket").alias("buckets"), means.alias("weights"))

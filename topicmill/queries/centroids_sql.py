@@ -17,7 +17,9 @@ def _moved(entries: str) -> str:
 
 
 def _sums(entries: str) -> str:
-    return f"sums AS (SELECT cluster_id, bucket, sum(weight) AS weight FROM assigned NATURAL JOIN {entries} GROUP BY ALL)"
+    return f"""sums AS (
+    SELECT cluster_id, bucket, sum(weight) AS weight FROM assigned JOIN {entries} USING (doc_id) GROUP BY ALL
+)"""
 
 
 SAMPLED_CENTROIDS = f"""
