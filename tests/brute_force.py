@@ -35,11 +35,11 @@ def tokens(line):
     return pieces
 
 
-def long_texts(rows, key):
+def long_texts(rows, key, unicode=False):
     """The rows with over 50 words, once per key, with their text cleaned."""
     kept = {}
     for row in rows:
-        words = re.sub(r"[^\w\s]", "", row["text"] or "", flags=re.ASCII).lower().split()
+        words = re.sub(r"[^\w \t-\r]", "", row["text"] or "", flags=0 if unicode else re.ASCII).lower().split()
         if len(words) > 50:
             kept[row[key]] = row | {"text": " ".join(words)}
     return list(kept.values())

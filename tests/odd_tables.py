@@ -200,9 +200,11 @@ def _embeddings(rng):
     return [{"vec_id": number, "embedding": embedding} for number, embedding in enumerate(values)]
 
 
-def _documents(_):
+def _documents(rng):
     texts = ODD_TEXTS + ["ΟΔΟΣ ΣΟΦΟΣ! Straße ÉTÉ e\N{COMBINING ACUTE ACCENT} ロね、٣ ½ Ⅷ", "été " * 51]
-    return [{"doc_id": number, "text": text} for number, text in enumerate(texts)]
+    texts += [topical_text(rng).replace("o", "Ø") for _ in range(40)] + texts[-1:] * 3
+    languages = rng.choices(["no", "fr", "el", None], [12, 6, 1, 1], k=len(texts))
+    return [{"doc_id": number, "text": text, "lang": languages[number]} for number, text in enumerate(texts)]
 
 
 # Each request with the status that it must get.

@@ -174,6 +174,19 @@ def test_lloyd_per_city(spark, data_dir, tables):
     assert_same_rows(lloyd.lloyd_per_city(spark, data_dir), expected)
 
 
+def test_topics_per_language(spark, data_dir):
+    rows = [row for row in read_rows(data_dir, "documents") if row["lang"] is not None]
+    documents, expected = brute.long_texts(rows, "doc_id", unicode=True), []
+    everywhere = Counter(word for document in documents for word in document["text"].split())
+    for language in {document["lang"] for document in documents}:
+        local = [document for document in documents if document["lang"] == language]
+        corpus = brute.Corpus(document["text"] for document in local)
+        corpus.occurrences = everywhere
+        step = brute.lloyd_on_different(corpus.tfidf, [brute.draw(document["doc_id"]) for document in local])[-1]
+        expected += [(language, *row[2:]) for row in expected_report(corpus, step)]
+    assert_same_rows(reports.topics_per_language(spark, data_dir), expected)
+
+
 def test_convergence_trace(spark, data_dir, tables):
     steps = tables.by_counts
     moves = [None] + [(after.labels != before.labels).sum() for before, after in zip(steps, steps[1:])]

@@ -29,6 +29,7 @@ STATEMENTS = {
     corpus.load_review_dump: corpus_sql.LOADED_DUMP,
     corpus.dump_to_corpus: corpus_sql.DUMP_OUTCOMES,
     corpus.read_lines_with_ids: corpus_sql.NUMBERED_LINES,
+    features.tokenize_lines: features_sql.TOKENIZED_LINES,
     features.term_buckets: features_sql.TERM_BUCKETS,
     features.bucket_terms: features_sql.BUCKET_TERMS,
     features.hash_collision_audit: features_sql.HASH_COLLISIONS,
@@ -50,6 +51,7 @@ STATEMENTS = {
     centroids.nested_cluster_report: centroids_sql.NESTED_REPORT,
     quality.cluster_exemplars: quality_sql.EXEMPLARS,
     quality.cluster_outliers: quality_sql.OUTLIERS,
+    quality.assignment_margins: quality_sql.ASSIGNMENT_MARGINS,
     quality.distinctive_terms: quality_sql.DISTINCTIVE_TERMS,
     reviews.label_reviews_by_topic: reviews_sql.LABELLED_REVIEWS,
     reviews.business_topic_mix: reviews_sql.BUSINESS_TOPIC_MIX,

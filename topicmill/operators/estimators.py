@@ -25,6 +25,7 @@ from topicmill.operators.relational import small_table
 from topicmill.operators.report import NEGLIGIBLE_ERROR, cluster_totals
 from topicmill.operators.vectors import buckets_in_use, distinct_vectors
 from topicmill.runtime import MAX_MODEL_CELLS, cached, new_folder, size_limit
+from topicmill.sources.filesystem import FileSystem
 
 ROOT = 1
 
@@ -154,11 +155,8 @@ def _split_leaves(
 
 
 def _read_tree(spark: SparkSession, model: BisectingKMeansModel, buckets: np.ndarray, k: int) -> ClusterTree:
-    """The model's best splits, up to ``k`` leaves. MLlib shows inner nodes only in its saved form."""
-    folder = new_folder(spark, "bisecting-model")
-    model.save(folder)
-    saved = spark.read.parquet(f"{folder}/data/data")
-    nodes = saved.select("index", "children", "cost", vector_to_array(F.col("center")).alias("centre")).toArrow()
+    """The model's best splits, up to ``k`` leaves."""
+    nodes = _saved_nodes(spark, model)
     indexes = nodes["index"].to_pylist()
     children, cost = (dict(zip(indexes, nodes[name].to_pylist())) for name in ("children", "cost"))
 
@@ -183,6 +181,18 @@ def _read_tree(spark: SparkSession, model: BisectingKMeansModel, buckets: np.nda
     return ClusterTree(Centroids.from_matrix(spark, CentroidMatrix(pa.array(ids), buckets, centres)), frozenset(ids))
 
 
+def _saved_nodes(spark: SparkSession, model: BisectingKMeansModel) -> pa.Table:
+    """One row per node of the tree. MLlib shows the inner ones only in a model's saved form."""
+    folder = new_folder(spark, "bisecting-model")
+    remove_folder = FileSystem(spark).make_folder(folder)
+    try:
+        model.save(f"{folder}/model")
+        saved = spark.read.parquet(f"{folder}/model/data/data")
+        return saved.select("index", "children", "cost", vector_to_array(F.col("center")).alias("centre")).toArrow()
+    finally:
+        remove_folder()
+
+
 def _as_features(vectors: DataFrame, used: np.ndarray) -> DataFrame:
     """The vectors as MLlib sparse vectors over the ``used`` buckets."""
     shared = vectors.sparkSession.sparkContext.broadcast(used)

@@ -164,6 +164,21 @@ def exemplars(assigned: DataFrame, key: str, n: int) -> DataFrame:
     return top_per_group(candidates, "cluster_id", order, n, "place").select("cluster_id", "place", key, "cosine")
 
 
+def margins(measured: DataFrame, key: str) -> DataFrame:
+    """How clear each assignment is, from the ``distances`` to all centroids.
+
+    Returns ``(key, cluster_id, runner_up_id, margin)``. The margin is the share by which the nearest
+    centroid's squared distance undercuts the runner-up's, so it is 0 for a tie. With a single
+    centroid the last two are null.
+    """
+    by_distance = F.sort_array(F.arrays_zip("distances.sq_dist", "distances.cluster_id"))
+    first, second = (F.get("ranked", place) for place in (0, 1))
+    margin = F.when(second["sq_dist"] == 0, 0.0).otherwise(1 - first["sq_dist"] / second["sq_dist"])
+    return measured.withColumn("ranked", by_distance).select(
+        key, first["cluster_id"].alias("cluster_id"), second["cluster_id"].alias("runner_up_id"), margin.alias("margin")
+    )
+
+
 def outliers(assigned: DataFrame, key: str, percentile: int = 99) -> DataFrame:
     """The members at or beyond their cluster's exact ``percentile`` of ``sq_dist``, ties included.
 

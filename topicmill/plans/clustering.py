@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.text import DEFAULT_SEED, NUM_FEATURES, draw_key
-from topicmill.functions.vectors import VECTOR
+from topicmill.functions.vectors import VECTOR, entries
 from topicmill.operators.centroids import draw_centroids, drawable
 from topicmill.operators.estimators import fit_bisecting, fit_kmeans
 from topicmill.operators.features import TextFeatures, hashed_counts
@@ -138,3 +138,10 @@ def cluster_each_group(lines: DataFrame, by: str, key: str, k: int, iterations:
         distinct = tfidf_by_group(counts, by, "draw").groupBy(by, *VECTOR).agg(F.min("draw").alias("draw"))
         with cached(distinct) as members:
             return lloyd_by_group(members, by, k, iterations)
+
+
+def report_each_group(lines: DataFrame, by: str, key: str, k: int, iterations: int) -> DataFrame:
+    """``cluster_each_group`` with each centroid's top terms: ``(by, cluster_id, size, error, terms)``."""
+    clusters = cluster_each_group(lines, by, key, k, iterations).withColumn("topic", F.struct(by, "cluster_id"))
+    named = clusters.join(top_terms(clusters.select("topic", entries()), lines, by="topic"), "topic", "left")
+    return named.select(by, "cluster_id", "size", "error", F.nvl("terms", F.array()).alias("terms"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.functions.text import token_buckets, tokens
 from topicmill.functions.vectors import dense, entries, sq_norm
 from topicmill.operators import terms
 from topicmill.operators.features import TextFeatures, document_frequencies, held_buckets, with_idf
@@ -15,6 +16,12 @@ from topicmill.sources.tables import read_table
 AUDITED_FEATURE_COUNTS = [2**bits for bits in range(10, 21, 2)]
 
 
+def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's tokens and their buckets in text order, to see what the clustering will count."""
+    lines, text = corpus_lines(spark, data_dir), F.col("text")
+    return lines.select("line_id", tokens(text).alias("tokens"), token_buckets(text).alias("buckets"))
+
+
 def term_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus dictionary: every token with its bucket and its number of occurrences."""
     return terms.term_buckets(corpus_lines(spark, data_dir))

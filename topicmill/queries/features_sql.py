@@ -2,6 +2,15 @@
 
 from topicmill.queries.inputs_sql import DICTIONARY, FEATURES, LINES, packed
 
+TOKENIZED_LINES = f"""
+WITH {LINES}, {DICTIONARY}, listed AS (
+    SELECT doc_id, list(term ORDER BY place) AS tokens, list(bucket ORDER BY place) AS buckets
+    FROM tokens JOIN dictionary USING (term) GROUP BY doc_id
+)
+SELECT doc_id AS line_id, coalesce(tokens, []) AS tokens, coalesce(buckets, []) AS buckets
+FROM docs LEFT JOIN listed USING (doc_id)
+"""
+
 TERM_BUCKETS = f"WITH {LINES}, {DICTIONARY} SELECT term, bucket, occurrences FROM dictionary"
 
 BUCKET_TERMS = f"WITH {LINES}, {DICTIONARY} SELECT bucket, term, n_terms FROM names"

@@ -40,8 +40,8 @@ _SCRAMBLED_BLOCK = _times(_rotated(_times("block", 0xCC9E2D51), 15), 0x1B873593)
 
 # Murmur3 with seed 42 as Spark computes it: each trailing byte is sign-extended and mixed as a block.
 DICTIONARY = f"""tokens AS (
-    SELECT doc_id, unnest(string_split(rtrim(text, ' '), ' ')) AS term
-    FROM docs WHERE text = '' OR rtrim(text, ' ') != ''
+    SELECT doc_id, unnest(pieces) AS term, generate_subscripts(pieces, 1) AS place
+    FROM (SELECT *, string_split(rtrim(text, ' '), ' ') AS pieces FROM docs) WHERE text = '' OR rtrim(text, ' ') != ''
 ), term_bytes AS (
     SELECT term, count(*) AS occurrences, strlen(term) AS n,
            list_transform(range(n), lambda i: ('0x' || substr(hex(encode(term)), 2 * i + 1, 2))::UBIGINT) AS b

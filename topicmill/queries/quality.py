@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.operators import quality, terms
+from topicmill.operators.features import WORD_COUNTS
 from topicmill.operators.relational import lookup
-from topicmill.queries.inputs import given_centroids, line_tfidf, lines_by_counts
+from topicmill.queries.inputs import corpus_lines, given_centroids, line_tfidf, lines_by_counts
 from topicmill.runtime import cached, materialize
 from topicmill.sources.tables import read_table
 
@@ -41,6 +42,12 @@ def cluster_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.outliers(lines_by_counts(spark, data_dir), "line_id")
 
 
+def assignment_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's nearest and second-nearest centroid by word counts, to find lines that sit between topics."""
+    measured = given_centroids(spark, data_dir).with_distances(corpus_lines(spark, data_dir), WORD_COUNTS)
+    return quality.margins(measured, "line_id")
+
+
 def distinctive_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten tokens that best set each word-count cluster apart from the other lines."""
     return terms.distinctive_terms(lines_by_counts(spark, data_dir))

@@ -18,6 +18,14 @@ SELECT doc_id AS line_id, cluster_id, sq_dist, threshold, sq_dist / error AS err
 FROM assigned JOIN limits USING (cluster_id) WHERE sq_dist > 0 AND sq_dist >= threshold
 """
 
+ASSIGNMENT_MARGINS = f"""
+WITH {LINES_BY_COUNTS}
+SELECT doc_id AS line_id, cluster_id, lead(cluster_id) OVER nearest_first AS runner_up_id,
+       if(lead(sq_dist) OVER nearest_first = 0, 0, 1 - sq_dist / lead(sq_dist) OVER nearest_first) AS margin
+FROM assigned_pairs WINDOW nearest_first AS (PARTITION BY doc_id ORDER BY sq_dist, cluster_id)
+QUALIFY row_number() OVER nearest_first = 1
+"""
+
 DISTINCTIVE_TERMS = f"""
 WITH {LINES_BY_COUNTS}, sizes AS (
     SELECT cluster_id, count(*) AS size, greatest(sum(count(*)) OVER () - count(*), 1) AS rest

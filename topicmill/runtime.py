@@ -17,7 +17,9 @@ _DEFAULT_LIMITS = {
     MAX_LOOKUP_BYTES: 64 << 20,
 }
 
+# A task should get about this many vectors. Smaller tables are spread over the cores, down to the minimum.
 ROWS_PER_TASK = 100_000
+MIN_ROWS_PER_TASK = 2_500
 
 
 def size_limit(spark: SparkSession, setting: str) -> int:
@@ -74,8 +76,8 @@ def persisted(frame: DataFrame) -> Iterator[DataFrame]:
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Like ``persisted``, with small partitions merged so that each scan starts no needless tasks."""
     with persisted(frame):
-        cores = frame.sparkSession.sparkContext.defaultParallelism
-        yield frame.coalesce(max(cores, math.ceil(frame.count() / ROWS_PER_TASK)))
+        rows, cores = frame.count(), frame.sparkSession.sparkContext.defaultParallelism
+        yield frame.coalesce(max(math.ceil(rows / ROWS_PER_TASK), min(cores, math.ceil(rows / MIN_ROWS_PER_TASK)), 2))
 
 
 def spread(scan: DataFrame) -> DataFrame:
