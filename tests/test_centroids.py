@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from tests import brute_force as brute
 from tests.support import assert_same_rows, centroids_of, lines_of, rows_of, vectors_of
 from topicmill.functions.linalg import COSINE
-from topicmill.operators import centroids as centroid_module
-from topicmill.operators.centroids import Centroids, TooFewVectors, draw_centroids, drawable
+from topicmill.functions.text import draw_key
+from topicmill.operators.centroids import Centroids
 from topicmill.operators.features import WORD_COUNTS
 from topicmill.operators.relational import small_table
+from topicmill.operators.seeding import TooFewVectors, draw_centroids
 from topicmill.runtime import MAX_MODEL_CELLS
 
 
@@ -65,14 +66,21 @@ def test_all_zero_centroid_keeps_a_row_in_the_stored_form(spark):
 
 
 def test_large_table_is_measured_before_it_is_collected(spark, monkeypatch):
-    monkeypatch.setattr(centroid_module, "_SMALL_TABLE_ROWS", 2)
+    monkeypatch.setattr("topicmill.operators.centroids._SMALL_TABLE_ROWS", 2)
     assert centroids_of(spark, [[1, 2], [3, 4]]).matrix.weights.tolist() == [[1, 2], [3, 4]]
 
 
 @pytest.mark.parametrize("top_k_seeds", [1, 10], ids=["sort", "top-k"])
 def test_drawing_skips_equal_vectors(spark, monkeypatch, top_k_seeds):
-    monkeypatch.setattr(centroid_module, "_TOP_K_SEEDS", top_k_seeds)
-    distinct = drawable(vectors_of(spark, [5, 5, 0, 5, 7, 9]), F.col("vec_id"))
-    assert rows_of(draw_centroids(distinct, 3).table()) == [(1, 0, 5.0), (2, 0, 0.0), (3, 0, 7.0)]
+    monkeypatch.setattr("topicmill.operators.seeding._TOP_K_SEEDS", top_k_seeds)
+    in_draw_order = dict(zip(sorted(range(6), key=brute.draw), [5, 5, 0, 5, 7, 9]))
+    vectors, draw = vectors_of(spark, [in_draw_order[vec_id] for vec_id in range(6)]), draw_key(F.col("vec_id"))
+    assert rows_of(draw_centroids(vectors, draw, 3).table()) == [(1, 0, 5.0), (2, 0, 0.0), (3, 0, 7.0)]
     with pytest.raises(TooFewVectors, match="only 4"):
-        draw_centroids(distinct, 5)
+        draw_centroids(vectors, draw, 5)
+
+
+def test_drawing_looks_further_when_the_first_rows_are_all_copies(spark):
+    last = max(range(3000), key=brute.draw)
+    vectors = vectors_of(spark, [2 if vec_id == last else 1 for vec_id in range(3000)])
+    assert rows_of(draw_centroids(vectors, draw_key(F.col("vec_id")), 2).table()) == [(1, 0, 1.0), (2, 0, 2.0)]

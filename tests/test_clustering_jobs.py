@@ -7,8 +7,8 @@ from tests import brute_force as brute
 from tests.odd_tables import REQUESTS, topical_text
 from tests.support import assert_same_rows, lines_of, read_text_files, rows_of
 from topicmill import cli
-from topicmill.operators.centroids import TooFewVectors
 from topicmill.operators.report import flatten_report
+from topicmill.operators.seeding import TooFewVectors
 from topicmill.plans import selection
 from topicmill.plans.clustering import Corpus, Mode, Run, cluster_files
 from topicmill.plans.requests import run_requests, validate_requests

@@ -27,11 +27,12 @@ def test_single_member_scores_zero_and_copies_score_one(spark):
     assert_same_rows(quality.silhouette(members), [(1, 3, 1.0, 0.75), (2, 1, 0.0, 0.75)])
 
 
-def test_silhouette_estimate_withstands_copies_and_very_long_vectors(spark):
+@pytest.mark.parametrize("copies", [0, 800, 1700])
+def test_silhouette_estimate_withstands_copies_and_very_long_vectors(spark, copies):
     rng = np.random.default_rng(6)
     centres = 3 * np.eye(20)[:3]
     points = (centres[rng.integers(0, 3, 2400)] + rng.normal(size=(2400, 20))) * (0.5 + rng.pareto(2, (2400, 1)))
-    points[:800] = points[800]
+    points[:copies] = points[copies]
     labels, _ = brute.nearest(points, centres)
     scores = brute.silhouettes(points, labels, squared=False)
     estimates = quality.approx_silhouette(assigned(spark, points, centres), "vec_id").orderBy("cluster_id")

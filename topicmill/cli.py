@@ -6,13 +6,16 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill import queries
 from topicmill.functions.text import DEFAULT_SEED, NUM_FEATURES
 from topicmill.operators.report import flatten_report
+from topicmill.operators.seeding import TooFewVectors
 from topicmill.plans.clustering import Mode, Run, cluster_files
 from topicmill.plans.preparation import export_to_corpus
+from topicmill.plans.resumable import StateMismatch
 from topicmill.session import get_session
 from topicmill.sources.sinks import write_table
 
@@ -104,7 +107,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _check(options)
     except ValueError as fault:
         parser.error(str(fault))
-    options.action(get_session(options.local), options).show(truncate=120)
+    try:
+        options.action(get_session(options.local), options).show(truncate=120)
+    except (AnalysisException, FileExistsError, StateMismatch, TooFewVectors) as fault:
+        parser.exit(1, f"{parser.prog}: {fault}\n")
 
 
 if __name__ == "__main__":

@@ -1,27 +1,19 @@
-"""Sets of centroids: drawing them, assigning vectors to them and moving them."""
+"""Sets of centroids: loading them, assigning vectors to them and moving them."""
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.linalg import EUCLIDEAN, CentroidMatrix, check_metric
 from topicmill.functions.vectors import VECTOR, VectorSource, entries
 from topicmill.operators.distances import ASSIGNMENT, BroadcastPlan, TiledPlan
 from topicmill.operators.features import TextFeatures
-from topicmill.operators.relational import number_rows
-from topicmill.operators.vectors import distinct_vectors, pack_entries, vector_means
+from topicmill.operators.vectors import pack_entries, vector_means
 from topicmill.runtime import MAX_MODEL_CELLS, materialize, size_limit
 
 # A centroid table up to this many rows is fetched at once, without measuring it first.
 _SMALL_TABLE_ROWS = 1 << 18
 
-# Up to this many seeds are picked by a top-k scan, more by a distributed sort.
-_TOP_K_SEEDS = 10_000
-
-
-class TooFewVectors(ValueError):
-    """There are fewer different vectors than clusters."""
-
 
 class Centroids:
     """Centroids with ids of any sortable type. Ties between them go to the lowest id.
@@ -98,44 +90,16 @@ class Centroids:
         """Add ``distances``: ``(cluster_id, sq_dist)`` for every centroid, in id order."""
         return self._plan.with_distances(frame, self._source(features))
 
-    def _source(self, features: TextFeatures | None) -> VectorSource:
-        return features.source(self.spark) if features else VectorSource.stored()
-
     def moved_to_means(self, assigned: DataFrame) -> "Centroids":
         """Move each centroid to the mean of the vectors assigned to it; one without any stays put."""
         means = materialize(vector_means(assigned, "cluster_id").drop("size"))
         idle = self.vectors().join(means, "cluster_id", "left_anti")
         return Centroids.from_vectors(means.unionByName(idle))
 
-
-def mean_centroids(labelled: DataFrame, label: str = "cluster_id") -> Centroids:
-    """One centroid per label, at the mean of its vectors."""
-    return Centroids.from_vectors(vector_means(labelled, label).withColumnRenamed(label, "cluster_id"))
-
-
-def drawable(vectors: DataFrame, draw: Column) -> DataFrame:
-    """Each different vector once, with the lowest ``draw`` key among its rows."""
-    return distinct_vectors(vectors, F.min(draw).alias("draw"))
-
-
-def first_vectors(distinct: DataFrame, k: int, order: str = "draw") -> DataFrame:
-    """The first ``k`` rows by ``order``, or all if there are fewer, with ``cluster_id`` counting from 1."""
-    if k > _TOP_K_SEEDS:
-        return number_rows(distinct, [order], "cluster_id").where(F.col("cluster_id") <= k)
-    others = [name for name in distinct.columns if name != order]
-    ranked = distinct.orderBy(order).limit(k).agg(F.sort_array(F.collect_list(F.struct(order, *others))).alias("rows"))
-    return ranked.select(F.posexplode("rows")).select("col.*", (F.col("pos") + 1).cast("bigint").alias("cluster_id"))
-
-
-def draw_centroids(distinct: DataFrame, k: int, order: str = "draw") -> Centroids:
-    """Start clusters 1 to ``k`` at the first of the given vectors, which must all differ."""
-    if k > _TOP_K_SEEDS:
-        require_vectors(distinct.count(), k)
-    start = Centroids.from_vectors(first_vectors(distinct.select(order, *VECTOR), k, order))
-    require_vectors(len(start), k)
-    return start
+    def _source(self, features: TextFeatures | None) -> VectorSource:
+        return features.source(self.spark) if features else VectorSource.stored()
 
 
-def require_vectors(found: int, k: int) -> None:
-    if found < k:
-        raise TooFewVectors(f"{k} clusters need {k} different vectors, but there are only {found}")
+def mean_centroids(assigned: DataFrame) -> Centroids:
+    """One centroid per ``cluster_id``, at the mean of its vectors."""
+    return Centroids.from_vectors(vector_means(assigned, "cluster_id"))

@@ -19,10 +19,11 @@ from topicmill.functions.batches import renumber
 from topicmill.functions.linalg import CentroidMatrix
 from topicmill.functions.text import DEFAULT_SEED
 from topicmill.functions.vectors import VECTOR, VectorSource
-from topicmill.operators.centroids import Centroids, first_vectors, mean_centroids
+from topicmill.operators.centroids import Centroids, mean_centroids
 from topicmill.operators.lloyd import Lloyd
 from topicmill.operators.relational import small_table
 from topicmill.operators.report import NEGLIGIBLE_ERROR, cluster_totals
+from topicmill.operators.seeding import first_vectors
 from topicmill.operators.vectors import buckets_in_use, distinct_vectors
 from topicmill.runtime import MAX_MODEL_CELLS, cached, new_folder, size_limit
 from topicmill.sources.filesystem import FileSystem

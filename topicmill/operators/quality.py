@@ -7,9 +7,10 @@ several times materialize their result, so cache the input around the call.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.functions.linalg import NOISE
 from topicmill.functions.vectors import VECTOR, sq_norm
 from topicmill.operators.centroids import Centroids, mean_centroids
-from topicmill.operators.relational import lookup, number_rows, top_per_group, with_totals
+from topicmill.operators.relational import lookup, running_offsets, top_per_group, with_totals
 from topicmill.operators.report import zero_if_negligible
 from topicmill.operators.vectors import summarize_copies
 from topicmill.runtime import materialize
@@ -48,10 +49,12 @@ def approx_silhouette(assigned: DataFrame, key: str) -> DataFrame:
     Distances between sparse vectors depend mostly on their lengths. So each cluster is ordered by
     length and cut into strata, and the middle member of a stratum stands in for all of it. Stand-ins
     of fine strata are measured against those of coarse strata, at a cost that doesn't grow with the
-    data. Copies are neighbours in that order, so a much-repeated vector gets its true weight.
+    data. A much-repeated vector forms a stratum of its own, and so gets its exact weight.
     """
-    lengths = assigned.select(key, "cluster_id", sq_norm().alias("length"), F.xxhash64(*VECTOR).alias("kind"))
-    ranked = _rank_in_cluster(materialize(lengths), ["length", "kind"], key)
+    kinds = summarize_copies(
+        assigned.withColumn("length", sq_norm()), *(F.min(name).alias(name) for name in (key, "cluster_id", "length"))
+    )
+    ranked = _rank_in_cluster(kinds, ["length", key])
     probes, targets = (materialize(_stand_ins(ranked, key, strata)) for strata in (FINE_STRATA, COARSE_STRATA))
 
     def with_vectors(chosen: DataFrame) -> DataFrame:
@@ -78,18 +81,17 @@ def approx_silhouette(assigned: DataFrame, key: str) -> DataFrame:
 
 
 def _stand_ins(ranked: DataFrame, key: str, strata: int) -> DataFrame:
-    """The middle row of each stratum, with its number of ``members``. Strata narrow towards the top ranks."""
-    stratum = F.floor(strata * F.sqrt((F.col("last") - F.col("rank")) / F.col("size")))
-    middle = F.col("last") + 0.5 - F.col("size") * (stratum**2 + stratum + 0.5) / strata**2
-    closest = F.min_by(F.struct(key, "rank"), F.struct(F.abs(F.col("rank") - middle), "rank"))
-    chosen = ranked.groupBy("cluster_id", "size", stratum).agg(F.count("*").alias("members"), closest.alias("row"))
-    return chosen.select("row.*", "cluster_id", "size", "members")
+    """The middle vector of each stratum, with the number of ``members`` that it stands for.
 
-
-def _as_list(per_cluster: DataFrame) -> Column:
-    """The rows of a table with one row per cluster, as an array in cluster_id order."""
-    row = F.struct("cluster_id", *per_cluster.drop("cluster_id").columns)
-    return per_cluster.agg(F.sort_array(F.collect_list(row))).scalar()
+    Strata narrow towards the longest vectors, whose distances vary most.
+    """
+    top, bottom = F.col("above"), F.col("above") + F.col("copies") - 1
+    upper, lower = (F.floor(strata * F.sqrt(position / F.col("size"))) for position in (top, bottom))
+    middle = F.col("size") * (upper**2 + (upper + 1) ** 2) / (2 * strata**2) - 0.5
+    closest = F.min_by(F.struct(key, "rank"), F.struct(F.greatest(top - middle, middle - bottom), "rank"))
+    groups = ranked.groupBy("cluster_id", "size", upper, lower)
+    chosen = groups.agg(F.sum("copies").alias("members"), closest.alias("row"))
+    return chosen.select("row.*", "cluster_id", "size", "members")
 
 
 def _average(cluster: Column, distance: Column) -> Column:
@@ -115,17 +117,6 @@ def _mean_silhouettes(frame: DataFrame) -> DataFrame:
     return sides.groupBy("cluster_id").agg(F.sum("members").alias("size"), mean.alias("silhouette"))
 
 
-def _own_sq_dist() -> Column:
-    return F.filter("distances", lambda to: to["cluster_id"] == F.col("cluster_id"))[0]["sq_dist"]
-
-
-def _rank_in_cluster(members: DataFrame, order: list[str], key: str) -> DataFrame:
-    """Add ``rank``, which counts on through all clusters, and the ``size`` and ``last`` rank of the cluster."""
-    ranked = number_rows(members, ["cluster_id", *order, key], "rank")
-    extents = ranked.groupBy("cluster_id").agg(F.count("*").alias("size"), F.max("rank").alias("last"))
-    return lookup(ranked, materialize(extents), "cluster_id", spread_by=key)
-
-
 def separation(assigned: DataFrame) -> DataFrame:
     """Each cluster's most overlapping rival: ``(cluster_id, scatter, rival_id, overlap, davies_bouldin)``.
 
@@ -186,11 +177,37 @@ def outliers(assigned: DataFrame, key: str, percentile: int = 99) -> DataFrame:
     range-partitioned sort, so a cluster never has to fit in one task.
     """
     scores = materialize(assigned.select(key, "cluster_id", "sq_dist"))
-    ranked = _rank_in_cluster(scores, ["sq_dist"], key)
-    at_threshold = F.col("rank") == F.col("last") - F.expr(f"size * {100 - percentile} div 100")
+    ranked = _rank_in_cluster(scores.groupBy("cluster_id", "sq_dist").agg(F.count("*").alias("copies")), ["sq_dist"])
+    is_in_tail = F.col("above") * 100 <= F.col("size") * (100 - percentile)
     limits = ranked.groupBy("cluster_id").agg(
-        F.max(F.when(at_threshold, F.col("sq_dist"))).alias("threshold"), F.sum("sq_dist").alias("error")
+        F.min(F.when(is_in_tail, F.col("sq_dist"))).alias("threshold"),
+        F.sum(F.col("copies") * F.col("sq_dist")).alias("error"),
     )
-    far = lookup(scores, materialize(limits), "cluster_id", spread_by=key).where("sq_dist > 0 and sq_dist >= threshold")
+    is_far = (F.col("sq_dist") > 0) & (F.col("sq_dist") >= F.col("threshold") * (1 - NOISE))
+    far = lookup(scores, materialize(limits), "cluster_id", spread_by=key).where(is_far)
     share = F.col("sq_dist") / F.col("error")
     return far.select(key, "cluster_id", "sq_dist", "threshold", share.alias("error_share"))
+
+
+def _as_list(per_cluster: DataFrame) -> Column:
+    """The rows of a table with one row per cluster, as an array in cluster_id order."""
+    row = F.struct("cluster_id", *per_cluster.drop("cluster_id").columns)
+    return per_cluster.agg(F.sort_array(F.collect_list(row))).scalar()
+
+
+def _own_sq_dist() -> Column:
+    """Among a vector's ``distances``, the one to its own cluster."""
+    return F.filter("distances", lambda to: to["cluster_id"] == F.col("cluster_id"))[0]["sq_dist"]
+
+
+def _rank_in_cluster(kinds: DataFrame, order: list[str]) -> DataFrame:
+    """Sort rows that each stand for some ``copies`` within their clusters.
+
+    Adds a ``rank`` that rises through all clusters, the ``size`` of the row's cluster, and how many
+    of its members are ranked ``above`` the row.
+    """
+    ranked = running_offsets(kinds, ["cluster_id", *order], "copies").withColumnRenamed("offset", "rank")
+    end = F.col("rank") + F.col("copies")
+    extents = ranked.groupBy("cluster_id").agg(F.sum("copies").alias("size"), F.max(end).alias("cluster_end"))
+    placed = lookup(ranked, materialize(extents), "cluster_id", spread_by="rank")
+    return placed.withColumn("above", F.col("cluster_end") - end)

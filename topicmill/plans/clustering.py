@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.text import DEFAULT_SEED, NUM_FEATURES, draw_key
 from topicmill.functions.vectors import VECTOR, entries
-from topicmill.operators.centroids import draw_centroids, drawable
+from topicmill.operators.centroids import Centroids
 from topicmill.operators.estimators import fit_bisecting, fit_kmeans
 from topicmill.operators.features import TextFeatures, hashed_counts
 from topicmill.operators.groups import lloyd_by_group, tfidf_by_group
 from topicmill.operators.lloyd import Clustering, Lloyd
 from topicmill.operators.report import nest_report, totals_and_sums
+from topicmill.operators.seeding import draw_centroids, drawable
 from topicmill.operators.terms import top_terms
 from topicmill.runtime import cached
 from topicmill.sources.reports import read_report, write_report
@@ -87,10 +88,12 @@ class Corpus(ExitStack):
             self._members[kind] = self.enter_context(cached(members))
         return self._members[kind]
 
+    def start(self, run: Run) -> Centroids:
+        """The drawn vectors that a Lloyd run starts from; raises ``TooFewVectors`` if they don't suffice."""
+        return draw_centroids(self.members(run.mode), F.col("draw"), run.k)
+
     def fit_lloyd(self, run: Run, count_moves: bool = False) -> Clustering:
-        """Run Lloyd's algorithm from drawn vectors; raises ``TooFewVectors`` if they don't suffice."""
-        members = self.members(run.mode)
-        return Lloyd(run.iterations, count_moves=count_moves).fit(members, draw_centroids(members, run.k))
+        return Lloyd(run.iterations, count_moves=count_moves).fit(self.members(run.mode), self.start(run))
 
     def report(self, run: Run) -> DataFrame:
         """Cluster the lines and return the nested report.

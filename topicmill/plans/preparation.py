@@ -64,13 +64,13 @@ def export_to_corpus(spark: SparkSession, export_path: str, corpus_folder: str,
         .otherwise("written")
     )
     output = F.when(F.col("malformed"), F.col("payload")).when(F.col("kept"), F.col("clean_text"))
-    judged = normalize(parse_reviews(payloads.groupBy("payload").count())).select(
+    classified = normalize(parse_reviews(payloads.groupBy("payload").count())).select(
         outcome.alias("outcome"), "count", "n_words", output.alias("output")
     )
-    with persisted(judged):
-        write_lines(judged.where("outcome = 'written'"), "output", corpus_folder)
-        write_lines(judged.where("outcome = 'malformed'"), "output", quarantine_folder)
-        tallies = judged.groupBy("outcome").agg(F.count("*"), F.sum("n_words"), F.sum(F.col("count") - 1)).collect()
+    with persisted(classified):
+        write_lines(classified.where("outcome = 'written'"), "output", corpus_folder)
+        write_lines(classified.where("outcome = 'malformed'"), "output", quarantine_folder)
+        tallies = classified.groupBy("outcome").agg(F.count("*"), F.sum("n_words"), F.sum(F.col("count") - 1)).collect()
 
     totals = {name: (0, 0) for name in OUTCOMES} | {name: (lines, words) for name, lines, words, _ in tallies}
     totals["repeated"] = (sum(repeats for *_, repeats in tallies), 0)

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.operators.centroids import TooFewVectors
 from topicmill.operators.relational import small_table
+from topicmill.operators.seeding import TooFewVectors
 from topicmill.plans.clustering import Corpus, Mode, Run
 from topicmill.runtime import materialize
 from topicmill.sources.filesystem import FileSystem

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.text import DEFAULT_SEED
-from topicmill.functions.vectors import VECTOR
-from topicmill.operators.centroids import Centroids, draw_centroids
+from topicmill.operators.centroids import Centroids
 from topicmill.operators.lloyd import Lloyd
 from topicmill.plans.clustering import Corpus, Mode, Run
 from topicmill.sources.snapshots import Snapshots
@@ -41,11 +40,10 @@ def run_lloyd(
         snapshots.commit(done + iteration, {"centroids": moved.vectors()}, arguments=arguments, converged=converged)
 
     with Corpus(lines, seed) as corpus:
-        members = corpus.members(run.mode)
         if not saved:
-            centroids = draw_centroids(members, run.k)
+            centroids = corpus.start(run)
             save(0, centroids)
-        clustering = Lloyd(goal - done, after_move=save).fit(members.select(*VECTOR), centroids)
+        clustering = Lloyd(goal - done, after_move=save).fit(corpus.members(run.mode), centroids)
     if done + clustering.iterations < goal:
         # The next iteration would change nothing, so it is recorded as the last one.
         save(clustering.iterations + 1, clustering.centroids, converged=True)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.text import draw_key
 from topicmill.operators.agreement import with_adjusted_rand
-from topicmill.operators.centroids import Centroids, TooFewVectors, draw_centroids, first_vectors
+from topicmill.operators.centroids import Centroids
 from topicmill.operators.lloyd import Lloyd
 from topicmill.operators.relational import small_table
+from topicmill.operators.seeding import TooFewVectors, draw_centroids, draw_up_to
 from topicmill.operators.vectors import distinct_vectors
 from topicmill.plans.clustering import Corpus, Mode, Run
 from topicmill.plans.models import TopicModel
@@ -32,10 +33,9 @@ def elbow_curve(lines: DataFrame, mode: Mode, cluster_counts: Sequence[int], ite
     """``(k, wsse, smallest, largest)`` for each cluster count that the corpus has enough vectors for."""
     with Corpus(lines) as corpus:
         members = corpus.members(mode)
-        drawn = materialize(first_vectors(members, max(cluster_counts)))
-        available = drawn.count()
-        feasible = [k for k in cluster_counts if k <= available]
-        starts = [Centroids.from_vectors(drawn.where(F.col("cluster_id") <= k)) for k in feasible]
+        drawn = draw_up_to(members, F.col("draw"), max(cluster_counts))
+        feasible = [k for k in cluster_counts if k <= len(drawn)]
+        starts = [Centroids.from_table(drawn.table().where(F.col("cluster_id") <= k)) for k in feasible]
         outcomes = [clustering.last for clustering in Lloyd(iterations).fit_many(members, starts)]
     rows = [(k, last.wsse, min(last.sizes), max(last.sizes)) for k, last in zip(feasible, outcomes)]
     return small_table(lines.sparkSession, rows, "k int, wsse double, smallest bigint, largest bigint")
@@ -45,7 +45,7 @@ def compare_restarts(lines: DataFrame, run: Run, seeds: Sequence[int]) -> tuple[
     """Run once per seed. Returns ``(run_seed, wsse, sizes, is_best)`` and the centroids of the best run."""
     draws = (F.min(draw_key(F.col("text"), seed)).alias(f"draw_{index}") for index, seed in enumerate(seeds))
     with cached(distinct_vectors(Corpus(lines).features(run.mode).transform(lines), *draws)) as members:
-        starts = [draw_centroids(members, run.k, f"draw_{index}") for index in range(len(seeds))]
+        starts = [draw_centroids(members, F.col(f"draw_{index}"), run.k) for index in range(len(seeds))]
         runs = dict(zip(seeds, Lloyd(run.iterations).fit_many(members, starts)))
     ceiling = min(clustering.last.wsse for clustering in runs.values()) * (1 + EQUAL_ERRORS)
     best = min(seed for seed, clustering in runs.items() if clustering.last.wsse <= ceiling)

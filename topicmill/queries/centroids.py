@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from topicmill.functions.text import draw_key
 from topicmill.functions.vectors import VECTOR
 from topicmill.operators import terms
-from topicmill.operators.centroids import first_vectors, require_vectors
 from topicmill.operators.features import TextFeatures
 from topicmill.operators.relational import with_totals
 from topicmill.operators.report import cluster_totals, distinct_members, for_all_clusters, nest_report
+from topicmill.operators.seeding import first_vectors, require_vectors
 from topicmill.operators.vectors import distinct_vectors, vector_sums
 from topicmill.plans.clustering import Mode
 from topicmill.queries.inputs import (

@@ -39,7 +39,7 @@ FROM parsed
 """
 
 DUMP_OUTCOMES = rf"""
-WITH {PARSED_DUMP}, judged AS (
+WITH {PARSED_DUMP}, classified AS (
     SELECT CASE WHEN row_number() OVER (PARTITION BY payload) > 1 THEN 'repeated' WHEN malformed THEN 'malformed'
                 WHEN text IS NULL THEN 'no_text' WHEN {IS_LONG} THEN 'written' ELSE 'too_short' END AS outcome,
            len(regexp_extract_all({CLEAN_TEXT}, '\w+')) AS words, payload
@@ -47,7 +47,7 @@ WITH {PARSED_DUMP}, judged AS (
 )
 SELECT outcome, count(payload) AS n_lines, coalesce(sum(words) FILTER (outcome != 'repeated'), 0)::BIGINT AS n_words
 FROM (SELECT unnest(['repeated', 'malformed', 'no_text', 'too_short', 'written']) AS outcome)
-LEFT JOIN judged USING (outcome) GROUP BY outcome
+LEFT JOIN classified USING (outcome) GROUP BY outcome
 """
 
 NUMBERED_LINES = "SELECT row_number() OVER (ORDER BY line_id) AS line_no, text FROM corpus_lines"

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from topicmill.functions.linalg import COSINE
 from topicmill.functions.text import draw_key
 from topicmill.functions.vectors import VECTOR, dense
-from topicmill.operators.centroids import draw_centroids, drawable
 from topicmill.operators.corpus import prepare_reviews
 from topicmill.operators.features import IdfModel, TextFeatures, hashed_counts
 from topicmill.operators.lloyd import Lloyd
 from topicmill.operators.relational import lookup
 from topicmill.operators.report import zero_if_negligible
+from topicmill.operators.seeding import draw_centroids, drawable
 from topicmill.operators.vectors import embedding_vectors, vector_means
 from topicmill.plans import selection
 from topicmill.plans.clustering import Mode, Run, cluster_each_group
@@ -62,7 +62,7 @@ def cosine_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = corpus_lines(spark, data_dir)
     directions = TextFeatures.tfidf(lines, unit_length=True).transform(lines).where(F.size("buckets") > 0)
     with cached(directions.select("line_id", draw_key(F.col("text")).alias("draw"), *VECTOR)) as vectors:
-        start = draw_centroids(drawable(vectors, F.col("draw")), LLOYD_CLUSTERS)
+        start = draw_centroids(vectors, F.col("draw"), LLOYD_CLUSTERS)
         centroids = Lloyd(ITERATIONS, COSINE).fit(vectors, start).centroids
         return materialize(centroids.assign(vectors, metric=COSINE).select("line_id", "cluster_id", "cosine"))
 
@@ -70,7 +70,7 @@ def cosine_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 def lloyd_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight clusters of the numeric vectors, iterated until none changes cluster or 50 times."""
     with cached(doc_vectors(spark, data_dir)) as vectors:
-        start = draw_centroids(drawable(vectors, draw_key(F.col("vec_id"))), MODEL_CLUSTERS)
+        start = draw_centroids(vectors, draw_key(F.col("vec_id")), MODEL_CLUSTERS)
         clustering = Lloyd(MAX_ITERATIONS_UNTIL_STABLE, count_moves=True).fit(vectors, start)
     centroids = clustering.centroids.vectors().select("cluster_id", dense(DOC_VECTOR_DIMS).alias("centroid"))
     return centroids.join(clustering.totals(), "cluster_id").withColumn("rounds", F.lit(clustering.iterations))
@@ -80,7 +80,8 @@ def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten clusters of the dense embeddings, in which equal ones count once; returns each one's cluster."""
     vectors = embedding_vectors(read_table(spark, data_dir, "embeddings"), "embedding", EMBEDDING_DIMS)
     with cached(drawable(vectors, draw_key(F.col("vec_id")))) as members:
-        centroids = Lloyd(ITERATIONS).fit(members, draw_centroids(members, EMBEDDING_CLUSTERS)).centroids
+        start = draw_centroids(members, F.col("draw"), EMBEDDING_CLUSTERS)
+        centroids = Lloyd(ITERATIONS).fit(members, start).centroids
     return centroids.assign(vectors).select("vec_id", "cluster_id", zero_if_negligible("sq_dist"))
 
 
@@ -104,7 +105,7 @@ def lloyd_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lloyd_convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """WSSE, moves and sizes at every iteration of the word-count run, to judge whether 20 are enough."""
+    """WSSE, moves and sizes at every iteration of the word-count run, to see whether 20 are enough."""
     return selection.convergence_trace(corpus_lines(spark, data_dir), COUNTS_RUN)
 
 

@@ -1,4 +1,4 @@
-"""Judging and explaining the clusters that the given centroids form in the corpus."""
+"""Assessing and explaining the clusters that the given centroids form in the corpus."""
 
 from pyspark.sql import DataFrame, SparkSession
 
