@@ -37,6 +37,18 @@ def test_new_topic_causes_one_refit_and_known_topics_keep_their_ids(spark, tmp_p
     assert latest.predict(lines_of(spark, texts(rng, "garage", 1)), COSINE).first().cluster_id == 4
 
 
+def test_lasting_difference_that_no_model_removes_causes_only_one_refit(spark, tmp_path):
+    rng = random.Random(1)
+    corpus = lines_of(spark, texts(rng, "food", 80) + texts(rng, "hotel", 80))
+    rows = [
+        (datetime.date(2024, 1, day), " ".join([text, *(f"typo{rng.randrange(10**6)}" for _ in range(10))]))
+        for day in (1, 2, 3)
+        for text in texts(rng, "food", 30) + texts(rng, "hotel", 30)
+    ]
+    log = DriftMonitor(str(tmp_path), k=2).watch(corpus, small_table(spark, rows, "day date, text string"))
+    assert {(row.day.day, row.refitted) for row in log.collect()} == {(1, True), (2, False), (3, False)}
+
+
 def test_topics_are_matched_one_to_one_by_overlap():
     shared = [(1, 7, 60), (2, 7, 40), (2, 8, 30), (3, 9, 1), (4, 9, 99)]
     assert match_topics(shared) == {1: 7, 2: 8, 4: 9}

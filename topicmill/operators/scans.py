@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, LongType, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StructType
 
 from topicmill.functions.linalg import CentroidMatrix, chunks
 from topicmill.functions.vectors import VECTOR
@@ -20,7 +20,7 @@ from topicmill.runtime import MAX_MODEL_CELLS, size_limit
 # After its bucket sums, a cluster's row holds its size, its error and its number of newcomers.
 STATISTICS = 3
 
-_CELLS = StructType().add("cell", LongType()).add("total", DoubleType())
+_CELLS = StructType().add("cell", IntegerType()).add("total", DoubleType())
 
 
 class Totals(NamedTuple):
@@ -38,8 +38,9 @@ class Scanner:
     def __init__(self, vectors: DataFrame, metric: str):
         self._vectors = vectors.select(*VECTOR)
         self._metric = metric
+        # Small jobs skip the shuffle: those in which the tables of all tasks together are well below a model's limit.
         tasks = max(self._vectors.rdd.getNumPartitions(), 1)
-        self._cells_without_shuffle = size_limit(vectors.sparkSession, MAX_MODEL_CELLS) // tasks
+        self._cells_without_shuffle = size_limit(vectors.sparkSession, MAX_MODEL_CELLS) // (4 * tasks)
 
     def scan(self, models: Sequence[Sequence[CentroidMatrix]]) -> list[Totals]:
         """Find the totals of each model.
@@ -52,7 +53,6 @@ class Scanner:
         shared = self._vectors.sparkSession.sparkContext.broadcast(parts)
         try:
             partial = self._vectors.mapInArrow(lambda batches: _add_up(batches, shared.value, metric), _CELLS)
-            # The shuffle is skipped only while the tables of all tasks together are within a model's size limit.
             merged = partial if table.size <= self._cells_without_shuffle else partial.groupBy("cell").sum("total")
             cells, amounts = merged.toArrow().columns
         finally:
@@ -74,7 +74,7 @@ def _add_up(batches: Iterator[pa.RecordBatch], parts: list, metric: str) -> Iter
                 for column, amounts in enumerate([None, found[0].sq_dist, position != found[-1].position]):
                     rows[:, column - STATISTICS] += np.bincount(position, amounts, len(rows))
     cells = np.flatnonzero(table != 0)
-    yield pa.record_batch({"cell": cells, "total": table.take(cells)})
+    yield pa.record_batch({"cell": pa.array(cells, pa.int32()), "total": table.take(cells)})
 
 
 def _empty_table(matrices: list[CentroidMatrix]) -> tuple[np.ndarray, list[np.ndarray]]:
