@@ -97,7 +97,7 @@ class ClusterTree:
         The leaf is the one reached by descending, which need not be the nearest one.
         """
         reached = self.with_path(vectors).withColumn("leaf", F.element_at("path", -1))
-        leaves = F.from_json(F.lit(str(self.leaves)), "array<bigint>")
+        leaves = F.lit(self.leaves).cast("array<bigint>")
         outcome = {"cluster_id": F.array_position(leaves, F.col("leaf.cluster_id")), "sq_dist": F.col("leaf.sq_dist")}
         return reached.withColumns(outcome).drop("path", "leaf")
 

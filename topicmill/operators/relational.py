@@ -24,7 +24,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def lookup(facts: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
-    """Join a table that has one row per key to facts in which some keys may be hot.
+    """Join a table that has one row per key to facts in which some keys may be hot; ``how`` is left or inner.
 
     The table is measured and broadcast if it is small enough. Otherwise both sides are shuffled,
     and the facts of each hot key are spread over many tasks by their ``spread_by`` column.
