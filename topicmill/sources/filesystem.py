@@ -17,6 +17,11 @@ class FileSystem:
         path = self._path(location)
         return path.getFileSystem(self._configuration), path
 
+    def uri(self, location: str) -> str:
+        """The full URI that Spark takes a location to mean, for libraries that don't know its default file system."""
+        system, path = self._open(location)
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self, location: str) -> bool:
         system, path = self._open(location)
         return system.exists(path)
