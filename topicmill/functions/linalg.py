@@ -134,14 +134,22 @@ class SparseRows:
         cells = np.repeat(position * width, self._lengths) + self._columns
         return np.bincount(cells, self._weights, clusters * width).astype(float, copy=False).reshape(clusters, width)
 
-    def _products(self, matrix: CentroidMatrix, metric: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The vectors' squared lengths, their dot products with all centroids, and the centroids' squared lengths."""
+    def combined(self, factors: np.ndarray) -> np.ndarray:
+        """The sum of the vectors, each times its factor, with one value per entry of ``buckets``."""
+        return np.bincount(self._columns, np.repeat(factors, self._lengths) * self._weights, len(self.buckets))
+
+    def dots(self, matrix: CentroidMatrix) -> np.ndarray:
+        """The dot product of every vector with every row of the matrix."""
         found, positions = locate(matrix.buckets, self.buckets)
         gathered, dots = np.zeros(len(found)), np.empty((len(matrix), len(self)))
         for centroid, row in zip(matrix.weights, dots):
             gathered[found] = centroid.take(positions)
             row[:] = reduce_rows(np.add, gathered.take(self._columns) * self._weights, self._lengths)
-        return self.sq_norms, dots.T, matrix.sq_norms
+        return dots.T
+
+    def _products(self, matrix: CentroidMatrix, metric: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The vectors' squared lengths, their dot products with all centroids, and the centroids' squared lengths."""
+        return self.sq_norms, self.dots(matrix), matrix.sq_norms
 
     def _against_chosen(self, matrix: CentroidMatrix, position: np.ndarray, dots: np.ndarray) -> tuple:
         """Each vector's dot product with the centroid at its position, and their squared distance."""

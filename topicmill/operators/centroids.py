@@ -1,12 +1,14 @@
 """Sets of centroids: loading them, assigning vectors to them and moving them."""
 
+from contextlib import AbstractContextManager
+
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.linalg import EUCLIDEAN, CentroidMatrix, check_metric
-from topicmill.functions.vectors import VECTOR, VectorSource, entries
-from topicmill.operators.distances import ASSIGNMENT, BroadcastPlan, TiledPlan
+from topicmill.functions.vectors import VECTOR, VectorSource, entries, is_close_to
+from topicmill.operators.distances import ASSIGNMENT, BlockedPlan, BroadcastPlan
 from topicmill.operators.features import TextFeatures
 from topicmill.operators.vectors import pack_entries, vector_means
 from topicmill.runtime import MAX_MODEL_CELLS, materialize, size_limit
@@ -19,10 +21,10 @@ class Centroids:
     """Centroids with ids of any sortable type. Ties between them go to the lowest id.
 
     While clusters times buckets in use stays within the broadcast limit they are held as ``matrix``.
-    Beyond it ``matrix`` is None, and they stay in a table and meet the vectors in a shuffle.
+    Beyond it ``matrix`` is None, and they stay in a table from which one block is broadcast at a time.
     """
 
-    def __init__(self, plan: BroadcastPlan | TiledPlan):
+    def __init__(self, plan: BroadcastPlan | BlockedPlan):
         self.spark = plan.spark
         self.matrix = plan.matrix
         self._plan = plan
@@ -32,7 +34,10 @@ class Centroids:
 
     @classmethod
     def from_matrix(cls, spark: SparkSession, matrix: CentroidMatrix) -> "Centroids":
-        return cls(BroadcastPlan(spark, matrix))
+        plan, limit = BroadcastPlan(spark, matrix), size_limit(spark, MAX_MODEL_CELLS)
+        if matrix.weights.size > limit:
+            plan = BlockedPlan(plan.vectors(), len(matrix), max(limit // len(matrix.buckets), 1))
+        return cls(plan)
 
     @classmethod
     def from_vectors(cls, vectors: DataFrame) -> "Centroids":
@@ -44,7 +49,7 @@ class Centroids:
         if count and count * width > limit:
             width = stored.select(F.explode("buckets")).distinct().count()
             if count * width > limit:
-                return cls(TiledPlan(stored, count, max(limit // width, 1)))
+                return cls(BlockedPlan(stored, count, max(limit // width, 1)))
         return cls.from_matrix(spark, CentroidMatrix.from_vectors(stored.toArrow()))
 
     @classmethod
@@ -86,6 +91,10 @@ class Centroids:
             return frame.withColumns({name: F.lit(None).cast(kind) for name, kind in types})
         return self._plan.assign(frame, self._source(features), metric)
 
+    def assigned(self, vectors: DataFrame, metric: str = EUCLIDEAN) -> AbstractContextManager[DataFrame]:
+        """Like ``assign``, for use within a block. That spares the blocked plan from storing its result."""
+        return self._plan.assigned(vectors, VectorSource.stored(), metric)
+
     def with_distances(self, frame: DataFrame, features: TextFeatures | None = None) -> DataFrame:
         """Add ``distances``: ``(cluster_id, sq_dist)`` for every centroid, in id order."""
         return self._plan.with_distances(frame, self._source(features))
@@ -96,6 +105,11 @@ class Centroids:
         idle = self.vectors().join(means, "cluster_id", "left_anti")
         return Centroids.from_vectors(means.unionByName(idle))
 
+    def lies_at(self, other: "Centroids") -> bool:
+        """Whether every centroid equals the other one of its id, up to rounding noise."""
+        pairs = self.vectors().join(other.vectors().toDF("cluster_id", "other_buckets", "other_weights"), "cluster_id")
+        return pairs.where(~is_close_to(F.col("other_buckets"), F.col("other_weights"))).isEmpty()
+
     def _source(self, features: TextFeatures | None) -> VectorSource:
         return features.source(self.spark) if features else VectorSource.stored()
 

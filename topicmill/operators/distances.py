@@ -1,12 +1,12 @@
 """Two plans for measuring vectors against centroids.
 
-The broadcast plan scores vectors where they lie. The tiled plan is for models too large to
-broadcast: centroids are cut into blocks that fit a task, vectors into shards, and a shuffle brings
-each shard together with each block. ``Centroids`` picks the plan.
+Both score vectors where they lie. The broadcast plan sends all centroids at once. The blocked plan is
+for models too large for that, and sends one bounded block at a time. ``Centroids`` picks the plan.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +19,12 @@ from topicmill.functions.batches import as_lists
 from topicmill.functions.linalg import COSINE, NOISE, CentroidMatrix, chunks
 from topicmill.functions.vectors import VectorSource, with_fields
 from topicmill.operators.relational import number_rows
-from topicmill.runtime import ROWS_PER_TASK, materialize
+from topicmill.runtime import materialize, persisted
 
 ASSIGNMENT = ("cluster_id", "sq_dist", "cosine")
-ROW_ID = "_row"
+
+# Lineage is cut after this many blocks, as Spark plans a long chain of caches very slowly.
+_BLOCKS_PER_CHECKPOINT = 4
 
 
 def nearest_in_batch(buckets: pa.Array, weights: pa.Array, matrix: CentroidMatrix, metric: str) -> pa.StructArray:
@@ -64,20 +66,24 @@ class BroadcastPlan:
         return self.spark.createDataFrame(self.matrix.to_vectors())
 
     def assign(self, frame: DataFrame, source: VectorSource, metric: str) -> DataFrame:
-        nearest = self._measure(source, _nearest_type(self.id_type), nearest_in_batch, metric)
+        nearest = self.measure(source, _nearest_type(self.id_type), nearest_in_batch, metric)
         return with_fields(frame, nearest, ASSIGNMENT)
 
+    @contextmanager
+    def assigned(self, frame: DataFrame, source: VectorSource, metric: str) -> Iterator[DataFrame]:
+        yield self.assign(frame, source, metric)
+
     def with_distances(self, frame: DataFrame, source: VectorSource) -> DataFrame:
-        distances = self._measure(source, _distances_type(self.id_type), distances_in_batch)
+        distances = self.measure(source, _distances_type(self.id_type), distances_in_batch)
         return with_fields(frame, F.struct(distances.alias("distances")), ("distances",))
 
-    def _measure(self, source: VectorSource, result_type: str, measure: Callable, *options) -> Column:
+    def measure(self, source: VectorSource, result_type: str, measure: Callable, *options) -> Column:
         shared = self.spark.sparkContext.broadcast(self.matrix.parts())
         return source.map(lambda *vectors: measure(*vectors, CentroidMatrix(*shared.value), *options), result_type)
 
 
-class TiledPlan:
-    """Keeps the centroids in a table. No task sees more than one block of them and one shard of vectors."""
+class BlockedPlan:
+    """Keeps the centroids in a table. Each pass broadcasts one block, and rows carry the results so far."""
 
     matrix = None
 
@@ -96,44 +102,39 @@ class TiledPlan:
         return self._blocked.drop("block")
 
     def assign(self, frame: DataFrame, source: VectorSource, metric: str) -> DataFrame:
-        scored = self._with_tiles(frame, source, _nearest_type(self.id_type), nearest_in_batch, metric)
+        with self.assigned(frame, source, metric) as assigned:
+            return materialize(assigned)
+
+    @contextmanager
+    def assigned(self, frame: DataFrame, source: VectorSource, metric: str) -> Iterator[DataFrame]:
         if metric == COSINE:
-            floor = F.array_max("_tiles.cosine") - NOISE
-            tied = F.filter("_tiles", lambda tile: tile["cosine"] >= floor)
+            floor = F.array_max("_blocks.cosine") - NOISE
+            tied = F.filter("_blocks", lambda best: best["cosine"] >= floor)
         else:
-            ceiling = F.array_min("_tiles.sq_dist") * (1 + NOISE)
-            tied = F.filter("_tiles", lambda tile: tile["sq_dist"] <= ceiling)
-        return with_fields(scored, F.array_min(tied), ASSIGNMENT).drop("_tiles")
+            ceiling = F.array_min("_blocks.sq_dist") * (1 + NOISE)
+            tied = F.filter("_blocks", lambda best: best["sq_dist"] <= ceiling)
+        with self._measured(frame, source, _nearest_type(self.id_type), nearest_in_batch, metric) as scored:
+            yield with_fields(scored, F.array_min(tied), ASSIGNMENT).drop("_blocks")
 
     def with_distances(self, frame: DataFrame, source: VectorSource) -> DataFrame:
-        scored = self._with_tiles(frame, source, _distances_type(self.id_type), distances_in_batch)
-        return scored.withColumn("distances", F.sort_array(F.flatten("_tiles"))).drop("_tiles")
+        with self._measured(frame, source, _distances_type(self.id_type), distances_in_batch) as scored:
+            return materialize(scored.withColumn("distances", F.flatten("_blocks")).drop("_blocks"))
 
-    def _with_tiles(
+    @contextmanager
+    def _measured(
         self, frame: DataFrame, source: VectorSource, result_type: str, measure: Callable, *options
-    ) -> DataFrame:
-        """Add ``_tiles``, which holds the result of ``measure`` for each block."""
-        rows, decode = with_row_ids(frame), source.decode
-        cores = self.spark.sparkContext.defaultParallelism
-        shards = max(math.ceil(rows.count() / ROWS_PER_TASK), math.ceil(cores / self._blocks))
-        vector_side = rows.select(
-            F.pmod(F.hash(ROW_ID), F.lit(shards)).alias("shard"), ROW_ID, F.struct(*source.columns).alias("encoded")
-        ).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(self._blocks - 1))))
-        centroid_side = self._blocked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-
-        def score(shard: pa.Table, block: pa.Table) -> pa.Table:
-            vectors = decode(*shard["encoded"].combine_chunks().flatten())
-            tile = measure(*vectors, CentroidMatrix.from_vectors(block), *options)
-            return pa.table({ROW_ID: shard[ROW_ID], "tile": tile})
-
-        pairs = vector_side.groupBy("shard", "block").cogroup(centroid_side.groupBy("shard", "block"))
-        tiles = pairs.applyInArrow(score, f"{ROW_ID} bigint, tile {result_type}")
-        gathered = tiles.groupBy(ROW_ID).agg(F.collect_list("tile").alias("_tiles"))
-        return rows.join(gathered, ROW_ID).select(*frame.columns, "_tiles")
-
-
-def with_row_ids(vectors: DataFrame) -> DataFrame:
-    """Give rows unique ids unless they have them. The ids are stored, so a retried task can't change them."""
-    if ROW_ID in vectors.columns:
-        return vectors
-    return materialize(vectors.withColumn(ROW_ID, F.monotonically_increasing_id()))
+    ) -> Iterator[DataFrame]:
+        """Add ``_blocks``, the result of ``measure`` for each block. All passes but the last are run and cached."""
+        rows, held = frame.withColumn("_blocks", F.array().cast(f"array<{result_type}>")), ExitStack()
+        with held:
+            for block in range(self._blocks):
+                if block:
+                    with held.pop_all():
+                        if block % _BLOCKS_PER_CHECKPOINT:
+                            held.enter_context(persisted(rows)).count()
+                        else:
+                            rows = materialize(rows)
+                matrix = CentroidMatrix.from_vectors(self._blocked.where(F.col("block") == block).toArrow())
+                result = BroadcastPlan(self.spark, matrix).measure(source, result_type, measure, *options)
+                rows = rows.withColumn("_blocks", F.concat("_blocks", F.array(result)))
+            yield rows

@@ -89,6 +89,11 @@ class IdfModel:
         real = buckets != TALLY_BUCKET
         return cls(int(counts[~real].sum()), buckets[real], counts[real])
 
+    @property
+    def weighted_buckets(self) -> np.ndarray:
+        """The buckets that the corpus's own TF-IDF vectors use: all but those that every document holds."""
+        return self.buckets[self.frequencies < self.documents]
+
     def table(self, spark: SparkSession) -> DataFrame:
         """The model in the form that ``from_table`` loads."""
         buckets = np.append(TALLY_BUCKET, self.buckets).astype(np.int32)

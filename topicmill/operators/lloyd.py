@@ -1,20 +1,21 @@
 """Lloyd's k-means on a table of vectors, with one scan per iteration."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from topicmill.functions.linalg import EUCLIDEAN, NOISE, CentroidMatrix, check_metric
 from topicmill.functions.vectors import VECTOR
 from topicmill.operators.centroids import Centroids
-from topicmill.operators.distances import ROW_ID, with_row_ids
 from topicmill.operators.relational import small_table
 from topicmill.operators.report import NEGLIGIBLE_ERROR, cluster_totals
 from topicmill.operators.scans import STATISTICS, Scanner, Totals
 from topicmill.operators.vectors import buckets_in_use
-from topicmill.runtime import MAX_MODEL_CELLS, materialize, size_limit
+from topicmill.runtime import MAX_MODEL_CELLS, persisted, size_limit
 
 
 @dataclass(frozen=True)
@@ -76,15 +77,20 @@ class Lloyd:
         if self.iterations < 0:
             raise ValueError(f"iterations must be at least 0, not {self.iterations}")
 
-    def fit(self, vectors: DataFrame, start: Centroids) -> Clustering:
-        return self.fit_many(vectors, [start])[0]
+    def fit(self, vectors: DataFrame, start: Centroids, buckets: np.ndarray | None = None) -> Clustering:
+        return self.fit_many(vectors, [start], buckets)[0]
 
-    def fit_many(self, vectors: DataFrame, starts: Sequence[Centroids]) -> list[Clustering]:
-        """Make one run per start. As many as the broadcast limit allows advance in the same scans."""
+    def fit_many(
+        self, vectors: DataFrame, starts: Sequence[Centroids], buckets: np.ndarray | None = None
+    ) -> list[Clustering]:
+        """Make one run per start. As many as the broadcast limit allows advance in the same scans.
+
+        Giving the ``buckets`` that the vectors use saves a scan.
+        """
         if not all(starts):
             raise ValueError("a run needs at least one centroid")
         limit = size_limit(vectors.sparkSession, MAX_MODEL_CELLS)
-        buckets, capacity = buckets_in_use(vectors, limit), 0
+        buckets, capacity = buckets_in_use(vectors, limit) if buckets is None else buckets, 0
         if buckets is not None:
             buckets = np.unique(np.concatenate([buckets, *(start.matrix.buckets for start in starts if start.matrix)]))
             capacity = limit // (len(buckets) + STATISTICS) // self._generations
@@ -116,17 +122,25 @@ class Lloyd:
         return [Clustering(Centroids.from_matrix(spark, run.newest_first[0]), run.history) for run in runs]
 
     def _fit_with_tables(self, vectors: DataFrame, centroids: Centroids) -> Clustering:
-        """The same loop for a model beyond the broadcast limit, with its state checkpointed as tables."""
-        rows = with_row_ids(vectors.select(*VECTOR))
+        """The same loop for a model beyond the broadcast limit. The vectors stay put; only their sums move."""
         history, previous = [], None
         while True:
-            labels = materialize(centroids.assign(rows, metric=self.metric).select(ROW_ID, "cluster_id", "sq_dist"))
-            totals = sorted(cluster_totals(labels, centroids.ids()).collect())
-            moved = None if previous is None else labels.join(previous, [ROW_ID, "cluster_id"], "left_anti").count()
-            history.append(Assignment([row["size"] for row in totals], [row["error"] for row in totals], moved))
-            if moved == 0 or len(history) > self.iterations:
+            with ExitStack() as held:
+                rows, counting = vectors.select(*VECTOR), self.count_moves and previous is not None
+                if counting:
+                    rows = held.enter_context(previous.assigned(rows, self.metric))
+                    rows = rows.select(*VECTOR, F.col("cluster_id").alias("previous_id"))
+                    held.enter_context(persisted(rows)).count()
+                rows = held.enter_context(persisted(held.enter_context(centroids.assigned(rows, self.metric))))
+                _, sizes, errors = map(list, zip(*sorted(cluster_totals(rows, centroids.ids()).collect())))
+                moved = rows.where("cluster_id != previous_id").count() if counting else None
+                history.append(Assignment(sizes, errors, moved))
+                if moved == 0 or len(history) > self.iterations:
+                    return Clustering(centroids, history)
+                means = centroids.moved_to_means(rows)
+            if previous is not None and not counting and sizes == history[-2].sizes and means.lies_at(centroids):
                 return Clustering(centroids, history)
-            centroids, previous = centroids.moved_to_means(rows.join(labels, ROW_ID)), labels
+            centroids, previous = means, centroids
             self.after_move(len(history), centroids)
 
 

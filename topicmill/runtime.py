@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 MAX_MODEL_CELLS = "spark.topicmill.maxBroadcastCells"
 MAX_LOOKUP_BYTES = "spark.topicmill.maxBroadcastBytes"
+MAX_FITTED_CELLS = "spark.topicmill.maxFittedCells"
 
 _DEFAULT_LIMITS = {
     MAX_MODEL_CELLS: 1 << 24,
     MAX_LOOKUP_BYTES: 64 << 20,
+    MAX_FITTED_CELLS: 1 << 28,
 }
 
 # A task should get about this many vectors. Smaller tables are spread over the cores, down to the minimum.
@@ -23,14 +25,31 @@ MIN_ROWS_PER_TASK = 2_500
 
 
 def size_limit(spark: SparkSession, setting: str) -> int:
-    """The session's value for one of the broadcast limits.
+    """The session's value for one of the size limits.
 
     ``MAX_MODEL_CELLS`` bounds clusters times buckets of a broadcast model (128 MiB of doubles by
-    default), and ``MAX_LOOKUP_BYTES`` bounds a broadcast lookup table.
+    default), and ``MAX_LOOKUP_BYTES`` bounds a broadcast lookup table. Both only choose a plan.
+    ``MAX_FITTED_CELLS`` bounds the dense centres that MLlib may be asked for; a larger model is refused.
     """
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, changes: dict[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    originals = {name: spark.conf.get(name, None) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in originals.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
 
