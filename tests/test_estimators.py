@@ -1,13 +1,17 @@
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from tests import brute_force as brute
 from tests.support import assert_same_rows, lines_of, rows_of, vectors_of
 from topicmill.operators.centroids import Centroids
-from topicmill.operators.estimators import ClusterTree, fit_bisecting, fit_kmeans
+from topicmill.operators.estimators import ClusterTree, ModelTooLarge, fit_bisecting, fit_kmeans
+from topicmill.operators.lloyd import Lloyd
 from topicmill.operators.relational import small_table
 from topicmill.plans.models import TopicModel, fit_fine_grained, fit_on_sample
-from topicmill.runtime import MAX_MODEL_CELLS
+from topicmill.plans.requests import run_requests
+from topicmill.queries.inputs import line_tfidf
+from topicmill.runtime import MAX_FITTED_CELLS, MAX_MODEL_CELLS, cached
 from topicmill.sources.tables import SCHEMAS
 
 both_estimators = pytest.mark.parametrize("fit", [fit_kmeans, fit_bisecting])
@@ -58,6 +62,47 @@ def test_kmeans_finds_k_centres_when_outliers_absorb_the_seeding(spark):
     assert len(fit_kmeans(vectors, 7, 5)) == 7
 
 
+def test_added_centres_get_only_the_iterations_that_are_left(spark, monkeypatch):
+    spent, fit_estimator, fit_lloyd = [], KMeans.fit, Lloyd.fit
+
+    def counting_estimator(*arguments):
+        spent.append((model := fit_estimator(*arguments)).summary.numIter)
+        return model
+
+    def counting_lloyd(lloyd, *arguments):
+        spent.append(lloyd.iterations)
+        return fit_lloyd(lloyd, *arguments)
+
+    monkeypatch.setattr(KMeans, "fit", counting_estimator)
+    monkeypatch.setattr(Lloyd, "fit", counting_lloyd)
+    fit_kmeans(vectors_of(spark, [30.0**power for power in range(8)]), 7, 5)
+    assert len(spent) == 2 and sum(spent) == 5
+
+
+@both_estimators
+def test_the_broadcast_limit_changes_no_result(spark, set_conf, sample_dir, fit):
+    with cached(line_tfidf(spark, sample_dir).drop("text")) as vectors:
+        sizes, error = sizes_and_error(fit(vectors, 8), vectors)
+        set_conf(MAX_MODEL_CELLS, 40_000)
+        model = fit(vectors, 8)
+        assert getattr(model, "centres", model).matrix is None
+        assert sizes_and_error(model, vectors) == (sizes, pytest.approx(error))
+
+
+@both_estimators
+def test_a_model_that_cannot_fit_is_refused(spark, set_conf, fit):
+    set_conf(MAX_FITTED_CELLS, 4)
+    with pytest.raises(ModelTooLarge, match="5 clusters"):
+        fit(vectors_of(spark, [1, 2, 3, 4, 5]), 2_000_000_000)
+
+
+def test_a_request_for_too_large_a_model_stops_no_other(spark, set_conf, tmp_path):
+    set_conf(MAX_FITTED_CELLS, 8)
+    requests = small_table(spark, [(1, "K", "2000000000", "5"), (2, "K", "1", "5")], SCHEMAS["run_requests"])
+    answered = run_requests(requests, lines_of(spark, ["a", "b", "c"]), str(tmp_path))
+    assert_same_rows(answered.select("request_id", "status"), [(1, "too_many_clusters"), (2, "done")])
+
+
 def test_bisecting_reaches_k_leaves_although_copies_fill_one_side(spark):
     vectors = vectors_of(spark, [1000.1] * 30 + [1, 2, 11, 12, 31, 32])
     assert sizes_and_error(fit_bisecting(vectors, 4, 5), vectors) == ([2, 2, 2, 30], pytest.approx(1.5))

@@ -1,8 +1,7 @@
 """k-means|| and bisecting k-means, fitted by Spark MLlib.
 
-MLlib keeps its centres dense, so vectors are first renumbered onto the buckets in use. It also
-broadcasts the centres, so it is asked for no more of them than the broadcast limit allows; Lloyd's
-algorithm, which has a plan for larger models, does the rest. Cache the vectors before fitting.
+MLlib keeps its centres dense, so vectors are first renumbered onto the buckets in use. The model's size
+depends on the cluster count and the feature space, not on the rows. Cache the vectors before fitting.
 """
 
 from dataclasses import dataclass
@@ -16,45 +15,79 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.batches import renumber
-from topicmill.functions.linalg import CentroidMatrix
-from topicmill.functions.text import DEFAULT_SEED
-from topicmill.functions.vectors import VECTOR, VectorSource
+from topicmill.functions.linalg import COSINE, EUCLIDEAN, CentroidMatrix, check_metric
+from topicmill.functions.text import DEFAULT_SEED, MAX_FEATURES
+from topicmill.functions.vectors import VECTOR, VectorSource, fingerprint
 from topicmill.operators.centroids import Centroids, mean_centroids
 from topicmill.operators.lloyd import Lloyd
 from topicmill.operators.relational import small_table
 from topicmill.operators.report import NEGLIGIBLE_ERROR, cluster_totals
 from topicmill.operators.seeding import first_vectors
-from topicmill.operators.vectors import buckets_in_use, distinct_vectors
-from topicmill.runtime import MAX_MODEL_CELLS, cached, new_folder, size_limit
+from topicmill.operators.vectors import buckets_in_use, distinct_vectors, summarize_copies
+from topicmill.runtime import MAX_FITTED_CELLS, cached, new_folder, size_limit
 from topicmill.sources.filesystem import FileSystem
 
 ROOT = 1
 
+# MLlib compares all candidate centres with one another on a single machine.
+MAX_CLUSTERS = 10_000
+
+
+class ModelTooLarge(ValueError):
+    """The requested centres would not fit one machine, as MLlib needs them to."""
 
-def fit_kmeans(vectors: DataFrame, k: int, iterations: int = 20, seed: int = DEFAULT_SEED) -> Centroids:
-    """Fit centres numbered from 1, with every row counting. Fewer different vectors give fewer than ``k``."""
-    _check_arguments(k, iterations)
-    spark = vectors.sparkSession
-    limit = size_limit(spark, MAX_MODEL_CELLS)
-    buckets = buckets_in_use(vectors, limit // k) if k > 1 else np.array([])
-    if buckets is None:
-        drawn = distinct_vectors(vectors).withColumn("draw", F.xxhash64(F.lit(seed), *VECTOR))
-        return Lloyd(iterations).fit(vectors, Centroids.from_vectors(first_vectors(drawn, k))).centroids
-    if len(buckets) == 0:
-        return _overall_mean(vectors)
 
-    estimator = KMeans(k=k, maxIter=iterations, seed=seed, initMode="k-means||")
-    centres = np.array(estimator.fit(_as_features(vectors, buckets)).clusterCenters())
-    fitted = Centroids.from_matrix(spark, CentroidMatrix(pa.array(np.arange(1, len(centres) + 1)), buckets, centres))
-    return fitted if len(fitted) == k else _add_centres(vectors, fitted, k, iterations)
+def fit_kmeans(
+    vectors: DataFrame,
+    k: int,
+    iterations: int = 20,
+    seed: int = DEFAULT_SEED,
+    metric: str = EUCLIDEAN,
+    buckets: np.ndarray | None = None,
+) -> Centroids:
+    """Fit centres numbered from 1, with every row counting. Fewer different vectors give fewer than ``k``.
 
+    With ``COSINE`` the vectors must have length 1 or 0. Giving the ``buckets`` in use saves a scan.
+    """
+    _check_arguments(k, iterations)
+    check_metric(metric)
+    points = vectors.where(F.size("buckets") > 0) if metric == COSINE else vectors
+    k, buckets = _model_shape(points, k, buckets)
+    if k < 2:
+        return _overall_mean(vectors)
 
-def _add_centres(vectors: DataFrame, fitted: Centroids, k: int, iterations: int) -> Centroids:
+    estimator = KMeans(k=k, maxIter=iterations, seed=seed, initMode="k-means||", distanceMeasure=metric)
+    model = estimator.fit(_as_features(points, buckets))
+    centres = np.array(model.clusterCenters())
+    matrix = CentroidMatrix(pa.array(np.arange(1, len(centres) + 1)), buckets, centres)
+    fitted = Centroids.from_matrix(vectors.sparkSession, matrix)
+    if len(fitted) == k:
+        return fitted
+    return _add_centres(points, fitted, k, Lloyd(iterations - model.summary.numIter, metric))
+
+
+def _model_shape(vectors: DataFrame, k: int, buckets: np.ndarray | None, copies: int = 1) -> tuple[int, np.ndarray]:
+    """``k`` held to the number of different vectors, and the buckets in use. Refuses a model that can't fit."""
+    first_rows = vectors.select(fingerprint()).take(2 * min(k, MAX_CLUSTERS))
+    if len(set(first_rows)) < k:
+        k = min(k, summarize_copies(vectors).count())
+    buckets = buckets_in_use(vectors, MAX_FEATURES) if buckets is None else buckets
+    limit = size_limit(vectors.sparkSession, MAX_FITTED_CELLS)
+    if buckets is None or k > MAX_CLUSTERS or copies * k * len(buckets) > limit:
+        raise ModelTooLarge(
+            f"{k} clusters are too many for these vectors: a model may have {MAX_CLUSTERS} clusters, "
+            f"{MAX_FEATURES} features and {limit} values ({MAX_FITTED_CELLS})"
+        )
+    return k, buckets
+
+
+def _add_centres(vectors: DataFrame, fitted: Centroids, k: int, remaining: Lloyd) -> Centroids:
     """k-means|| can draw too few candidates. The vectors farthest from any centre make up the number."""
-    outlying = distinct_vectors(fitted.assign(vectors).where("sq_dist > 0"), (-F.max("sq_dist")).alias("draw"))
-    extra = first_vectors(outlying, k - len(fitted)).withColumn("cluster_id", F.col("cluster_id") + len(fitted))
-    start = Centroids.from_vectors(fitted.vectors().unionByName(extra.select("cluster_id", *VECTOR)))
-    return Lloyd(iterations).fit(vectors, start).centroids if len(start) > len(fitted) else fitted
+    apart = fitted.assign(vectors, metric=remaining.metric).where("sq_dist > 0")
+    extra = first_vectors(distinct_vectors(apart, (-F.max("sq_dist")).alias("draw")), k - len(fitted))
+    extra = extra.select((F.col("cluster_id") + len(fitted)).alias("cluster_id"), *VECTOR)
+    start = Centroids.from_vectors(fitted.vectors().unionByName(extra))
+    return remaining.fit(vectors, start).centroids if len(start) > len(fitted) else fitted
 
 
 @dataclass(frozen=True)
@@ -109,7 +142,12 @@ class ClusterTree:
 
 
 def fit_bisecting(
-    vectors: DataFrame, k: int, iterations: int = 20, seed: int = DEFAULT_SEED, spare_levels: int = 0
+    vectors: DataFrame,
+    k: int,
+    iterations: int = 20,
+    seed: int = DEFAULT_SEED,
+    spare_levels: int = 0,
+    buckets: np.ndarray | None = None,
 ) -> ClusterTree:
     """Fit a tree of ``k`` leaves, with up to ``iterations`` per split. Equal vectors can't be split.
 
@@ -117,13 +155,11 @@ def fit_bisecting(
     the tree is grown that much deeper, and only the splits that lower the error most are kept.
     """
     _check_arguments(k, iterations)
-    spark = vectors.sparkSession
-    limit = size_limit(spark, MAX_MODEL_CELLS)
-    buckets = buckets_in_use(vectors, limit)
-    affordable = min(k << spare_levels, limit // len(buckets) // 2) if buckets is not None and len(buckets) else 0
-    if min(k, affordable) > 1:
-        model = BisectingKMeans(k=affordable, maxIter=iterations, seed=seed).fit(_as_features(vectors, buckets))
-        tree = _read_tree(spark, model, buckets, k)
+    grown, buckets = _model_shape(vectors, k << spare_levels, buckets, copies=2)
+    k = min(k, grown)
+    if k > 1:
+        model = BisectingKMeans(k=grown, maxIter=iterations, seed=seed).fit(_as_features(vectors, buckets))
+        tree = _read_tree(vectors.sparkSession, model, buckets, k)
     else:
         mean = _overall_mean(vectors)
         tree = ClusterTree(mean, frozenset([ROOT] if mean else []))

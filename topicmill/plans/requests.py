@@ -1,8 +1,12 @@
 """Many clusterings of one corpus, from a table of arguments as people typed them."""
 
+import itertools
+from operator import itemgetter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.operators.estimators import ModelTooLarge
 from topicmill.operators.relational import small_table
 from topicmill.operators.seeding import TooFewVectors
 from topicmill.plans.clustering import Corpus, Mode, Run
@@ -35,18 +39,17 @@ def run_requests(requests: DataFrame, lines: DataFrame, report_folder: str) -> D
 
     All requests are validated first, and those that mean the same run share one clustering. Returns
     ``(request_id, status, algorithm, members, wsse)``; a refused request has only its status.
+    Requests come in order of their arguments, so that only one report is held at a time.
     """
     spark = requests.sparkSession
     files, checked = FileSystem(spark), materialize(validate_requests(requests))
-    reports, outcomes = {}, []
+    valid, outcomes = checked.where(F.col("fault").isNull()).orderBy(*ARGUMENTS).toLocalIterator(), []
     with Corpus(lines) as corpus:
-        for request in checked.where(F.col("fault").isNull()).toLocalIterator():
-            run = Run(Mode(request.mode), request.k, request.iterations)
-            if run not in reports:
-                reports[run], *outcome = _attempt(corpus, run)
-                outcomes.append((request.mode, request.k, request.iterations, *outcome))
-            if reports[run]:
-                files.write_text(f"{report_folder}/request-{request.request_id}.json", reports[run])
+        for (mode, k, iterations), same_run in itertools.groupby(valid, key=itemgetter(*ARGUMENTS)):
+            report, *outcome = _attempt(corpus, Run(Mode(mode), k, iterations))
+            outcomes.append((mode, k, iterations, *outcome))
+            for request in same_run if report else ():
+                files.write_text(f"{report_folder}/request-{request.request_id}.json", report)
 
     schema = "mode string, k int, iterations int, status string, algorithm string, members bigint, wsse double"
     answered = checked.join(small_table(spark, outcomes, schema), ARGUMENTS, "left")
@@ -59,5 +62,7 @@ def _attempt(corpus: Corpus, run: Run) -> tuple:
         report = corpus.report(run)
     except TooFewVectors:
         return None, "too_few_vectors", None, None, None
+    except ModelTooLarge:
+        return None, "too_many_clusters", None, None, None
     members = F.aggregate("clusters.size", F.lit(0).cast("bigint"), lambda total, size: total + size)
     return tuple(report.select(report_json(), F.lit("done"), "algorithm", members, "wsse").first())
