@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 from tests import brute_force as brute
 from tests.support import assert_same_rows, centroids_of, lines_of, rows_of, vectors_of
 from topicmill.functions.vectors import dense
+from topicmill.operators import groups
 from topicmill.operators.centroids import Centroids
 from topicmill.operators.features import WORD_COUNTS, TextFeatures
-from topicmill.operators.groups import lloyd_by_group, tfidf_by_group
+from topicmill.operators.groups import FAN_OUT, _Shards, lloyd_by_group, tfidf_by_group
 from topicmill.operators.lloyd import Lloyd
+from topicmill.operators.relational import small_table
 from topicmill.operators.terms import top_terms
 from topicmill.operators.vectors import distinct_vectors
+from topicmill.plans.clustering import report_each_group
 from topicmill.runtime import MAX_MODEL_CELLS
 
 SIX_DOCUMENTS = [
@@ -83,6 +86,17 @@ def test_plans_stay_small_over_many_iterations_beyond_the_broadcast_limit(spark,
     assert clustering.last.errors == pytest.approx(brute.lloyd(points, points[:6], 25)[-1].errors)
 
 
+@pytest.mark.parametrize("count_moves", [False, True])
+def test_both_plans_stop_at_the_same_assignment(spark, set_conf, count_moves):
+    def history():
+        clustering = Lloyd(count_moves=count_moves).fit(vectors_of(spark, [1, 2, 3, 9]), centroids_of(spark, [1, 2]))
+        return [(step.sizes, step.moved) for step in clustering.history]
+
+    broadcast = history()
+    set_conf(MAX_MODEL_CELLS, 1)
+    assert history() == broadcast and [sizes for sizes, _ in broadcast] == [[1, 3], [2, 2], [3, 1], [3, 1]]
+
+
 def test_bad_arguments(spark):
     with pytest.raises(ValueError, match="iterations"):
         Lloyd(-1)
@@ -127,3 +141,38 @@ def test_cluster_that_empties_within_a_group(spark, shard_entries):
     vectors = vectors_of(spark, [10, 180, 201, 90, 100, 190]).withColumn("town", F.lit(7))
     clusters = lloyd_by_group(vectors, "town", 3, 3, "vec_id", shard_entries).select("cluster_id", "size", "weights")
     assert_same_rows(clusters, [(1, 3, [200 / 3]), (2, 0, [470 / 3]), (3, 3, [571 / 3])])
+
+
+def test_stable_groups_stop_iterating(spark, monkeypatch):
+    moving, move = [], groups._move
+
+    def recording(shards, members, centroids):
+        moving.append({row.town for row in centroids.collect()})
+        return move(shards, members, centroids)
+
+    monkeypatch.setattr(groups, "_move", recording)
+    vectors = vectors_of(spark, [1, 9, 2, 10, 1, 2, 3, 9]).withColumn("town", F.expr("vec_id DIV 4"))
+    lloyd_by_group(vectors, "town", 2, 20, "vec_id", shard_entries=4)
+    assert moving == [{0, 1}, {0, 1}, {1}, {1}]
+
+
+def test_many_tasks_share_the_copying_of_a_hot_model(spark, set_conf):
+    set_conf("spark.sql.shuffle.partitions", 32)
+    shards = _Shards(vectors_of(spark, range(1, 201)).withColumn("town", F.lit(7)), "town", 2)
+    copies = shards.copies(small_table(spark, [(7, 200)], "town int, shards int"))
+    made = copies.select("shard", F.spark_partition_id()).collect()
+    assert sorted(shard for shard, _ in made) == list(range(200))
+    assert np.bincount([task for _, task in made]).max() <= 4 * FAN_OUT
+
+
+def test_each_language_gets_its_planted_topics_in_its_own_words(spark):
+    # The texts are made up. The two marker words share a bucket, and lengths differ a hundredfold.
+    rng, rows = np.random.default_rng(6), []
+    for language, marker, ids in (("x", "eati", range(40)), ("y", "jarr", range(40, 70))):
+        for place, doc_id in enumerate(sorted(ids, key=brute.draw)):
+            words = [marker, "soup", "salad"] if place % 2 else ["room", "bed", "pool"]
+            rows.append((doc_id, language, " ".join(rng.choice(words, 10_000 if place in (4, 7) else 100 + place))))
+    report = report_each_group(small_table(spark, rows, "id bigint, lang string, text string"), "lang", "id", 2, 20)
+    topics = [(row.lang, row["size"], sorted(row.terms)) for row in report.collect()]
+    hotels = [("x", 20, ["bed", "pool", "room"]), ("y", 15, ["bed", "pool", "room"])]
+    assert_same_rows(topics, [("x", 20, ["eati", "salad", "soup"]), ("y", 15, ["jarr", "salad", "soup"]), *hotels])

@@ -15,21 +15,24 @@ TOP_TERMS = 10
 EQUAL_WEIGHTS = 1e-11
 
 
-def term_buckets(lines: DataFrame, num_features: int = NUM_FEATURES, only: DataFrame | None = None) -> DataFrame:
-    """The dictionary ``(term, bucket, occurrences)`` of all lines, or of the buckets listed in ``only``."""
-    terms = lines.select(F.explode(tokens(F.col("text"))).alias("term"))
+def term_buckets(
+    lines: DataFrame, num_features: int = NUM_FEATURES, only: DataFrame | None = None, within: Sequence[str] = ()
+) -> DataFrame:
+    """The dictionary ``(*within, term, bucket, occurrences)`` of all lines, or of the buckets listed in ``only``."""
+    terms = lines.select(*within, F.explode(tokens(F.col("text"))).alias("term"))
     bucket = bucket_of(F.col("term"), num_features)
     if only is not None:
         # There are at most num_features different buckets.
         wanted = F.broadcast(only.select("bucket").where(F.col("bucket").between(0, num_features - 1)).distinct())
         terms = terms.join(wanted, bucket == F.col("bucket"), "left_semi")
-    return terms.groupBy("term").count().select("term", bucket.alias("bucket"), F.col("count").alias("occurrences"))
+    counts = terms.groupBy(*within, "term").count()
+    return counts.select(*within, "term", bucket.alias("bucket"), F.col("count").alias("occurrences"))
 
 
-def bucket_terms(dictionary: DataFrame) -> DataFrame:
-    """Name each bucket by its most frequent term, the smallest on a tie: ``(bucket, term, n_terms)``."""
+def bucket_terms(dictionary: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Name each bucket by its most frequent term, the smallest on a tie: ``(*within, bucket, term, n_terms)``."""
     winner = F.min_by("term", F.struct(-F.col("occurrences"), "term"))
-    return dictionary.groupBy("bucket").agg(winner.alias("term"), F.count("*").alias("n_terms"))
+    return dictionary.groupBy(*within, "bucket").agg(winner.alias("term"), F.count("*").alias("n_terms"))
 
 
 def top_buckets(profile: DataFrame, by: str = "cluster_id", n: int = TOP_TERMS, keep_ties: bool = False) -> DataFrame:
@@ -62,14 +65,18 @@ def top_terms(
     n: int = TOP_TERMS,
     keep_ties: bool = False,
     num_features: int = NUM_FEATURES,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Each group's ``top_buckets`` as words: ``(by, terms, weights)``, heaviest first.
 
     One scan of the lines names all these buckets. One that no token falls into is named "".
+    If ``by`` is a struct, only the lines that agree with it in the fields ``within`` name its buckets.
     """
     top = materialize(top_buckets(profile, by, n, keep_ties))
-    names = materialize(bucket_terms(term_buckets(lines, num_features, only=top)).drop("n_terms"))
-    named = lookup(top, names, "bucket", spread_by=by).fillna({"term": ""})
+    names = bucket_terms(term_buckets(lines, num_features, top, within), within)
+    names = materialize(names.select(F.struct(*within, "bucket").alias("entry"), "term"))
+    entries = top.withColumn("entry", F.struct(*(F.col(by)[name].alias(name) for name in within), "bucket"))
+    named = lookup(entries, names, "entry", spread_by=by).fillna({"term": ""})
     ranked = named.groupBy(by).agg(F.sort_array(F.collect_list(F.struct("term_rank", "term", "weight"))).alias("top"))
     return ranked.select(by, F.col("top.term").alias("terms"), F.col("top.weight").alias("weights"))
 

@@ -4,6 +4,7 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from enum import Enum
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,12 +89,17 @@ class Corpus(ExitStack):
             self._members[kind] = self.enter_context(cached(members))
         return self._members[kind]
 
+    def buckets(self, mode: Mode) -> np.ndarray | None:
+        """The buckets that a mode's vectors use, where its features already tell."""
+        return self.features(mode).idf.weighted_buckets if mode.uses_idf else None
+
     def start(self, run: Run) -> Centroids:
         """The drawn vectors that a Lloyd run starts from; raises ``TooFewVectors`` if they don't suffice."""
         return draw_centroids(self.members(run.mode), F.col("draw"), run.k)
 
     def fit_lloyd(self, run: Run, count_moves: bool = False) -> Clustering:
-        return Lloyd(run.iterations, count_moves=count_moves).fit(self.members(run.mode), self.start(run))
+        lloyd = Lloyd(run.iterations, count_moves=count_moves)
+        return lloyd.fit(self.members(run.mode), self.start(run), self.buckets(run.mode))
 
     def report(self, run: Run) -> DataFrame:
         """Cluster the lines and return the nested report.
@@ -106,7 +112,7 @@ class Corpus(ExitStack):
         else:
             members = self.members(run.mode)
             fit = fit_kmeans if run.mode is Mode.KMEANS else fit_bisecting
-            model = fit(members, run.k, run.iterations, self.seed)
+            model = fit(members, run.k, run.iterations, self.seed, buckets=self.buckets(run.mode))
             totals, profile = totals_and_sums(model.assign(members), model.ids())
         return nest_report(run.mode.algorithm, totals, top_terms(profile, self.lines, num_features=self.num_features))
 
@@ -131,20 +137,27 @@ def cluster_files(
     return read_report(spark, output_path)
 
 
-def cluster_each_group(lines: DataFrame, by: str, key: str, k: int, iterations: int) -> DataFrame:
+def cluster_each_group(
+    lines: DataFrame, by: str, key: str, k: int, iterations: int, unit_length: bool = False
+) -> DataFrame:
     """Mode T for every group of lines as a corpus of its own, with starts drawn by the unique ``key``.
 
     Returns ``(by, cluster_id, size, error, buckets, weights)``.
     """
     keyed = hashed_counts(lines).select(by, draw_key(F.col(key)).alias("draw"), *VECTOR)
     with cached(keyed) as counts:
-        distinct = tfidf_by_group(counts, by, "draw").groupBy(by, *VECTOR).agg(F.min("draw").alias("draw"))
-        with cached(distinct) as members:
+        weighted = tfidf_by_group(counts, by, "draw", unit_length=unit_length)
+        with cached(weighted.groupBy(by, *VECTOR).agg(F.min("draw").alias("draw"))) as members:
             return lloyd_by_group(members, by, k, iterations)
 
 
 def report_each_group(lines: DataFrame, by: str, key: str, k: int, iterations: int) -> DataFrame:
-    """``cluster_each_group`` with each centroid's top terms: ``(by, cluster_id, size, error, terms)``."""
-    clusters = cluster_each_group(lines, by, key, k, iterations).withColumn("topic", F.struct(by, "cluster_id"))
-    named = clusters.join(top_terms(clusters.select("topic", entries()), lines, by="topic"), "topic", "left")
+    """Each group's topics, named in its own words: ``(by, cluster_id, size, error, terms)``.
+
+    Vectors are scaled to length 1, or the longest texts would each get a cluster to themselves.
+    """
+    clusters = cluster_each_group(lines, by, key, k, iterations, unit_length=True)
+    clusters = clusters.withColumn("topic", F.struct(by, "cluster_id"))
+    terms = top_terms(clusters.select("topic", entries()), lines, by="topic", within=[by])
+    named = clusters.join(terms, "topic", "left")
     return named.select(by, "cluster_id", "size", "error", F.nvl("terms", F.array()).alias("terms"))
