@@ -6,8 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from tests import brute_force as brute
-from tests.support import lines_of, read_rows
-from topicmill.functions.linalg import COSINE
+from tests.support import assert_same_rows, lines_of, read_rows
 from topicmill.operators.relational import small_table
 from topicmill.plans.drift import DriftMonitor, match_topics
 from topicmill.plans.models import TopicModel
@@ -34,7 +33,35 @@ def test_new_topic_causes_one_refit_and_known_topics_keep_their_ids(spark, tmp_p
     assert days[3][0].day_fit < 0.1 and days[4][0].day_fit > 0.8
     assert ids[5] <= ids[1] and ids[6] <= ids[2] and ids[4] == {4}
     latest = TopicModel.load(spark, str(tmp_path))
-    assert latest.predict(lines_of(spark, texts(rng, "garage", 1)), COSINE).first().cluster_id == 4
+    assert latest.predict(lines_of(spark, texts(rng, "garage", 1))).first().cluster_id == 4
+
+
+def test_models_cover_every_text_and_a_second_run_goes_on_from_the_last(spark, tmp_path):
+    rng, folder = random.Random(2), str(tmp_path)
+    corpus = lines_of(spark, texts(rng, "food", 60) + texts(rng, "hotel", 60))
+    topics = enumerate(["garage", "food", "garage", "dentist", "dentist", "garage"], 1)
+    rows = [(datetime.date(2024, 1, day), text) for day, topic in topics for text in texts(rng, topic, 40)]
+    incoming = small_table(spark, rows, "day date, text string")
+
+    first = DriftMonitor(folder, k=4).watch(corpus, incoming.where("day(day) <= 3"))
+    saved = TopicModel.load(spark, folder)
+    assert saved.features.idf.documents == 120 + 40
+    reproduced = saved.predict(incoming.where("day(day) IN (2, 3)")).groupBy("day", "cluster_id").count()
+    assert_same_rows(reproduced, first.where("model_version = 2").select("day", "topic_id", "n_reviews"))
+
+    second = DriftMonitor(folder, k=4).watch(corpus, incoming)
+    assert_same_rows(second.where("day(day) <= 3"), first)
+    ids = {day: {row.topic_id for row in second.collect() if row.day.day == day} for day in (3, 5, 6)}
+    assert ids == {3: {5}, 5: {6}, 6: {5}} and len(list(tmp_path.iterdir())) == 3
+
+
+def test_new_trades_in_the_later_feed_get_new_topics(spark, sample_dir):
+    log = models.follow_drifting_feed(spark, sample_dir).collect()
+    later = [row for row in log if row.day >= datetime.date(2024, 1, 9)]
+    changes = [row for row in read_rows(sample_dir, "later_feed") if not row["deleted"]]
+    assert sum(row.n_reviews for row in later) == len(brute.long_texts(changes, "change_id"))
+    assert any(row.refitted for row in later)
+    assert max(row.topic_id for row in later) > max(row.topic_id for row in log if row not in later)
 
 
 def test_lasting_difference_that_no_model_removes_causes_only_one_refit(spark, tmp_path):

@@ -4,6 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.runtime import spread
 
+_CHANGES = (
+    "change_id bigint, review_id bigint, business_id bigint, changed_at timestamp_ntz, "
+    "received_at timestamp_ntz, deleted boolean, stars int, text string"
+)
+
 # Timestamps are UTC and carry no zone, so no result depends on the session's time zone.
 SCHEMAS = {
     "reviews": (
@@ -11,10 +16,8 @@ SCHEMAS = {
         "text string, useful int, funny int, cool int"
     ),
     "review_dump": "dump_id bigint, payload string",
-    "review_feed": (
-        "change_id bigint, review_id bigint, business_id bigint, changed_at timestamp_ntz, "
-        "received_at timestamp_ntz, deleted boolean, stars int, text string"
-    ),
+    "review_feed": _CHANGES,
+    "later_feed": _CHANGES,
     "corpus_lines": "line_id bigint, text string",
     "businesses": "business_id bigint, business_name string, city string, category string",
     "doc_vectors": "vec_id bigint, dims int, indices array<int>, weights array<double>",
