@@ -11,7 +11,7 @@ from collections.abc import Callable
 from functools import reduce
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.operators.centroids import Centroids
@@ -19,10 +19,23 @@ from topicmill.operators.corpus import normalize, prepare_reviews
 from topicmill.operators.features import WORD_COUNTS, document_frequencies, held_buckets, with_idf
 from topicmill.operators.report import for_all_clusters
 from topicmill.runtime import persisted
-from topicmill.sources.snapshots import Snapshot, Snapshots
+from topicmill.sources.snapshots import PART, Snapshot, Snapshots
 
 VERSION = ("changed_at", "change_id")
 
+# Blocks of consecutive review ids are dealt over a fixed number of parts, so that changes to recent
+# reviews touch few of them. Stored tables depend on both numbers.
+IDS_PER_BLOCK, PARTS = 1 << 16, 4096
+
+
+def _part() -> Column:
+    return F.expr(f"int(pmod(review_id DIV {IDS_PER_BLOCK}, {PARTS}))")
+
+
+def _is_touched_by(changes: DataFrame) -> Column:
+    """Whether a row of a full copy lies in a part that holds one of the changed reviews."""
+    return F.col(PART).isin([part for (part,) in changes.select(_part()).distinct().collect()])
+
 
 def latest_per_review(changes: DataFrame) -> DataFrame:
     """Each review's winning row. Changes of a hot review collapse within each task before the shuffle."""
@@ -36,6 +49,7 @@ class ReviewTable:
     A merge writes only the reviews that it touches. Withdrawn and shortened ones are written as
     tombstones, so that an older change arriving later can't bring them back. Reading lays these
     layers over the last full copy, and after ``max_layers`` merges a new full copy is written.
+    Full copies are stored in parts, and only the parts that changes touch ever enter a join.
     """
 
     def __init__(
@@ -76,6 +90,12 @@ class ReviewTable:
         """The current rows. ``change_id`` is null for a review that was never changed."""
         return _overlay(self._layers(self.snapshots.current())).where("live").drop("live")
 
+    def stored_for(self, changes: DataFrame) -> DataFrame:
+        """The current rows or tombstones of the reviews in ``changes``, read from the parts that hold them."""
+        full, *merges = self._layers(self.snapshots.current())
+        layers = [full.where(_is_touched_by(changes)).drop(PART), *merges]
+        return latest_per_review(reduce(DataFrame.unionByName, layers).join(changes, "review_id", "left_semi"))
+
     def _apply(self, rows: DataFrame) -> None:
         self._commit(rows)
 
@@ -87,6 +107,8 @@ class ReviewTable:
             # Readers may still be using the current base, but no older one.
             self.snapshots.expire(before=base)
             rows, base = _overlay([*self._layers(latest), rows]), version
+        if version == base:
+            rows = rows.withColumn(PART, _part()).hint("rebalance", PART)
         self.snapshots.commit(version, {"rows": rows, **tables}, base=base)
 
     def _layers(self, latest: Snapshot) -> list[DataFrame]:
@@ -100,16 +122,20 @@ def _overlay(layers: list[DataFrame]) -> DataFrame:
     """The winning row of each review. Reviews that were never changed stay out of the aggregation."""
     full, *merges = layers
     if not merges:
-        return full
+        return full.drop(PART)
     changed = reduce(DataFrame.unionByName, merges)
-    untouched = full.where(F.col("change_id").isNull()).join(changed.select("review_id"), "review_id", "left_anti")
-    return untouched.unionByName(latest_per_review(changed.unionByName(full.where(F.col("change_id").isNotNull()))))
+    is_touched = _is_touched_by(changed)
+    near, far = full.where(is_touched).drop(PART), full.where(~is_touched).drop(PART)
+    unchanged = near.where(F.col("change_id").isNull()).join(changed.select("review_id"), "review_id", "left_anti")
+    winners = latest_per_review(changed.unionByName(near.where(F.col("change_id").isNotNull())))
+    return far.unionByName(unchanged).unionByName(winners)
 
 
 class SummarizedTable(ReviewTable, ABC):
     """A review table with a summary that each merge corrects from the changed reviews alone.
 
-    Rows and summary are committed together. A merge in which no change wins commits nothing.
+    Rows and summary are committed together. A merge in which no change wins commits nothing. Until
+    one does, the summary shows the same state before and after.
     """
 
     def summary(self) -> DataFrame:
@@ -123,11 +149,11 @@ class SummarizedTable(ReviewTable, ABC):
         latest = self.snapshots.latest()
         with persisted(rows):
             if latest is None:
-                self._commit(rows, summary=self.updated_summary(None, rows.limit(0), rows.where("live")))
+                nothing = rows.limit(0)
+                loaded = self.updated_summary(None, nothing, rows.where("live"))
+                self._commit(rows, summary=self.updated_summary(loaded, nothing, nothing))
                 return
-            touched = [layer.join(rows, "review_id", "left_semi") for layer in self._layers(latest)]
-            stored = latest_per_review(reduce(DataFrame.unionByName, touched))
-            pairs = _nested(rows, "new").join(_nested(stored, "old"), "review_id", "left")
+            pairs = _nested(rows, "new").join(_nested(self.stored_for(rows), "old"), "review_id", "left")
             new, old = (F.struct(*(F.col(side)[name].alias(name) for name in VERSION)) for side in ("new", "old"))
             with persisted(pairs.where(new > old)) as wins:
                 if wins.count():

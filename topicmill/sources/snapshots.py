@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 from topicmill.sources.filesystem import FileSystem
 
 MARKER = "_COMMITTED"
+# A table that has this column gets a folder for each of its values, which filters on it can skip.
+PART = "part"
 _FOLDER_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
 
 
@@ -49,7 +51,7 @@ class Snapshots:
         folder = f"{self.folder}/v{version:08d}-{uuid.uuid4().hex[:12]}"
         self._written.append((version, self._files.make_folder(folder)))
         for name, table in tables.items():
-            table.write.parquet(f"{folder}/{name}")
+            table.write.parquet(f"{folder}/{name}", partitionBy=PART if PART in table.columns else None)
         schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
         self._files.publish_text(f"{folder}/{MARKER}", json.dumps({"schemas": schemas, "facts": facts}))
         return Snapshot(self.spark, folder, version, schemas, facts)
