@@ -9,13 +9,13 @@ from topicmill.functions.text import draw_key
 from topicmill.operators.centroids import Centroids
 from topicmill.operators.features import WORD_COUNTS
 from topicmill.operators.relational import small_table
-from topicmill.operators.seeding import TooFewVectors, draw_centroids
+from topicmill.operators.seeding import TooFewVectors, draw_centroids, draw_lines
 from topicmill.runtime import MAX_MODEL_CELLS
 
 
-@pytest.fixture(params=["broadcast", "tiled"])
+@pytest.fixture(params=["broadcast", "blocked"])
 def plan(request, set_conf):
-    if request.param == "tiled":
+    if request.param == "blocked":
         set_conf(MAX_MODEL_CELLS, 1)
     return request.param
 
@@ -26,7 +26,7 @@ def test_both_plans_match_brute_force(spark, plan):
     points[0] = centres[2] = 0
     centres[4] = centres[1]
     centroids, vectors = centroids_of(spark, centres), vectors_of(spark, points)
-    assert (centroids.matrix is None) == (plan == "tiled")
+    assert (centroids.matrix is None) == (plan == "blocked")
 
     labels, sq_dist = brute.nearest(points, centres)
     assigned = centroids.assign(vectors)
@@ -84,3 +84,13 @@ def test_drawing_looks_further_when_the_first_rows_are_all_copies(spark):
     last = max(range(3000), key=brute.draw)
     vectors = vectors_of(spark, [2 if vec_id == last else 1 for vec_id in range(3000)])
     assert rows_of(draw_centroids(vectors, draw_key(F.col("vec_id")), 2).table()) == [(1, 0, 1.0), (2, 0, 2.0)]
+
+
+def test_drawing_lines_raises_the_cut_off_until_it_has_enough(spark):
+    lines = lines_of(spark, ["a b", "b a"] * 1500 + ["c"])
+    first = min(["a b", "b a"], key=brute.draw)
+    expected = [{"a b": 0, "b a": 1, "c": 3000}[text] for text in sorted([first, "c"], key=brute.draw)]
+    drawn = draw_lines(lines, WORD_COUNTS, "line_id", 2)
+    assert_same_rows(drawn.select("cluster_id", "line_id"), enumerate(expected, 1))
+    with pytest.raises(TooFewVectors, match="only 2"):
+        draw_lines(lines, WORD_COUNTS, "line_id", 3)

@@ -1,12 +1,16 @@
 """Drawing different vectors, repeatably, as the first centroids of a run."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.text import is_drawn
+from topicmill.functions.text import draw_key, is_drawn
 from topicmill.operators.centroids import Centroids
+from topicmill.operators.features import TextFeatures
 from topicmill.operators.relational import number_rows
 from topicmill.operators.vectors import distinct_vectors, summarize_copies
+from topicmill.runtime import materialize
 
 # Up to this many seeds are picked by a top-k scan, more by a distributed sort.
 _TOP_K_SEEDS = 10_000
@@ -33,18 +37,39 @@ def first_vectors(distinct: DataFrame, k: int) -> DataFrame:
     return ranked.select(F.posexplode("rows")).select("col.*", (F.col("pos") + 1).cast("bigint").alias("cluster_id"))
 
 
-def draw_up_to(vectors: DataFrame, draw: Column, k: int) -> Centroids:
-    """Start up to ``k`` clusters at the first different vectors in the order of a ``draw_key``.
+def _candidates(rows: DataFrame, draw: Column, k: int) -> Iterator[DataFrame]:
+    """Ever more of the rows with the lowest ``draw_key``, and in the end all of them.
 
     Collapsing all equal vectors would shuffle the whole table. Keys are uniform, so only the rows
-    below a low cut-off are collapsed, and the cut-off is raised until they suffice or are all rows.
+    below a low cut-off are collapsed, and the cut-off is raised until they suffice.
     """
-    share = _OVERDRAW * k / max(vectors.count(), 1)
-    while True:
-        start = Centroids.from_vectors(first_vectors(drawable(vectors.where(is_drawn(draw, share)), draw), k))
-        if len(start) == k or share >= 1:
-            return start
+    share = _OVERDRAW * k / max(rows.count(), 1)
+    while 0 < share < 1:
+        yield rows.where(is_drawn(draw, share))
         share *= _OVERDRAW
+    yield rows
+
+
+def draw_up_to(vectors: DataFrame, draw: Column, k: int) -> Centroids:
+    """Start up to ``k`` clusters at the first different vectors in the order of a ``draw_key``."""
+    for rows in _candidates(vectors, draw, k):
+        if len(start := Centroids.from_vectors(first_vectors(drawable(rows, draw), k))) == k:
+            break
+    return start
+
+
+def draw_lines(lines: DataFrame, features: TextFeatures, key: str, k: int) -> DataFrame:
+    """The first ``k`` lines with different vectors, by the ``draw_key`` of their text and then by ``key``.
+
+    Only candidates are turned into vectors. Returns ``(cluster_id, key, buckets, weights)``.
+    """
+    draw = draw_key(F.col("text"))
+    for rows in _candidates(lines, draw, k):
+        drawn = materialize(first_vectors(drawable(features.transform(rows), F.struct(draw, key)), k))
+        if (found := drawn.count()) == k:
+            break
+    require_vectors(found, k)
+    return drawn.select("cluster_id", f"draw.{key}", "buckets", "weights")
 
 
 def draw_centroids(vectors: DataFrame, draw: Column, k: int) -> Centroids:

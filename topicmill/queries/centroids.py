@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.functions.text import draw_key
-from topicmill.functions.vectors import VECTOR
 from topicmill.operators import terms
-from topicmill.operators.features import TextFeatures
+from topicmill.operators.features import WORD_COUNTS, TextFeatures
 from topicmill.operators.relational import with_totals
 from topicmill.operators.report import cluster_totals, distinct_members, for_all_clusters, nest_report
-from topicmill.operators.seeding import first_vectors, require_vectors
+from topicmill.operators.seeding import draw_lines
 from topicmill.operators.vectors import distinct_vectors, vector_sums
 from topicmill.plans.clustering import Mode
 from topicmill.queries.inputs import (
@@ -26,10 +24,7 @@ from topicmill.sources.reports import read_report, write_report
 
 def sample_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five different word-count vectors, drawn repeatably as the start of a Lloyd run."""
-    draw = F.min(F.struct(draw_key(F.col("text")).alias("key"), "line_id")).alias("draw")
-    drawn = materialize(first_vectors(distinct_vectors(line_counts(spark, data_dir), draw), LLOYD_CLUSTERS))
-    require_vectors(drawn.count(), LLOYD_CLUSTERS)
-    return drawn.select("cluster_id", "draw.line_id", *VECTOR)
+    return draw_lines(corpus_lines(spark, data_dir), WORD_COUNTS, "line_id", LLOYD_CLUSTERS)
 
 
 def centroid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
