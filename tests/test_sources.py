@@ -1,6 +1,8 @@
 import json
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from tests.odd_tables import ODD_LINES
 from tests.support import assert_same_rows, lines_of, read_rows, read_text_files, rows_of
@@ -19,6 +21,35 @@ def test_lines_survive_a_round_trip_and_a_second_run_replaces_them(spark, tmp_pa
     assert_same_rows(read_lines(spark, str(tmp_path)), zip(texts))
 
 
+def test_a_failed_replace_keeps_the_old_lines_and_an_interrupted_one_can_be_retried(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "corpus"
+    write_lines(lines_of(spark, ["old"]), "text", str(folder), replace=True)
+    with pytest.raises(PySparkException, match="lost the disk"):
+        write_lines(spark.sql("SELECT string(raise_error('lost the disk')) text"), "text", str(folder), replace=True)
+    assert rows_of(read_lines(spark, str(folder))) == [("old",)]
+
+    def die_midway(*arguments, **options):
+        for file in folder.iterdir():
+            file.unlink()
+        (folder / "_temporary").mkdir()
+        raise RuntimeError("killed")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="killed"):
+        patch.setattr(DataFrameWriter, "save", die_midway)
+        write_lines(lines_of(spark, ["new"]), "text", str(folder), replace=True)
+    write_lines(lines_of(spark, ["new"]), "text", str(folder), replace=True)
+    assert rows_of(read_lines(spark, str(folder))) == [("new",)]
+
+
+def test_an_endless_number_nulls_only_its_own_field(spark):
+    # The record is made up for the test.
+    digits = "9" * 1200
+    payload = f'{{"review_id": 1, "text": "\\" {digits}", "user_id": {digits}}}'
+    lines = small_table(spark, [(payload,)], "payload string")
+    parsed = parse_reviews(lines).select("malformed", "review_id", "user_id", "text")
+    assert rows_of(parsed) == [(False, 1, None, f'" {digits}')]
+
+
 def test_folder_with_foreign_files_is_not_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for target in (tmp_path, tmp_path / "notes.txt"):

@@ -41,12 +41,18 @@ def _sole_object(payload: Column) -> Column:
     the first element of a list, and the second element must be an end marker made from the line.
     """
     marker = F.xxhash64(payload)
-    listed = F.concat(F.lit("["), payload, F.lit(',{"_end_of_line":'), marker.cast("string"), F.lit("}]"))
+    listed = F.concat(F.lit("["), _with_short_numbers(payload), F.format_string(',{"_end_of_line":%s}]', marker))
     parsed = F.from_json(listed, f"array<{RECORD_SCHEMA}>", STRICT_JSON)
     complete = F.filter(F.array(parsed), lambda pair: F.get(pair, 1)["_end_of_line"] == marker)
     return F.transform(complete, lambda pair: pair[0])
 
 
+def _with_short_numbers(payload: Column) -> Column:
+    """The parser gives up on numbers of a thousand digits. Cut to 300, they are still too large for any column."""
+    shortened = F.regexp_replace(payload, r'("(?:[^"\\]++|\\.)*+"?)|(\d{300})\d+', "$1$2")
+    return F.when(payload.rlike(r"\d{301}"), shortened).otherwise(payload)
+
+
 def _integer(value: Column, sql_type: str) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", sql_type))
 

@@ -1,11 +1,15 @@
 """Output folders. One that is in use is refused, unless a job is meant to replace its own earlier output."""
 
+import posixpath
+
 from pyspark.sql import DataFrame
 
+from topicmill.runtime import materialize
 from topicmill.sources.filesystem import FileSystem
 
 # Marks a folder as written by a job whose next run may replace it. Readers skip names with an underscore.
 REPLACEABLE = "_REPLACEABLE"
+_WRITING, _WRITTEN = "writing", "written"
 
 
 def write_folder(
@@ -14,15 +18,22 @@ def write_folder(
     """Write files into a new or empty folder, or with ``replace`` over those of an earlier such call.
 
     Files from anywhere else are never overwritten, so a mistyped path can't cost anyone their data.
+    The new rows are computed before the old files go. Since the folder's marker goes with them, a
+    file beside the folder records that a write is under way, which lets a retry finish the job.
     """
-    files = FileSystem(frame.sparkSession)
-    replacing = replace and files.exists(f"{folder}/{REPLACEABLE}")
+    files, (parent, name) = FileSystem(frame.sparkSession), posixpath.split(folder.rstrip("/"))
+    state = posixpath.join(parent, f"_{name}.state")
+    was_interrupted = replace and files.exists(state) and files.read_text(state) == _WRITING
+    replacing = was_interrupted or (replace and files.exists(f"{folder}/{REPLACEABLE}"))
     if not replacing and files.names(folder):
         raise FileExistsError(f"{folder} already holds files")
-    writer = frame.write.mode("overwrite" if replacing else "append").option("partitionOverwriteMode", "static")
-    writer.save(folder, file_format, partitionBy=partition_by)
+    writer = materialize(frame).write.mode("overwrite") if replacing else frame.write.mode("append")
+    if replace:
+        files.write_text(state, _WRITING)
+    writer.option("partitionOverwriteMode", "static").save(folder, file_format, partitionBy=partition_by)
     if replace:
         files.write_text(f"{folder}/{REPLACEABLE}", "")
+        files.write_text(state, _WRITTEN)
 
 
 def write_table(frame: DataFrame, folder: str, partition_by: str | None = None, replace: bool = False) -> DataFrame:
