@@ -17,7 +17,7 @@ from topicmill.streaming.common import STATE_DEFAULTS
 from topicmill.streaming.corpus import CorpusStream, FrequencyStream
 from topicmill.streaming.kmeans import StreamingKMeans
 from topicmill.streaming.replay import replay
-from topicmill.streaming.topics import AssignmentStream, DailyTopicStream
+from topicmill.streaming.topics import AssignmentStream, ClusterTotalStream, DailyTopicStream
 
 
 def daily_centroids(changes, folder):
@@ -34,6 +34,20 @@ def feed_stream(spark, folder):
     return spark.readStream.schema(SCHEMAS["review_feed"]).option("recursiveFileLookup", True).parquet(str(folder))
 
 
+def crash_and_restart(job, stream, monkeypatch):
+    """Stop the job after it has saved a batch's results but not its progress, and start it again."""
+    commit = Snapshots.commit
+
+    def commit_then_crash(*arguments, **facts):
+        commit(*arguments, **facts)
+        raise RuntimeError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(Snapshots, "commit", commit_then_crash)
+        job.start(stream).awaitTermination()
+    job.start(stream).awaitTermination()
+
+
 @pytest.mark.parametrize(
     ("job_type", "sql"),
     [
@@ -50,22 +64,27 @@ def test_crash_between_saving_results_and_saving_progress(spark, odd_dir, tmp_pa
     land(landing, 0, changes[:50])
     job.start(feed_stream(spark, landing)).awaitTermination()
 
-    commit = Snapshots.commit
-
-    def commit_then_crash(*arguments, **facts):
-        commit(*arguments, **facts)
-        raise RuntimeError("power cut")
-
     land(landing, 1, changes[40:])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(Snapshots, "commit", commit_then_crash)
-        job.start(feed_stream(spark, landing)).awaitTermination()
-    job.start(feed_stream(spark, landing)).awaitTermination()
+    crash_and_restart(job, feed_stream(spark, landing), monkeypatch)
 
     assert_same_rows(job.read(), run_sql(sql, odd_dir) if sql else daily_centroids(changes, odd_dir))
     assert [spark.conf.get(name, None) for name in STATE_DEFAULTS] == [None] * len(STATE_DEFAULTS)
 
 
+def test_cluster_totals_survive_a_crash_and_keep_their_state_partitions(spark, odd_dir, tmp_path, monkeypatch):
+    lines, landing = [{"text": row["text"]} for row in read_rows(odd_dir, "corpus_lines")], tmp_path / "in"
+    job = ClusterTotalStream(given_centroids(spark, odd_dir), str(tmp_path / "job"))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    land(landing, 0, lines[:30])
+    job.start(feed_stream(spark, landing), state_partitions=2).awaitTermination()
+    land(landing, 1, lines[20:])
+    crash_and_restart(job, feed_stream(spark, landing), monkeypatch)
+
+    assert_same_rows(job.read(), run_sql(streams_sql.DISTINCT_CLUSTER_TOTALS, odd_dir))
+    assert sorted(folder.name for folder in tmp_path.glob("job/progress/state/0/[0-9]*")) == ["0", "1"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
 def test_day_that_is_cut_into_batches_is_still_one_update(spark, odd_dir, tmp_path):
     one_day = read_table(spark, odd_dir, "review_feed").where(F.dayofmonth("received_at") == 2)
     result = replay(StreamingKMeans(given_centroids(spark, odd_dir), str(tmp_path)), one_day, F.col("change_id"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from topicmill.runtime import changed_settings
 from topicmill.sources.snapshots import Snapshots
 
 # Keys seen so far are kept for good, so they belong on disk rather than on the executors' heap.
@@ -19,6 +20,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # A running job keeps the results of this many earlier batches, for readers that are still using them.
 RETAINED_BATCHES = 100
 
@@ -55,24 +58,26 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last complete batch."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
         """Start or restart the job.
 
         With an ``interval`` such as "1 minute" it keeps running; without, it stops once it has caught up.
+        The first start fixes ``state_partitions`` for the life of the job. They default to the session's
+        shuffle partitions, or to the cores of a local session that doesn't set those.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)
-        settings = stream.sparkSession.conf
-        defaults = {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        unset = [name for name in defaults if settings.get(name, None) is None]
-        try:
-            for name in unset:
-                settings.set(name, defaults[name])
+        settings, context, defaults = stream.sparkSession.conf, self.spark.sparkContext, dict(STATE_DEFAULTS)
+        if context.master.partition("[")[0] == "local":
+            defaults[_PARTITIONS] = context.defaultParallelism
+        changes = {name: value for name, value in defaults.items() if settings.get(name, None) is None}
+        if state_partitions is not None:
+            changes[_PARTITIONS] = state_partitions
+        # The query works on its own copy of the settings.
+        with changed_settings(stream.sparkSession, changes):
             return writer.start()
-        finally:
-            # The query works on its own copy of the settings.
-            for name in unset:
-                settings.unset(name)
 
 
 class RunningTotals(StreamingJob):
