@@ -1,5 +1,6 @@
 """The iterative, fitted and approximate jobs, compared with dense NumPy versions of their definitions."""
 
+import hashlib
 import json
 import math
 from collections import Counter, defaultdict
@@ -177,16 +178,67 @@ def test_lloyd_per_city(spark, data_dir, tables):
 def test_topics_per_language(spark, data_dir):
     rows = [row for row in read_rows(data_dir, "documents") if row["lang"] is not None]
     documents, expected = brute.long_texts(rows, "doc_id", unicode=True), []
-    everywhere = Counter(word for document in documents for word in document["text"].split())
     for language in {document["lang"] for document in documents}:
         local = [document for document in documents if document["lang"] == language]
         corpus = brute.Corpus(document["text"] for document in local)
-        corpus.occurrences = everywhere
-        step = brute.lloyd_on_different(corpus.tfidf, [brute.draw(document["doc_id"]) for document in local])[-1]
+        points = corpus.tfidf / np.maximum(np.linalg.norm(corpus.tfidf, axis=1, keepdims=True), 1e-300)
+        step = brute.lloyd_on_different(points, [brute.draw(document["doc_id"]) for document in local])[-1]
         expected += [(language, *row[2:]) for row in expected_report(corpus, step)]
     assert_same_rows(reports.topics_per_language(spark, data_dir), expected)
 
 
+def test_cross_validation(spark, data_dir, tables):
+    corpus, expected = tables.corpus, []
+    folds = np.array([int(hashlib.md5(text.encode()).hexdigest()[:8], 16) % 5 for text in corpus.texts])
+    memberships = brute.nearest(corpus.tfidf, tables.by_tfidf[-1].centroids)[0] == np.arange(5)[:, None]
+    for fold in range(5):
+        points = corpus.counts * brute.idf(corpus.counts[train := folds != fold])
+        fitted = brute.lloyd_on_different(points[train], np.array(corpus.draws())[train])[-1]
+        labels, sq_dist = brute.nearest(points, fitted.centroids)
+        for cluster in range(5):
+            own = labels == cluster
+            overlaps = [(own & theirs).sum() / (own | theirs).sum() if theirs.any() else -1 for theirs in memberships]
+            totals = [total for side in (own & train, own & ~train) for total in (side.sum(), sq_dist[side].sum())]
+            expected.append((fold, cluster + 1, *totals, np.argmax(overlaps) + 1, max(overlaps)))
+    assert_same_rows(lloyd.cross_validate_topics(spark, data_dir), expected)
+
+
+def test_latent_map(spark, data_dir, tables):
+    found = {row.line_id: row for row in lloyd.latent_topic_map(spark, data_dir).collect()}
+    rows, points = [found[line_id] for line_id in tables.line_ids], tables.corpus.tfidf
+    coords = np.array([row.coords for row in rows])
+    assert np.square(coords).sum(axis=0) == pytest.approx(np.linalg.eigvalsh(points @ points.T)[:-21:-1], rel=0.02)
+    start = brute.different(np.hstack([coords, points]), tables.corpus.draws())[:5, :20]
+    step = brute.lloyd(coords, start)[-1]
+    expected = zip(tables.line_ids, np.square(points).sum(axis=1), coords, step.labels + 1, step.scores)
+    assert_same_rows(found.values(), expected)
+
+
+def test_merging_topics(spark, data_dir, tables):
+    points = brute.different(tables.corpus.tfidf, tables.corpus.draws())
+    labels = brute.lloyd(points, points[:32])[-1].labels + 1
+    members = {label: points[labels == label] for label in np.unique(labels).tolist()}
+    errors = {node: brute.error_around_means(own) for node, own in members.items()}
+    means, parents, totals = {node: own.mean(axis=0) for node, own in members.items()}, {}, {}
+
+    def added_error(pair):
+        return np.square(means[pair[0]] - means[pair[1]]).sum() / sum(1 / len(members[node]) for node in pair)
+
+    for node in range(33, 32 + len(members)):
+        pair = min(combinations(means, 2), key=lambda pair: round(added_error(pair), 7))
+        members[node] = np.vstack([members[child] for child in pair])
+        errors[node], means[node] = brute.error_around_means(members[node]), members[node].mean(axis=0)
+        for child in pair:
+            parents[child] = node
+            del means[child]
+        totals[node] = sum(errors[remaining] for remaining in means)
+    expected = [
+        (node, parents.get(node), len(own), errors[node], totals.get(node), tables.corpus.top_terms(own.sum(axis=0)))
+        for node, own in members.items()
+    ]
+    assert_same_rows(lloyd.merge_topics_bottom_up(spark, data_dir), expected)
+
+
 def test_convergence_trace(spark, data_dir, tables):
     steps = tables.by_counts
     moves = [None] + [(after.labels != before.labels).sum() for before, after in zip(steps, steps[1:])]
@@ -250,6 +302,13 @@ def test_predictions_follow_the_saved_model(spark, data_dir, tables, tmp_path):
     keys = [("line", line_id) for line_id in tables.line_ids] + [("review", row["review_id"]) for row in tables.reviews]
     assert_same_rows(predicted, [(*key, ids[label], distance) for key, label, distance in zip(keys, labels, sq_dist)])
 
+    is_line = np.arange(len(keys)) < len(tables.line_ids)
+    points = both.counts * brute.idf(both.counts[is_line])
+    to_means = brute.sq_distances(points, brute.means(points[is_line], labels[is_line], centres))
+    for origin in (is_line, ~is_line):
+        assert (to_means.argmin(axis=1) == labels)[origin].mean() >= 0.9
+        assert sq_dist[origin].sum() == pytest.approx(to_means[origin, labels[origin]].sum(), rel=0.02)
+
 
 def test_bisecting_memberships(spark, data_dir, tables):
     found = {row.line_id: row for row in models.bisecting_memberships(spark, data_dir).collect()}

@@ -1,8 +1,9 @@
-"""Comparing Lloyd runs: over iterations, cluster counts, starts and weightings."""
+"""Comparing Lloyd runs: over iterations, cluster counts, starts, weightings and folds."""
 
+import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.functions.text import draw_key
@@ -10,6 +11,7 @@ from topicmill.operators.agreement import with_adjusted_rand
 from topicmill.operators.centroids import Centroids
 from topicmill.operators.lloyd import Lloyd
 from topicmill.operators.relational import small_table
+from topicmill.operators.report import zero_if_negligible
 from topicmill.operators.seeding import TooFewVectors, draw_centroids, draw_up_to
 from topicmill.operators.vectors import distinct_vectors
 from topicmill.plans.clustering import Corpus, Mode, Run
@@ -81,6 +83,45 @@ def split_largest(lines: DataFrame, run: Run) -> DataFrame:
         return materialize(unsplit.where(F.col("cluster_id") != largest).union(split.select(*unsplit.columns)))
 
 
+def cross_validate(lines: DataFrame, run: Run, folds: int) -> DataFrame:
+    """Fit without each fold in turn, score all lines, and match the clusters with those fitted on everything.
+
+    Equal texts share a fold. Per ``fold`` and ``cluster_id`` of its model, gives the size and error of the
+    lines that it was fitted on and of those left out, and the cluster of the full model that it overlaps
+    most, as ``matched_id`` and ``jaccard``. A real topic comes back in every fold with a high overlap.
+    """
+    spark = lines.sparkSession
+    lines = lines.select("text", (F.conv(F.substring(F.md5("text"), 1, 8), 16, 10).cast("bigint") % folds).alias("own"))
+    labelled = _lloyd_model(lines, run).predict(lines).withColumnRenamed("cluster_id", "matched_id")
+    for fold in range(folds):
+        outcome = F.struct(F.lit(fold).alias("fold"), "cluster_id", "sq_dist")
+        model = _lloyd_model(lines.where(F.col("own") != fold), run)
+        labelled = model.predict(labelled).withColumn(f"fold_{fold}", outcome)
+
+    measures = {
+        "train_size": "count_if(own != fold)",
+        "train_error": "sum(if(own != fold, sq_dist, 0))",
+        "test_size": "count_if(own = fold)",
+        "test_error": "sum(if(own = fold, sq_dist, 0))",
+    }
+    outcomes = labelled.select("own", "matched_id", F.inline(F.array(*(f"fold_{fold}" for fold in range(folds)))))
+    cells = outcomes.groupBy("fold", "cluster_id", "matched_id")
+    cells = materialize(cells.agg(*(F.expr(measure).alias(name) for name, measure in measures.items())))
+
+    both = F.col("train_size") + F.col("test_size")
+    either = sum(F.sum(both).over(Window.partitionBy("fold", side)) for side in ("cluster_id", "matched_id")) - both
+    clusters = cells.withColumn("jaccard", both / either).groupBy("fold", "cluster_id")
+    matched = clusters.agg(
+        *(F.sum(name).alias(name) for name in measures),
+        F.min_by("matched_id", F.struct(-F.col("jaccard"), "matched_id")).alias("matched_id"),
+        F.max("jaccard").alias("jaccard"),
+    )
+    every = small_table(spark, itertools.product(range(folds), range(1, run.k + 1)), "fold int, cluster_id bigint")
+    filled = every.join(matched, ["fold", "cluster_id"], "left")
+    filled = filled.fillna({"matched_id": cells.agg(F.min("matched_id")).first()[0]}).fillna(0)
+    return filled.withColumns({name: zero_if_negligible(name) for name in ("train_error", "test_error")})
+
+
 def _lloyd_model(lines: DataFrame, run: Run) -> TopicModel:
     with Corpus(lines) as corpus:
         return TopicModel(corpus.features(run.mode), corpus.fit_lloyd(run).centroids)

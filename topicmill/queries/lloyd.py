@@ -13,7 +13,7 @@ from topicmill.operators.relational import lookup
 from topicmill.operators.report import zero_if_negligible
 from topicmill.operators.seeding import draw_centroids, drawable
 from topicmill.operators.vectors import embedding_vectors, vector_means
-from topicmill.plans import selection
+from topicmill.plans import selection, topic_structure
 from topicmill.plans.clustering import Mode, Run, cluster_each_group
 from topicmill.plans.resumable import resume_lloyd, run_lloyd
 from topicmill.queries.inputs import (
@@ -40,6 +40,9 @@ RESTART_SEEDS = range(42, 47)
 EMBEDDING_CLUSTERS = 10
 MAX_ITERATIONS_UNTIL_STABLE = 50
 PAUSE_AFTER_ITERATIONS = 3
+FOLDS = 5
+LATENT_DIMENSIONS = 20
+FINE_TOPICS = 32
 
 
 def lloyd_from_given_centroids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -129,3 +132,19 @@ def compare_counts_and_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_largest_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's TF-IDF cluster, and within the dominant cluster its sub-cluster."""
     return selection.split_largest(corpus_lines(spark, data_dir), TFIDF_RUN)
+
+
+def cross_validate_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the five TF-IDF topics come back, and fit unseen lines, when each fifth of the corpus is left out."""
+    return selection.cross_validate(corpus_lines(spark, data_dir), TFIDF_RUN, FOLDS)
+
+
+def latent_topic_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's place in the 20 main directions of the TF-IDF vectors, and its cluster among five there."""
+    lines = corpus_lines(spark, data_dir)
+    return topic_structure.latent_map(lines, "line_id", LATENT_DIMENSIONS, LLOYD_CLUSTERS, ITERATIONS)
+
+
+def merge_topics_bottom_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A labelled tree that joins 32 fine topics step by step, with the total error after every step."""
+    return topic_structure.merge_topics(corpus_lines(spark, data_dir), FINE_TOPICS, ITERATIONS)
