@@ -42,7 +42,8 @@ def test_a_very_long_word_is_scored_whole():
 
 
 def test_awkward_tables(spark):
-    docs = awkward_docs(spark).withColumn("lang", F.expr("CASE doc_id WHEN 9 THEN 'zz' WHEN 4 THEN 'ba' WHEN 1 THEN 'no' END"))
+    labels = F.expr("CASE doc_id WHEN 9 THEN 'zz' WHEN 4 THEN 'ba' WHEN 1 THEN 'no' END")
+    docs = awkward_docs(spark).withColumn("lang", labels)
     model = LanguageIdentifier.fit(docs, TRIE, iterations=1)
     predicted = {row.doc_id: row for row in model.predict(docs.drop("lang")).collect()}
     assert model.languages == ["ba", "zz"]

@@ -11,7 +11,8 @@ from topicmill.operators.relational import small_table
 
 def judge(spark, urls, links=(), rules=URL_RULES):
     pages = with_clashes(small_table(spark, [(url,) for url in urls], "url string"))
-    return judge_urls(pages, small_table(spark, rules, RULE_SCHEMA), small_table(spark, links, "url string, target string"))
+    links = small_table(spark, links, "url string, target string")
+    return judge_urls(pages, small_table(spark, rules, RULE_SCHEMA), links)
 
 
 def test_rules_on_awkward_urls(spark):

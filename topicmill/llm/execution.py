@@ -2,7 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from topicmill.llm.arrays import SLICE_BYTES, slices
-from topicmill.runtime import new_folder
+from topicmill.runtime import changed_settings, new_folder
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -108,15 +108,9 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[part] for batch in batches for part in slices(batch["text"]))
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each action in the block as soon as that action ends."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free the shuffle files of each action in a block as soon as that action ends."""
+    return changed_settings(spark, {_SHUFFLE_CLEANUP: "true"})
 
 
 def store(frame: DataFrame, label: str) -> DataFrame:

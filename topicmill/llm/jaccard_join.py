@@ -102,8 +102,8 @@ class JaccardJoin:
 
     def _classes(self, texts: DataFrame) -> DataFrame:
         """Per node: its ``key``, ``n_shingles``, ``component_id`` and the node that is its class's ``keeper``."""
-        bodies, text_bytes = texts.selectExpr("node", "string(first.text) AS text"), texts.agg(F.sum("bytes")).first()[0]
-        sets = shared_prefixes(bodies, text_bytes or 0, self.width, self.threshold)
+        bodies = texts.selectExpr("node", "string(first.text) AS text")
+        sets = shared_prefixes(bodies, texts.agg(F.sum("bytes")).first()[0] or 0, self.width, self.threshold)
         sets = store(sets.withColumn("group", F.when(F.size("prefix") > 0, F.xxhash64("size", "prefix"))), "prefixes")
         members = sets.where("group IS NOT NULL")
         index = store(self._index(members), "index")
@@ -149,18 +149,22 @@ class JaccardJoin:
 
     @staticmethod
     def _undecided_lists(index: DataFrame, classed: DataFrame) -> DataFrame:
-        """The index lists that span several classes. Members outside a list's largest class are ``open``."""
-        cells = classed.groupBy("group", "component").count()
+        """The index lists that span several classes. Members outside a list's largest class are ``open``.
+
+        Lists are filtered as cells, the members of one group in one class, and only then expanded.
+        """
+        cells, cell = classed.groupBy("group", "component").count(), F.xxhash64("group", "component")
         entries = store(salted_join(cells, index.select("group", "token", "size", "reach"), "group"), "entries")
         limits = F.min("size").alias("size"), F.max("reach").alias("reach")
         shares = entries.groupBy("token", "component").agg(F.sum("count").alias("count"), *limits)
         lists = shares.groupBy("token").agg(
-            F.count("*").alias("classes"), F.max(F.struct("count", "component")).alias("main"), F.struct(*limits).alias("any")
-        )
-        entries = salted_join(entries, lists.where("classes > 1"), "token").where("size <= any.reach AND any.size <= reach")
-        entries = entries.selectExpr(
-            "token AS list", "xxhash64(group, component) AS cell", "size", "reach", "component != main.component AS open"
+            F.count("*").alias("classes"),
+            F.max(F.struct("count", "component")).alias("main"),
+            F.struct(*limits).alias("any"),
         )
+        entries = salted_join(entries, lists.where("classes > 1"), "token")
+        entries = entries.where("size <= any.reach AND any.size <= reach").withColumn("cell", cell)
+        entries = entries.selectExpr("token AS list", "cell", "size", "reach", "component != main.component AS open")
         entries = store(entries, "entries")
 
         # Of lists with the same entries, the one whose token comes first in the order passes the most pairs.
@@ -174,7 +178,7 @@ class JaccardJoin:
         first = F.max(F.struct("slack", "list", "open_size", "open_reach")).alias("first")
         lists = lists.where("content.n > 1 AND open_size IS NOT NULL").groupBy("content").agg(first).select("first.*")
         entries = salted_join(entries, lists, "list").where("open OR (size <= open_reach AND open_size <= reach)")
-        return salted_join(classed.withColumn("cell", F.xxhash64("group", "component")), entries, "cell")
+        return salted_join(classed.withColumn("cell", cell), entries, "cell")
 
     def _verify(self, entries: DataFrame, bodies: DataFrame) -> DataFrame:
         """Links between the classes of similar members of each ``list``, for pairs with at least one ``open`` member.

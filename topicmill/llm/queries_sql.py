@@ -17,8 +17,12 @@ passages AS (
            unnest([array_to_string(words[p : p + width - 1], ' ') FOR p IN range(1, len(words) - width + 2)]) AS passage
     FROM docs JOIN (SELECT DISTINCT width FROM windows) ON width <= len(words)
 ),
-hit_words AS (SELECT doc_id, item, unnest(range(place, place + width)) AS word FROM passages JOIN windows USING (passage)),
-hits AS (SELECT doc_id, count(DISTINCT word) AS hit, list_sort(list(DISTINCT item)) AS met FROM hit_words GROUP BY doc_id)
+hit_words AS (
+    SELECT doc_id, item, unnest(range(place, place + width)) AS word FROM passages JOIN windows USING (passage)
+),
+hits AS (
+    SELECT doc_id, count(DISTINCT word) AS hit, list_sort(list(DISTINCT item)) AS met FROM hit_words GROUP BY doc_id
+)
 SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(len(met), 0) AS n_items,
        sha256(coalesce(array_to_string(met, ','), '')) AS items_sha256, hit IS NOT NULL AS contaminated
 FROM docs LEFT JOIN hits USING (doc_id)

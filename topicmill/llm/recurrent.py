@@ -165,7 +165,8 @@ class Network:
         stream[: len(symbols)] = symbols
         inputs = np.maximum(np.roll(stream, 1), END).reshape(lanes, -1).T.copy()
         targets, state = stream.reshape(lanes, -1).T.copy(), np.zeros((self.units, lanes), np.float32)
-        mean, square, firsts = np.zeros_like(self.values), np.zeros_like(self.values), range(0, len(inputs), _TRUNCATION)
+        mean, square = np.zeros((2, len(self.values)), np.float32)
+        firsts = range(0, len(inputs), _TRUNCATION)
         for done, first in enumerate(firsts):
             window = slice(first, first + _TRUNCATION)
             slope, state = self.gradient(inputs[window], targets[window], state)

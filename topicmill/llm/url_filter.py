@@ -87,7 +87,8 @@ def _best_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     )
     parts = urls.select("url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     depths = f"sequence(1, least(size(split(host, '[.]')), {_MAX_LABELS}))"
-    domains = parts.selectExpr("url", "path", f"explode(transform({depths}, n -> substring_index(host, '.', -n))) domain")
+    suffixes = f"transform({depths}, n -> substring_index(host, '.', -n))"
+    domains = parts.selectExpr("url", "path", f"explode({suffixes}) AS domain")
     fitting = lookup(domains, rules, "domain", "url", "inner").where(F.col("path").startswith(F.col("prefix")))
     rank = F.struct(F.length("rule"), F.col("verdict") == ALLOW, "rule", "verdict")
     best = fitting.groupBy("url").agg(F.max(rank).alias("best"))
