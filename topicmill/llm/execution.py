@@ -1,8 +1,9 @@
 """How the operators run on Spark: bounded Arrow batches, stored steps and joins with hot keys."""
 
+import ctypes
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, suppress
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -47,6 +48,14 @@ def _bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive tasks, and would each keep their largest task's."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this call.
+    with suppress(AttributeError, OSError, TypeError):
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _batch_of(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
@@ -81,8 +90,11 @@ def annotate(docs: DataFrame, compute: Callable[[pa.Array], Sequence], columns:
     struct = StructType.fromDDL(columns)
     schema = to_arrow_schema(struct)
 
-    def annotations(texts: pa.Array) -> pa.Array:
-        return pa.concat_batches([_batch_of(compute(texts[part]), schema) for part in slices(texts)]).to_struct_array()
+    def annotations(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = [_batch_of(compute(texts[part]), schema) for part in slices(texts)]
+            yield pa.concat_batches(parts).to_struct_array()
+        _release_memory()
 
     # Spark would evaluate a deterministic function once more for a filter on its result.
     return with_fields(docs, F.arrow_udf(annotations, struct).asNondeterministic()(F.col("text").cast("string")))
@@ -94,7 +106,12 @@ def map_batches(
     """Turn each task's stream of batches into a stream of values for ``columns``."""
     _bound_batches(frame.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(columns))
-    return frame.mapInArrow(lambda batches: (_batch_of(values, schema) for values in compute(batches)), columns)
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch_of(values, schema) for values in compute(batches))
+        _release_memory()
+
+    return frame.mapInArrow(mapped, columns)
 
 
 def map_groups(frame: DataFrame, key: str, compute: Callable[[pa.Table], Sequence], columns: str) -> DataFrame:
