@@ -9,7 +9,7 @@ still lies in two classes is verified as well, in tiles of bounded size, so no c
 """
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -46,23 +46,62 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
     return store(texts.withColumns(extras), "texts")
 
 
-def _spanning_links(tile: Iterator[tuple], threshold: Fraction) -> Iterator[tuple[int, int]]:
-    """Verify a tile's left members against its right ones, leaving out pairs that are connected by then."""
-    _, *columns, sets = zip(*tile)
-    classes, reaches, is_left, is_right = map(np.array, columns)
-    sizes, (shingles, different) = np.array([len(members) for members in sets]), pd.factorize(np.concatenate(sets))
-    bounds, held = bounds_of(sizes), np.zeros(len(different), np.int32)
-    for left in np.flatnonzero(is_left):
-        is_right[left] = False
-        fitting = is_right & (sizes <= reaches[left]) & (reaches >= sizes[left]) & (classes != classes[left])
-        if len(others := np.flatnonzero(fitting)):
-            held[own := shingles[bounds[left] : bounds[left + 1]]] = 1
-            theirs = held.take(shingles.take(ranges(bounds[others], sizes[others])))
-            overlaps, held[own] = np.add.reduceat(theirs, bounds_of(sizes[others])[:-1], dtype=np.int64), 0
-            similar = threshold.denominator * overlaps >= threshold.numerator * (sizes[left] + sizes[others] - overlaps)
-            for other in set(classes[others[similar]].tolist()):
-                yield int(classes[left]), other
-                classes[classes == other] = classes[left]
+class _Tile:
+    """A bounded number of sets to verify, the left ones against the right ones, with the ``labels`` they carry."""
+
+    def __init__(self, members: Iterable[tuple], threshold: Fraction):
+        _, *columns, self._sets = zip(*members)
+        *self.labels, self._reaches, self._is_left, self._is_right = map(np.array, columns)
+        self._threshold = threshold
+
+    def matches(self, classes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each left member with its similar partners in other ``classes``, which may merge meanwhile.
+
+        No pair comes twice, also where members are on both sides.
+        """
+        sizes, (above, below) = np.array([len(own) for own in self._sets]), self._threshold.as_integer_ratio()
+        shingles, different = pd.factorize(np.concatenate(self._sets))
+        bounds, held = bounds_of(sizes), np.zeros(len(different), np.int32)
+        reaches, is_right = self._reaches, self._is_right.copy()
+        for left in np.flatnonzero(self._is_left):
+            is_right[left] = False
+            fitting = is_right & (sizes <= reaches[left]) & (reaches >= sizes[left]) & (classes != classes[left])
+            if len(others := np.flatnonzero(fitting)):
+                held[own := shingles[bounds[left] : bounds[left + 1]]] = 1
+                theirs = held.take(shingles.take(ranges(bounds[others], sizes[others])))
+                overlaps, held[own] = np.add.reduceat(theirs, bounds_of(sizes[others])[:-1], dtype=np.int64), 0
+                yield left, others[below * overlaps >= above * (sizes[left] + sizes[others] - overlaps)]
+
+
+def _spanning_links(tile: _Tile) -> Iterator[tuple[int, int]]:
+    """Links between the classes of a tile, leaving out pairs that are connected by then."""
+    (classes,) = tile.labels
+    for left, partners in tile.matches(classes):
+        for other in set(classes[partners].tolist()):
+            yield int(classes[left]), other
+            classes[classes == other] = classes[left]
+
+
+def _link_counts(tile: _Tile) -> Iterator[tuple[int, int]]:
+    """Each node of a tile with the number of rows that its partners there stand for."""
+    nodes, copies = tile.labels
+    counts = np.zeros(len(nodes), np.int64)
+    for left, partners in tile.matches(nodes):
+        counts[left] += copies[partners].sum()
+        counts[partners] += copies[left]
+    return zip(nodes.tolist(), counts.tolist())
+
+
+def _bodies(texts: DataFrame) -> DataFrame:
+    return texts.selectExpr("node", "string(first.text) AS text")
+
+
+def _to_rows(docs: DataFrame, texts: DataFrame, results: DataFrame) -> DataFrame:
+    """Give every row of ``docs`` the ``results`` for the ``key`` of its text."""
+    key = unused_name("key", docs)
+    rows = docs.drop(*results.drop("key").columns).withColumn(key, _text_key())
+    copies = texts.select(F.col("key").alias(key), "count")
+    return salted_join(rows, results.withColumnRenamed("key", key), key, "left", copies).drop(key)
 
 
 @dataclass(frozen=True)
@@ -89,10 +128,28 @@ class JaccardJoin:
         Repeated rows are each returned, in one class. Rows that share only an id are not linked by it. A
         null id names a class only if it has no other. An empty table stays empty.
         """
-        key, texts = unused_name("key", docs), _distinct_texts(docs.select("doc_id", "text"))
-        classes = self._classes(texts).select(F.col("key").alias(key), "n_shingles", "component_id")
-        rows = docs.drop("n_shingles", "component_id").withColumn(key, _text_key())
-        return salted_join(rows, classes, key, "left", texts.select(F.col("key").alias(key), "count")).drop(key)
+        texts = _distinct_texts(docs.select("doc_id", "text"))
+        return _to_rows(docs, texts, self._classes(texts).select("key", "n_shingles", "component_id"))
+
+    def count_links(self, docs: DataFrame) -> DataFrame:
+        """Like ``classify``, and add ``n_links``, the exact number of other rows that a row is similar to.
+
+        Equal texts are compared once and count for all their rows; texts without words have no links.
+        The different texts of each class meet in tiles, so memory stays bounded and pairs never become
+        rows, but unlike in ``classify`` the work grows with the square of their number.
+        """
+        texts, (above, below) = _distinct_texts(docs.select("doc_id", "text")), self.threshold.as_integer_ratio()
+        nodes = store(self._classes(texts).join(texts.select("node", F.col("count").alias("copies")), "node"), "nodes")
+        families = nodes.where("node != keeper").select("keeper").distinct()
+        entries = salted_join(nodes, families, "keeper").selectExpr(
+            "*", "keeper AS list", "n_shingles AS size", f"n_shingles * {below} DIV {above} AS reach", "true AS open"
+        )
+        tiles = self._tiles(entries.withColumn("own", F.col("node")), _bodies(texts), ["own", "copies"])
+        counts = self._map_tiles(tiles, _link_counts, "node bigint, n bigint")
+        counted = nodes.join(counts.groupBy("node").agg(F.sum("n").alias("n")), "node", "left").selectExpr(
+            "key", "n_shingles", "component_id", "nvl(n, 0) + if(n_shingles > 0, copies - 1, 0) AS n_links"
+        )
+        return _to_rows(docs, texts, counted)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Exactly one row of each class of ``classify``, one with its smallest ``doc_id``, with all its columns."""
@@ -102,7 +159,7 @@ class JaccardJoin:
 
     def _classes(self, texts: DataFrame) -> DataFrame:
         """Per node: its ``key``, ``n_shingles``, ``component_id`` and the node that is its class's ``keeper``."""
-        bodies = texts.selectExpr("node", "string(first.text) AS text")
+        bodies = _bodies(texts)
         sets = shared_prefixes(bodies, texts.agg(F.sum("bytes")).first()[0] or 0, self.width, self.threshold)
         sets = store(sets.withColumn("group", F.when(F.size("prefix") > 0, F.xxhash64("size", "prefix"))), "prefixes")
         members = sets.where("group IS NOT NULL")
@@ -181,12 +238,17 @@ class JaccardJoin:
         return salted_join(classed.withColumn("cell", cell), entries, "cell")
 
     def _verify(self, entries: DataFrame, bodies: DataFrame) -> DataFrame:
-        """Links between the classes of similar members of each ``list``, for pairs with at least one ``open`` member.
+        """Links that connect the classes of similar members of each ``list``."""
+        tiles = self._tiles(entries, bodies, ["component"])
+        return self._map_tiles(tiles, _spanning_links, "node bigint, component bigint")
+
+    def _tiles(self, entries: DataFrame, bodies: DataFrame, labels: list[str]) -> DataFrame:
+        """Members with their texts, by tile. Each pair of a ``list`` with an ``open`` member meets in one tile.
 
         Open members and the others are each cut into blocks, and a tile is an open block with itself or any
         later block. No task holds more than a tile, and pairs never become rows.
         """
-        entries = store(entries.select("list", "node", "size", "reach", "component", "open"), "lists")
+        entries = store(entries.select("list", "node", "size", "reach", *labels, "open"), "lists")
         cost = f"sum(if({{}}, size + {_MEMBER_COST}, 0)) / {self.tile_shingles}"
         blocks = [F.ceil(F.expr(cost.format(which))) for which in ("open", "NOT open")]
         counts = entries.groupBy("list").agg(blocks[0].alias("opens"), (blocks[0] + blocks[1]).alias("blocks"))
@@ -197,7 +259,7 @@ class JaccardJoin:
         tiles = placed.selectExpr(
             "node",
             "xxhash64(list, least(block, other), greatest(block, other)) AS tile",
-            "component",
+            *labels,
             "reach",
             "block <= other AS left",
             "block >= other AS right",
@@ -206,6 +268,10 @@ class JaccardJoin:
         uses = store(tiles.groupBy("node").count(), "uses")
         needed = lookup(bodies, uses.select("node"), "node", "node", "inner")
         rows = salted_join(tiles, needed, "node", counts=uses).drop("node").repartition("tile")
+        return rows.sortWithinPartitions("tile")
+
+    def _map_tiles(self, tiles: DataFrame, compute: Callable[[_Tile], Iterable[tuple]], columns: str) -> DataFrame:
+        """The rows that ``compute`` gives for each tile."""
         width, threshold = self.width, self.threshold
 
         def members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -213,9 +279,9 @@ class JaccardJoin:
                 hashes, sizes = shingle_sets(part["text"], width)
                 yield from zip(*part.drop_columns("text").to_pydict().values(), np.split(hashes, np.cumsum(sizes)))
 
-        def links(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        def results(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             by_tile = itertools.groupby(members(batches), key=lambda member: member[0])
-            found = (link for _, tile in by_tile for link in _spanning_links(tile, threshold))
+            found = (row for _, tile in by_tile for row in compute(_Tile(tile, threshold)))
             return (list(zip(*some)) for some in itertools.batched(found, 100_000))
 
-        return map_batches(rows.sortWithinPartitions("tile"), links, "node bigint, component bigint")
+        return map_batches(tiles, results, columns)
