@@ -1,9 +1,13 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the columns of ``documents``.
+last return the columns of ``documents``. As a script, this file runs the stages into a folder and
+resumes there after a stop.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,8 @@ from topicmill.llm.jaccard_join import JaccardJoin
 from topicmill.llm.packing import pack
 from topicmill.llm.personal_data import SpanClassifier
 from topicmill.llm.queries import SEQUENCE_LENGTH, checksummed_pieces, fit_language_identifier, read_benchmark
+from topicmill.llm.stages import run_resumable
+from topicmill.session import get_session
 from topicmill.sources.tables import read_spread
 
 
@@ -61,3 +67,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the table of each stage; name it again to resume")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine with that many cores")
+    options = parser.parse_args(arguments)
+    docs = read_spread(get_session(options.local), options.data_dir, "documents")
+    outcome = run_resumable(docs, STAGES, options.data_dir, options.output)
+    for name, rows in {"documents": docs.count(), **outcome.rows}.items():
+        print(f"{name:16}{rows:>15,} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -135,8 +135,12 @@ def store(frame: DataFrame, label: str) -> DataFrame:
 
     Unlike a checkpoint the table is compressed, and later steps read only the columns they use.
     """
+    return store_at(frame, new_folder(frame.sparkSession, label))
+
+
+def store_at(frame: DataFrame, folder: str) -> DataFrame:
+    """Like ``store``, in a folder of the caller's choice that doesn't exist yet."""
     spark = frame.sparkSession
-    folder = new_folder(spark, label)
     with releasing_shuffles(spark):
         frame.write.option("parquet.block.size", 16 << 20).parquet(folder, compression="zstd")
     return spark.read.schema(frame.schema).parquet(folder)
