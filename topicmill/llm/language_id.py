@@ -14,14 +14,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.functions.batches import reduce_rows
+from topicmill.functions.batches import as_lists, reduce_rows
 from topicmill.llm.arrays import bounds_of, framed, ranges, runs, slices, split_words, strings_of
 from topicmill.llm.execution import annotate, map_batches, share, store, text_slices
+from topicmill.llm.model_files import save_model, saved_values
 from topicmill.llm.tokenizer import tokenizer_file
 from topicmill.operators.relational import small_table, top_per_group
+from topicmill.runtime import changed_settings
 
 UNDETERMINED = "und"
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -33,6 +35,8 @@ _WORD_BYTES = 36
 _UNIFORM_SHARE = 1e-3
 # A lattice has at most about this many positions times languages.
 _LATTICE_CELLS = 1 << 20
+# Only up to this many rows per group does Spark cut a ranking down within each task, before its shuffle.
+_GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 class PieceTrie:
@@ -145,7 +149,8 @@ class LanguageIdentifier:
         model = cls(trie, list(sizes), np.log(list(sizes.values())), uniform)
 
         drawn = top_per_group(draws, "lang", ["draw"], docs_per_language, "rank").groupBy("lang").max("draw")
-        limits = [(lang, model.languages.index(lang), last) for lang, last in drawn.collect()]
+        with changed_settings(spark, {_GROUP_LIMIT: docs_per_language}):
+            limits = [(lang, model.languages.index(lang), last) for lang, last in drawn.collect()]
         limits = F.broadcast(small_table(spark, limits, "lang string, language int, last bigint"))
         sample = rows.join(limits, "lang").where("draw <= last").groupBy("language", "draw")
         sample = sample.agg(F.min("text").alias("text"))
@@ -155,6 +160,22 @@ class LanguageIdentifier:
             model = model._improved(words)
         return model
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model with its vocabulary to a new folder."""
+        by_piece = as_lists(self.probabilities.ravel(), np.full(len(self.trie.pieces), len(self.languages)))
+        pieces = spark.createDataFrame(pa.table({"piece": self.trie.pieces, "probabilities": by_piece}))
+        values = {"languages": self.languages, "log_priors": self.log_priors.tolist()}
+        save_model(spark, folder, type(self).__name__, values, pieces=pieces)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageIdentifier":
+        """Read a model that ``save`` wrote."""
+        values = saved_values(spark, folder, cls.__name__)
+        pieces = spark.read.parquet(f"{folder}/pieces").toArrow().sort_by("piece")
+        languages, trie = values["languages"], PieceTrie(pieces["piece"].to_pylist())
+        probabilities = pc.list_flatten(pieces["probabilities"]).to_numpy().reshape(len(pieces), len(languages))
+        return cls(trie, languages, np.array(values["log_priors"]), probabilities)
+
     def _expectations(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         totals = np.zeros_like(self.probabilities)
         for batch in batches:

@@ -14,15 +14,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.batches import as_lists, reduce_rows
 from topicmill.llm.arrays import bounds_of, bytes_of, slices, split_words, strings_of
-from topicmill.llm.execution import annotate, columns_of, map_batches, share, store, text_slices
+from topicmill.llm.execution import annotate, columns_of, map_batches, salted_join, share, store, text_slices
+from topicmill.llm.model_files import save_model, saved_values
 from topicmill.llm.recurrent import END, Network
 
 SCORE_COLUMNS = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+BROADCAST_WORDS = 1 << 19
 
 _ENDING_CHARS = 2
 # Training takes these shares of the documents in turn, at these rates, and averages the tasks' networks after
@@ -146,7 +148,7 @@ class LanguageModel:
         training: Column,
         units: int = 8,
         classes: int = 16,
-        broadcast_words: int = 1 << 19,
+        broadcast_words: int = BROADCAST_WORDS,
         seed: int = 42,
     ) -> tuple["LanguageModel", DataFrame]:
         """Count and train once over every row for which ``training`` is true, and ``score`` all rows.
@@ -173,6 +175,19 @@ class LanguageModel:
         model = cls(counts, lexicon, network)
         return model, model._scores(encoded)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the network and the counts of all training words to a new folder."""
+        shape = {"units": self.network.units, "classes": self.network.classes}
+        values = {**shape, "texts": self.lexicon.texts, "weights": self.network.values.tolist()}
+        save_model(spark, folder, type(self).__name__, values, counts=self.counts)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, broadcast_words: int = BROADCAST_WORDS) -> "LanguageModel":
+        """Read a model that ``save`` wrote. Its counts stay in the folder, and are read whenever it scores."""
+        values, counts = saved_values(spark, folder, cls.__name__), spark.read.parquet(f"{folder}/counts")
+        lexicon = Lexicon.of(counts, values["texts"], values["classes"] ** 2, broadcast_words)
+        return cls(counts, lexicon, Network(values["units"], values["classes"], np.array(values["weights"])))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row with these columns in place of ``text``:
 
@@ -195,8 +210,8 @@ class LanguageModel:
                 yield batch["row"], natural / math.log(10)
 
         by_network = map_batches(encoded.select("row", "symbols"), likelihoods, "row bigint, log_symbols double")
-        # Frequent words never get here, so this join has no key that is hot in the training texts.
-        rare = encoded.select("row", F.explode("rare").alias("word")).join(self.counts, "word").groupBy("row")
+        # A word that was rare or absent in training can still be all over the texts that are scored.
+        rare = salted_join(encoded.select("row", F.explode("rare").alias("word")), self.counts, "word").groupBy("row")
         rare = rare.agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
         rows = encoded.withColumn("rare", F.size("rare")).join(by_network, "row").join(rare, "row", "left")
 

@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.llm.execution import annotate, map_batches, share, store, text_slices, unused_name
+from topicmill.llm.model_files import save_model, saved_values
 from topicmill.llm.span_labelers import KINDS, LABELERS, Candidate, find_candidates
 
 SPANS = "spans array<struct<kind: string, start: bigint, end: bigint, base: boolean, probability: double>>"
@@ -101,6 +102,23 @@ class SpanClassifier:
         weights = cls._train(votes.astype(float), features, _sigmoid(votes @ _log_odds(accuracies)), _log_odds(prior))
         return cls(dict(zip(names, accuracies.tolist())), *weights)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder. It holds weights of hashed features, and no text of any span."""
+        slots = np.flatnonzero(self.feature_weights)
+        features = spark.createDataFrame(pa.table({"slot": slots, "weight": self.feature_weights[slots]}))
+        values = {"accuracies": self.accuracies, "vote_weights": self.vote_weights.tolist()}
+        save_model(spark, folder, type(self).__name__, values, features=features)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "SpanClassifier":
+        """Read a model that ``save`` wrote. One that was trained with other labelers is refused."""
+        values = saved_values(spark, folder, cls.__name__)
+        if list(values["accuracies"]) != [labeler.__name__ for labeler in LABELERS]:
+            raise ValueError(f"the model in {folder} was trained with other labelers")
+        features, weights = spark.read.parquet(f"{folder}/features").toArrow(), np.zeros(2 * _FEATURE_BUCKETS)
+        weights[features["slot"].to_numpy()] = features["weight"].to_numpy()
+        return cls(values["accuracies"], np.array(values["vote_weights"]), weights)
+
     @staticmethod
     def _train(
         votes: np.ndarray, features: np.ndarray, labels: np.ndarray, start: np.ndarray, steps: int = 200
