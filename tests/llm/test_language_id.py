@@ -1,46 +1,17 @@
-import math
 import zlib
 
 import numpy as np
-import pyarrow as pa
-import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import AWKWARD_ROWS, awkward_docs, docs_of, empty_docs, prose, with_clashes
 from tests.support import assert_same_rows, read_rows
-from topicmill.llm.language_id import LanguageIdentifier, Lattice, PieceTrie
+from topicmill.llm.language_id import LanguageIdentifier
+from topicmill.llm.lattice import PieceTrie
 from topicmill.llm.queries import predicted_languages
 
 TRIE = PieceTrie([b"ab", b"ba", b"aba", b" a", b" abab", b"bb"])
 
 
-def segmentations(word):
-    if not word:
-        yield []
-    for size in range(1, len(word) + 1):
-        if word[:size] in TRIE.pieces:
-            yield from ([TRIE.pieces.index(word[:size]), *rest] for rest in segmentations(word[size:]))
-
-
-def test_forward_and_backward_sum_over_all_segmentations():
-    words, counts = ["ababab", "b", "abbaé", "abab"], np.array([1, 5, 2, 3])
-    probabilities = np.random.default_rng(0).dirichlet(np.ones(len(TRIE.pieces)), 2).T
-    likelihoods, uses = [], np.zeros(len(TRIE.pieces))
-    for word, count in zip(words, counts):
-        cuts = list(segmentations(f" {word}".encode()))
-        likelihoods.append(sum(probabilities[cut].prod(0) for cut in cuts))
-        for cut in cuts:
-            np.add.at(uses, cut, count * probabilities[cut, 0].prod() / likelihoods[-1][0])
-    lattice = Lattice(TRIE, pa.array(words))
-    np.testing.assert_allclose(lattice.log_likelihoods(probabilities), np.log(likelihoods))
-    np.testing.assert_allclose(lattice.expected_counts(probabilities[:, 0].copy(), counts), uses)
-
-
-def test_a_very_long_word_is_scored_whole():
-    unlikely = np.full((len(TRIE.pieces), 1), 1e-8)
-    assert Lattice(TRIE, pa.array(["z" * 9999])).log_likelihoods(unlikely) == pytest.approx(10_000 * math.log(1e-8))
-
-
 def test_awkward_tables(spark):
     labels = F.expr("CASE doc_id WHEN 9 THEN 'zz' WHEN 4 THEN 'ba' WHEN 1 THEN 'no' END")
     docs = awkward_docs(spark).withColumn("lang", labels)

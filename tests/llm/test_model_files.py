@@ -4,8 +4,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import docs_of, prose
 from tests.support import assert_same_rows
-from topicmill.llm.language_id import LanguageIdentifier, PieceTrie
+from topicmill.llm.language_id import LanguageIdentifier
 from topicmill.llm.language_model import LanguageModel
+from topicmill.llm.lattice import PieceTrie
 from topicmill.llm.model_files import save_model
 from topicmill.llm.personal_data import SpanClassifier
 

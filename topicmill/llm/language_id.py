@@ -5,21 +5,19 @@ text is the sum over all ways to cut it into pieces, which the forward algorithm
 two words, so that sum is a product over words, and each different word of a batch is scored once.
 """
 
-import base64
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.batches import as_lists, reduce_rows
-from topicmill.llm.arrays import bounds_of, framed, ranges, runs, slices, split_words, strings_of
+from topicmill.llm.arrays import slices, split_words
 from topicmill.llm.execution import annotate, map_batches, share, store, text_slices
+from topicmill.llm.lattice import LATTICE_CELLS, Lattice, PieceTrie
 from topicmill.llm.model_files import save_model, saved_values
 from topicmill.llm.tokenizer import tokenizer_file
 from topicmill.operators.relational import small_table, top_per_group
@@ -30,83 +28,12 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 MAX_LANGUAGES = 300
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
-# A longer run of letters counts as several words. With the smoothing below, this keeps every sum within a double.
-_WORD_BYTES = 36
+# This share of each language's probability is spread evenly, so that no piece is impossible.
 _UNIFORM_SHARE = 1e-3
-# A lattice has at most about this many positions times languages.
-_LATTICE_CELLS = 1 << 20
 # Only up to this many rows per group does Spark cut a ranking down within each task, before its shuffle.
 _GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
-class PieceTrie:
-    """The byte strings of a vocabulary. Every byte that UTF-8 uses is a piece, so any text can be cut."""
-
-    def __init__(self, pieces: list[bytes]):
-        single_bytes = (bytes([byte]) for byte in range(255))
-        self.pieces = sorted({piece for piece in pieces if piece and 255 not in piece}.union(single_bytes))
-        prefixes = sorted({piece[:size] for piece in self.pieces for size in range(len(piece) + 1)})
-        nodes = {prefix: node for node, prefix in enumerate(prefixes)}
-        self._branches = pd.Index([nodes[prefix[:-1]] << 8 | prefix[-1] for prefix in prefixes[1:]])
-        self.piece_at = np.full(len(nodes), -1)
-        self.piece_at[[nodes[piece] for piece in self.pieces]] = np.arange(len(self.pieces))
-
-    @classmethod
-    def load(cls, path: str) -> "PieceTrie":
-        """Read a rank file, in which each line starts with a piece in Base64."""
-        return cls([base64.b64decode(line.split()[0]) for line in Path(path).read_bytes().splitlines()])
-
-    def descend(self, nodes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The nodes one byte further on, and 0 where no piece goes on like that."""
-        return self._branches.get_indexer(nodes << 8 | symbols) + 1
-
-
-class Lattice:
-    """Every occurrence of a piece in some words, in steps that can be taken for all words at once."""
-
-    def __init__(self, trie: PieceTrie, words: pa.Array):
-        data, bounds = framed(words, before=b" ")
-        self._parts = -(-np.diff(bounds) // _WORD_BYTES)
-        cuts = np.repeat(bounds[:-1], self._parts) + _WORD_BYTES * ranges(0, self._parts)
-        data, self._bounds = framed(strings_of(data, np.append(cuts, len(data))), after=b"\xff")
-        symbols, offsets = np.frombuffer(data, np.uint8), ranges(0, np.diff(self._bounds)).astype(np.uint8)
-
-        starts, nodes, size, steps = np.argsort(offsets, kind="stable"), np.zeros(len(data), np.int64), 0, {}
-        while len(starts):
-            nodes = trie.descend(nodes, symbols.take(starts + size))
-            alive, size = np.flatnonzero(nodes > 0), size + 1
-            starts, nodes = starts.take(alive), nodes.take(alive)
-            whole = np.flatnonzero((pieces := trie.piece_at.take(nodes)) >= 0)
-            begins, pieces = starts.take(whole), pieces.take(whole)
-            for run in runs(offsets.take(begins)):
-                steps[offsets[begins[run.start]], size] = begins[run], begins[run] + size, pieces[run]
-        self._steps = [steps[key] for key in sorted(steps)]
-
-    def _forward(self, probabilities: np.ndarray) -> np.ndarray:
-        """At every position, the summed probability of all segmentations of its word up to there."""
-        sums = np.zeros((self._bounds[-1], *probabilities.shape[1:]))
-        sums[self._bounds[:-1]] = 1
-        for begins, ends, pieces in self._steps:
-            sums[ends] = sums.take(ends, 0) + sums.take(begins, 0) * probabilities.take(pieces, 0)
-        return sums
-
-    def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
-        """One row per word, given one row per piece and one column per language."""
-        totals = self._forward(probabilities)[self._bounds[1:] - 1]
-        return np.add.reduceat(np.log(totals), bounds_of(self._parts)[:-1])
-
-    def expected_counts(self, probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
-        """How often one language uses each piece, with segmentations weighted by their posterior."""
-        forward, last = self._forward(probabilities), self._bounds[1:] - 1
-        backward, counts = np.zeros_like(forward), np.zeros_like(probabilities)
-        backward[last] = np.repeat(word_counts, self._parts) / forward[last]
-        for begins, ends, pieces in reversed(self._steps):
-            onward = probabilities[pieces] * backward[ends]
-            backward[begins] += onward
-            np.add.at(counts, pieces, forward[begins] * onward)
-        return counts
-
-
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Lower-cased words. ASCII digits and punctuation say little about a language and only separate them."""
     return split_words(pc.utf8_lower(texts), _SEPARATORS)
@@ -200,7 +127,7 @@ class LanguageIdentifier:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         words, sizes = _words(texts)
         different, used = (words := words.dictionary_encode()).dictionary, words.indices.to_numpy().astype(np.intp)
-        groups = slices(different, _LATTICE_CELLS // max(len(self.languages), 4))
+        groups = slices(different, LATTICE_CELLS // max(len(self.languages), 4))
         by_word = np.vstack([Lattice(self.trie, different[run]).log_likelihoods(self.probabilities) for run in groups])
         scores = self.log_priors + np.column_stack([reduce_rows(np.add, own.take(used), sizes) for own in by_word.T])
         posterior = 1 / np.exp(scores - scores.max(1, keepdims=True)).sum(1)
