@@ -1,10 +1,12 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import with_clashes
 from tests.support import assert_same_rows, read_rows
 from topicmill.llm.queries import URL_RULES, url_verdicts
-from topicmill.llm.url_filter import RULE_SCHEMA, alias_links, judge_urls
+from topicmill.llm.url_filter import RULE_SCHEMA, alias_links, candidate_scopes, judge_urls
 from topicmill.operators.relational import small_table
+from topicmill.runtime import MAX_LOOKUP_BYTES
 
 # All URLs and pages here are made up for the tests.
 
@@ -37,6 +39,25 @@ def test_rules_on_awkward_urls(spark):
     assert_same_rows(judged.where(F.col("_salt") == "mine").select("url", "host", "path", "rule", "verdict"), cases)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_many_rules_for_one_host(spark, set_conf, broadcast_bytes):
+    set_conf(MAX_LOOKUP_BYTES, broadcast_bytes)
+    rules = [*(("pages.io", f"/u{user}/", "block") for user in range(0, 40, 2)), ("pages.io", "/u4/ok", "allow")]
+    expected = [
+        *((f"http://w.pages.io/u{user}/a", f"pages.io/u{user}/", "block") for user in range(0, 40, 2)),
+        *((f"http://w.pages.io/u{user}/a", None, "allow") for user in range(1, 40, 2)),
+        ("http://pages.io/u4/okay", "pages.io/u4/ok", "allow"),
+        ("http://pages.io/u4", None, "allow"),
+    ]
+    assert_same_rows(judge(spark, [row[0] for row in expected], rules=rules).select("url", "rule", "verdict"), expected)
+
+
+def test_a_url_does_not_meet_every_rule_of_its_host(spark):
+    scopes = spark.range(10_000).selectExpr("struct('pages.io' AS domain, concat('/u', id) AS prefix) AS scope")
+    candidates = candidate_scopes(small_table(spark, [("http://pages.io/u123",)], "url string"), scopes)
+    assert_same_rows(candidates.select("scope.prefix"), [("/u1",), ("/u12",), ("/u123",)])
+
+
 def test_blocks_reach_aliases_but_not_allowed_urls(spark):
     links = [
         *((f"http://hop{hop}.io/", f"https://HOP{hop + 1}.io:443#top") for hop in range(6)),

@@ -75,21 +75,37 @@ def alias_links(pages: DataFrame) -> DataFrame:
     return links.select("url", _resolve(F.col("url"), F.col("link")).alias("target"))
 
 
-def _best_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The winning ``rule`` and its ``verdict`` for each of the distinct URLs, null where none fits."""
-    host, path = _lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
+def _rules_by_scope(rules: DataFrame) -> DataFrame:
+    """One ``verdict`` per ``scope``, a struct of ``domain`` and ``prefix``. Where rules disagree, allow wins."""
+    scope = F.struct(_lower_ascii(F.col("host")).alias("domain"), F.coalesce("path", F.lit("")).alias("prefix"))
     verdict = F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict"))
-    rules = rules.where("host != ''").select(
-        host.alias("domain"),
-        path.alias("prefix"),
-        F.concat(host, path).alias("rule"),
-        verdict.otherwise(F.raise_error(F.lit("a rule's verdict must be allow or block"))).alias("verdict"),
-    )
+    verdict = verdict.otherwise(F.raise_error(F.lit("a rule's verdict must be allow or block")))
+    decided = F.when(F.bool_or(verdict == ALLOW), ALLOW).otherwise(BLOCK)
+    return rules.where("host != ''").groupBy(scope.alias("scope")).agg(decided.alias("verdict"))
+
+
+def candidate_scopes(urls: DataFrame, scopes: DataFrame) -> DataFrame:
+    """Each ``url`` with every ``scope`` under which one of the given ones could fit it.
+
+    A URL is cut only at the lengths of its domains' prefixes. It thus gets at most one row per domain
+    and character of its path, however many rules a domain has.
+    """
     parts = urls.select("url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     depths = f"sequence(1, least(size(split(host, '[.]')), {_MAX_LABELS}))"
     suffixes = f"transform({depths}, n -> substring_index(host, '.', -n))"
     domains = parts.selectExpr("url", "path", f"explode({suffixes}) AS domain")
-    fitting = lookup(domains, rules, "domain", "url", "inner").where(F.col("path").startswith(F.col("prefix")))
+    cuts = scopes.groupBy("scope.domain").agg(F.collect_set(F.length("scope.prefix")).alias("cuts"))
+    prefixes = lookup(domains, cuts, "domain", "url", "inner").selectExpr(
+        "url", "domain", "explode(transform(filter(cuts, n -> n <= length(path)), n -> left(path, n))) AS prefix"
+    )
+    return prefixes.select("url", F.struct("domain", "prefix").alias("scope"))
+
+
+def _best_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """The winning ``rule`` and its ``verdict`` for each of the distinct URLs, null where none fits."""
+    rules = _rules_by_scope(rules)
+    fitting = lookup(candidate_scopes(urls, rules), rules, "scope", "url", "inner")
+    fitting = fitting.withColumn("rule", F.concat("scope.domain", "scope.prefix"))
     rank = F.struct(F.length("rule"), F.col("verdict") == ALLOW, "rule", "verdict")
     best = fitting.groupBy("url").agg(F.max(rank).alias("best"))
     return urls.join(best, "url", "left").select("url", "best.rule", "best.verdict")
