@@ -2,7 +2,10 @@
 
 import random
 from functools import cache
+from pathlib import Path
 
+import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -13,7 +16,8 @@ from topicmill.operators.relational import small_table
 CLASHING_NAMES = (
     "row _row key _key node rank first count size group component component_id n_shingles _salt _salts _fields "
     "_earlier _redacted ids piece start length sequence_id offset task n_bytes n_tokens n_words hit_words item_ids "
-    "score lang_pred language draw spans symbols own training rare base_score kept clean_text word_chars host rule"
+    "score lang_pred language draw spans symbols own training rare base_score kept clean_text word_chars host rule "
+    "n_units form output _digest digest part mask words A payload date archive place original _hashed misfit"
 ).split()
 
 
@@ -60,6 +64,13 @@ def empty_docs(spark):
     return with_clashes(docs_of(spark, []))
 
 
+def sql_rows(sql, folder, *tables):
+    with duckdb.connect() as connection:
+        for name in tables:
+            connection.register(name, pq.read_table(Path(folder) / f"{name}.parquet"))
+        return connection.sql(sql).to_arrow_table()
+
+
 @cache
 def compiled_tokenizer():
     return CompiledTokenizer()

@@ -2,8 +2,10 @@
 
 import ctypes
 import pickle
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import AbstractContextManager, suppress
+from contextlib import AbstractContextManager, contextmanager, suppress
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -13,14 +15,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from topicmill.llm.arrays import SLICE_BYTES, slices
-from topicmill.runtime import changed_settings, new_folder
+from topicmill.runtime import MAX_LOOKUP_BYTES, changed_settings, new_folder, size_limit
+from topicmill.sources.filesystem import FileSystem
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# A join key is spread over one task for every so many rows. At most MAX_HOT_KEYS are, the largest ones.
+# A join key is spread over one task for every so many rows, or for every such share of all rows if that is more.
 ROWS_PER_SALT = 50_000
-MAX_HOT_KEYS = 10_000
+SHARE_PER_SALT = 1e-6
+
+# About what a row costs in a broadcast hash table, besides its values.
+_HASHED_ROW_BYTES = 64
+
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
 
 
 class _ByValue:
@@ -130,12 +138,30 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return changed_settings(spark, {_SHUFFLE_CLEANUP: "true"})
 
 
+@contextmanager
+def own_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the steps that are stored in a block when it ends. What outlives it must be stored elsewhere."""
+    remove = FileSystem(spark).make_folder(folder := new_folder(spark, "steps"))
+    outer = _steps_folder.set(folder)
+    try:
+        yield
+    finally:
+        _steps_folder.reset(outer)
+        remove()
+
+
+def step_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder, which the innermost ``own_steps`` block removes."""
+    parent = _steps_folder.get()
+    return f"{parent}/{label}-{uuid.uuid4().hex}" if parent else new_folder(spark, label)
+
+
 def store(frame: DataFrame, label: str) -> DataFrame:
     """Write a step's result to the shared folder, where it outlives any executor, and read it from there.
 
     Unlike a checkpoint the table is compressed, and later steps read only the columns they use.
     """
-    return store_at(frame, new_folder(frame.sparkSession, label))
+    return store_at(frame, step_folder(frame.sparkSession, label))
 
 
 def store_at(frame: DataFrame, folder: str) -> DataFrame:
@@ -149,17 +175,30 @@ def store_at(frame: DataFrame, folder: str) -> DataFrame:
 def salted_join(
     facts: DataFrame, table: DataFrame, key: str, how: str = "inner", counts: DataFrame | None = None
 ) -> DataFrame:
-    """An inner or left shuffle join that spreads the facts of each hot key over many tasks.
+    """An inner or left shuffle join that spreads the facts of every hot key over many tasks.
 
-    Unless ``counts`` gives each key's ``count``, the facts are read once more, so they should be cheap.
+    A hot key holds over ``SHARE_PER_SALT`` of the rows, so there are too few of them to burden a broadcast.
+    Unless ``counts`` gives each key's ``count``, the facts are read again to count them, so they should be cheap.
     """
-    salts, salt = unused_name("salts", facts, table), unused_name("salt", facts, table)
+    salts, salt, hashed = (unused_name(name, facts, table) for name in ("salts", "salt", "hashed"))
+    total = facts.agg(F.count("*")) if counts is None else counts.agg(F.sum("count"))
     counts = facts.groupBy(key).count() if counts is None else counts
-    hot = counts.select(key, F.ceil(F.col("count") / ROWS_PER_SALT).alias(salts)).where(F.col(salts) > 1)
-    hot, spread = F.broadcast(hot.orderBy(F.desc(salts), key).limit(MAX_HOT_KEYS)), F.coalesce(salts, F.lit(1))
+    needed = F.ceil(F.col("count") / F.greatest(total.scalar() * SHARE_PER_SALT, F.lit(ROWS_PER_SALT)))
+    hot = counts.where(F.col("count") > ROWS_PER_SALT).select(F.xxhash64(key).alias(hashed), needed.alias(salts))
+    hot = F.broadcast(hot.where(F.col(salts) > 1).groupBy(hashed).agg(F.max(salts).alias(salts)))
+
     # The salt depends on nothing but the row, so a task that runs again sends every row to the same place.
-    kinds = (kind for _, kind in facts.dtypes)
+    kinds, spread = (kind for _, kind in facts.dtypes), F.coalesce(salts, F.lit(1))
     row = [column for column, kind in zip(columns_of(facts), kinds) if "map<" not in kind and "variant" not in kind]
-    facts = facts.join(hot, key, "left").withColumn(salt, F.nvl2(salts, F.pmod(F.xxhash64(*row), spread), F.lit(0)))
-    table = table.join(hot, key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), spread - 1)))
-    return facts.drop(salts).join(table.drop(salts), [key, salt], how).drop(salt)
+    is_hot = F.xxhash64(F.col(key).cast(facts.schema[key].dataType.simpleString())) == F.col(hashed)
+    facts = facts.join(hot, is_hot, "left").withColumn(salt, F.nvl2(salts, F.pmod(F.xxhash64(*row), spread), F.lit(0)))
+    table = table.join(hot, is_hot, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), spread - 1)))
+    return facts.drop(hashed, salts).join(table.drop(hashed, salts), [key, salt], how).drop(salt)
+
+
+def attach(facts: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join a stored table to facts: by a broadcast if it measures within the limit, and else by ``salted_join``."""
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _HASHED_ROW_BYTES)).first()[0] or 0
+    if size <= size_limit(facts.sparkSession, MAX_LOOKUP_BYTES):
+        return facts.join(F.broadcast(table), key, how)
+    return salted_join(facts, table, key, how)
