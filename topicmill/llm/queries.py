@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.llm.decontamination import mark_contamination
+from topicmill.llm.execution import own_steps, step_folder
+from topicmill.llm.fill_in_middle import FillInMiddle
+from topicmill.llm.filter_audit import TextFilters
 from topicmill.llm.jaccard_join import JaccardJoin
 from topicmill.llm.language_id import LanguageIdentifier
 from topicmill.llm.language_model import LanguageModel
@@ -13,6 +16,7 @@ from topicmill.llm.quality_rules import QualityRules
 from topicmill.llm.tokenizer import CompiledTokenizer, count_tokens
 from topicmill.llm.training_shards import write_shards
 from topicmill.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, alias_links, judge_urls
+from topicmill.llm.warc import write_archives
 from topicmill.operators.relational import small_table
 from topicmill.runtime import new_folder
 from topicmill.sources.tables import read_spread, read_table
@@ -129,3 +133,32 @@ def training_order(spark: SparkSession, data_dir: str, output: str | None = None
     docs, folder = read_table(spark, data_dir, "documents"), output or new_folder(spark, "shards")
     slots = write_shards(docs, folder, CompiledTokenizer(), key, SEQUENCE_LENGTH, END_ID).to_frame(spark)
     return slots.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for infilling, with digests of the output and of the text rebuilt from it."""
+    infilling = FillInMiddle()
+    return infilling.transform(read_spread(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        *(F.length(infilling.part(part)).cast("bigint").alias(f"{part}_chars") for part in ("prefix", "middle")),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(), 256).alias("restored_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what each of five filters removes at each step of all their orders, and which labels that costs."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return TextFilters().audit(read_spread(spark, data_dir, "documents"), labels, F.col("source"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write all pages as web archives that hold each payload once, and list the records as read back from them."""
+    pages, folder = spark.read.parquet(f"{data_dir}/pages.parquet"), output or new_folder(spark, "archives")
+    with own_steps(spark):
+        archives = write_archives(pages, step_folder(spark, "captures"), level=1).deduplicate(folder)
+    return archives.resolved().select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", F.col("original.page_id").alias("refers_to")
+    )
