@@ -1,8 +1,11 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 
 from tests.support import lines_of, rows_of, vectors_of
-from topicmill.operators.directions import main_directions, project
+from topicmill.operators.directions import NotConverged, main_directions, project
+from topicmill.operators.relational import small_table
 from topicmill.plans.topic_structure import merge_topics
 from topicmill.runtime import MAX_MODEL_CELLS
 
@@ -18,6 +21,34 @@ def test_coordinates_follow_the_singular_vectors_and_are_zero_beyond_the_rank(sp
     assert coords[:, 2:].tolist() == [[0, 0, 0]] * 30
 
 
+def test_small_directions_survive_beside_a_huge_one(spark, set_conf):
+    set_conf(MAX_MODEL_CELLS, 500)
+    points = np.random.default_rng(1).normal(size=(90, 40)) * 0.8 ** np.arange(40)
+    points[0, 7] = 1e6
+    directions = main_directions(vectors_of(spark, points), np.arange(40), 4, tolerance=1e-3)
+    rows = np.hstack([block.weights for block in directions.blocks])
+    assert directions.blocks.count == 3 and rows @ rows.T == pytest.approx(np.eye(4), abs=1e-12)
+    assert np.square(points @ rows.T).sum(0) == pytest.approx(np.linalg.svd(points).S[:4] ** 2, rel=1e-3)
+
+
+def test_directions_that_have_not_converged_are_refused(spark):
+    vectors = vectors_of(spark, np.random.default_rng(2).normal(size=(60, 40)))
+    with pytest.raises(NotConverged, match="2 scans"):
+        main_directions(vectors, np.arange(40), 2, tolerance=1e-6, max_scans=2)
+
+
+def test_the_driver_never_holds_the_directions(spark):
+    rows = [([0, 2**18 - 1], [3.0, 4.0]), ([2**17], [2.0])]
+    vectors, buckets = small_table(spark, rows, "buckets array<int>, weights array<double>"), np.arange(2**18)
+    tracemalloc.start()
+    directions = main_directions(vectors, buckets, 20)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 5 * buckets.nbytes
+    coords = np.abs([row.coords for row in project(vectors, directions).collect()])
+    assert coords == pytest.approx(np.eye(2, 20) * [[5], [2]], abs=1e-3)
+
+
 @pytest.mark.parametrize(("texts", "nodes"), [([], []), (["a", "a"], [(1, None, 1, 0.0, None, ())])])
 def test_too_few_vectors_leave_nothing_to_merge(spark, texts, nodes):
     assert rows_of(merge_topics(lines_of(spark, texts), 32, 20)) == nodes

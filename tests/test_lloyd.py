@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force as brute
 from tests.support import assert_same_rows, centroids_of, lines_of, rows_of, vectors_of
+from topicmill.functions.linalg import COSINE, EUCLIDEAN
 from topicmill.functions.vectors import dense
 from topicmill.operators import groups
 from topicmill.operators.centroids import Centroids
@@ -97,6 +98,31 @@ def test_both_plans_stop_at_the_same_assignment(spark, set_conf, count_moves):
     assert history() == broadcast and [sizes for sizes, _ in broadcast] == [[1, 3], [2, 2], [3, 1], [3, 1]]
 
 
+@pytest.mark.parametrize(("metric", "max_cells"), [(EUCLIDEAN, 130), (COSINE, 100), (EUCLIDEAN, 250)])
+def test_blocks_take_one_scan_each_and_copy_no_vector(spark, set_conf, monkeypatch, tmp_path, metric, max_cells):
+    set_conf(MAX_MODEL_CELLS, max_cells)
+    rng, rows_read = np.random.default_rng(5), spark.sparkContext.accumulator(0)
+    points = rng.random((70, 40)) * (rng.random((70, 40)) < 0.08) + np.eye(70, 40) + np.eye(70, 40, -40)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    vectors, start = vectors_of(spark, points), centroids_of(spark, points[:7])
+    monkeypatch.setattr("topicmill.runtime.shared_folder", lambda spark: str(tmp_path))
+    for copying in ("persist", "checkpoint"):
+        monkeypatch.setattr(type(vectors), copying, None)
+    vectors = vectors.mapInArrow(counted, vectors.schema)
+    clustering = Lloyd(3, metric, count_moves=True).fit(vectors, start, np.arange(40))
+    steps = brute.lloyd(points, points[:7], 3, metric == COSINE)[: len(clustering.history)]
+    assert clustering.centroids.matrix is None and rows_read.value == 70 * len(steps)
+    assert len(list(tmp_path.glob("topicmill/*"))) == 1
+    assert [step.sizes for step in clustering.history] == [step.sizes.tolist() for step in steps]
+    assert clustering.last.moved == (steps[-1].labels != steps[-2].labels).sum()
+    assert_same_rows(clustering.centroids.vectors().select("cluster_id", dense(40)), enumerate(steps[-1].centroids, 1))
+
+
 def test_bad_arguments(spark):
     with pytest.raises(ValueError, match="iterations"):
         Lloyd(-1)

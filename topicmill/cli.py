@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicmill import queries
 from topicmill.functions.text import DEFAULT_SEED, NUM_FEATURES
+from topicmill.operators.directions import NotConverged
 from topicmill.operators.estimators import ModelTooLarge
 from topicmill.operators.report import flatten_report
 from topicmill.operators.seeding import TooFewVectors
@@ -110,7 +111,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(fault))
     try:
         options.action(get_session(options.local), options).show(truncate=120)
-    except (AnalysisException, FileExistsError, ModelTooLarge, StateMismatch, TooFewVectors) as fault:
+    except (AnalysisException, FileExistsError, ModelTooLarge, NotConverged, StateMismatch, TooFewVectors) as fault:
         parser.exit(1, f"{parser.prog}: {fault}\n")
 
 

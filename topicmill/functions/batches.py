@@ -1,5 +1,7 @@
 """Small array operations on an Arrow batch of lists, whose values lie back to back."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,6 +9,10 @@ import pyarrow.compute as pc
 # A batch of vectors: the lists of their buckets and of their weights.
 Vectors = tuple[pa.ListArray, pa.ListArray]
 
+# A task gathers vectors of about this many entries before it reads a model from files. That is more than
+# the feature space has buckets, so reading a centroid costs less than measuring the vectors against it.
+WINDOW_ENTRIES = 1 << 22
+
 
 def vectors_in(table: pa.Table) -> Vectors:
     return table["buckets"].combine_chunks(), table["weights"].combine_chunks()
@@ -57,3 +63,29 @@ def renumber(buckets: pa.ListArray, ascending: np.ndarray) -> pa.ListArray:
     """Replace each bucket by its position in an ascending array that holds them all."""
     different, columns = dictionary_of(buckets)
     return as_lists(np.searchsorted(ascending, different).astype(np.int32)[columns], buckets.value_lengths().to_numpy())
+
+
+def windows(batches: Iterable[Vectors], entries: int = WINDOW_ENTRIES) -> Iterator[Vectors]:
+    """Join consecutive batches until they hold so many entries. Every vector counts as one more."""
+    held, filled = [], 0
+    for buckets, weights in batches:
+        held.append((buckets, weights))
+        if (filled := filled + len(buckets) + len(buckets.flatten())) >= entries:
+            joined, held, filled = tuple(map(pa.concat_arrays, zip(*held))), [], 0
+            yield joined
+    if held:
+        yield tuple(map(pa.concat_arrays, zip(*held)))
+
+
+def pieces(buckets: pa.ListArray, weights: pa.ListArray, entries: int) -> Iterator[Vectors]:
+    """Cut a batch into runs of whole vectors that hold about so many entries."""
+    numbers = np.cumsum(buckets.value_lengths().to_numpy() + 1) // entries
+    cuts = [*np.flatnonzero(np.diff(numbers, prepend=-1)).tolist(), len(buckets)]
+    return ((buckets[start:end], weights[start:end]) for start, end in zip(cuts, cuts[1:]))
+
+
+def keep_entries(buckets: pa.ListArray, weights: pa.ListArray, kept: np.ndarray) -> Vectors:
+    """The same vectors with only some of their entries, given one flag per entry."""
+    places = np.flatnonzero(kept)
+    lengths = np.diff(places.searchsorted(np.cumsum(buckets.value_lengths().to_numpy())), prepend=0)
+    return as_lists(buckets.flatten().take(places), lengths), as_lists(weights.flatten().take(places), lengths)

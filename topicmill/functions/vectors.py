@@ -4,7 +4,7 @@ A vector is two aligned array columns: ``buckets``, ascending, and their non-zer
 The zero vector is two empty arrays.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from topicmill.functions.batches import Vectors
+from topicmill.functions.batches import Vectors, windows
 from topicmill.functions.linalg import NOISE
 
 VECTOR = ("buckets", "weights")
@@ -47,6 +47,17 @@ class VectorSource(NamedTuple):
 
         return over_vectors(*self.columns)
 
+    def map_windows(self, function: Callable[[pa.ListArray, pa.ListArray], pa.Array], result_type: str) -> Column:
+        """Like ``map``, on many batches at a time, for a function that reads a model from files in every call."""
+        decode = self.decode
+
+        @F.arrow_udf(result_type)
+        def over_windows(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            decoded = (decode(*batch) if isinstance(batch, tuple) else decode(batch) for batch in batches)
+            return (function(*window) for window in windows(decoded))
+
+        return over_windows(*self.columns)
+
     def add_to(self, frame: DataFrame) -> DataFrame:
         """Put the vectors into the ``buckets`` and ``weights`` columns."""
         packed = self.map(lambda *lists: pa.StructArray.from_arrays(lists, VECTOR), VECTOR_FIELDS)

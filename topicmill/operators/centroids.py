@@ -1,14 +1,13 @@
 """Sets of centroids: loading them, assigning vectors to them and moving them."""
 
-from contextlib import AbstractContextManager
-
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.linalg import EUCLIDEAN, CentroidMatrix, check_metric
-from topicmill.functions.vectors import VECTOR, VectorSource, entries, is_close_to
-from topicmill.operators.distances import ASSIGNMENT, BlockedPlan, BroadcastPlan
+from topicmill.functions.vectors import VECTOR, VectorSource, entries, with_fields
+from topicmill.operators.blocks import block_length
+from topicmill.operators.distances import ASSIGNMENT, BlockedPlan, BroadcastPlan, distances_in_batch
 from topicmill.operators.features import TextFeatures
 from topicmill.operators.vectors import pack_entries, vector_means
 from topicmill.runtime import MAX_MODEL_CELLS, materialize, size_limit
@@ -21,22 +20,22 @@ class Centroids:
     """Centroids with ids of any sortable type. Ties between them go to the lowest id.
 
     While clusters times buckets in use stays within the broadcast limit they are held as ``matrix``.
-    Beyond it ``matrix`` is None, and they stay in a table from which one block is broadcast at a time.
+    Beyond it ``matrix`` is None, and they lie in files, whose blocks each task reads in turn.
     """
 
     def __init__(self, plan: BroadcastPlan | BlockedPlan):
         self.spark = plan.spark
         self.matrix = plan.matrix
-        self._plan = plan
+        self.plan = plan
 
     def __len__(self) -> int:
-        return self._plan.count
+        return self.plan.count
 
     @classmethod
     def from_matrix(cls, spark: SparkSession, matrix: CentroidMatrix) -> "Centroids":
         plan, limit = BroadcastPlan(spark, matrix), size_limit(spark, MAX_MODEL_CELLS)
         if matrix.weights.size > limit:
-            plan = BlockedPlan(plan.vectors(), len(matrix), max(limit // len(matrix.buckets), 1))
+            plan = plan.in_blocks(block_length(spark, len(matrix.buckets)))
         return cls(plan)
 
     @classmethod
@@ -49,7 +48,7 @@ class Centroids:
         if count and count * width > limit:
             width = stored.select(F.explode("buckets")).distinct().count()
             if count * width > limit:
-                return cls(BlockedPlan(stored, count, max(limit // width, 1)))
+                return cls(BlockedPlan.from_vectors(stored, count, block_length(spark, width)))
         return cls.from_matrix(spark, CentroidMatrix.from_vectors(stored.toArrow()))
 
     @classmethod
@@ -63,11 +62,11 @@ class Centroids:
 
     def ids(self) -> DataFrame:
         """One row of ``(cluster_id)`` per centroid."""
-        return self._plan.ids()
+        return self.plan.ids()
 
     def vectors(self) -> DataFrame:
         """One row of ``(cluster_id, buckets, weights)`` per centroid."""
-        return self._plan.vectors()
+        return self.plan.vectors()
 
     def entries(self) -> DataFrame:
         """One row of ``(cluster_id, bucket, weight)`` per non-zero weight."""
@@ -87,17 +86,15 @@ class Centroids:
         """
         check_metric(metric)
         if not self:
-            types = zip(ASSIGNMENT, [self._plan.id_type, "double", "double"])
+            types = zip(ASSIGNMENT, [self.plan.id_type, "double", "double"])
             return frame.withColumns({name: F.lit(None).cast(kind) for name, kind in types})
-        return self._plan.assign(frame, self._source(features), metric)
-
-    def assigned(self, vectors: DataFrame, metric: str = EUCLIDEAN) -> AbstractContextManager[DataFrame]:
-        """Like ``assign``, for use within a block. That spares the blocked plan from storing its result."""
-        return self._plan.assigned(vectors, VectorSource.stored(), metric)
+        return self.plan.assign(frame, self._source(features), metric)
 
     def with_distances(self, frame: DataFrame, features: TextFeatures | None = None) -> DataFrame:
         """Add ``distances``: ``(cluster_id, sq_dist)`` for every centroid, in id order."""
-        return self._plan.with_distances(frame, self._source(features))
+        blocks, pair = self.plan.for_tasks(), f"struct<cluster_id:{self.plan.id_type.simpleString()}, sq_dist:double>"
+        distances = self._source(features).map(lambda *vectors: distances_in_batch(*vectors, blocks()), f"array<{pair}>")
+        return with_fields(frame, F.struct(distances.alias("distances")), ("distances",))
 
     def moved_to_means(self, assigned: DataFrame) -> "Centroids":
         """Move each centroid to the mean of the vectors assigned to it; one without any stays put."""
@@ -105,11 +102,6 @@ class Centroids:
         idle = self.vectors().join(means, "cluster_id", "left_anti")
         return Centroids.from_vectors(means.unionByName(idle))
 
-    def lies_at(self, other: "Centroids") -> bool:
-        """Whether every centroid equals the other one of its id, up to rounding noise."""
-        pairs = self.vectors().join(other.vectors().toDF("cluster_id", "other_buckets", "other_weights"), "cluster_id")
-        return pairs.where(~is_close_to(F.col("other_buckets"), F.col("other_weights"))).isEmpty()
-
     def _source(self, features: TextFeatures | None) -> VectorSource:
         return features.source(self.spark) if features else VectorSource.stored()
 

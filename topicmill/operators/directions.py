@@ -2,22 +2,34 @@
 
 They are found by subspace iteration. Each step is a scan that multiplies a few trial directions by the
 vectors' Gram matrix without forming it. The vectors stay where they are, and only sums per bucket move.
-Directions are bounded by the feature space, and are broadcast in blocks within the broadcast limit.
+
+The directions lie in blocks by bucket range and never reach the driver. It sees only their products with
+one another, summed over the blocks, and answers with the small matrix that recombines them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from topicmill.functions.batches import as_lists
+from topicmill.functions.batches import as_lists, keep_entries, windows
 from topicmill.functions.linalg import NOISE, CentroidMatrix, SparseRows
 from topicmill.functions.text import DEFAULT_SEED
 from topicmill.functions.vectors import VECTOR, VectorSource
-from topicmill.operators.distances import BroadcastPlan
-from topicmill.runtime import MAX_MODEL_CELLS, materialize, size_limit
+from topicmill.operators.blocks import Blocks, block_length, make_blocks
+
+
+class NotConverged(RuntimeError):
+    """The directions did not reach the tolerance within the scans allowed."""
+
+
+class Directions(NamedTuple):
+    """``count`` directions. Each block holds all of them, over one range of the buckets."""
+
+    count: int
+    blocks: Iterable[CentroidMatrix]
 
 
 def main_directions(
@@ -27,69 +39,123 @@ def main_directions(
     tolerance: float = 0.02,
     max_scans: int = 100,
     seed: int = DEFAULT_SEED,
-) -> CentroidMatrix:
+) -> Directions:
     """``count`` orthonormal directions over the ascending ``buckets`` in use; those beyond the rank are zero.
 
     Iteration ends once each squared singular value is certain to lie within the share ``tolerance`` of
-    a true one. Cache the vectors: each step scans them.
+    a true one, and raises ``NotConverged`` if ``max_scans`` don't get there. Cache the vectors.
     """
-    directions = np.zeros((count, len(buckets)))
+    if not len(buckets):
+        return Directions(count, ())
+    spark = vectors.sparkSession
     # Spare directions make the wanted ones converge faster.
-    trial = np.random.default_rng(seed).normal(size=(min(2 * count + 8, len(buckets)), len(buckets)))
-    for _ in range(max_scans if len(buckets) else 0):
-        basis = np.linalg.qr(trial.T).Q.T
-        images = np.vstack([_times_gram(vectors, block) for block in _blocks(vectors.sparkSession, basis, buckets)])
-        values, rotation = np.linalg.eigh(basis @ images.T)
-        values, basis, images = values[::-1], rotation.T[::-1] @ basis, rotation.T[::-1] @ images
+    trial, gram = _random_directions(spark, min(2 * count + 8, len(buckets)), buckets, seed)
+    for _ in range(max_scans):
+        stacked, gram, projected = _with_images(vectors, trial, _orthonormalizer(gram))
+        trial.remove()
+        # A second pass removes what rounding left of the first one's errors.
+        polish = _orthonormalizer(gram)
+        values, rotation = np.linalg.eigh(polish @ projected @ polish.T)
+        values, best = values[::-1], rotation.T[::-1] @ polish
         rank = np.count_nonzero(values[:count] > NOISE * values[0])
-        directions[:rank], directions[rank:] = basis[:rank], 0
-        residuals = np.linalg.norm(images[:rank] - values[:rank, None] * basis[:rank], axis=1)
-        if (residuals <= tolerance * values[:rank]).all():
-            break
+
         # The shift centres the unwanted part of the spectrum on zero, so that it dies out sooner.
-        trial = images - values[-1] / 2 * basis
-    return CentroidMatrix(pa.array(range(count)), buckets, directions)
+        shifted, residuals = (np.hstack([-shift * best, best]) for shift in (values[-1] / 2, values[:, None]))
+        trial, gram = _recombined(spark, stacked, shifted, residuals[:rank])
+        gram, sq_residuals = gram[: len(best), : len(best)], gram.diagonal()[len(best) :]
+        if (sq_residuals <= np.square(tolerance * values[:rank])).all():
+            found, _ = _recombined(spark, stacked, np.pad(best[:rank], [(0, count - rank), (0, best.shape[1])]))
+            stacked.remove()
+            trial.remove()
+            return Directions(count, found)
+        stacked.remove()
+    trial.remove()
+    raise NotConverged(f"{max_scans} scans did not bring {count} directions within {tolerance:.2%}; allow more")
+
+
+def project(vectors: DataFrame, directions: Directions) -> DataFrame:
+    """Replace each vector by ``coords``, its projections on the directions, within the scan."""
+
+    def projections(buckets: pa.ListArray, weights: pa.ListArray) -> pa.ListArray:
+        coords = np.zeros((len(buckets), directions.count))
+        for block in directions.blocks:
+            coords += _part_in(block, buckets, weights).dots(block)
+        return as_lists(coords.ravel(), np.full(len(buckets), directions.count))
+
+    return vectors.withColumn("coords", VectorSource.stored().map_windows(projections, "array<double>")).drop(*VECTOR)
 
 
-def project(vectors: DataFrame, directions: CentroidMatrix) -> DataFrame:
-    """Replace each vector by ``coords``, its projections on the directions."""
+def _orthonormalizer(gram: np.ndarray) -> np.ndarray:
+    """The combinations that make directions orthonormal, given their products. Dependent ones drop out."""
+    lengths = np.sqrt(gram.diagonal())
+    scales = np.divide(1, lengths, out=np.zeros(len(gram)), where=lengths > 0)
+    values, rotation = np.linalg.eigh(gram * scales * scales[:, None])
+    return (rotation[:, values > NOISE] / np.sqrt(values[values > NOISE])).T * scales
 
-    def projections(buckets: pa.ListArray, weights: pa.ListArray, block: CentroidMatrix) -> pa.ListArray:
-        return as_lists(SparseRows(buckets, weights).dots(block).ravel(), np.full(len(buckets), len(block)))
 
-    spark, rows = vectors.sparkSession, vectors.withColumn("coords", F.array().cast("array<double>"))
-    for number, block in enumerate(_blocks(spark, directions.weights, directions.buckets)):
-        more = BroadcastPlan(spark, block).measure(VectorSource.stored(), "array<double>", projections)
-        rows = (materialize(rows) if number else rows).withColumn("coords", F.concat("coords", more))
-    return rows.drop(*VECTOR)
+def _block_of(buckets: np.ndarray, weights: np.ndarray) -> CentroidMatrix:
+    return CentroidMatrix(pa.array(np.arange(len(weights))), buckets, weights)
 
 
-def _blocks(spark: SparkSession, directions: np.ndarray, buckets: np.ndarray) -> Iterator[CentroidMatrix]:
-    step = max(size_limit(spark, MAX_MODEL_CELLS) // max(len(buckets), 1), 1)
-    for block in np.split(directions, range(step, len(directions), step)):
-        yield CentroidMatrix(pa.array(range(len(block))), buckets, np.ascontiguousarray(block))
+def _part_in(block: CentroidMatrix, buckets: pa.ListArray, weights: pa.ListArray) -> SparseRows:
+    """The vectors, cut down to the block's range of buckets."""
+    held = buckets.flatten().to_numpy()
+    return SparseRows(*keep_entries(buckets, weights, (held >= block.buckets[0]) & (held <= block.buckets[-1])))
 
 
-def _times_gram(vectors: DataFrame, block: CentroidMatrix) -> np.ndarray:
-    """For each direction, the sum of all vectors weighted by their projections on it."""
-    shared, names = vectors.sparkSession.sparkContext.broadcast(block.parts()), [f"d{n}" for n in range(len(block))]
+def _random_directions(spark: SparkSession, count: int, buckets: np.ndarray, seed: int) -> tuple[Blocks, np.ndarray]:
+    """Directions to start from, and their products."""
+
+    def draw(number: int, rows: pa.Table) -> tuple[CentroidMatrix, np.ndarray]:
+        own = rows["buckets"][0].values.to_numpy()
+        weights = np.random.default_rng([seed, number]).normal(size=(count, len(own)))
+        return _block_of(own, weights), weights @ weights.T
+
+    lengths = np.bincount(np.arange(len(buckets)) // block_length(spark, 2 * count))
+    ranges = pa.table({"block": np.arange(len(lengths), dtype=np.int32), "buckets": as_lists(buckets, lengths)})
+    blocks, products = make_blocks(spark, len(lengths), draw, spark.createDataFrame(ranges))
+    return blocks, sum(products).reshape(count, count)
+
+
+def _recombined(spark: SparkSession, blocks: Blocks, kept: np.ndarray, *measured: np.ndarray) -> tuple[Blocks, np.ndarray]:
+    """The ``kept`` combinations of some directions, and the products among these and the ``measured`` ones."""
+    factors = np.vstack([kept, *measured])
+
+    def combine(number: int, _: pa.Table) -> tuple[CentroidMatrix, np.ndarray]:
+        weights = factors @ (block := blocks[number]).weights
+        return _block_of(block.buckets, weights[: len(kept)]), weights @ weights.T
+
+    combined, products = make_blocks(spark, blocks.count, combine)
+    return combined, sum(products).reshape(len(factors), -1)
+
+
+def _with_images(vectors: DataFrame, trial: Blocks, factors: np.ndarray) -> tuple[Blocks, np.ndarray, np.ndarray]:
+    """Stack a basis, which ``factors`` combine from the trial directions, on top of its images.
+
+    A direction's image is the sum of all vectors, each weighted by its projection on it. Also returns the
+    products of the basis with itself and with the images.
+    """
+    names = [f"d{number}" for number in range(len(factors))]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrix = CentroidMatrix(*shared.value)
-        sums = np.zeros_like(matrix.weights)
-        for batch in batches:
-            rows = SparseRows(*batch.columns)
-            places = np.searchsorted(matrix.buckets, rows.buckets)
-            for total, factors in zip(sums, rows.dots(matrix).T):
-                total[places] += rows.combined(factors)
-        used = np.flatnonzero(sums.any(0))
-        yield pa.record_batch([used, *sums.take(used, 1)], ["place", *names])
-
-    try:
-        partial = vectors.select(*VECTOR).mapInArrow(add_up, "place bigint" + "".join(f", {n} double" for n in names))
-        places, *totals = partial.groupBy("place").sum(*names).toArrow().columns
-    finally:
-        shared.destroy()
-    images = np.zeros_like(block.weights)
-    images[:, places.to_numpy()] = [total.to_numpy() for total in totals]
-    return images
+        for window in windows(batch.columns for batch in batches):
+            parts, dots = [], 0
+            for block in trial:
+                parts.append(_part_in(block, *window))
+                dots = dots + parts[-1].dots(block)
+            coords = factors @ dots.T
+            for number, part in enumerate(parts):
+                sums = (part.combined(amounts).astype(float, copy=False) for amounts in coords)
+                columns = [np.full(len(part.buckets), number, np.int32), part.buckets, *sums]
+                yield pa.record_batch(columns, ["block", "bucket", *names])
+
+    def stack(number: int, sums: pa.Table) -> tuple[CentroidMatrix, np.ndarray]:
+        basis = factors @ (block := trial[number]).weights
+        stacked, places = np.vstack([basis, np.zeros_like(basis)]), block.buckets.searchsorted(sums["bucket"].to_numpy())
+        stacked[len(basis) :, places] = [sums[name].to_numpy() for name in names]
+        return _block_of(block.buckets, stacked), basis @ stacked.T
+
+    schema = "block int, bucket int" + "".join(f", {name} double" for name in names)
+    sums = vectors.select(*VECTOR).mapInArrow(add_up, schema).groupBy("block", "bucket").sum(*names)
+    blocks, products = make_blocks(vectors.sparkSession, trial.count, stack, sums.toDF("block", "bucket", *names))
+    return blocks, *np.hsplit(sum(products).reshape(len(names), -1), 2)

@@ -1,31 +1,28 @@
 """Two plans for measuring vectors against centroids.
 
-Both score vectors where they lie. The broadcast plan sends all centroids at once. The blocked plan is
-for models too large for that, and sends one bounded block at a time. ``Centroids`` picks the plan.
+Both score vectors where they lie, in one scan. The broadcast plan sends all centroids to every task. The
+blocked plan is for models too large for that: tasks read its blocks in turn. ``Centroids`` picks the plan.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import DataType
 
 from topicmill.functions.batches import as_lists
-from topicmill.functions.linalg import COSINE, NOISE, CentroidMatrix, chunks
-from topicmill.functions.vectors import VectorSource, with_fields
+from topicmill.functions.linalg import COSINE, NOISE, CentroidMatrix, Nearest, chunks
+from topicmill.functions.vectors import VECTOR_FIELDS, VectorSource, with_fields
+from topicmill.operators.blocks import Blocks, block_numbers, make_blocks, save_blocks
 from topicmill.operators.relational import number_rows
-from topicmill.runtime import materialize, persisted
 
 ASSIGNMENT = ("cluster_id", "sq_dist", "cosine")
 
-# Lineage is cut after this many blocks, as Spark plans a long chain of caches very slowly.
-_BLOCKS_PER_CHECKPOINT = 4
-
 
 def nearest_in_batch(buckets: pa.Array, weights: pa.Array, matrix: CentroidMatrix, metric: str) -> pa.StructArray:
     """``(cluster_id, sq_dist, cosine)`` of each vector's best centroid."""
@@ -34,22 +31,40 @@ def nearest_in_batch(buckets: pa.Array, weights: pa.Array, matrix: CentroidMatri
     return pa.StructArray.from_arrays([matrix.ids.take(position), sq_dist, cosine], ASSIGNMENT)
 
 
-def distances_in_batch(buckets: pa.Array, weights: pa.Array, matrix: CentroidMatrix) -> pa.ListArray:
+def nearest_in_blocks(
+    buckets: pa.Array, weights: pa.Array, blocks: Iterable[CentroidMatrix], metric: str
+) -> tuple[pa.Array, Nearest]:
+    """The ids of all centroids, and each vector's best one among them. Only one block is held at a time."""
+    ids, pieces, best, passed = [], [], None, 0
+    for block in blocks:
+        pieces = pieces or list(chunks(buckets, weights, len(block)))
+        position, sq_dist, cosine = map(np.concatenate, zip(*(rows.nearest(block, metric) for rows in pieces)))
+        found = Nearest(position + passed, sq_dist, cosine)
+        best, passed = best or found, passed + len(block)
+        wins = cosine > best.cosine + NOISE if metric == COSINE else sq_dist * (1 + NOISE) < best.sq_dist
+        best = Nearest(*(np.where(wins, new, old) for new, old in zip(found, best)))
+        # A view of the ids would keep their whole block in memory.
+        ids.append(pa.concat_arrays([block.ids]))
+    return pa.concat_arrays(ids), best
+
+
+def distances_in_batch(buckets: pa.Array, weights: pa.Array, blocks: Iterable[CentroidMatrix]) -> pa.ListArray:
     """For each vector, the list of ``(cluster_id, sq_dist)`` over all centroids."""
-    sq_dist = np.concatenate([rows.sq_distances(matrix).ravel() for rows in chunks(buckets, weights, len(matrix))])
-    ids = matrix.ids.take(np.tile(np.arange(len(matrix), dtype=np.int32), len(buckets)))
-    pairs = pa.StructArray.from_arrays([ids, pa.array(sq_dist)], ["cluster_id", "sq_dist"])
-    return as_lists(pairs, np.full(len(buckets), len(matrix)))
+    ids, pieces, columns = [], [], []
+    for block in blocks:
+        pieces = pieces or list(chunks(buckets, weights, len(block)))
+        columns.append(np.vstack([rows.sq_distances(block) for rows in pieces]))
+        ids.append(pa.concat_arrays([block.ids]))
+    ids = pa.concat_arrays(ids)
+    repeated = ids.take(np.tile(np.arange(len(ids), dtype=np.int32), len(buckets)))
+    pairs = pa.StructArray.from_arrays([repeated, pa.array(np.hstack(columns).ravel())], ["cluster_id", "sq_dist"])
+    return as_lists(pairs, np.full(len(buckets), len(ids)))
 
 
 def _nearest_type(id_type: DataType) -> str:
     return f"struct<cluster_id:{id_type.simpleString()}, sq_dist:double, cosine:double>"
 
 
-def _distances_type(id_type: DataType) -> str:
-    return f"array<struct<cluster_id:{id_type.simpleString()}, sq_dist:double>>"
-
-
 class BroadcastPlan:
     """Sends the centroids to every task. It needs no shuffle and works on streams too."""
 
@@ -66,75 +81,78 @@ class BroadcastPlan:
         return self.spark.createDataFrame(self.matrix.to_vectors())
 
     def assign(self, frame: DataFrame, source: VectorSource, metric: str) -> DataFrame:
-        nearest = self.measure(source, _nearest_type(self.id_type), nearest_in_batch, metric)
+        blocks, result_type = self.for_tasks(), _nearest_type(self.id_type)
+        nearest = source.map(lambda *vectors: nearest_in_batch(*vectors, *blocks(), metric), result_type)
         return with_fields(frame, nearest, ASSIGNMENT)
 
-    @contextmanager
-    def assigned(self, frame: DataFrame, source: VectorSource, metric: str) -> Iterator[DataFrame]:
-        yield self.assign(frame, source, metric)
-
-    def with_distances(self, frame: DataFrame, source: VectorSource) -> DataFrame:
-        distances = self.measure(source, _distances_type(self.id_type), distances_in_batch)
-        return with_fields(frame, F.struct(distances.alias("distances")), ("distances",))
-
-    def measure(self, source: VectorSource, result_type: str, measure: Callable, *options) -> Column:
+    def for_tasks(self) -> Callable[[], Iterable[CentroidMatrix]]:
         shared = self.spark.sparkContext.broadcast(self.matrix.parts())
-        return source.map(lambda *vectors: measure(*vectors, CentroidMatrix(*shared.value), *options), result_type)
+        return lambda: [CentroidMatrix(*shared.value)]
+
+    def in_blocks(self, clusters: int) -> "BlockedPlan":
+        vectors = self.matrix.to_vectors()
+        parts = (CentroidMatrix.from_vectors(vectors.slice(first, clusters)) for first in range(0, self.count, clusters))
+        return BlockedPlan(self.spark, save_blocks(self.spark, parts), self.count, clusters, self.id_type)
 
 
+@dataclass(frozen=True)
 class BlockedPlan:
-    """Keeps the centroids in a table. Each pass broadcasts one block, and rows carry the results so far."""
+    """Keeps the centroids in files, ``clusters_per_block`` to each in id order. It needs no shuffle either."""
+
+    spark: SparkSession
+    blocks: Blocks
+    count: int
+    clusters_per_block: int
+    id_type: DataType
 
     matrix = None
 
-    def __init__(self, vectors: DataFrame, count: int, clusters_per_block: int):
-        self.spark = vectors.sparkSession
-        self.count = count
-        self.id_type = vectors.schema["cluster_id"].dataType
-        block = F.floor((F.col("block") - 1) / clusters_per_block).cast("int")
-        self._blocked = number_rows(vectors, ["cluster_id"], "block").withColumn("block", block)
-        self._blocks = math.ceil(count / clusters_per_block)
+    @classmethod
+    def from_vectors(cls, vectors: DataFrame, count: int, clusters: int) -> "BlockedPlan":
+        spark, block = vectors.sparkSession, F.expr(f"int((block - 1) DIV {clusters})")
+        rows = number_rows(vectors, ["cluster_id"], "block").withColumn("block", block)
+        blocks, _ = make_blocks(
+            spark, math.ceil(count / clusters), lambda _, own: (CentroidMatrix.from_vectors(own), np.empty(0)), rows
+        )
+        return cls(spark, blocks, count, clusters, vectors.schema["cluster_id"].dataType)
 
     def ids(self) -> DataFrame:
-        return self._blocked.select("cluster_id")
+        return self._read(lambda block: pa.table({"cluster_id": block.ids}))
 
     def vectors(self) -> DataFrame:
-        return self._blocked.drop("block")
+        return self._read(lambda block: block.to_vectors(), VECTOR_FIELDS)
 
     def assign(self, frame: DataFrame, source: VectorSource, metric: str) -> DataFrame:
-        with self.assigned(frame, source, metric) as assigned:
-            return materialize(assigned)
-
-    @contextmanager
-    def assigned(self, frame: DataFrame, source: VectorSource, metric: str) -> Iterator[DataFrame]:
-        if metric == COSINE:
-            floor = F.array_max("_blocks.cosine") - NOISE
-            tied = F.filter("_blocks", lambda best: best["cosine"] >= floor)
-        else:
-            ceiling = F.array_min("_blocks.sq_dist") * (1 + NOISE)
-            tied = F.filter("_blocks", lambda best: best["sq_dist"] <= ceiling)
-        with self._measured(frame, source, _nearest_type(self.id_type), nearest_in_batch, metric) as scored:
-            yield with_fields(scored, F.array_min(tied), ASSIGNMENT).drop("_blocks")
-
-    def with_distances(self, frame: DataFrame, source: VectorSource) -> DataFrame:
-        with self._measured(frame, source, _distances_type(self.id_type), distances_in_batch) as scored:
-            return materialize(scored.withColumn("distances", F.flatten("_blocks")).drop("_blocks"))
-
-    @contextmanager
-    def _measured(
-        self, frame: DataFrame, source: VectorSource, result_type: str, measure: Callable, *options
-    ) -> Iterator[DataFrame]:
-        """Add ``_blocks``, the result of ``measure`` for each block. All passes but the last are run and cached."""
-        rows, held = frame.withColumn("_blocks", F.array().cast(f"array<{result_type}>")), ExitStack()
-        with held:
-            for block in range(self._blocks):
-                if block:
-                    with held.pop_all():
-                        if block % _BLOCKS_PER_CHECKPOINT:
-                            held.enter_context(persisted(rows)).count()
-                        else:
-                            rows = materialize(rows)
-                matrix = CentroidMatrix.from_vectors(self._blocked.where(F.col("block") == block).toArrow())
-                result = BroadcastPlan(self.spark, matrix).measure(source, result_type, measure, *options)
-                rows = rows.withColumn("_blocks", F.concat("_blocks", F.array(result)))
-            yield rows
+        blocks = self.blocks
+
+        def nearest(buckets: pa.Array, weights: pa.Array) -> pa.StructArray:
+            ids, best = nearest_in_blocks(buckets, weights, blocks, metric)
+            return pa.StructArray.from_arrays([ids.take(best.position), best.sq_dist, best.cosine], ASSIGNMENT)
+
+        return with_fields(frame, source.map_windows(nearest, _nearest_type(self.id_type)), ASSIGNMENT)
+
+    def for_tasks(self) -> Callable[[], Iterable[CentroidMatrix]]:
+        blocks = self.blocks
+        return lambda: blocks
+
+    def in_blocks(self, clusters: int) -> "BlockedPlan":
+        old, held = self.blocks, self.clusters_per_block
+
+        def cut(number: int, _: pa.Table) -> tuple[CentroidMatrix, np.ndarray]:
+            first, skipped = divmod(number * clusters, held)
+            sources = range(first, min(first + math.ceil((skipped + clusters) / held), old.count))
+            vectors = pa.concat_tables(old[source].to_vectors() for source in sources)
+            return CentroidMatrix.from_vectors(vectors.slice(skipped, clusters)), np.empty(0)
+
+        blocks, _ = make_blocks(self.spark, math.ceil(self.count / clusters), cut)
+        return replace(self, blocks=blocks, clusters_per_block=clusters)
+
+    def _read(self, rows_of: Callable[[CentroidMatrix], pa.Table], *fields: str) -> DataFrame:
+        blocks = self.blocks
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number in (number for batch in batches for number in batch["block"].to_pylist()):
+                yield from rows_of(blocks[number]).to_batches()
+
+        schema = ", ".join([f"cluster_id {self.id_type.simpleString()}", *fields])
+        return block_numbers(self.spark, blocks.count).mapInArrow(read, schema)

@@ -1,21 +1,19 @@
 """Lloyd's k-means on a table of vectors, with one scan per iteration."""
 
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from topicmill.functions.linalg import EUCLIDEAN, NOISE, CentroidMatrix, check_metric
-from topicmill.functions.vectors import VECTOR
+from topicmill.operators.blocks import block_length
 from topicmill.operators.centroids import Centroids
 from topicmill.operators.relational import small_table
-from topicmill.operators.report import NEGLIGIBLE_ERROR, cluster_totals
-from topicmill.operators.scans import STATISTICS, Scanner, Totals
+from topicmill.operators.report import NEGLIGIBLE_ERROR
+from topicmill.operators.scans import STATISTICS, Scanner, Totals, scan_blocks
 from topicmill.operators.vectors import buckets_in_use
-from topicmill.runtime import MAX_MODEL_CELLS, persisted, size_limit
+from topicmill.runtime import MAX_MODEL_CELLS, size_limit
 
 
 @dataclass(frozen=True)
@@ -70,7 +68,7 @@ class Lloyd:
     iterations: int = 20
     metric: str = EUCLIDEAN
     count_moves: bool = False
-    after_move: Callable[[int, Centroids], None] = lambda iteration, centroids: None
+    after_move: Callable[[int, Centroids], None] | None = None
 
     def __post_init__(self):
         check_metric(self.metric)
@@ -102,7 +100,8 @@ class Lloyd:
             team, waiting = waiting[:team_size], waiting[team_size:]
             matrices = [starts[index].matrix.widened(buckets) for index in team]
             results.update(zip(team, self._fit_with_broadcasts(vectors, matrices)))
-        return [results.get(index) or self._fit_with_tables(vectors, start) for index, start in enumerate(starts)]
+        width = limit if buckets is None else len(buckets)
+        return [results.get(index) or self._fit_in_blocks(vectors, start, width) for index, start in enumerate(starts)]
 
     @property
     def _generations(self) -> int:
@@ -118,30 +117,35 @@ class Lloyd:
                 run.is_done |= len(run.history) > self.iterations
                 if not run.is_done:
                     run.newest_first = [means, *run.newest_first][: self._generations]
-                    self.after_move(len(run.history), Centroids.from_matrix(spark, means))
+                    if self.after_move:
+                        self.after_move(len(run.history), Centroids.from_matrix(spark, means))
         return [Clustering(Centroids.from_matrix(spark, run.newest_first[0]), run.history) for run in runs]
 
-    def _fit_with_tables(self, vectors: DataFrame, centroids: Centroids) -> Clustering:
-        """The same loop for a model beyond the broadcast limit. The vectors stay put; only their sums move."""
-        history, previous = [], None
+    def _fit_in_blocks(self, vectors: DataFrame, start: Centroids, width: int) -> Clustering:
+        """The same loop for a model beyond the broadcast limit, whose centroids may come to hold ``width`` buckets.
+
+        The files of earlier centroids are removed along the way, unless ``after_move`` has been given them.
+        """
+        clusters = block_length(vectors.sparkSession, width)
+        if not start.matrix:
+            clusters = min(clusters, start.plan.clusters_per_block)
+        history, newest_first = [], [start.plan.in_blocks(clusters)]
         while True:
-            with ExitStack() as held:
-                rows, counting = vectors.select(*VECTOR), self.count_moves and previous is not None
-                if counting:
-                    rows = held.enter_context(previous.assigned(rows, self.metric))
-                    rows = rows.select(*VECTOR, F.col("cluster_id").alias("previous_id"))
-                    held.enter_context(persisted(rows)).count()
-                rows = held.enter_context(persisted(held.enter_context(centroids.assigned(rows, self.metric))))
-                _, sizes, errors = map(list, zip(*sorted(cluster_totals(rows, centroids.ids()).collect())))
-                moved = rows.where("cluster_id != previous_id").count() if counting else None
-                history.append(Assignment(sizes, errors, moved))
-                if moved == 0 or len(history) > self.iterations:
-                    return Clustering(centroids, history)
-                means = centroids.moved_to_means(rows)
-            if previous is not None and not counting and sizes == history[-2].sizes and means.lies_at(centroids):
-                return Clustering(centroids, history)
-            centroids, previous = means, centroids
-            self.after_move(len(history), centroids)
+            totals = scan_blocks(vectors, newest_first, self.metric)
+            sizes, moved = totals.sizes.astype(int).tolist(), int(totals.newcomers.sum()) if newest_first[1:] else None
+            is_unchanged = bool(history) and sizes == history[-1].sizes and not totals.elsewhere.any()
+            history.append(Assignment(sizes, totals.errors.tolist(), moved))
+            is_done = len(history) > self.iterations or (is_unchanged if moved is None else moved == 0)
+
+            needed = newest_first[:1] if is_done else [totals.means, *newest_first][: self._generations]
+            for plan in [totals.means] if self.after_move else [totals.means, *newest_first]:
+                if plan not in needed:
+                    plan.blocks.remove()
+            newest_first = needed
+            if is_done:
+                return Clustering(Centroids(needed[0]), history)
+            if self.after_move:
+                self.after_move(len(history), Centroids(needed[0]))
 
 
 @dataclass

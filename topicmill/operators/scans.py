@@ -1,20 +1,28 @@
-"""One scan that assigns all vectors to broadcast centroids and adds them up by cluster.
+"""One scan that assigns all vectors to centroids and adds them up by cluster.
 
 Each task keeps one table of totals, with a row per cluster and a column per bucket, and emits its
 non-zero cells. Spark merges the tasks' cells, so the vectors are never shuffled and a dominant
 cluster is no hot key. Several sets of centroids can share the scan, each with its own rows.
+
+Centroids beyond the broadcast limit take one scan as well. Their merged cells go to one task per block,
+which writes that block's means.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructType
 
-from topicmill.functions.linalg import CentroidMatrix, chunks
+from topicmill.functions.batches import windows
+from topicmill.functions.linalg import NOISE, CentroidMatrix, chunks
 from topicmill.functions.vectors import VECTOR
+from topicmill.operators.blocks import Blocks, make_blocks
+from topicmill.operators.distances import BlockedPlan, nearest_in_blocks
 from topicmill.runtime import MAX_MODEL_CELLS, size_limit
 
 # After its bucket sums, a cluster's row holds its size, its error and its number of newcomers.
@@ -82,3 +90,53 @@ def _empty_table(matrices: list[CentroidMatrix]) -> tuple[np.ndarray, list[np.nd
     ends = np.cumsum([len(matrix) for matrix in matrices])
     table = np.zeros((ends[-1], len(matrices[0].buckets) + STATISTICS))
     return table, np.split(table, ends[:-1])
+
+
+class BlockedTotals(NamedTuple):
+    """What a scan finds for centroids in blocks: their ``means``, and by cluster whether these lie ``elsewhere``."""
+
+    means: BlockedPlan
+    sizes: np.ndarray
+    errors: np.ndarray
+    newcomers: np.ndarray
+    elsewhere: np.ndarray
+
+
+def scan_blocks(vectors: DataFrame, model: Sequence[BlockedPlan], metric: str) -> BlockedTotals:
+    """Like ``Scanner.scan`` for one model beyond the broadcast limit. The driver gets four numbers per cluster."""
+    current, generations = model[0], [plan.blocks for plan in model]
+    clusters = current.clusters_per_block
+
+    def move(number: int, cells: pa.Table) -> tuple[CentroidMatrix, np.ndarray]:
+        old = generations[0][number]
+        positions, buckets, totals = (cells[name].to_numpy() for name in ("position", "bucket", "total"))
+        used = np.unique(np.concatenate([np.arange(-STATISTICS, 0, dtype=np.int32), old.buckets, buckets]))
+        table = np.zeros((len(old), len(used)))
+        table[positions - number * clusters, used.searchsorted(buckets)] = totals
+        old = old.widened(used[STATISTICS:])
+        means = old.moved(table[:, STATISTICS:], table[:, 0])
+        elsewhere = ~np.isclose(means.weights, old.weights, rtol=NOISE, atol=0).all(1)
+        return means, np.column_stack([table[:, :STATISTICS], elsewhere])
+
+    partial = vectors.select(*VECTOR).mapInArrow(
+        lambda batches: _add_up_sparsely(batches, generations, metric), "position bigint, bucket int, total double"
+    )
+    merged = partial.groupBy("position", "bucket").agg(F.sum("total").alias("total"))
+    merged = merged.withColumn("block", F.expr(f"int(position DIV {clusters})"))
+    blocks, statistics = make_blocks(current.spark, current.blocks.count, move, merged)
+    return BlockedTotals(replace(current, blocks=blocks), *np.concatenate(statistics).reshape(current.count, -1).T)
+
+
+def _add_up_sparsely(batches: Iterator[pa.RecordBatch], model: list[Blocks], metric: str) -> Iterator[pa.RecordBatch]:
+    """Totals by the ``position`` of the cluster and by bucket. The statistics take the buckets below zero."""
+    names = ["position", "bucket", "total"]
+    for buckets, weights in windows(batch.columns for batch in batches):
+        found = [nearest_in_blocks(buckets, weights, blocks, metric)[1] for blocks in model]
+        position = found[0].position
+        cells = [(np.repeat(position, buckets.value_lengths().to_numpy()), buckets.flatten(), weights.flatten())]
+        statistics = np.ones(len(position)), found[0].sq_dist, (position != found[-1].position).astype(float)
+        for bucket, amounts in enumerate(statistics, -STATISTICS):
+            cells.append((position, np.full(len(position), bucket, np.int32), amounts))
+        table = pa.concat_tables(pa.table(list(columns), names) for columns in cells)
+        sums = table.group_by(names[:2], use_threads=False).aggregate([("total", "sum")])
+        yield from sums.select([*names[:2], "total_sum"]).rename_columns(names).to_batches()
