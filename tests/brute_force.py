@@ -1,6 +1,7 @@
 """The library's definitions in plain Python and dense NumPy, to check the Spark jobs against."""
 
 import hashlib
+import itertools
 import math
 import re
 import struct
@@ -195,3 +196,26 @@ def daily_kmeans(changes, start_rows):
         masses = masses / 2 + membership.sum(axis=1)
         centroids = totals / masses[:, None]
     return [(*entry, masses[ids.index(entry[0])]) for entry in corpus.entries(ids, centroids)]
+
+
+def coherence(terms, texts):
+    held, scores = [set(tokens(text)) for text in texts], []
+    for pair in itertools.combinations(set(terms), 2):
+        x, y, both = (sum(set(wanted) <= line for line in held) / len(held) for wanted in (pair[:1], pair[1:], pair))
+        scores.append({0: -1.0, 1: 0.0}[both] if both in (0, 1) else math.log(both / (x * y)) / -math.log(both))
+    return sum(scores) / len(scores) if scores else None
+
+
+def mean_log_probability(counts, probabilities):
+    """Over all token occurrences, given each line's probability of each bucket."""
+    held = counts > 0
+    return counts[held] @ np.log(np.broadcast_to(probabilities, counts.shape)[held]) / counts.sum()
+
+
+def best_shares(counts, topics, steps=2000):
+    """The shares that suit one line best."""
+    shares, held = np.full(len(topics), 1 / len(topics)), counts > 0
+    weights, topics = counts[held] / max(counts.sum(), 1), topics[:, held]
+    for _ in range(steps * held.any()):
+        shares *= topics @ (weights / (shares @ topics))
+    return shares

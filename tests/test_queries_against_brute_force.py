@@ -214,6 +214,49 @@ def test_latent_map(spark, data_dir, tables):
     assert_same_rows(found.values(), expected)
 
 
+def test_topic_coherence(spark, data_dir, tables):
+    expected = []
+    for mode, step in (("W", tables.by_counts[-1]), ("T", tables.by_tfidf[-1])):
+        lists = [tables.corpus.top_terms(centroid) for centroid in step.centroids]
+        scores = [brute.coherence(terms, tables.corpus.texts) for terms in lists]
+        known = [(score, size) for score, size in zip(scores, step.sizes) if score is not None]
+        mean = sum(score * size for score, size in known) / sum(size for _, size in known)
+        for number, terms in enumerate(lists):
+            shared = sum(any(term in other for other in lists if other is not terms) for term in terms)
+            expected.append((mode, number + 1, step.sizes[number], terms, scores[number], shared, mean))
+    assert_same_rows(lloyd.topic_coherence(spark, data_dir), expected)
+
+
+def test_topic_mixtures(spark, data_dir, tables, tmp_path):
+    result = models.fit_topic_mixtures(spark, data_dir, str(tmp_path))
+    assert result.schema.simpleString() == "struct<kind:string,id:bigint,n_tokens:bigint,weights:array<double>>"
+    rows, used = {(row.kind, row.id): row for row in result.collect()}, tables.corpus.counts.any(0)
+    counts, buckets = tables.corpus.counts[:, used], np.array(tables.corpus.buckets)[used]
+    lines, columns = [rows.pop(("line", line)) for line in tables.line_ids], [rows.pop(("bucket", b)) for b in buckets]
+    assert not rows and [row.n_tokens for row in lines + columns] == [*counts.sum(1), *counts.sum(0)]
+    shares, topics = np.array([row.weights for row in lines]), np.array([row.weights for row in columns]).T
+    assert np.allclose(shares.sum(1), 1) and np.allclose(topics.sum(1), 1) and min(shares.min(), topics.min()) >= 0
+    assert (shares[~counts.any(1)] == 1 / 8).all()
+    assert len(brute.different(np.hstack([counts, shares]))) == len(brute.different(counts))
+    fit = brute.mean_log_probability(counts, shares @ topics)
+    better = np.array([brute.best_shares(line, topics, 300) for line in counts])
+    assert brute.mean_log_probability(counts, better @ topics) < fit + 0.001
+
+    lengths = np.linalg.norm(tables.corpus.tfidf, axis=1)
+    points, labels = tables.corpus.tfidf[lengths > 0] / lengths[lengths > 0, None], np.full(len(counts), 5)
+    start = brute.different(points, np.array(tables.corpus.draws())[lengths > 0])[:5]
+    labels[lengths > 0] = brute.lloyd(points, start, cosine=True)[-1].labels
+    sums = (labels == np.arange(6)[:, None]) @ counts
+    by_cluster = brute.mean_log_probability(counts, (sums / np.maximum(sums.sum(1, keepdims=True), 1))[labels])
+    assert fit > by_cluster > brute.mean_log_probability(counts, counts.sum(0) / counts.sum())
+
+    report = json.loads((tmp_path / "report.json").read_text())["topics"]
+    assert [topic["id"] for topic in report] == list(range(1, 9))
+    for topic, own in zip(report, topics):
+        named = own[buckets.searchsorted([brute.bucket_of(term) for term in topic["terms"]])]
+        assert topic["probabilities"] == pytest.approx(named) and named == pytest.approx(np.sort(own)[:-11:-1])
+
+
 def test_merging_topics(spark, data_dir, tables):
     points = brute.different(tables.corpus.tfidf, tables.corpus.draws())
     labels = brute.lloyd(points, points[:32])[-1].labels + 1

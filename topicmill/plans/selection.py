@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from topicmill.functions.text import draw_key
 from topicmill.operators.agreement import with_adjusted_rand
 from topicmill.operators.centroids import Centroids
+from topicmill.operators.coherence import with_coherence, with_shared_terms
 from topicmill.operators.lloyd import Lloyd
 from topicmill.operators.relational import small_table
-from topicmill.operators.report import zero_if_negligible
+from topicmill.operators.report import flatten_report, zero_if_negligible
 from topicmill.operators.seeding import TooFewVectors, draw_centroids, draw_up_to
 from topicmill.operators.vectors import distinct_vectors
 from topicmill.plans.clustering import Corpus, Mode, Run
@@ -65,6 +66,21 @@ def compare_weightings(lines: DataFrame, k: int, iterations: int) -> DataFrame:
     return with_adjusted_rand(table, *names.values(), "n_lines")
 
 
+def compare_coherence(lines: DataFrame, runs: Sequence[Run]) -> DataFrame:
+    """Judge the topics of runs in different modes, whose errors can't be compared, by how their terms occur together.
+
+    Returns ``(run_mode, cluster_id, size, terms, coherence, shared_terms, mode_coherence)``. The last is
+    the mean of the mode's coherences, weighted by size.
+    """
+    with Corpus(lines) as corpus:
+        reports = {run.mode.value: flatten_report(corpus.report(run)).collect() for run in runs}
+    rows = [(mode, row.id, row["size"], row.terms) for mode, report in reports.items() for row in report]
+    topics = small_table(lines.sparkSession, rows, "run_mode string, cluster_id bigint, size bigint, terms array<string>")
+    weighted = ("coherence * size", "nvl2(coherence, size, 0)")
+    mean = F.try_divide(*(F.sum(F.expr(amount)).over(Window.partitionBy("run_mode")) for amount in weighted))
+    return with_shared_terms(with_coherence(topics, lines), "run_mode").withColumn("mode_coherence", mean)
+
+
 def split_largest(lines: DataFrame, run: Run) -> DataFrame:
     """Cluster the lines, then cluster those of the fullest cluster again as a corpus of their own.
 

@@ -148,3 +148,8 @@ def latent_topic_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_topics_bottom_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """A labelled tree that joins 32 fine topics step by step, with the total error after every step."""
     return topic_structure.merge_topics(corpus_lines(spark, data_dir), FINE_TOPICS, ITERATIONS)
+
+
+def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the ten terms of each word-count and TF-IDF topic occur together, and so which mode does better."""
+    return selection.compare_coherence(corpus_lines(spark, data_dir), [COUNTS_RUN, TFIDF_RUN])
