@@ -5,7 +5,6 @@ import pickle
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager, suppress
-from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -20,6 +19,8 @@ from topicmill.sources.filesystem import FileSystem
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A property of the calling thread, so that jobs which share a session keep their steps apart.
+_STEPS_FOLDER = "topicmill.stepsFolder"
 
 # A join key is spread over one task for every so many rows, or for every such share of all rows if that is more.
 ROWS_PER_SALT = 50_000
@@ -28,8 +29,6 @@ SHARE_PER_SALT = 1e-6
 # About what a row costs in a broadcast hash table, besides its values.
 _HASHED_ROW_BYTES = 64
 
-_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
-
 
 class _ByValue:
     """Unpickles as the object it wraps, together with that object's code."""
@@ -142,17 +141,18 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 def own_steps(spark: SparkSession) -> Iterator[None]:
     """Remove the steps that are stored in a block when it ends. What outlives it must be stored elsewhere."""
     remove = FileSystem(spark).make_folder(folder := new_folder(spark, "steps"))
-    outer = _steps_folder.set(folder)
+    outer = spark.sparkContext.getLocalProperty(_STEPS_FOLDER)
+    spark.sparkContext.setLocalProperty(_STEPS_FOLDER, folder)
     try:
         yield
     finally:
-        _steps_folder.reset(outer)
+        spark.sparkContext.setLocalProperty(_STEPS_FOLDER, outer)
         remove()
 
 
 def step_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, which the innermost ``own_steps`` block removes."""
-    parent = _steps_folder.get()
+    parent = spark.sparkContext.getLocalProperty(_STEPS_FOLDER)
     return f"{parent}/{label}-{uuid.uuid4().hex}" if parent else new_folder(spark, label)
 
 
