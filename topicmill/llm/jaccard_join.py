@@ -92,8 +92,8 @@ def _link_counts(tile: _Tile) -> Iterator[tuple[int, int]]:
     return zip(nodes.tolist(), counts.tolist())
 
 
-def _bodies(texts: DataFrame) -> DataFrame:
-    return texts.selectExpr("node", "string(first.text) AS text")
+def _bodies(texts: DataFrame, *others: str) -> DataFrame:
+    return texts.selectExpr("node", "string(first.text) AS text", *others)
 
 
 def _to_rows(docs: DataFrame, texts: DataFrame, results: DataFrame) -> DataFrame:
@@ -110,7 +110,8 @@ class JaccardJoin:
 
     Words are runs between ASCII white space, with A-Z lower-cased. A text of fewer words is one shingle;
     one without words, or null, has none and links to nothing. Shingles are compared by 64-bit hashes.
-    Each side of a tile holds about ``tile_shingles`` shingles, which changes no result.
+    Each side of a tile holds about ``tile_shingles`` shingles, which changes no result. A very long text
+    is compared whole, and needs memory in proportion in each task that meets it.
     """
 
     width: int = 5
@@ -160,7 +161,7 @@ class JaccardJoin:
     def _classes(self, texts: DataFrame) -> DataFrame:
         """Per node: its ``key``, ``n_shingles``, ``component_id`` and the node that is its class's ``keeper``."""
         bodies = _bodies(texts)
-        sets = shared_prefixes(bodies, texts.agg(F.sum("bytes")).first()[0] or 0, self.width, self.threshold)
+        sets = shared_prefixes(_bodies(texts, "bytes"), self.width, self.threshold)
         sets = store(sets.withColumn("group", F.when(F.size("prefix") > 0, F.xxhash64("size", "prefix"))), "prefixes")
         members = sets.where("group IS NOT NULL")
         index = store(self._index(members), "index")

@@ -10,19 +10,16 @@ from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.batches import as_lists
-from topicmill.llm.arrays import bounds_of, bytes_of, eight_bytes, mix, ranges, runs, split_words
-from topicmill.llm.execution import map_batches, map_groups, shuffle_partitions, text_slices
+from topicmill.llm.arrays import bounds_of, bytes_of, eight_bytes, mix, ranges, split_words
+from topicmill.llm.execution import shuffle_partitions, text_slices
+from topicmill.llm.sieve import Pairs, Sieve
 
 # Shingles are counted in buckets that each take those of about this many bytes of text.
-_TEXT_BYTES_PER_BUCKET = 6 << 20
-# A shingle seen this often is hot. At most so many are treated as such, the most frequent ones.
-_HOT_COUNT, _MAX_HOT = 500, 1 << 18
+_TEXT_BYTES_PER_BUCKET = 4 << 20
 
 
 def _word_hashes(words: pa.Array) -> np.ndarray:
@@ -60,81 +57,30 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[is_new[:-1]], np.diff(np.flatnonzero(is_new).searchsorted(bounds))
 
 
-def _parcels(buckets: np.ndarray, *columns: np.ndarray) -> tuple[list[int], list[bytes]]:
-    """Pack records into one row per bucket. Equal bytes of all values lie together, which compresses well."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    records, buckets = np.column_stack([column.take(order) for column in columns]).view(np.uint8), buckets.take(order)
-    parts = list(runs(buckets))
-    return [buckets[part.start] for part in parts], [records[part].T.tobytes() for part in parts]
-
-
-def _records(parcels: pa.Table, width: int) -> np.ndarray:
-    planes = [np.frombuffer(parcel.as_buffer(), np.uint8).reshape(8 * width, -1) for parcel in parcels["parcel"]]
-    return np.vstack([np.ascontiguousarray(plane.T) for plane in planes]).view(np.int64).T
-
-
-def _hot_tokens(texts: DataFrame, width: int, dropped_bits: int) -> np.ndarray:
-    """The tokens that keep recurring within slices of the corpus, from the less to the most frequent."""
-
-    def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for part in text_slices(batches):
-            tokens, counts = np.unique(shingle_sets(part["text"], width)[0] >> dropped_bits, return_counts=True)
-            yield tokens[counts > 2].view(np.int64), counts[counts > 2]
-
-    counts = map_batches(texts.select("text"), recurring, "token bigint, n bigint").groupBy("token")
-    hot = counts.agg(F.sum("n").alias("n")).where(F.col("n") >= _HOT_COUNT).orderBy(F.desc("n"), "token")
-    return hot.limit(_MAX_HOT).toArrow()["token"].to_numpy()[::-1]
-
-
-def shared_prefixes(texts: DataFrame, text_bytes: int, width: int, threshold: Fraction) -> DataFrame:
+def shared_prefixes(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """For each ``node`` whose ``text`` has words: the ``size`` of its set, and its ``prefix`` less its own shingles.
 
     Those come first in the order and can match nothing, so ``prefix`` is the end of the true prefix. It
     holds tokens, which are shortened hashes: a rare clash adds a candidate pair and never loses one.
 
-    Every shingle goes to the bucket of its token to be counted, and those that occur twice come back to
-    the bucket of their node. Hot tokens would swamp a bucket, so they are found first, ranked last and
-    sent by node instead. Each node's size travels along as a negative token.
+    ``texts`` is a stored table that also has the ``bytes`` of each text. The sieve counts all its shingles,
+    and only those that occur twice come back to their nodes. Each node's size travels along as a note.
     """
-    spark = texts.sparkSession
-    buckets = max(math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET), shuffle_partitions(spark))
-    dropped_bits = max(54 - text_bytes.bit_length(), 1)
-    hot = spark.sparkContext.broadcast(pd.Index(_hot_tokens(texts, width, dropped_bits)))
-
-    def bucket_of(nodes: np.ndarray) -> np.ndarray:
-        return (mix(nodes.astype(np.uint64)) % buckets).view(np.int64)
+    text_bytes, node_bits = texts.agg(F.sum("bytes"), F.bit_or(F.col("node") + 1)).fillna(0).first()
+    buckets = max(math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET), shuffle_partitions(texts.sparkSession))
+    sieve, (above, below) = Sieve.of(buckets, node_bits), threshold.as_integer_ratio()
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Pairs]:
         for part in text_slices(batches):
             (hashes, sizes), nodes = shingle_sets(part["text"], width), part["node"].to_numpy()
-            tokens = np.append((hashes >> dropped_bits).view(np.int64), -sizes[sizes > 0])
-            nodes = np.append(np.repeat(nodes, sizes), nodes[sizes > 0])
-            targets = tokens // ((1 << 64 - dropped_bits) // buckets + 1)
-            uncounted = np.flatnonzero((tokens < 0) | (hot.value.get_indexer(tokens) >= 0))
-            targets[uncounted] = bucket_of(nodes[uncounted])
-            yield _parcels(targets, tokens, nodes)
-
-    def count(parcels: pa.Table) -> tuple:
-        tokens, nodes = _records(parcels, 2)
-        codes, _ = pd.factorize(tokens := tokens.copy(), size_hint=len(tokens))
-        ranks, heat = np.bincount(codes).take(codes), hot.value.get_indexer(tokens)
-        ranks[heat >= 0] = (1 << 48) + heat[heat >= 0]
-        ranks[tokens < 0] = 0
-        kept = np.flatnonzero(ranks != 1)
-        return _parcels(bucket_of(nodes[kept]), tokens[kept], ranks[kept], nodes[kept])
-
-    def cut(parcels: pa.Table) -> tuple:
-        tokens, ranks, nodes = _records(parcels, 3)
-        different, codes, received = np.unique(nodes, return_inverse=True, return_counts=True)
-        sizes = np.zeros(len(different), np.int64)
-        sizes[codes[tokens < 0]] = -tokens[tokens < 0]
-        # All but the last ceil(threshold * size) - 1 shingles are the prefix.
-        lengths = np.maximum(received + (-sizes * threshold.numerator // threshold.denominator), 0)
-        needed = np.flatnonzero(lengths[codes] > 0)
-        ordered = tokens[needed[np.lexsort((tokens[needed], ranks[needed], codes[needed]))]]
-        firsts = bounds_of(received * (lengths > 0))[:-1] + 1
-        return different, sizes, as_lists(ordered[ranges(firsts, lengths)], lengths)
-
-    sent = map_batches(texts.select("node", "text"), send, "bucket int, parcel binary")
-    counted = map_groups(sent, "bucket", count, "bucket int, parcel binary")
-    return map_groups(counted, "bucket", cut, "node bigint, size bigint, prefix array<bigint>")
+            tokens = np.append(sieve.tokens_of(hashes), -sizes[sizes > 0])
+            yield Pairs(tokens, np.append(np.repeat(nodes, sizes), nodes[sizes > 0]))
+
+    held = sieve.repeated(texts.select("node", "text"), chunks).selectExpr("explode(holders) AS node", "count", "token")
+    # A node's shingles lie in different tasks, so there is nothing to combine before the shuffle.
+    by_node = held.repartition("node").groupBy("node")
+    sets = by_node.agg((-F.min("token")).alias("size"), F.collect_list(F.struct("count", "token")).alias("entries"))
+    # All but the last ceil(threshold * size) - 1 shingles are the prefix. The note is the first entry.
+    length = f"int(size(entries) - (size * {above} + {below - 1}) DIV {below})"
+    prefix = f"if({length} > 0, slice(sort_array(entries).token, 2, {length}), array())"
+    return sets.selectExpr("node", "size", f"{prefix} AS prefix")
