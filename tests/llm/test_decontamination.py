@@ -2,6 +2,8 @@ import re
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -9,10 +11,15 @@ from hypothesis import strategies as st
 
 from tests.llm.support import AWKWARD_ROWS, awkward_docs, empty_docs, prose
 from tests.support import assert_same_rows, physical_plan
-from topicmill.llm.decontamination import WuManber, drop_contaminated, mark_contamination
+from topicmill.llm.arrays import bounds_of
+from topicmill.llm.decontamination import BenchmarkIndex, drop_contaminated, mark_contamination
+from topicmill.llm.execution import own_steps, step_folder
 from topicmill.llm.queries import benchmark_overlap
 from topicmill.llm.queries_sql import BENCHMARK_OVERLAP
+from topicmill.llm.wu_manber import Strings, WuManber
 from topicmill.operators.relational import small_table
+from topicmill.runtime import MAX_LOOKUP_BYTES
+from topicmill.sources.filesystem import FileSystem
 
 ITEMS = [
     (10, "; ".join(prose(4, 40).upper().split()[5:20])),
@@ -46,12 +53,43 @@ def benchmark_of(spark, items):
     return small_table(spark, items, "item_id bigint, text string")
 
 
+def occurrences(patterns, data):
+    bounds = bounds_of([len(pattern) for pattern in patterns])
+    found = WuManber(Strings(b"".join(patterns), bounds[:-1], np.diff(bounds))).search(data)
+    return sorted((start, patterns[number]) for starts, numbers in found for start, number in zip(starts, numbers))
+
+
 @settings(deadline=None)
 @given(st.sets(st.text("ab", min_size=1, max_size=20), min_size=1), st.text("ab", max_size=60), st.integers(1, 60))
 def test_search_finds_every_occurrence(patterns, text, repeats):
     patterns, data = [pattern.encode() for pattern in patterns], (text * repeats + "".join(patterns)).encode()
     expected = [(start, word) for start in range(len(data)) for word in patterns if data.startswith(word, start)]
-    assert sorted(WuManber(patterns).search(data)) == sorted(expected)
+    assert occurrences(patterns, data) == sorted(expected)
+
+
+def test_equal_hashes_alone_are_no_occurrence(monkeypatch):
+    monkeypatch.setattr(Strings, "hashes", lambda strings: np.zeros(len(strings.sizes), np.uint64))
+    index = BenchmarkIndex(pa.array("abc"), pa.array(["same stem", "same stem one", "same stem two"]), 10)
+    _, hit_words, item_ids = index.scan(pa.array(["same stem six", "a same stem two"]))
+    assert hit_words.to_pylist() == [[0, 1], [1, 2, 3]] and item_ids.to_pylist() == [["a"], ["a", "c"]]
+
+
+def test_items_with_one_stem_cause_no_further_comparisons(monkeypatch):
+    stem, compared, equals = "which of the following statements about this passage is", [], Strings.equals
+    texts = pa.array([f"{prose(seed, 20)} {stem} answer{seed % 2 * 50_000 + seed}" for seed in range(100)])
+
+    def counting(left, right):
+        compared[-1] += len(left.sizes)
+        return equals(left, right)
+
+    for count in (100, 10_000):
+        item_ids = [str(number) for number in range(count)]
+        index = BenchmarkIndex(pa.array(item_ids), pa.array(f"{stem} answer{item}" for item in item_ids), 10)
+        with monkeypatch.context() as patch:
+            patch.setattr(Strings, "equals", counting)
+            compared.append(0)
+            assert index.scan(texts)[2].to_pylist() == [[] if seed % 2 else [str(seed)] for seed in range(100)]
+    assert compared == [50, 50]
 
 
 @pytest.mark.parametrize("index_bytes", [1 << 20, 100])
@@ -61,6 +99,18 @@ def test_awkward_tables_in_one_pass_or_several(spark, index_bytes):
     assert_same_rows(marked.select("doc_id", "n_words", "hit_words", "item_ids", "_earlier"), expected)
 
 
+def test_many_shares_store_only_hits_and_can_be_joined_without_a_broadcast(spark, set_conf):
+    set_conf(MAX_LOOKUP_BYTES, 0)
+    docs, items = awkward_docs(spark), [*ITEMS[:2], *ITEMS[4:]]
+    with own_steps(spark):
+        kept = drop_contaminated(docs, benchmark_of(spark, items), index_bytes=1)
+        steps = step_folder(spark, "any").rpartition("/")[0]
+        stored = [spark.read.parquet(f"{steps}/{name}") for name in FileSystem(spark).names(steps)]
+        assert {name for table in stored for name in table.columns} == {"digest", "hit_words", "item_ids", "hits"}
+        assert len(stored) == 5 and kept.columns == docs.columns
+        assert_same_rows(kept.select("doc_id"), [(1,), (2,), (3,), (None,), (-8,), (9,)])
+
+
 def test_only_clean_rows_stay_and_nothing_is_shuffled(spark):
     docs = awkward_docs(spark)
     kept = drop_contaminated(docs, benchmark_of(spark, ITEMS))

@@ -1,27 +1,29 @@
 """Find benchmark passages in documents with the Wu-Manber multi-pattern search.
 
 Texts and benchmark items are reduced to their words with one space around each, so a run of words
-occurs in a text exactly when its bytes do. The corpus is never shuffled.
+occurs in a text exactly when its bytes do. The corpus is searched where it lies, and never stored.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.batches import as_lists
-from topicmill.llm.arrays import eight_bytes, framed
-from topicmill.llm.execution import annotate, share, unused_name
+from topicmill.llm.arrays import framed, ranges
+from topicmill.llm.execution import annotate, attach, share, store, unused_name
+from topicmill.llm.wu_manber import Strings, WuManber, equal_entries
 from topicmill.operators.relational import running_offsets
-from topicmill.runtime import materialize
+
+INDEX_BYTES = 8 << 20
 
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
-# The search runs in many stretches of a batch side by side, each this many bytes long.
-_STRETCH = 1024
+_HITS = ("hit_words", "item_ids")
 
 
 class Words(NamedTuple):
@@ -39,121 +41,118 @@ class Words(NamedTuple):
         spaces = np.flatnonzero(values == 32)
         return cls(values.tobytes(), spaces, np.append(0, np.searchsorted(spaces, np.flatnonzero(values == 255))))
 
-
-class WuManber:
-    """Finds every occurrence of many byte strings, overlapping ones included.
-
-    A window as long as the shortest pattern slides over the text. The block at its end looks up how far
-    it may jump. Where it may not, the hash of that block and of the window's first selects a bucket of
-    patterns, which are compared with the text.
-    """
-
-    def __init__(self, patterns: list[bytes]):
-        self._window = min(*map(len, patterns), 64)
-        self._block = min((self._window + 1) // 2, 8)
-        self._last = self._window - self._block
-        self._bits = min((len(patterns) * self._window).bit_length() + 4, 24)
-
-        blocks = eight_bytes(b"".join(pattern[: self._window] for pattern in patterns))
-        starts = np.arange(len(patterns)) * self._window
-        self._shifts = np.full(1 << self._bits, self._last + 1, np.uint8)
-        for offset in range(self._last + 1):
-            self._shifts[self._hash(blocks[starts + offset])] = self._last - offset
-        order = np.argsort(buckets := self._bucket(blocks, starts))
-        self._buckets, self._patterns = buckets[order], [patterns[index] for index in order]
-
-    def _hash(self, blocks: np.ndarray) -> np.ndarray:
-        return ((blocks & (1 << 8 * self._block) - 1) * 0x9E3779B97F4A7C15 >> 64 - self._bits).view(np.int64)
-
-    def _bucket(self, blocks: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        return self._hash(blocks[starts + self._last]) << self._bits | self._hash(blocks[starts])
-
-    def search(self, data: bytes) -> Iterator[tuple[int, bytes]]:
-        """The start and the pattern of each occurrence, in no particular order."""
-        blocks, end = eight_bytes(data), len(data) - self._window + 1
-        starts = np.arange(0, end, _STRETCH)
-        limits = np.minimum(starts + _STRETCH, end)
-        while len(starts):
-            shifts = self._shifts[self._hash(blocks[starts + self._last])]
-            stopped = starts[shifts == 0]
-            buckets = self._bucket(blocks, stopped)
-            lows, highs = self._buckets.searchsorted(buckets), self._buckets.searchsorted(buckets, "right")
-            for start, low, high in np.column_stack([stopped, lows, highs])[lows < highs].tolist():
-                yield from ((start, pattern) for pattern in self._patterns[low:high] if data.startswith(pattern, start))
-            starts += np.maximum(shifts, 1)
-            starts, limits = starts[starts < limits], limits[starts < limits]
+    def windows(self, width: int) -> tuple[Strings, np.ndarray]:
+        """Every run of so many words, or all words of a shorter text, with the number of its text."""
+        sizes = np.diff(self.bounds) - 1
+        counts = np.maximum(sizes - width + 1, sizes > 0)
+        texts, firsts = np.repeat(np.arange(len(sizes)), counts), ranges(self.bounds[:-1], counts)
+        starts, ends = self.spaces[firsts], self.spaces[firsts + np.minimum(sizes, width)[texts]] + 1
+        return Strings(self.data, starts, ends - starts), texts
 
 
 class BenchmarkIndex:
-    """The windows of some benchmark items, and the items that hold each."""
+    """The different windows of some benchmark items, and the items that hold each."""
 
-    def __init__(self, item_ids: list[str], texts: pa.Array, window_words: int):
-        words = Words.of(texts)
-        self._items: dict[bytes, list[str]] = defaultdict(list)
-        for item, first, end in zip(item_ids, words.bounds, words.bounds[1:]):
-            spaces = words.spaces[first:end].tolist()
-            if width := min(window_words, len(spaces) - 1):
-                for window in {words.data[start : stop + 1] for start, stop in zip(spaces, spaces[width:])}:
-                    self._items[window].append(item)
+    def __init__(self, item_ids: pa.Array, texts: pa.Array, window_words: int):
+        windows, rows = Words.of(texts).windows(window_words)
+        windows = windows.select(order := np.argsort(hashes := windows.hashes()))
+        is_new, alike = np.ones(len(order), bool), np.flatnonzero(np.diff(hashes[order]) == 0)
+        is_new[alike + 1] = ~windows.select(alike + 1).equals(windows.select(alike))
+
+        items = item_ids.dictionary_encode()
+        self._item_ids, self._windows = items.dictionary, windows.select(is_new)
+        self._held, self._holders = np.cumsum(is_new) - 1, items.indices.to_numpy()[rows[order]]
         # The shortest pattern limits every jump, so the few short ones get tables of their own.
-        by_size = defaultdict(list)
-        for window in self._items:
-            by_size[min(len(window), 32).bit_length()].append(window)
-        self._matchers = [WuManber(windows) for windows in by_size.values()]
+        classes = np.log2(np.minimum(self._windows.sizes, 32)).astype(int)
+        members = (np.flatnonzero(classes == size) for size in np.unique(classes))
+        self._matchers = [(numbers, WuManber(self._windows.select(numbers))) for numbers in members]
 
     def scan(self, texts: pa.Array) -> tuple:
         """Per text: its number of words, the positions of those inside a window, and the items met."""
         words = Words.of(texts)
-        is_hit, windows = np.zeros(len(words.spaces), bool), defaultdict(set)
-        for matcher in self._matchers:
-            for start, window in matcher.search(words.data):
-                first = words.spaces.searchsorted(start)
-                is_hit[first : first + window.count(b" ") - 1] = True
-                windows[words.bounds.searchsorted(first, "right") - 1].add(window)
-        hits = np.flatnonzero(is_hit)
-        counts = np.diff(hits.searchsorted(words.bounds))
-        items = [list({item for window in windows[row] for item in self._items[window]}) for row in range(len(texts))]
-        return np.diff(words.bounds) - 1, as_lists(hits - np.repeat(words.bounds[:-1], counts), counts), items
-
-
-def _scan(docs: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
-    table = items.toArrow()
-    index = BenchmarkIndex(table["item_id"].to_pylist(), table["text"].combine_chunks(), window_words)
-    shared = share(docs.sparkSession, index)
-    return annotate(
-        docs, lambda texts: shared.value.scan(texts), "n_words bigint, hit_words array<int>, item_ids array<string>"
-    )
+        opened, met = np.zeros(len(words.spaces), np.int64), [np.empty(0, np.int64)]
+        for starts, windows in self._occurrences(words.data):
+            np.add.at(opened, firsts := words.spaces.searchsorted(starts), 1)
+            np.add.at(opened, words.spaces.searchsorted(starts + self._windows.sizes[windows] - 1), -1)
+            rows = words.bounds.searchsorted(firsts, "right") - 1
+            rows, windows = np.divmod(np.unique(rows << 32 | windows), 1 << 32)
+            pairs = equal_entries(self._held, windows)
+            met += (np.unique(rows[found] << 32 | self._holders[entries]) for found, entries in pairs)
+        hits = np.flatnonzero(np.cumsum(opened))
+        counts, (rows, items) = np.diff(hits.searchsorted(words.bounds)), np.divmod(np.unique(np.hstack(met)), 1 << 32)
+        return (
+            np.diff(words.bounds) - 1,
+            as_lists(hits - np.repeat(words.bounds[:-1], counts), counts),
+            as_lists(self._item_ids.take(items), np.bincount(rows, minlength=len(texts))),
+        )
+
+    def _occurrences(self, data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for numbers, matcher in self._matchers:
+            yield from ((starts, numbers[found]) for starts, found in matcher.search(data))
+
+
+def _indexed(items: DataFrame, number: int, window_words: int) -> Broadcast:
+    table = items.where(F.col("share") == number).select("item_id", "wording").toArrow()
+    item_ids, texts = (column.combine_chunks() for column in table.columns)
+    return share(items.sparkSession, BenchmarkIndex(item_ids, texts, window_words))
+
+
+def _scan(docs: DataFrame, index: Broadcast) -> DataFrame:
+    columns = "n_words bigint, hit_words array<int>, item_ids array<string>"
+    return annotate(docs, lambda texts: index.value.scan(texts), columns)
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256))
+
+
+def _hits_by_digest(docs: DataFrame, indexes: Iterator[Broadcast]) -> DataFrame:
+    """The ``digest`` of each different text that some index hits, with its ``hits`` from all of them."""
+    passes = []
+    for index in indexes:
+        found = _scan(docs.select("text"), index).where(F.size("hit_words") > 0)
+        passes.append(store(found.select(_digest().alias("digest"), *_HITS).dropDuplicates(["digest"]), "hits"))
+        index.destroy()
+    merged = F.struct(*(F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in _HITS))
+    return store(reduce(DataFrame.union, passes).groupBy("digest").agg(merged.alias("hits")), "hits")
 
 
 def mark_contamination(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, index_bytes: int = 2 << 20
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, index_bytes: int = INDEX_BYTES
 ) -> DataFrame:
     """Add ``n_words``, the ascending ``hit_words`` (positions from 0) and the sorted ``item_ids`` that hit them.
 
     Words are runs of digits, letters (A-Z lower-cased) and non-ASCII characters. A word is hit if it lies
     in an occurrence of ``window_words`` consecutive words of an item, or of all words of a shorter item.
-    Null and empty texts have no words, on either side. Repeated documents are each marked; an item id
-    counts once however many rows have it, and a null one reads as "". An empty benchmark hits nothing.
+    Null and empty texts have no words, on either side, and very long ones are searched whole. Repeated
+    documents are each marked; an item id counts once however many rows have it, and a null one reads as "".
+    An empty benchmark hits nothing, and an empty table of documents stays empty.
 
-    Items are broadcast ``index_bytes`` of text at a time, which takes some 50 times that in each worker.
-    A larger benchmark takes one pass over the documents for each such share, with the same result.
+    Items are broadcast ``index_bytes`` of text at a time, which takes some 18 times that in each worker.
+    A larger benchmark takes one pass over the documents for each such share, with the same result. A pass
+    keeps only the digests and hits of the texts that it hits, and one join brings those of all passes back.
     """
-    if window_words < 1:
-        raise ValueError("window_words must be at least 1")
-    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
-    items = benchmark.select(item_id, F.col("text").cast("string")).where("text != ''").distinct()
-    items = running_offsets(items.withColumn("size", F.octet_length("text")), ["item_id", "text"], "size")
-    items = items.select("item_id", "text", F.expr(f"offset DIV {index_bytes}").alias("share"))
-
-    marked, earlier = _scan(docs, items.where("share = 0"), window_words), unused_name("earlier", docs)
-    for (number,) in sorted(items.select("share").where("share > 0").distinct().collect()):
-        marked = materialize(marked).withColumn(earlier, F.struct("hit_words", "item_ids"))
-        merged = {name: F.array_union(name, f"{earlier}.{name}") for name in ("hit_words", "item_ids")}
-        marked = _scan(marked, items.where(F.col("share") == number), window_words).withColumns(merged).drop(earlier)
-    return marked.withColumns({name: F.sort_array(name) for name in ("hit_words", "item_ids")})
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
+    if min(window_words, index_bytes) < 1:
+        raise ValueError("window_words and index_bytes must be at least 1")
+    items = benchmark.selectExpr("nvl(string(item_id), '') AS item_id", "string(text) AS wording")
+    items = items.where("wording != ''").distinct().withColumn("size", F.octet_length("wording"))
+    items = running_offsets(items, ["item_id", "wording"], "size")
+    items = items.withColumn("share", F.expr(f"offset DIV {index_bytes}"))
+    further = sorted(number for (number,) in items.select("share").where("share > 0").distinct().collect())
+
+    digest, earlier = unused_name("digest", docs), unused_name("earlier", docs)
+    hits = {name: F.col(name) for name in _HITS}
+    if further:
+        found = _hits_by_digest(docs, (_indexed(items, number, window_words) for number in further))
+        docs = attach(docs.withColumn(digest, _digest()), found.toDF(digest, earlier), digest)
+        hits = {name: F.coalesce(F.array_union(name, f"{earlier}.{name}"), name) for name in _HITS}
+    marked = _scan(docs, _indexed(items, 0, window_words))
+    return marked.withColumns({name: F.sort_array(values) for name, values in hits.items()}).drop(digest, earlier)
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, index_bytes: int = INDEX_BYTES
+) -> DataFrame:
     """The rows in which ``mark_contamination`` hits no word, with their columns unchanged."""
-    marked = mark_contamination(docs.select("text", F.struct("*").alias("row")), benchmark, window_words)
+    marked = mark_contamination(docs.select("text", F.struct("*").alias("row")), benchmark, window_words, index_bytes)
     return marked.where(F.size("hit_words") == 0).select("row.*")
