@@ -1,7 +1,8 @@
 """Small file operations on any Hadoop file system: local, HDFS or an object store."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -62,6 +63,20 @@ class FileSystem:
         """Create a new file that readers see either whole or not at all."""
         draft = f"{location}.{uuid.uuid4().hex}.draft"
         self.write_text(draft, text)
+        self._rename(draft, location)
+
+    @contextmanager
+    def publishing_folder(self, location: str) -> Iterator[str]:
+        """A path for the block to write a folder to. It gets the new location only if the block succeeds."""
+        parent = f"{location.rpartition('/')[0]}/_drafts-{uuid.uuid4().hex}"
+        remove = self.make_folder(parent)
+        try:
+            yield f"{parent}/draft"
+            self._rename(f"{parent}/draft", location)
+        finally:
+            remove()
+
+    def _rename(self, draft: str, location: str) -> None:
         system, path = self._open(draft)
         if not system.rename(path, self._path(location)):
             raise OSError(f"could not create {location}")
