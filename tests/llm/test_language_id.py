@@ -1,15 +1,107 @@
+import base64
+import math
+import random
+import re
+import string
 import zlib
+from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import AWKWARD_ROWS, awkward_docs, docs_of, empty_docs, prose, with_clashes
 from tests.support import assert_same_rows, read_rows
+from topicmill.llm import language_id
 from topicmill.llm.language_id import LanguageIdentifier
 from topicmill.llm.lattice import PieceTrie
-from topicmill.llm.queries import predicted_languages
+from topicmill.llm.queries import fit_language_identifier, predicted_languages
+from topicmill.operators.relational import small_table
+from topicmill.sources.tables import read_table
 
 TRIE = PieceTrie([b"ab", b"ba", b"aba", b" a", b" abab", b"bb"])
+LABELLED = "doc_id bigint, text string, lang string"
+
+
+def segmentations(data):
+    heads = [data[:size] for size in range(1, len(data) + 1) if data[:size] in TRIE.pieces]
+    return [[head, *rest] for head in heads for rest in segmentations(data[len(head) :])] if data else [[]]
+
+
+def plain_words(text):
+    return [b" " + word for word in re.findall(b"[a-z]+", text.lower().encode())]
+
+
+def plain_log_likelihood(words, shares):
+    return sum(math.log(sum(math.prod(map(shares.get, cut)) for cut in segmentations(word))) for word in words)
+
+
+def plain_predictions(training, texts, iterations):
+    """Lists every segmentation of every word, one language at a time."""
+    background, models = dict.fromkeys(TRIE.pieces, 1 / len(TRIE.pieces)), {}
+    for language, documents in sorted(Counter(lang for _, _, lang in training).items()):
+        words = [word for _, text, lang in training if lang == language for word in plain_words(text)]
+        shares = background
+        for _ in range(iterations):
+            uses = Counter()
+            for cuts in map(segmentations, words):
+                weights = [math.prod(map(shares.get, cut)) for cut in cuts]
+                for cut, weight in zip(cuts, weights):
+                    uses.update({piece: cut.count(piece) * weight / sum(weights) for piece in cut})
+            shares = {piece: 0.999 * uses[piece] / uses.total() + 0.001 * background[piece] for piece in background}
+        gain = plain_log_likelihood(words, shares) - plain_log_likelihood(words, background)
+        models[language] = documents, shares, gain / sum(map(len, words))
+
+    for words in map(plain_words, texts):
+        joint = {name: n * math.exp(plain_log_likelihood(words, shares)) for name, (n, shares, _) in models.items()}
+        documents, _, advantage = models[best := max(joint, key=joint.get)]
+        unknown = documents * math.exp(plain_log_likelihood(words, background) + 0.2 * advantage * sum(map(len, words)))
+        yield best, joint[best] / sum(joint.values()) * joint[best] / (joint[best] + unknown)
+
+
+@pytest.mark.parametrize("per_block", [2, 64])
+def test_predictions_equal_a_plain_version_across_tasks_and_blocks(spark, set_conf, monkeypatch, per_block):
+    monkeypatch.setattr(language_id, "LANGUAGES_PER_BLOCK", per_block)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    chance, letters = random.Random(0), {"x": "aab", "y": "abb", "z": "aabbc"}
+
+    def text_in(alphabet, words):
+        return ", ".join("".join(chance.choices(alphabet, k=chance.randint(1, 5))).title() for _ in range(words))
+
+    training = [(doc, text_in(letters[lang], 6), lang) for doc, lang in enumerate("xyzzxzyzxz")]
+    texts = [text_in(alphabet, words) for alphabet in (*letters.values(), "abq", "q") for words in (1, 2, 5)]
+    model = LanguageIdentifier.fit(small_table(spark, training, LABELLED), TRIE, iterations=2)
+    expected = [(doc, *prediction) for doc, prediction in enumerate(plain_predictions(training, texts, 2))]
+    assert {language for _, language, _ in expected} == set("xyz")
+    assert_same_rows(model.predict(docs_of(spark, texts)).select("doc_id", "lang_pred", "score"), expected)
+
+
+def test_hundreds_of_languages(spark):
+    signs = [chr(0x4E00 + number) for number in range(301)]
+    docs = small_table(spark, [(doc, f"{sign * 3} {sign}", f"l{doc}") for doc, sign in enumerate(signs)], LABELLED)
+    model = LanguageIdentifier.fit(docs, PieceTrie([sign.encode() for sign in signs]), iterations=1)
+    assert model.blocks.count == 5 and model.blocks.first.shape[1] == 64
+    assert model.predict(docs).where("lang_pred = lang AND score > 0.99").count() == 301
+
+
+def test_noise_and_unlearned_languages_go_and_clean_documents_stay(spark, sample_dir):
+    docs, chance = read_table(spark, sample_dir, "documents"), random.Random(0)
+    model, _ = fit_language_identifier(docs.where("lang != 'fr'"))
+    # Noise that is made up for the test, and then Finnish, Italian and Dutch.
+    strangers = [
+        base64.b64encode(chance.randbytes(600)).decode(),
+        chance.randbytes(300).hex(),
+        " ".join("".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 9))) for _ in range(80)),
+        " ".join("".join(chance.choices("bcdfghjklmnpqrstvwxz", k=chance.randint(2, 9))) for _ in range(80)),
+        "Eilen illalla kävelimme järven rannalla ja katselimme, kuinka aurinko laski metsän taakse.",
+        "Ieri sera abbiamo passeggiato lungo la riva del lago e guardato il sole tramontare dietro il bosco.",
+        "Gisteravond liepen we langs de oever van het meer en keken hoe de zon achter het bos onderging.",
+    ]
+    assert model.keep_identified(docs_of(spark, strangers)).collect() == []
+    assert {row.lang_pred for row in model.predict(docs_of(spark, strangers)).collect()} <= set(model.languages)
+    kept = Counter(dict(model.keep_identified(docs).groupBy("lang").count().collect()))
+    given = Counter(row["lang"] for row in read_rows(sample_dir, "documents"))
+    assert kept.pop("fr", 0) <= 0.02 * given.pop("fr") and kept.total() >= 0.99 * given.total()
 
 
 def test_awkward_tables(spark):
@@ -21,7 +113,9 @@ def test_awkward_tables(spark):
     assert [(predicted[doc].lang_pred, predicted[doc].score) for doc in (1, 2, 3)] == [("und", 0)] * 3
     assert [predicted[doc].lang_pred for doc in (None, -8, 5, 9)] == ["ba", "ba", "ba", "zz"]
     assert all(0 <= row.score <= 1 for row in predicted.values())
-    assert model.keep_identified(docs, 0.5).count() == len(AWKWARD_ROWS) - 3
+    in_neither_language = [row for row in AWKWARD_ROWS if row[0] in (1, 2, 3, 7)]
+    kept = model.keep_identified(docs, 0.5).select("doc_id", "text")
+    assert_same_rows([*kept.collect(), *in_neither_language], AWKWARD_ROWS)
     assert_same_rows(model.keep_identified(docs, languages=["zz"]), docs.where("doc_id = 9"))
 
 

@@ -3,10 +3,14 @@
 Every language has its own probabilities for the pieces of one fixed vocabulary. The likelihood of a
 text is the sum over all ways to cut it into pieces, which the forward algorithm gives. No piece spans
 two words, so that sum is a product over words, and each different word of a batch is scored once.
+
+Some learned language is the likeliest even for noise. So the winner also has to beat a background in which
+all pieces are equally likely, by a fair part of the advantage that it has on its own training texts.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+import itertools
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,20 +20,24 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.batches import as_lists, reduce_rows
 from topicmill.llm.arrays import slices, split_words
-from topicmill.llm.execution import annotate, map_batches, share, store, text_slices
+from topicmill.llm.execution import annotate, attach, map_batches, share, store, text_slices
 from topicmill.llm.lattice import LATTICE_CELLS, Lattice, PieceTrie
 from topicmill.llm.model_files import save_model, saved_values
+from topicmill.llm.shelf import Shelf, shelve
 from topicmill.llm.tokenizer import tokenizer_file
 from topicmill.operators.relational import small_table, top_per_group
 from topicmill.runtime import changed_settings
 
 UNDETERMINED = "und"
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-MAX_LANGUAGES = 300
+# Languages are fitted and scored so many at a time, which is 26 MB with the default vocabulary.
+LANGUAGES_PER_BLOCK = 64
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
 # This share of each language's probability is spread evenly, so that no piece is impossible.
 _UNIFORM_SHARE = 1e-3
+# A text that gains just this share of a language's usual advantage is as likely in it as not.
+_REQUIRED_ADVANTAGE = 0.2
 # Only up to this many rows per group does Spark cut a ranking down within each task, before its shuffle.
 _GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -39,6 +47,15 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split_words(pc.utf8_lower(texts), _SEPARATORS)
 
 
+def _word_bytes(words: pa.Array) -> np.ndarray:
+    """Each word is read with a space in front."""
+    return pc.binary_length(words).to_numpy() + 1
+
+
+def _with_background(probabilities: np.ndarray) -> np.ndarray:
+    return np.column_stack([probabilities, np.full(len(probabilities), 1 / len(probabilities))])
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for part in text_slices(batches):
         words, sizes = _words(part["text"])
@@ -47,14 +64,62 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         yield [counted[name].combine_chunks() for name in ("language", "word", "count_all")]
 
 
+def _blocks_of(table: DataFrame, languages: int) -> Iterator[tuple[DataFrame, int]]:
+    """The rows of each block, with ``language`` counted from its first, and how many languages it has."""
+    for block in itertools.batched(range(languages), LANGUAGES_PER_BLOCK):
+        rows = table.where(F.col("language").between(block[0], block[-1]))
+        yield rows.withColumn("language", F.col("language") - block[0]), len(block)
+
+
+def _piece_uses(lattice: Lattice, probabilities: np.ndarray, words: pa.RecordBatch) -> np.ndarray:
+    return lattice.expected_counts(probabilities, words["n"].to_numpy())
+
+
+def _gain_and_bytes(lattice: Lattice, probabilities: np.ndarray, words: pa.RecordBatch) -> np.ndarray:
+    own, background = lattice.log_likelihoods(_with_background(probabilities)).T
+    return words["n"].to_numpy() @ np.column_stack([own - background, _word_bytes(words["word"])])
+
+
+def _totals(words: DataFrame, trie: PieceTrie, block: np.ndarray, measure: Callable, values: int) -> np.ndarray:
+    """A column for each language of a block, with the sums of a ``measure`` of so many values over its words."""
+    shared, shape = share(words.sparkSession, (trie, block)), (values, block.shape[1])
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        (pieces, probabilities), sums = shared.value, np.zeros(shape)
+        for batch in batches:
+            for language in batch["language"].unique().to_pylist():
+                own = batch.filter(pc.equal(batch["language"], language))
+                sums[:, language] += measure(Lattice(pieces, own["word"]), probabilities[:, language].copy(), own)
+        yield *sums.nonzero(), sums[sums != 0]
+
+    parts = map_batches(words, summed, "place int, language int, value double").groupBy("place", "language")
+    places, languages, sums = (column.to_numpy() for column in parts.sum("value").toArrow().columns)
+    shared.destroy()
+    totals = np.zeros(shape)
+    totals[places, languages] = sums
+    return totals
+
+
+def _fit_block(words: DataFrame, languages: int, trie: PieceTrie, iterations: int) -> np.ndarray:
+    block = np.full((len(trie.pieces), languages), 1 / len(trie.pieces))
+    for _ in range(iterations):
+        counts = _totals(words, trie, block, _piece_uses, len(block)) + np.finfo(float).tiny
+        block = (1 - _UNIFORM_SHARE) * counts / counts.sum(0) + _UNIFORM_SHARE / len(counts)
+    return block
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """Piece probabilities with one column per language, and how common each language is."""
+    """How common each language is, what it gains per byte over the background, and its piece probabilities.
+
+    The ``blocks`` have a row per piece and a column per language. There may be any number of languages.
+    """
 
     trie: PieceTrie
     languages: list[str]
     log_priors: np.ndarray
-    probabilities: np.ndarray
+    advantages: np.ndarray
+    blocks: Shelf
 
     @classmethod
     def fit(
@@ -69,76 +134,83 @@ class LanguageIdentifier:
         rows = labelled.selectExpr("string(lang)", "string(text)", "xxhash64(doc_id) AS draw")
         rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         draws = store(rows.drop("text"), "labels")
-        sizes = dict(sorted(draws.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()))
-        if len(sizes) > MAX_LANGUAGES:
-            raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-        uniform = np.full((len(trie.pieces), len(sizes)), 1 / len(trie.pieces))
-        model = cls(trie, list(sizes), np.log(list(sizes.values())), uniform)
+        sizes = dict(sorted(draws.groupBy("lang").count().collect()))
 
         drawn = top_per_group(draws, "lang", ["draw"], docs_per_language, "rank").groupBy("lang").max("draw")
         with changed_settings(spark, {_GROUP_LIMIT: docs_per_language}):
-            limits = [(lang, model.languages.index(lang), last) for lang, last in drawn.collect()]
-        limits = F.broadcast(small_table(spark, limits, "lang string, language int, last bigint"))
-        sample = rows.join(limits, "lang").where("draw <= last").groupBy("language", "draw")
-        sample = sample.agg(F.min("text").alias("text"))
+            limits = [(lang, number, last) for number, (lang, last) in enumerate(sorted(drawn.collect()))]
+        sample = attach(rows, small_table(spark, limits, "lang string, language int, last bigint"), "lang", "inner")
+        sample = sample.where("draw <= last").groupBy("language", "draw").agg(F.min("text").alias("text"))
         words = map_batches(sample, _count_words, "language int, word string, n bigint")
         words = store(words.groupBy("language", "word").agg(F.sum("n").alias("n")), "words")
-        for _ in range(iterations):
-            model = model._improved(words)
-        return model
+
+        parts = list(_blocks_of(words, len(sizes)))
+        blocks = shelve(spark, (_fit_block(*part, trie, iterations) for part in parts))
+        gains = (np.divide(*_totals(own, trie, block, _gain_and_bytes, 2)) for (own, _), block in zip(parts, blocks))
+        return cls(trie, list(sizes), np.log(list(sizes.values())), np.hstack([[], *gains]), blocks)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model with its vocabulary to a new folder."""
-        by_piece = as_lists(self.probabilities.ravel(), np.full(len(self.trie.pieces), len(self.languages)))
-        pieces = spark.createDataFrame(pa.table({"piece": self.trie.pieces, "probabilities": by_piece}))
-        values = {"languages": self.languages, "log_priors": self.log_priors.tolist()}
-        save_model(spark, folder, type(self).__name__, values, pieces=pieces)
+        shared, width = share(spark, self.blocks), self.blocks.first.shape[1] if self.languages else 0
+
+        def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for number in (number for batch in batches for number in batch["id"].to_pylist()):
+                pieces, languages = (block := shared.value[number]).shape
+                yield number * width + np.arange(languages), as_lists(block.T.ravel(), np.full(languages, pieces))
+
+        tables = {
+            "pieces": spark.createDataFrame(pa.table({"piece": self.trie.pieces})),
+            "languages": map_batches(spark.range(self.blocks.count), by_language, "language int, shares array<double>"),
+        }
+        values = {name: getattr(self, name).tolist() for name in ("log_priors", "advantages")}
+        save_model(spark, folder, type(self).__name__, {"languages": self.languages, **values}, **tables)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LanguageIdentifier":
         """Read a model that ``save`` wrote."""
         values = saved_values(spark, folder, cls.__name__)
-        pieces = spark.read.parquet(f"{folder}/pieces").toArrow().sort_by("piece")
-        languages, trie = values["languages"], PieceTrie(pieces["piece"].to_pylist())
-        probabilities = pc.list_flatten(pieces["probabilities"]).to_numpy().reshape(len(pieces), len(languages))
-        return cls(trie, languages, np.array(values["log_priors"]), probabilities)
-
-    def _expectations(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        totals = np.zeros_like(self.probabilities)
-        for batch in batches:
-            for language in batch["language"].unique().to_pylist():
-                own = batch.filter(pc.equal(batch["language"], language))
-                totals[:, language] += Lattice(self.trie, own["word"]).expected_counts(
-                    self.probabilities[:, language].copy(), own["n"].to_numpy()
-                )
-        yield *totals.nonzero(), totals[totals > 0]
-
-    def _improved(self, words: DataFrame) -> "LanguageIdentifier":
-        shared = share(words.sparkSession, self)
-        uses = map_batches(words, lambda rows: shared.value._expectations(rows), "piece int, language int, n double")
-        pieces, languages, totals = uses.groupBy("piece", "language").sum("n").toArrow().columns
-        counts = np.full_like(self.probabilities, np.finfo(float).tiny)
-        counts[pieces.to_numpy(), languages.to_numpy()] = totals.to_numpy()
-        return replace(self, probabilities=(1 - _UNIFORM_SHARE) * counts / counts.sum(0) + _UNIFORM_SHARE / len(counts))
+        trie = PieceTrie(spark.read.parquet(f"{folder}/pieces").toArrow()["piece"].to_pylist())
+        blocks = (
+            pc.list_flatten(rows.toArrow().sort_by("language")["shares"]).to_numpy().reshape(count, -1).T.copy()
+            for rows, count in _blocks_of(spark.read.parquet(f"{folder}/languages"), len(values["languages"]))
+        )
+        figures = (np.array(values[name]) for name in ("log_priors", "advantages"))
+        return cls(trie, values["languages"], *figures, shelve(spark, blocks))
+
+    def _log_likelihoods(self, words: pa.Array, sizes: np.ndarray) -> Iterator[np.ndarray]:
+        """For each block, a row per text and a column per language, relative to the background."""
+        different, used = (words := words.dictionary_encode()).dictionary, words.indices.to_numpy().astype(np.intp)
+        for block in map(_with_background, self.blocks):
+            groups = slices(different, LATTICE_CELLS // max(block.shape[1], 4))
+            by_word = np.vstack([Lattice(self.trie, different[run]).log_likelihoods(block) for run in groups])
+            by_text = np.column_stack([reduce_rows(np.add, own.take(used), sizes) for own in by_word.T])
+            yield by_text[:, :-1] - by_text[:, -1:]
 
     def _classify(self, texts: pa.Array) -> tuple:
         known = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
         if not self.languages or not known.any():
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        words, sizes = _words(texts)
-        different, used = (words := words.dictionary_encode()).dictionary, words.indices.to_numpy().astype(np.intp)
-        groups = slices(different, LATTICE_CELLS // max(len(self.languages), 4))
-        by_word = np.vstack([Lattice(self.trie, different[run]).log_likelihoods(self.probabilities) for run in groups])
-        scores = self.log_priors + np.column_stack([reduce_rows(np.add, own.take(used), sizes) for own in by_word.T])
-        posterior = 1 / np.exp(scores - scores.max(1, keepdims=True)).sum(1)
-        best = np.where(known, scores.argmax(1), len(self.languages))
-        return pa.array([*self.languages, UNDETERMINED]).take(best), posterior * known
+        (words, sizes), best, first = _words(texts), np.zeros(len(texts), np.intp), 0
+        highest, total = np.full((2, len(texts)), -np.inf)
+        for likelihoods in self._log_likelihoods(words, sizes):
+            scores = likelihoods + self.log_priors[first : first + likelihoods.shape[1]]
+            best = np.where(scores.max(1) > highest, first + scores.argmax(1), best)
+            highest, total = np.maximum(highest, scores.max(1)), np.logaddexp(total, np.logaddexp.reduce(scores, 1))
+            first += likelihoods.shape[1]
+        required = _REQUIRED_ADVANTAGE * self.advantages[best] * reduce_rows(np.add, _word_bytes(words), sizes)
+        posterior = np.exp(highest - total - np.logaddexp(0, required - highest + self.log_priors[best]))
+        names = pa.array([*self.languages, UNDETERMINED])
+        return names.take(np.where(known, best, len(self.languages))), posterior * known
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """Add the most likely language of every whole text, ``lang_pred``, and its posterior, ``score``.
+        """Add the likeliest learned language of every whole text, ``lang_pred``, and a ``score`` from 0 to 1.
+
+        That is its posterior among the learned languages, times the chance that the text is in this
+        language rather than in none of them. Noise and unlearned languages therefore score near 0.
 
-        Only the text is looked at, so repeated rows agree. Ties go to the first language by name. A null
-        text or one without a letter is ``und`` with score 0, as is every text if nothing was learned.
+        Only the text is looked at, however long, so repeated rows agree. Ties go to the first language by
+        name. A null text or one without a letter is ``und`` with score 0, as is every text if nothing was
+        learned. An empty table stays empty.
         """
         shared = share(docs.sparkSession, self)
         return annotate(docs, lambda texts: shared.value._classify(texts), "lang_pred string, score double")
@@ -146,5 +218,5 @@ class LanguageIdentifier:
     def keep_identified(self, docs: DataFrame, min_score: float = 0.8, languages: list[str] | None = None) -> DataFrame:
         """The rows that are surely in a learned language, or in one of ``languages``, with their columns unchanged."""
         predicted = self.predict(docs.select("text", F.struct("*").alias("row")))
-        wanted = F.col("lang_pred").isin(self.languages if languages is None else languages)
+        wanted = F.col("score") > 0 if languages is None else F.col("lang_pred").isin(languages)
         return predicted.where(wanted & (F.col("score") >= min_score)).select("row.*")
