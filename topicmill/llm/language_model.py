@@ -1,9 +1,14 @@
 """Score whole documents with a gated recurrent language model that is trained on the corpus itself.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end token. The network
-(``recurrent``) reads and predicts symbols. The most frequent words are symbols of their own. Any other
+(``recurrent``) reads and predicts symbols. Some thousand frequent words are symbols of their own. Any other
 word is read as its ending, and gets the share of that symbol's probability that its add-one count gives
 it. The model thus covers every word of the corpus, and one unseen word for each ending.
+
+A hash of each training document deals it to a shard, and gives it its place there. Training goes in rounds:
+every shard of a round trains a copy of the network, and the copies are averaged. Each round takes twice
+the shards of the one before, so the copies agree on the roles of their units before many run side by side.
+Shards are logical, so neither the files nor the tasks that hold the documents affect the model.
 """
 
 import itertools
@@ -18,18 +23,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.batches import as_lists, reduce_rows
-from topicmill.llm.arrays import bounds_of, bytes_of, slices, split_words, strings_of
-from topicmill.llm.execution import annotate, columns_of, map_batches, salted_join, share, store, text_slices
+from topicmill.llm.arrays import bounds_of, bytes_of, runs, split_words, strings_of
+from topicmill.llm.execution import (
+    annotate,
+    columns_of,
+    map_batches,
+    releasing_shuffles,
+    salted_join,
+    share,
+    shuffle_partitions,
+    store,
+    text_slices,
+)
 from topicmill.llm.model_files import save_model, saved_values
 from topicmill.llm.recurrent import END, Network
 
 SCORE_COLUMNS = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 BROADCAST_WORDS = 1 << 19
+SHARD_TOKENS = 1 << 20
 
-_ENDING_CHARS = 2
-# Training takes these shares of the documents in turn, at these rates, and averages the tasks' networks after
-# each. The first shares are small, so that the copies agree before they can drift apart.
-_SCHEDULE = ((1, 0.03), (3, 0.03), (8, 0.02), (20, 0.01))
+# In a script without spaces a word can be a paragraph. Longer ones than this are joined, and never broadcast.
+_BROADCAST_WORD_BYTES = 64
+_ENDING_CHARS = 3
+# This share of the symbols are words, and the others endings.
+_WORD_SYMBOLS = 0.75
+# The learning rate of the first round. That of round n is this over the root of n.
+_RATE = 0.03
+# Copies are averaged in whole multiples of this, because sums of integers don't depend on their order.
+_RESOLUTION = 2.0**-24
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -39,6 +60,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         yield from (counted[first : first + 100_000].flatten() for first in range(0, len(counted), 100_000))
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """So many rows of ``word`` and ``n``, highest first. A histogram of ``n`` rules most out before any row moves."""
+    level = F.floor(4 * F.log2("n"))
+    levels = sorted(counts.groupBy(level).count().collect(), reverse=True)
+    above = itertools.accumulate((words for _, words in levels), initial=0)
+    lowest = min((row[0] for row, words in zip(levels, above) if words < limit), default=0)
+    ranked = counts.where(level >= lowest).orderBy(F.desc("n"), "word").limit(limit)
+    return ranked.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """The bounded part of a vocabulary: its frequent ``words``, most frequent first, and the symbols.
@@ -60,17 +91,18 @@ class Lexicon:
     @classmethod
     def of(cls, counts: DataFrame, texts: int, symbols: int, max_words: int) -> "Lexicon":
         """Summarize a table of every training ``word`` with its count ``n``."""
-        level = F.floor(4 * F.log2("n"))
+        level, is_short = F.floor(4 * F.log2("n")), F.octet_length("word") <= _BROADCAST_WORD_BYTES
         levels = sorted(counts.groupBy(level).agg(F.count("*"), F.sum("n")).collect(), reverse=True)
         so_far = itertools.accumulate(words for _, words, _ in levels)
         lowest = min((row[0] for row, words in zip(levels, so_far) if words <= max_words), default=math.inf)
-        ranking = [("n", "descending"), ("word", "ascending")]
-        own = counts.orderBy(F.desc("n"), "word").limit(symbols // 2 - 1).toArrow().sort_by(ranking)
-        others = counts.where(~F.col("word").isin(own["word"].to_pylist()))
-        frequent = pa.concat_tables([own, others.where(level >= lowest).toArrow()])
+        own, others = _most_frequent(counts.where(is_short), int(symbols * _WORD_SYMBOLS) - 1), counts
+        for last in own[-1:].to_pylist():
+            is_later = (F.col("n") < last["n"]) | ((F.col("n") == last["n"]) & (F.col("word") > last["word"]))
+            others = counts.where(is_later | ~is_short)
+        frequent = pa.concat_tables([own, others.where(is_short & (level >= lowest)).toArrow()])
 
         by_ending = others.groupBy(F.right("word", F.lit(_ENDING_CHARS)).alias("word")).agg(F.expr("sum(n + 1) AS n"))
-        endings = by_ending.orderBy(F.desc("n"), "word").limit(symbols - len(own) - 2).toArrow().sort_by(ranking)
+        endings = _most_frequent(store(by_ending, "endings"), symbols - len(own) - 2)
         different, tokens = (sum(row[column] for row in levels) for column in (1, 2))
         masses = [*(own["n"].to_numpy() + 1), *(endings["n"].to_numpy() + 1)]
         masses = [texts + 1, *masses, tokens + different + len(endings) + 1 - sum(masses)]
@@ -105,32 +137,48 @@ class Lexicon:
         return ended, sizes + 1, log_masses, log_counts, as_lists(words.take(rare), np.diff(rare.searchsorted(bounds)))
 
 
-def _trained_further(network: Network, texts: DataFrame, lexicon: Lexicon, rate: float) -> Network:
-    """Every task trains a copy on its own texts, and the copies are averaged by how much they have read."""
-    shape, start, symbol_type = (network.units, network.classes), network.values, lexicon.symbol_type
+def _rounds(shards: int) -> list[range]:
+    """One shard, then two, four and so on. The last round also takes those that would not fill another."""
+    firsts = [(1 << number) - 1 for number in range((shards + 1).bit_length() - 1)]
+    return list(itertools.starmap(range, itertools.pairwise([*firsts, shards])))
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        copy, read = Network(*shape, start), 0
-        for part in (batch["symbols"][run] for batch in batches for run in slices(batch["symbols"])):
-            copy.train(symbols := np.frombuffer(bytes_of(part)[0], symbol_type), rate)
-            read += len(symbols)
-        if read:
-            yield np.arange(len(start)), copy.values.astype(float), np.full(len(start), read)
 
-    copies = map_batches(texts.select("symbols"), train, "place int, value double, read bigint")
-    means = copies.groupBy("place").agg(F.expr("sum(value * read) / sum(read) AS value")).toArrow().sort_by("place")
-    return Network(*shape, means["value"].to_numpy()) if len(means) else network
+def _trained_further(network: Network, encoded: DataFrame, shards: range, lexicon: Lexicon, rate: float) -> Network:
+    """Train a copy on each of these shards, and move the network by the mean of their changes."""
+    spark, symbol_type = encoded.sparkSession, lexicon.symbol_type
+    shape, start = (network.units, network.classes), network.values
 
-
-def _encoded(docs: DataFrame, lexicon: Lexicon, training: Column) -> DataFrame:
-    """Texts as symbols, stored so that training and scoring don't split them into words again."""
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        parts = (batch[run] for batch in batches for run in runs(batch["shard"].to_numpy()))
+        changes, copies = np.zeros(len(start), np.int64), 0
+        for _, shard in itertools.groupby(parts, key=lambda part: part["shard"][0].as_py()):
+            copy, copies = Network(*shape, start), copies + 1
+            copy.train(np.frombuffer(b"".join(bytes_of(part["symbols"])[0] for part in shard), symbol_type), rate)
+            changes += np.rint((copy.values - start) / _RESOLUTION).astype(np.int64)
+        if copies:
+            yield np.arange(len(start)), changes, np.full(len(start), copies)
+
+    texts = encoded.where(F.col("shard").between(shards[0], shards[-1])).select("shard", "draw", "symbols").distinct()
+    tasks = min(len(shards), shuffle_partitions(spark))
+    ordered = texts.repartitionById(tasks, F.col("shard") % tasks).sortWithinPartitions("shard", "draw", "symbols")
+    totals = map_batches(ordered, train, "place int, change bigint, copies bigint").groupBy("place")
+    with releasing_shuffles(spark):
+        means = totals.agg(F.expr("sum(change) / sum(copies) AS change")).toArrow().sort_by("place")
+    return Network(*shape, start + _RESOLUTION * means["change"].to_numpy()) if len(means) else network
+
+
+def _encoded(docs: DataFrame, lexicon: Lexicon, draw: Column, shards: int) -> DataFrame:
+    """Texts as symbols, stored so that training and scoring don't split them into words again.
+
+    Those with a ``draw`` get a ``shard``. Files are in its order, so a round reads little but its own rows.
+    """
     shared = share(docs.sparkSession, lexicon)
     # Parquet can't store a struct without fields, so there is always a placeholder for the score.
     own = F.struct(*columns_of(docs.drop("text", *SCORE_COLUMNS)), F.lit(0).alias("score"))
-    rows = docs.select("text", training.alias("training"), own.alias("own"))
+    rows = docs.select("text", draw.alias("draw"), F.pmod(draw, shards).cast("int").alias("shard"), own.alias("own"))
     columns = "symbols binary, n_tokens bigint, log_masses double, log_counts double, rare array<string>"
-    encoded = annotate(rows, lambda texts: shared.value.encode(texts), columns)
-    return store(encoded.drop("text").withColumn("row", F.monotonically_increasing_id()), "symbols")
+    encoded = annotate(rows, lambda texts: shared.value.encode(texts), columns).drop("text")
+    return store(encoded.withColumn("row", F.monotonically_increasing_id()).sortWithinPartitions("shard"), "symbols")
 
 
 @dataclass(frozen=True)
@@ -146,57 +194,60 @@ class LanguageModel:
         cls,
         docs: DataFrame,
         training: Column,
-        units: int = 8,
-        classes: int = 16,
+        units: int = 16,
+        classes: int = 64,
         broadcast_words: int = BROADCAST_WORDS,
+        shard_tokens: int = SHARD_TOKENS,
         seed: int = 42,
     ) -> tuple["LanguageModel", DataFrame]:
         """Count and train once over every row for which ``training`` is true, and ``score`` all rows.
 
         The network has ``units`` hidden units and ``classes`` squared symbols. The counts of at most
         ``broadcast_words`` words are broadcast and those of the others are joined, which changes no result.
-        Like any model averaged over tasks, the network depends a little on the partitioning.
+        A shard has about ``shard_tokens`` tokens. Rows that agree in ``doc_id`` and text are all counted, but
+        the network reads them once, so that they can't swamp a shard.
         """
-        if units < 1 or not 2 <= classes <= 181:
-            raise ValueError("the network needs at least one unit and from 2 to 181 classes")
+        if min(units, shard_tokens) < 1 or not 2 <= classes <= 181:
+            raise ValueError("units and shard_tokens must be at least 1, and classes from 2 to 181")
         texts = docs.where(training).select(F.col("text").cast("string"))
         counts = map_batches(texts, _count_words, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
         counts = store(counts, "words")
         lexicon = Lexicon.of(counts, texts.count(), classes**2, broadcast_words)
-        encoded = _encoded(docs, lexicon, training)
+        shards = max(math.ceil(lexicon.tokens / shard_tokens), 1)
+        encoded = _encoded(docs, lexicon, F.when(training, F.xxhash64(F.lit(seed), "doc_id", "text")), shards)
 
-        unused = np.full(classes**2 - len(lexicon.masses), 1e-6)
+        unused = np.full(classes**2 - len(lexicon.masses), 1e-12)
         network = Network.starting_from(np.append(lexicon.masses, unused), units, seed)
-        borders = list(itertools.accumulate((size for size, _ in _SCHEDULE), initial=0))
-        lot = F.pmod(F.xxhash64("row"), F.lit(borders[-1]))
-        for first, (size, rate) in zip(borders, _SCHEDULE):
-            part = encoded.where(F.col("training") & lot.between(first, first + size - 1))
-            network = _trained_further(network, part, lexicon, rate)
+        for number, some in enumerate(_rounds(shards), 1):
+            network = _trained_further(network, encoded, some, lexicon, _RATE / math.sqrt(number))
         model = cls(counts, lexicon, network)
         return model, model._scores(encoded)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the network and the counts of all training words to a new folder."""
-        shape = {"units": self.network.units, "classes": self.network.classes}
-        values = {**shape, "texts": self.lexicon.texts, "weights": self.network.values.tolist()}
-        save_model(spark, folder, type(self).__name__, values, counts=self.counts)
+        network = self.network
+        values = {"units": network.units, "classes": network.classes, "texts": self.lexicon.texts}
+        weights = spark.createDataFrame(pa.table({"place": np.arange(len(network.values)), "weight": network.values}))
+        save_model(spark, folder, type(self).__name__, values, counts=self.counts, weights=weights)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, broadcast_words: int = BROADCAST_WORDS) -> "LanguageModel":
         """Read a model that ``save`` wrote. Its counts stay in the folder, and are read whenever it scores."""
         values, counts = saved_values(spark, folder, cls.__name__), spark.read.parquet(f"{folder}/counts")
         lexicon = Lexicon.of(counts, values["texts"], values["classes"] ** 2, broadcast_words)
-        return cls(counts, lexicon, Network(values["units"], values["classes"], np.array(values["weights"])))
+        weights = spark.read.parquet(f"{folder}/weights").toArrow().sort_by("place")["weight"].to_numpy()
+        return cls(counts, lexicon, Network(values["units"], values["classes"], weights))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row with these columns in place of ``text``:
 
         ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of add-one
         unigrams. ``n_tokens`` counts its tokens, ``n_known`` those seen in training, and ``train_tokens`` all
-        training tokens. A null or empty text is the end token alone. Repeated rows are each counted and
-        scored, and an empty table stays empty. Without training rows nothing is known and the base is 0.
+        training tokens. A null or empty text is the end token alone, and the state is carried through the
+        whole of a long one. Repeated rows are each scored, and an empty table stays empty. Without training
+        rows nothing is known and the base is 0.
         """
-        return self._scores(_encoded(docs, self.lexicon, F.lit(False)))
+        return self._scores(_encoded(docs, self.lexicon, F.lit(None).cast("bigint"), 1))
 
     def _scores(self, encoded: DataFrame) -> DataFrame:
         lexicon, symbol_type = self.lexicon, self.lexicon.symbol_type

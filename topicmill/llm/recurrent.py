@@ -14,7 +14,9 @@ from topicmill.llm.arrays import bounds_of, ranges, runs
 END = 0
 
 # Gradients flow back this many steps, in up to this many stretches of text side by side.
-_TRUNCATION, _LANES = 16, 512
+_TRUNCATION, _LANES = 16, 256
+# A short pass takes fewer lanes, so that it still makes about this many updates.
+_UPDATES = 256
 # Scoring takes windows of about this many symbols, whose arrays fit the processor's cache.
 _WINDOW_SYMBOLS = 8192
 
@@ -160,7 +162,7 @@ class Network:
 
     def train(self, symbols: np.ndarray, rate: float) -> None:
         """One pass of Adam with truncated backpropagation over whole texts laid back to back."""
-        lanes = min(-(-len(symbols) // (64 * _TRUNCATION)), _LANES)
+        lanes = min(-(-len(symbols) // (_UPDATES * _TRUNCATION)), _LANES)
         stream = np.full(-(-len(symbols) // lanes) * lanes, -1, np.int16)
         stream[: len(symbols)] = symbols
         inputs = np.maximum(np.roll(stream, 1), END).reshape(lanes, -1).T.copy()
