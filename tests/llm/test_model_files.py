@@ -4,30 +4,36 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import docs_of, prose
 from tests.support import assert_same_rows
+from topicmill.llm import language_id
+from topicmill.llm.gazetteers import Gazetteers
 from topicmill.llm.language_id import LanguageIdentifier
 from topicmill.llm.language_model import LanguageModel
 from topicmill.llm.lattice import PieceTrie
 from topicmill.llm.model_files import save_model
 from topicmill.llm.personal_data import SpanClassifier
+from topicmill.llm.shelf import shelve
 
 
 @pytest.mark.parametrize("languages", [[], ["de", "en", "fr"]])
-def test_language_identifier_round_trip(spark, tmp_path, languages):
+def test_language_identifier_round_trip(spark, tmp_path, monkeypatch, languages):
+    monkeypatch.setattr(language_id, "LANGUAGES_PER_BLOCK", 2)
     trie, chance = PieceTrie([b"ab", b" a", "é".encode(), b"\x00\x01"]), np.random.default_rng(0)
     probabilities = chance.random((len(trie.pieces), len(languages))) / len(trie.pieces)
-    model = LanguageIdentifier(trie, languages, chance.random(len(languages)), probabilities)
+    blocks = [probabilities[:, first : first + 2] for first in range(0, len(languages), 2)]
+    model = LanguageIdentifier(trie, languages, *chance.random((2, len(languages))), shelve(spark, blocks))
     model.save(spark, str(tmp_path))
     loaded, docs = LanguageIdentifier.load(spark, str(tmp_path)), docs_of(spark, ["ab é", "abba", None])
-    np.testing.assert_array_equal(loaded.probabilities, model.probabilities)
+    np.testing.assert_equal(list(loaded.blocks), blocks)
     assert_same_rows(loaded.predict(docs), model.predict(docs))
 
 
 # The name and the address are made up for the test.
 @pytest.mark.parametrize("text", ["nothing personal", "sincerely Mary Smith, mary@example.com"])
 def test_span_classifier_round_trip(spark, tmp_path, text):
-    model = SpanClassifier.fit(docs := docs_of(spark, [text]))
+    model = SpanClassifier.fit(docs := docs_of(spark, [text]), Gazetteers(given_names=frozenset({"mary", "wei"})))
     model.save(spark, str(tmp_path))
     loaded = SpanClassifier.load(spark, str(tmp_path))
+    assert loaded.gazetteers == model.gazetteers
     np.testing.assert_array_equal(loaded.feature_weights, model.feature_weights)
     assert_same_rows(loaded.find(docs), model.find(docs))
 

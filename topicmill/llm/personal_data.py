@@ -8,26 +8,30 @@ soft labels train a logistic classifier that also sees each span's shape and nei
 import itertools
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.functions.batches import as_lists
 from topicmill.llm.execution import annotate, map_batches, share, store, text_slices, unused_name
+from topicmill.llm.gazetteers import Gazetteers
 from topicmill.llm.model_files import save_model, saved_values
-from topicmill.llm.span_labelers import KINDS, LABELERS, Candidate, find_candidates
+from topicmill.llm.span_labelers import KINDS, LABELERS, OBJECTION, Candidate, find_candidates
+from topicmill.operators.relational import small_table
 
 SPANS = "spans array<struct<kind: string, start: bigint, end: bigint, base: boolean, probability: double>>"
 
-# Before seeing data, each labeler counts as having cast this many votes and been right in this share of them.
-# Labelers that only ever object fire on narrow evidence, and start out more trusted.
+# Before seeing data, each labeler counts as having cast this many votes with its prior accuracy.
 _PRIOR_VOTES = 50
-_PRIOR_ACCURACY = {"well_formed": 0.85, "in_gazetteer": 0.75, "announced": 0.8}
-_PRIOR_OBJECTION_ACCURACY = 0.96
-_FEATURE_BUCKETS, _FEATURES_PER_SPAN = 1 << 16, 5
+# The chance that a candidate on which all labelers abstain is personal data, if its detector is broad.
+_UNSUPPORTED = 0.2
+_FEATURE_BUCKETS, _FEATURES_PER_SPAN = 1 << 18, 5
+_SPANS_PER_BATCH = 10_000
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -38,25 +42,59 @@ def _log_odds(shares: np.ndarray) -> np.ndarray:
     return np.log(shares / (1 - shares))
 
 
-def _describe(span: Candidate) -> tuple[list[int], list[int]]:
-    """A span's votes and hashed features. Features are tied to the kind, so a common kind can't sway a rare one."""
-    shape = re.sub(r"\d+", "9", re.sub(r"[^\W\d]+", "a", span.value))
-    neighbours = "".join(span.before.split()[-1:]), "".join(span.after.split()[:1])
-    traits = enumerate(("", shape, len(span.value).bit_length(), *neighbours))
-    features = [zlib.crc32(f"{span.detector.kind}{trait}".encode()) % _FEATURE_BUCKETS for trait in traits]
-    return [labeler(span) for labeler in LABELERS], features
+def _labeler_names() -> list[str]:
+    return [labeler.__name__ for labeler in LABELERS]
 
 
-def _weight_slots(votes: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """A feature has one weight for correcting votes, and another for spans on which all labelers abstain."""
-    return features + _FEATURE_BUCKETS * votes.any(-1, keepdims=True)
+def _features(span: Candidate) -> list[int]:
+    """Hashed traits, tied to the kind so that a common kind can't sway a rare one.
+
+    The form of a broad detector's spans says nothing, so those are known by their words and what precedes them.
+    """
+    before, words = span.before.lower().split(), span.value.lower().split()
+    if span.detector.broad:
+        traits = {"first": words[0], "last": words[-1], "all": words, "previous": before[-1:], "phrase": before[-2:]}
+    else:
+        traits = {
+            "any": "",
+            "shape": re.sub(r"\d+", "9", re.sub(r"[^\W\d]+", "a", span.value)),
+            "size": len(span.value).bit_length(),
+            "left": before[-1:],
+            "right": span.after.lower().split()[:1],
+        }
+    return [zlib.crc32(f"{span.detector.kind}{trait}".encode()) % _FEATURE_BUCKETS for trait in traits.items()]
 
 
 def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy().reshape(-1, width)
 
 
-def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, prior: np.ndarray, iterations: int = 200) -> np.ndarray:
+class _Evidence(NamedTuple):
+    """What is known of some candidates, with a row for each."""
+
+    votes: np.ndarray
+    features: np.ndarray
+    is_broad: np.ndarray
+
+    @classmethod
+    def of(cls, spans: Sequence[Candidate], lists: Gazetteers) -> "_Evidence":
+        votes = np.array([[labeler(span, lists) for labeler in LABELERS] for span in spans], np.int8)
+        return cls(votes, np.array(list(map(_features, spans))), np.array([span.detector.broad for span in spans]))
+
+    @property
+    def slots(self) -> np.ndarray:
+        """A feature has one weight for correcting votes, and another for spans on which all labelers abstain."""
+        return self.features + _FEATURE_BUCKETS * self.votes.any(1, keepdims=True)
+
+    @property
+    def offsets(self) -> np.ndarray:
+        """The log odds before any weight."""
+        return _log_odds(_UNSUPPORTED) * (self.is_broad & ~self.votes.any(1))
+
+
+def estimate_accuracies(
+    votes: np.ndarray, counts: np.ndarray, prior: np.ndarray, bounds: Sequence = (0.5, 0.99), iterations: int = 200
+) -> np.ndarray:
     """How often each labeler is right when it votes, given how often each row of votes occurs.
 
     Labelers are taken to err independently, and a candidate to be as likely true as false before any vote.
@@ -65,90 +103,128 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, prior: np.ndarray
     for _ in range(iterations):
         belief = _sigmoid(votes @ _log_odds(accuracies))
         right = (counts * belief) @ (votes > 0) + (counts * (1 - belief)) @ (votes < 0)
-        accuracies = np.clip((right + _PRIOR_VOTES * prior) / (counts @ (votes != 0) + _PRIOR_VOTES), 0.5, 0.99)
+        accuracies = np.clip((right + _PRIOR_VOTES * prior) / (counts @ (votes != 0) + _PRIOR_VOTES), *bounds)
     return accuracies
 
 
+def _labeler_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The accuracies of the labelers that can vote in favour, and with these fixed, of those that only object.
+
+    The former are judged where nobody objects. Objections pick out false candidates only, so counting
+    them would make any labeler look wrong whose true spans get no second vote.
+    """
+    prior, *bounds = np.array(list(LABELERS.values())).T
+    objects = np.array([trust == OBJECTION for trust in LABELERS.values()])
+    unopposed = estimate_accuracies(votes, counts * ~votes[:, objects].any(1), prior, bounds)
+    return estimate_accuracies(votes, counts, prior, np.where(objects, bounds, unopposed))
+
+
+def _training_sample(candidates: DataFrame, tally: pa.Table, size: int) -> _Evidence:
+    """At most so many candidates. Each row of votes gets an equal part, so a rare one is taken whole."""
+    shares, left = [], size
+    for done, row in enumerate(tally.sort_by("different").to_pylist()):
+        shares.append((row["votes"], min(left / (len(tally) - done) / row["different"], 1.0)))
+        left -= shares[-1][1] * row["different"]
+    shares = F.broadcast(small_table(candidates.sparkSession, shares, "votes array<tinyint>, share double"))
+    draw = F.xxhash64("votes", "features") / 2.0**64 + 0.5
+    sample = candidates.join(shares, "votes").where(draw <= F.col("share")).orderBy(draw / F.col("share"))
+    votes, features, is_broad = sample.limit(size).select("votes", "features", "broad").toArrow().columns
+    return _Evidence(_matrix(votes, len(LABELERS)), _matrix(features, _FEATURES_PER_SPAN), is_broad.to_numpy())
+
+
+def _train(sample: _Evidence, labels: np.ndarray, start: np.ndarray, steps: int = 200) -> tuple[np.ndarray, np.ndarray]:
+    """The weights of votes and of features by logistic regression on soft labels, with a penalty on leaving ``start``.
+
+    Every span is also shown with its votes hidden, which teaches the classifier to go beyond the
+    labelers. Each weight's step is scaled by a bound on the curvature, so no learning rate is needed.
+    """
+    shown = _Evidence(*map(np.concatenate, zip(sample, sample._replace(votes=np.zeros_like(sample.votes)))))
+    votes, slots, offsets, labels = shown.votes.astype(float), shown.slots, shown.offsets, np.tile(labels, 2)
+    by_vote, by_feature = start.copy(), np.zeros(2 * _FEATURE_BUCKETS)
+    used, places = np.unique(slots, return_inverse=True)
+    weights, active = np.zeros(len(used)), np.abs(votes).sum(1) + _FEATURES_PER_SPAN
+
+    def per_feature(values: np.ndarray) -> np.ndarray:
+        return np.bincount(places.ravel(), np.repeat(values, _FEATURES_PER_SPAN), len(used))
+
+    vote_curvature, feature_curvature = active @ np.abs(votes) / 4 + 1, per_feature(active) / 4 + 1
+    for _ in range(steps):
+        errors = _sigmoid(offsets + votes @ by_vote + weights[places].sum(1)) - labels
+        by_vote -= (errors @ votes + by_vote - start) / vote_curvature
+        weights -= (per_feature(errors) + weights) / feature_curvature
+    by_feature[used] = weights
+    return by_vote, by_feature
+
+
 @dataclass(frozen=True)
 class SpanClassifier:
-    """Logistic weights for the votes and the hashed features of a span, and the labelers' estimated accuracies."""
+    """The labelers' gazetteers and estimated accuracies, and logistic weights for the votes and features of a span."""
 
+    gazetteers: Gazetteers
     accuracies: dict[str, float]
     vote_weights: np.ndarray
     feature_weights: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, training_spans: int = 50_000) -> "SpanClassifier":
+    def fit(
+        cls, docs: DataFrame, gazetteers: Gazetteers | None = None, training_spans: int = 50_000
+    ) -> "SpanClassifier":
         """Learn from unlabelled texts. Without any candidate in them, the labelers' prior accuracies decide.
 
         Accuracies come from the votes on all candidates of all texts. The classifier is fitted on at most
         ``training_spans`` different candidates, picked by a hash.
         """
+        gazetteers = gazetteers or Gazetteers()
+        lists = share(docs.sparkSession, gazetteers)
 
-        def described(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        def described(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             spans = (span for part in text_slices(batches) for span in find_candidates(part["text"]))
-            return (list(zip(*map(_describe, group))) for group in itertools.batched(spans, 10_000))
+            for some in itertools.batched(spans, _SPANS_PER_BATCH):
+                *matrices, is_broad = _Evidence.of(some, lists.value)
+                yield *(as_lists(rows.ravel(), np.full(*rows.shape)) for rows in matrices), is_broad
 
         texts = docs.select(F.col("text").cast("string"))
-        candidates = store(map_batches(texts, described, "votes array<tinyint>, features array<int>"), "candidates")
+        found = map_batches(texts, described, "votes array<tinyint>, features array<int>, broad boolean")
+        candidates = store(found.groupBy(found.columns).count(), "candidates")
         # There are at most three to the power of the number of labelers rows of votes.
-        tally = candidates.groupBy("votes").count().toArrow()
-        names = [labeler.__name__ for labeler in LABELERS]
-        prior = np.array([_PRIOR_ACCURACY.get(name, _PRIOR_OBJECTION_ACCURACY) for name in names])
-        accuracies = estimate_accuracies(_matrix(tally["votes"], len(names)), tally["count"].to_numpy(), prior)
+        tally = candidates.groupBy("votes").agg(F.sum("count").alias("count"), F.count("*").alias("different"))
+        tally = tally.toArrow()
+        accuracies = _labeler_accuracies(_matrix(tally["votes"], len(LABELERS)), tally["count"].to_numpy())
 
-        sample = candidates.distinct().orderBy(F.xxhash64("votes", "features")).limit(training_spans).toArrow()
-        votes, features = _matrix(sample["votes"], len(names)), _matrix(sample["features"], _FEATURES_PER_SPAN)
-        weights = cls._train(votes.astype(float), features, _sigmoid(votes @ _log_odds(accuracies)), _log_odds(prior))
-        return cls(dict(zip(names, accuracies.tolist())), *weights)
+        sample = _training_sample(candidates, tally, training_spans)
+        labels = _sigmoid(sample.offsets + sample.votes @ _log_odds(accuracies))
+        weights = _train(sample, labels, _log_odds(np.array([trust.prior for trust in LABELERS.values()])))
+        return cls(gazetteers, dict(zip(_labeler_names(), accuracies.tolist())), *weights)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model to a new folder. It holds weights of hashed features, and no text of any span."""
+        """Write the model to a new folder. It holds the gazetteers and hashed features, and no text of any span."""
         slots = np.flatnonzero(self.feature_weights)
-        features = spark.createDataFrame(pa.table({"slot": slots, "weight": self.feature_weights[slots]}))
+        tables = {
+            "features": spark.createDataFrame(pa.table({"slot": slots, "weight": self.feature_weights[slots]})),
+            "gazetteers": self.gazetteers.to_frame(spark),
+        }
         values = {"accuracies": self.accuracies, "vote_weights": self.vote_weights.tolist()}
-        save_model(spark, folder, type(self).__name__, values, features=features)
+        save_model(spark, folder, type(self).__name__, values, **tables)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SpanClassifier":
         """Read a model that ``save`` wrote. One that was trained with other labelers is refused."""
         values = saved_values(spark, folder, cls.__name__)
-        if list(values["accuracies"]) != [labeler.__name__ for labeler in LABELERS]:
+        if list(values["accuracies"]) != _labeler_names():
             raise ValueError(f"the model in {folder} was trained with other labelers")
         features, weights = spark.read.parquet(f"{folder}/features").toArrow(), np.zeros(2 * _FEATURE_BUCKETS)
         weights[features["slot"].to_numpy()] = features["weight"].to_numpy()
-        return cls(values["accuracies"], np.array(values["vote_weights"]), weights)
-
-    @staticmethod
-    def _train(
-        votes: np.ndarray, features: np.ndarray, labels: np.ndarray, start: np.ndarray, steps: int = 200
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Logistic regression on soft labels, with a penalty on leaving ``start``.
-
-        Every span is also shown with its votes hidden, which teaches the classifier to go beyond the
-        labelers. Each weight's step is scaled by a bound on the curvature, so no learning rate is needed.
-        """
-        votes, labels = np.vstack([votes, np.zeros_like(votes)]), np.tile(labels, 2)
-        features = _weight_slots(votes, np.vstack([features, features]))
-        by_vote, by_feature = start.copy(), np.zeros(2 * _FEATURE_BUCKETS)
-        active, used = votes.shape[1] + features.shape[1], features.ravel()
-        vote_curvature = active * np.abs(votes).sum(0) / 4 + 1
-        feature_curvature = active * np.bincount(used, minlength=len(by_feature)) / 4 + 1
-        for _ in range(steps):
-            errors = _sigmoid(votes @ by_vote + by_feature[features].sum(1)) - labels
-            by_vote -= (errors @ votes + by_vote - start) / vote_curvature
-            slopes = np.bincount(used, np.repeat(errors, features.shape[1]), len(by_feature))
-            by_feature -= (slopes + by_feature) / feature_curvature
-        return by_vote, by_feature
+        gazetteers = Gazetteers.empty().extended(spark.read.parquet(f"{folder}/gazetteers"))
+        return cls(gazetteers, values["accuracies"], np.array(values["vote_weights"]), weights)
 
     def _spans(self, texts: pa.Array, threshold: float) -> list[list[tuple]]:
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for span in find_candidates(texts):
-            votes, features = map(np.array, _describe(span))
-            logit = self.vote_weights @ votes + self.feature_weights[_weight_slots(votes, features)].sum()
-            probability = float(_sigmoid(logit))
-            if span.detector.base or probability > threshold:
-                found[span.row].append((span.detector.kind, span.start, span.end, span.detector.base, probability))
+        for some in itertools.batched(find_candidates(texts), _SPANS_PER_BATCH):
+            evidence = _Evidence.of(some, self.gazetteers)
+            logits = evidence.offsets + evidence.votes @ self.vote_weights + self.feature_weights[evidence.slots].sum(1)
+            for span, probability in zip(some, _sigmoid(logits).tolist()):
+                if span.detector.base or probability > threshold:
+                    found[span.row].append((span.detector.kind, span.start, span.end, span.detector.base, probability))
         return [sorted(_without_echoes(spans), key=lambda span: (span[1], KINDS.index(span[0]))) for spans in found]
 
     def find(self, docs: DataFrame, threshold: float = 0.6) -> DataFrame:
@@ -156,7 +232,8 @@ class SpanClassifier:
 
         Well-formed emails, IPv4 addresses, card numbers and international phone numbers are ``base`` spans
         and always count. Other candidates count if their ``probability`` exceeds ``threshold`` and no other
-        span contains them. Null and empty texts have none, repeated rows agree, and an empty table stays empty.
+        span contains them. Null and empty texts have none, very long ones take time in proportion, repeated
+        rows agree, and an empty table stays empty.
         """
         shared = share(docs.sparkSession, self)
         return annotate(docs, lambda texts: [shared.value._spans(texts, threshold)], SPANS)

@@ -1,4 +1,8 @@
-"""Candidate spans of personal data, and the labelers that vote on them: 1 for, -1 against, 0 to abstain."""
+"""Candidate spans of personal data, and the labelers that vote on them: 1 for, -1 against, 0 to abstain.
+
+Candidates come from their form alone. Each labeler looks at one kind of evidence, the span's format, a
+gazetteer or the words around it, and never at another's vote, so that their agreement means something.
+"""
 
 import ipaddress
 import re
@@ -9,26 +13,23 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Gazetteers, as alternatives of a pattern: common words in English, French, German and Spanish, and public prefixes.
-GIVEN_NAMES = (
-    "James|John|Robert|Michael|David|William|Thomas|Daniel|Paul|Peter|Mary|Jennifer|Linda|Elizabeth|Susan|Sarah|Emma|"
-    "Laura|Jane|Jean|Pierre|Michel|Marie|Sophie|Hans|Klaus|Stefan|Anna|Petra|Carlos|Juan|Luis|Antonio|Maria|Carmen"
-)
-FAMILY_NAMES = (
-    "Smith|Johnson|Williams|Brown|Jones|Miller|Davis|Wilson|Taylor|Martin|Bernard|Dubois|Durand|Moreau|Müller|Schmidt|"
-    "Schneider|Fischer|Weber|García|Garcia|Rodríguez|González|Fernández|López|Martínez"
+from topicmill.llm.gazetteers import Gazetteers, is_listed
+
+# What stands right before a person's name in English, French, German and Spanish: titles, greetings, sign-offs.
+_INTRODUCTIONS = (
+    r"(?:Mr|Mrs|Ms|Dr|Prof|Mme|Sra)\.?|Miss|Monsieur|Madame|Herr|Frau|Señor|Señora|"
+    r"Dear|Chère|Liebe|Estimad[oa]|"
+    r"(?:[Mm]y|[Hh]is|[Hh]er) name is|m'appelle|[Mm]ein Name ist|[Ii]ch heiße|[Mm]e llamo|[Ff]ull name:|"
+    r"[Ss]igned(?:[,:]| by)|(?:[Ss]incerely|[Rr]egards|Cordialement|Atentamente),"
 )
-TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Monsieur|Madame|Mme|Herr|Frau|Señor|Señora|Sra"
-STREET_TYPES = "Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Drive|Court|Way|Place"
-KEY_PREFIXES = "AKIA|ASIA|AIza|ghp_|gho_|github_pat_|glpat-|sk-|sk_live_|xoxb-|xoxp-"
-CARD_ISSUERS = "4|5[1-5]|2[2-7]|3[47]|6011|65"
-IBAN_COUNTRIES = "AT|BE|CH|DE|DK|ES|FI|FR|GB|IE|IT|LU|NL|NO|PL|PT|SE"
-TOP_LEVEL_DOMAINS = "com|org|net|edu|gov|io|de|fr|es|uk"
 # Words that announce a number or code which belongs to no person.
-IMPERSONAL_CUES = "version|isbn|doi|order|invoice|serial|sku|part|tracking|commit|checksum|timestamp|sample|dummy"
+_IMPERSONAL_CUES = "version|isbn|doi|order|invoice|serial|sku|part|tracking|commit|checksum|timestamp|sample|dummy"
+# The last word of an address. Those of the second kind have other meanings too.
+_STREETS, _POSSIBLE_STREETS = "Street|Avenue|Road|Boulevard|Lane", "St|Ave|Rd|Blvd|Drive|Court|Way|Place"
 
-_CONTEXT_CHARS = 40
+_CONTEXT_CHARS, _LONGEST_PREFIX = 40, 24
 _CAPITALIZED = "[A-ZÀ-Þ][a-zß-ÿ]{1,20}"
+_NAME_PART = rf"(?:O'|Ma?c)?{_CAPITALIZED}(?:-{_CAPITALIZED})?"
 
 
 def _digits(value: str) -> str:
@@ -71,23 +72,61 @@ def _looks_random(value: str) -> bool | None:
     return (len(set(value)) >= 8 and not re.fullmatch("[A-Za-z][a-z_.-]*", value)) or None
 
 
+def _is_street(value: str) -> bool | None:
+    return bool(re.search(f" (?:{_STREETS})$", value)) or None
+
+
+def _prefixes(value: str) -> Iterator[str]:
+    return (value[:size] for size in range(1, _LONGEST_PREFIX + 1))
+
+
+def _has_known_domain(value: str, lists: Gazetteers) -> bool:
+    return is_listed(re.split(r"\W", value)[-1:], lists.top_level_domains)
+
+
+def _has_known_issuer(value: str, lists: Gazetteers) -> bool:
+    return is_listed(_prefixes(_digits(value)), lists.card_issuers)
+
+
+def _has_known_country(value: str, lists: Gazetteers) -> bool:
+    return is_listed([value[:2]], lists.iban_countries)
+
+
+def _has_key_prefix(value: str, lists: Gazetteers) -> bool:
+    return is_listed(_prefixes(value), lists.key_prefixes)
+
+
+def _is_known_name(value: str, lists: Gazetteers) -> bool:
+    *given, family = value.split()
+    return is_listed([family], lists.family_names) and (not given or is_listed(given, lists.given_names))
+
+
 @dataclass(frozen=True)
 class Detector:
     """Proposes the first group of each match of ``pattern`` as a span of some ``kind``.
 
-    ``check`` tests its format, ``gazetteer`` is searched in it, and ``cues`` in the words before it. The
-    matches of a ``base`` detector that pass its check are personal data whatever the votes. ``skip``
-    consumes a run in which a match has failed, which would otherwise be retried from each character.
+    ``check`` tests its format, ``listed`` looks it up, and ``cues`` are searched in the words before it. The
+    matches of a ``base`` detector that pass its check are personal data whatever the votes. Those of a
+    ``broad`` one may overlap and are mostly harmless, so its check only picks the candidates and earns them
+    no vote. ``skip`` consumes a run in which a match has failed, which would be retried from each character.
     """
 
     kind: str
     pattern: str
-    cues: str
-    check: Callable[[str], bool | None] = lambda value: None
-    gazetteer: str = "(?!)"
+    cues: str = "(?!)"
+    check: Callable[[str], bool | None] | None = None
+    listed: Callable[[str, Gazetteers], bool] = lambda value, lists: False
     base: bool = False
+    broad: bool = False
     skip: str = ""
 
+    def proposes(self, value: str) -> bool:
+        return not (self.check and (self.base or self.broad)) or bool(self.check(value))
+
+    def compiled(self) -> re.Pattern:
+        matching = rf"(?<![\w-])(?={self.pattern})" if self.broad else self.pattern
+        return re.compile("|".join(filter(None, [matching, self.skip])), re.ASCII)
+
 
 _MAIL_CUES = "e-?mail|mailto|contact|write|courriel|correo"
 _IP_CUES = "ip|ipv6|address|host|client|server|login"
@@ -102,21 +141,21 @@ DETECTORS = (
         r"([A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)",
         _MAIL_CUES,
         lambda value: True,
-        rf"\.(?:{TOP_LEVEL_DOMAINS})$",
+        _has_known_domain,
         base=True,
         skip="[A-Za-z0-9._%+-]+",
     ),
     Detector("ip", r"([0-9]+(?:\.[0-9]+){3})", _IP_CUES, _is_ipv4, base=True, skip="[0-9]+"),
-    Detector("card", "([0-9](?:[ -]?[0-9])+)", _CARD_CUES, _is_card, f"^(?:{CARD_ISSUERS})", base=True),
+    Detector("card", "([0-9](?:[ -]?[0-9])+)", _CARD_CUES, _is_card, _has_known_issuer, base=True),
     Detector("phone", r"(\+[0-9][ ().0-9-]+[0-9])", _PHONE_CUES, _is_phone, base=True),
     Detector(
         "mailbox",
         r"\b([\w.+-]{1,64} ?[(\[]at[)\]] ?[\w-]{1,63}(?:(?: ?[(\[]dot[)\]] ?|\.)[\w-]{1,63}){1,5})",
         _MAIL_CUES,
-        gazetteer=rf"\b(?:{TOP_LEVEL_DOMAINS})$",
+        listed=_has_known_domain,
     ),
     Detector("host", r"\b([0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}){2,7})\b", _IP_CUES, _is_ipv6),
-    Detector("account", r"\b(\d{4}(?:[ -]\d{4}){3}|\d{15,16})\b", _CARD_CUES, _is_card, f"^(?:{CARD_ISSUERS})"),
+    Detector("account", r"\b(\d{4}(?:[ -]\d{4}){3}|\d{15,16})\b", _CARD_CUES, _is_card, _has_known_issuer),
     Detector(
         "telephone",
         r"((?:\+\d{1,3}[ -]?)?(?:\(\d{3}\) ?|\b\d{3}[.-])\d{3}[.-]\d{4}|\b0\d(?:[ .]\d\d){4}|\b0\d{2,4}[ /]\d{6,8})\b",
@@ -128,24 +167,24 @@ DETECTORS = (
         r"\b([A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b",
         "iban|account|bank|compte|konto|cuenta",
         _is_iban,
-        f"^(?:{IBAN_COUNTRIES})",
+        _has_known_country,
     ),
     Detector("ssn", r"\b(\d{3}-\d\d-\d{4})\b", "ssn|social security", _is_ssn),
     Detector("birthdate", rf"(?i)\b(?:{_BIRTH_CUES})[a-z :]{{1,8}}(\d{{1,4}}[./-]\d\d?[./-]\d{{1,4}})\b", _BIRTH_CUES),
     Detector("secret", rf"""(?i)(?:{_SECRET_CUES})["']? ?[:=] ?["']?([^\s"',;]{{6,}})""", _SECRET_CUES, _looks_random),
-    Detector("secret", rf"\b((?:{KEY_PREFIXES})[\w-]{{16,}})", _SECRET_CUES, _looks_random, f"^(?:{KEY_PREFIXES})"),
+    Detector("secret", r"\b([A-Za-z][\w-]{18,})", _SECRET_CUES, _looks_random, _has_key_prefix, broad=True),
     Detector(
         "name",
-        rf"\b(?:{TITLES})\.? ({_CAPITALIZED}(?: {_CAPITALIZED})?)",
-        TITLES.lower(),
-        gazetteer=f"(?:{FAMILY_NAMES})$",
+        rf"(?:{_INTRODUCTIONS})\s{{1,4}}({_NAME_PART}(?: {_NAME_PART}){{0,2}})",
+        listed=_is_known_name,
+        broad=True,
     ),
-    Detector("name", rf"\b((?:{GIVEN_NAMES}) {_CAPITALIZED})", "name|dear|signed|contact", gazetteer=FAMILY_NAMES),
+    Detector("name", f"({_NAME_PART} {_NAME_PART})", listed=_is_known_name, broad=True),
     Detector(
         "address",
-        rf"\b(\d{{1,5}}(?: {_CAPITALIZED}){{1,3}} (?:{STREET_TYPES}))\b",
+        rf"\b(\d{{1,5}}(?: {_CAPITALIZED}){{1,3}} (?:{_STREETS}|{_POSSIBLE_STREETS}))\b",
         "address|lives?|resides?|ship|deliver",
-        gazetteer=" (?:Street|Avenue|Road|Boulevard|Lane)$",
+        _is_street,
     ),
 )
 KINDS = tuple(dict.fromkeys(detector.kind for detector in DETECTORS))
@@ -164,44 +203,87 @@ class Candidate(NamedTuple):
 
 
 def find_candidates(texts: pa.Array) -> Iterator[Candidate]:
-    """All proposals, except base matches that fail their check. An automaton first picks the texts to look at."""
+    """The proposals of all detectors. An automaton first picks the texts that each has to look at."""
     for detector in DETECTORS:
-        pattern = re.compile("|".join(filter(None, [detector.pattern, detector.skip])), re.ASCII)
+        pattern = detector.compiled()
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, detector.pattern)).to_pylist():
             text = texts[row].as_py()
             for match in pattern.finditer(text):
-                if match[1] and (not detector.base or detector.check(match[1])):
+                if match[1] and detector.proposes(match[1]):
                     start, end = match.span(1)
                     before, after = text[max(start - _CONTEXT_CHARS, 0) : start], text[end : end + _CONTEXT_CHARS]
-                    yield Candidate(row, start, end, detector, before.lower(), match[1], after.lower())
+                    yield Candidate(row, start, end, detector, before, match[1], after)
 
 
 def _vote(pattern: str, text: str, verdict: int) -> int:
     return verdict if re.search(pattern, text) else 0
 
 
-def well_formed(span: Candidate) -> int:
-    return {True: 1, False: -1, None: 0}[span.detector.check(span.value)]
+def well_formed(span: Candidate, lists: Gazetteers) -> int:
+    check = None if span.detector.broad else span.detector.check
+    return {True: 1, False: -1, None: 0}[check and check(span.value)]
+
+
+def has_listed_code(span: Candidate, lists: Gazetteers) -> int:
+    """The domain, issuer or country of a span whose format already speaks for it."""
+    return int(not span.detector.broad and span.detector.listed(span.value, lists))
+
+
+def in_gazetteer(span: Candidate, lists: Gazetteers) -> int:
+    """A name or a key. Such a match is far rarer by chance, so its accuracy is estimated apart."""
+    return int(span.detector.broad and span.detector.listed(span.value, lists))
 
 
-def placeholder(span: Candidate) -> int:
+def announced(span: Candidate, lists: Gazetteers) -> int:
+    return _vote(rf"(?<![a-z])(?:{span.detector.cues})\b", span.before.lower(), 1)
+
+
+def introduced(span: Candidate, lists: Gazetteers) -> int:
+    return _vote(rf"\b(?:{_INTRODUCTIONS})\s+$", span.before, 1) if span.detector.kind == "name" else 0
+
+
+def placeholder(span: Candidate, lists: Gazetteers) -> int:
     return _vote(r"(?i)(\w)(?:\W{0,2}\1){6}|\*{3}|^[<{$%]|changeme|your[_-]|redacted", span.value, -1)
 
 
-def in_gazetteer(span: Candidate) -> int:
-    return _vote(span.detector.gazetteer, span.value, 1) if well_formed(span) >= 0 else 0
+def ordinary_word(span: Candidate, lists: Gazetteers) -> int:
+    is_wordy = span.detector.kind in ("name", "secret")
+    return -int(is_wordy and is_listed(span.value.rstrip(".!?)").split(), lists.ordinary_words))
+
+
+def runs_on_as_prose(span: Candidate, lists: Gazetteers) -> int:
+    """A plain word after a colon that more plain words follow."""
+    is_plain = span.before.endswith(": ") and span.value.isalpha() and span.value.islower()
+    return _vote(r"^ [^\W\d]+ [^\W\d]", span.after, -1) if is_plain else 0
+
 
+def announced_as_impersonal(span: Candidate, lists: Gazetteers) -> int:
+    return _vote(rf"\b(?:{_IMPERSONAL_CUES})\b\W*(?:\w+\W+)?$", span.before.lower(), -1)
 
-def announced(span: Candidate) -> int:
-    return _vote(rf"(?<![a-z])(?:{span.detector.cues})\b", span.before, 1)
 
+def inside_longer_code(span: Candidate, lists: Gazetteers) -> int:
+    return _vote(r"\w[/_-]$|\d\.$", span.before[-3:], -1) or _vote(r"^(?:[/_-]\w|\.\d|\()", span.after, -1)
 
-def announced_as_impersonal(span: Candidate) -> int:
-    return _vote(rf"\b(?:{IMPERSONAL_CUES})\b\W*(?:\w+\W+)?$", span.before, -1)
 
+class Trust(NamedTuple):
+    """How often a labeler is expected to be right before any data is seen, and the bounds of that estimate."""
 
-def inside_longer_code(span: Candidate) -> int:
-    return _vote(r"\w[/_-]$|\d\.$", span.before, -1) or _vote(r"^(?:[/_-]\w|\.\d|\()", span.after, -1)
+    prior: float
+    lowest: float = 0.5
+    highest: float = 0.95
 
 
-LABELERS = (well_formed, placeholder, in_gazetteer, announced, announced_as_impersonal, inside_longer_code)
+# Labelers that only object fire on narrow evidence. The bounds let one objection outweigh any one vote in favour.
+OBJECTION = Trust(0.96, 0.95, 0.99)
+LABELERS = {
+    well_formed: Trust(0.85),
+    has_listed_code: Trust(0.75),
+    in_gazetteer: Trust(0.9),
+    announced: Trust(0.8),
+    introduced: Trust(0.9),
+    placeholder: OBJECTION,
+    ordinary_word: OBJECTION,
+    runs_on_as_prose: OBJECTION,
+    announced_as_impersonal: OBJECTION,
+    inside_longer_code: OBJECTION,
+}
