@@ -6,6 +6,7 @@ annotated with the number of tokens it emits. It is back in its start state afte
 words advance side by side and their counts compose by a prefix sum.
 """
 
+import hashlib
 import json
 import os
 import re
@@ -176,6 +177,11 @@ class CompiledTokenizer:
         self._special = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
         self.vocabulary_size = max([*spec["model"]["vocab"].values(), *self._special.values()]) + 1
 
+    @property
+    def digest(self) -> str:
+        """Tells one tokenizer's file from another's."""
+        return hashlib.sha256(self._definition).hexdigest()
+
     @cached_property
     def _machines(self) -> tuple[Pretokenizer, MergeTransducer]:
         library = Tokenizer.from_buffer(self._definition)

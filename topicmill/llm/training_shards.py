@@ -8,23 +8,29 @@ the files from front to back, and resumes at any slot with one seek.
 import hashlib
 import itertools
 import json
-import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.functions.batches import locate
 from topicmill.llm.arrays import SLICE_BYTES, bounds_of, bytes_of, mix, ranges, runs, strings_of
-from topicmill.llm.execution import map_batches, releasing_shuffles, share, shuffle_partitions, store, text_slices
+from topicmill.llm.execution import map_batches, releasing_shuffles, share, shuffle_partitions, store_at, text_slices
 from topicmill.llm.tokenizer import CompiledTokenizer
 from topicmill.operators.relational import small_table
+from topicmill.runtime import new_folder
 from topicmill.sources.filesystem import FileSystem
+from topicmill.sources.task_files import TaskFolder, draft_folder
 
-MANIFEST = "manifest.json"
+# The first file says what is being written to a folder, and the second that all of it is there.
+PLAN, MANIFEST = "plan.json", "manifest.json"
+
+
+def _file_name(shard: int) -> str:
+    return f"shard-{shard:08d}.bin"
 
 
 @dataclass(frozen=True)
@@ -77,8 +83,7 @@ class Shards:
     @classmethod
     def open(cls, uri: str) -> "Shards":
         """Open a finished folder, given as a URI or an absolute local path. Needs no Spark session."""
-        system, folder = pyarrow.fs.FileSystem.from_uri(uri)
-        with system.open_input_stream(f"{folder}/{MANIFEST}") as manifest:
+        with TaskFolder(uri).open(MANIFEST) as manifest:
             return cls(**json.loads(manifest.read()) | {"uri": uri})
 
     @property
@@ -103,8 +108,8 @@ class Shards:
         stop = self.sequences if stop is None else min(stop, self.sequences)
         while start < stop:
             shard, skipped = divmod(start, self.sequences_per_shard)
-            end, (system, path) = min(stop, start - skipped + self.sequences_per_shard), self._file(shard)
-            with system.open_input_file(path) as file:
+            end = min(stop, start - skipped + self.sequences_per_shard)
+            with TaskFolder(self.uri).open(_file_name(shard)) as file:
                 file.seek(skipped * self.stride)
                 while rows := min(end - start, max(SLICE_BYTES // self.stride, 1)):
                     ids = np.frombuffer(file.read(rows * self.stride), f"<u{self.id_bytes}")
@@ -127,49 +132,46 @@ class Shards:
         columns = "slot bigint, shard bigint, byte_offset bigint, sequence_id bigint, n_tokens bigint, ids binary"
         return map_batches(firsts, slots, columns)
 
-    def _file(self, shard: int) -> tuple[pyarrow.fs.FileSystem, str]:
-        system, folder = pyarrow.fs.FileSystem.from_uri(self.uri)
-        return system, f"{folder}/shard-{shard:08d}.bin"
+    def fill(self, stream: DataFrame, wanted: np.ndarray, drafts: TaskFolder) -> None:
+        """Write the shards of some ascending numbers, from rows of ``start`` and ``ids`` that cover the stream."""
+        tasks = min(len(wanted), shuffle_partitions(stream.sparkSession))
+        fragments = map_batches(
+            stream,
+            lambda batches: (self._fragments(batch, wanted, tasks) for batch in batches),
+            "task int, place bigint, ids binary",
+        )
+        ordered = fragments.repartitionById(tasks, "task").sortWithinPartitions("place")
+        with releasing_shuffles(stream.sparkSession):
+            written = map_batches(ordered, lambda batches: self._write_files(batches, drafts), "shard bigint").count()
+        if written != len(wanted):
+            raise OSError(f"wrote {written} shards to {self.uri} instead of {len(wanted)}")
 
-    def _fragments(self, batch: pa.RecordBatch, wanted: range) -> tuple:
-        """Cut documents at the borders of sequences. Gives the shard, the place in the output and the ids."""
+    def _fragments(self, batch: pa.RecordBatch, wanted: np.ndarray, tasks: int) -> tuple:
+        """Cut documents at the borders of sequences. Gives the task, the place in the output and the ids."""
         data, bounds = bytes_of(batch["ids"])
         starts, length = batch["start"].to_numpy(), self.sequence_length
         counts = (starts + np.diff(bounds) // self.id_bytes - 1) // length - starts // length + 1
         rows, sequences = np.repeat(np.arange(len(batch)), counts), ranges(starts // length, counts)
         begins, slots = np.maximum(sequences * length, starts[rows]), self.order.forward(sequences)
         ids = strings_of(data, np.append(bounds[rows] + (begins - starts[rows]) * self.id_bytes, len(data)))
-        shards = slots // self.sequences_per_shard
-        kept = (shards >= wanted.start) & (shards < wanted.stop)
-        return shards[kept], (slots * length + begins % length)[kept], ids.filter(kept)
-
-    def _write_files(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """A file gets its name only when it is whole, and a task that runs again writes the same bytes."""
-        parts = (batch[run] for batch in batches for run in runs(batch["shard"].to_numpy()))
-        for shard, group in itertools.groupby(parts, key=lambda part: part["shard"][0].as_py()):
-            system, path = self._file(shard)
-            with system.open_output_stream(draft := f"{path}.{uuid.uuid4().hex}.draft") as file:
-                written = sum(file.write(bytes_of(part["ids"])[0]) for part in group)
-            system.move(draft, path)
-            yield ([written],)
-
-    def fill(self, stream: DataFrame, wanted: range) -> int:
-        """Write some shards from rows of ``start`` and ``ids`` that cover the stream. Returns the bytes written."""
-        fragments = map_batches(
-            stream,
-            lambda batches: (self._fragments(batch, wanted) for batch in batches),
-            "shard bigint, place bigint, ids binary",
-        )
+        kept, turns = locate(wanted, slots // self.sequences_per_shard)
         # Slots are dense, so ranges of equal size are known without sampling.
-        tasks = min(len(wanted), shuffle_partitions(stream.sparkSession))
-        task = F.expr(f"int((shard - {wanted.start}) * {tasks} DIV {len(wanted)})")
-        ordered = fragments.repartitionById(tasks, task).sortWithinPartitions("place")
-        with releasing_shuffles(stream.sparkSession):
-            return map_batches(ordered, self._write_files, "size bigint").agg(F.sum("size")).collect()[0][0]
-
+        return turns * tasks // len(wanted), (slots * length + begins % length)[kept], ids.filter(kept)
 
-def _token_stream(docs: DataFrame, tokenizer: CompiledTokenizer, end_id: int, id_bytes: int) -> tuple[DataFrame, int]:
-    """Each document's ``ids`` with its ``start`` in the stream, and the length of the stream."""
+    def _write_files(self, batches: Iterator[pa.RecordBatch], drafts: TaskFolder) -> Iterator[tuple]:
+        """A file gets its name only when it is whole, and a task that runs again writes the same bytes."""
+        ids_per_shard = self.sequences_per_shard * self.sequence_length
+        parts = (batch[run] for batch in batches for run in runs(batch["place"].to_numpy() // ids_per_shard))
+        for shard, group in itertools.groupby(parts, key=lambda part: part["place"][0].as_py() // ids_per_shard):
+            size = min(self.sequences - shard * self.sequences_per_shard, self.sequences_per_shard) * self.stride
+            with TaskFolder(self.uri).publishing(_file_name(shard), drafts) as file:
+                if (written := sum(file.write(bytes_of(part["ids"])[0]) for part in group)) != size:
+                    raise OSError(f"shard {shard} of {self.uri} has {written} bytes instead of {size}")
+            yield ([shard],)
+
+
+def _tokenized(docs: DataFrame, tokenizer: CompiledTokenizer, end_id: int, id_bytes: int) -> DataFrame:
+    """Each document's ``ids``, with the ``task`` that held its stretch of the stream and its ``start`` there."""
     shared = share(docs.sparkSession, tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -180,16 +182,39 @@ def _token_stream(docs: DataFrame, tokenizer: CompiledTokenizer, end_id: int, id
             yield part["task"], part["doc_id"], before + bounds[:-1], sizes, payload
             before += len(ids)
 
-    ordered = docs.select("doc_id", F.col("text").cast("string")).orderBy("doc_id", F.xxhash64("text"))
-    columns = "task int, doc_id bigint, start bigint, n_tokens bigint, ids binary"
-    encoded = store(map_batches(ordered.withColumn("task", F.spark_partition_id()), encode, columns), "tokens")
-    totals = dict(sorted(encoded.groupBy("task").sum("n_tokens").collect()))
+    ordered = docs.orderBy("doc_id", F.xxhash64("text")).withColumn("task", F.spark_partition_id())
+    return map_batches(ordered, encode, "task int, doc_id bigint, start bigint, n_tokens bigint, ids binary")
+
+
+def _token_stream(tokenized: DataFrame) -> tuple[DataFrame, int]:
+    """The documents with their ``start`` in the whole stream, and its length."""
+    totals = dict(sorted(tokenized.groupBy("task").sum("n_tokens").collect()))
     starts = zip(totals, itertools.accumulate(totals.values(), initial=0))
-    before = F.broadcast(small_table(docs.sparkSession, starts, "task int, before bigint"))
-    stream = encoded.join(before, "task").selectExpr("doc_id", "before + start AS start", "n_tokens", "ids")
+    before = F.broadcast(small_table(tokenized.sparkSession, starts, "task int, before bigint"))
+    stream = tokenized.join(before, "task").selectExpr("doc_id", "before + start AS start", "n_tokens", "ids")
     return stream, sum(totals.values())
 
 
+def _is_whole(spark: SparkSession, table: str, rows: int) -> bool:
+    """Scratch space may have been cleared since a table was stored, also in part."""
+    return FileSystem(spark).exists(table) and spark.read.schema("task int").parquet(table).count() == rows
+
+
+def _write_missing(shards: Shards, stream: DataFrame, folder: str, waves: int) -> None:
+    """Write the table of documents and the shards, as far as the folder lacks them."""
+    spark, files = stream.sparkSession, FileSystem(stream.sparkSession)
+    present = set(files.names(folder))
+    missing = np.flatnonzero([_file_name(shard) not in present for shard in range(shards.count)])
+    padding = shards.end_id.to_bytes(shards.id_bytes, "little") * (-shards.tokens % shards.sequence_length)
+    last = small_table(spark, [(shards.tokens, padding)] if padding else [], "start bigint, ids binary")
+    if "documents" not in present:
+        with files.publishing_folder(f"{folder}/documents") as draft:
+            stream.drop("ids").write.parquet(draft)
+    with draft_folder(spark, folder) as drafts:
+        for wave in filter(len, np.array_split(missing, waves)):
+            shards.fill(stream.select("start", "ids").union(last), wave, drafts)
+
+
 def write_shards(
     docs: DataFrame,
     folder: str,
@@ -203,28 +228,40 @@ def write_shards(
     """Write all documents, each followed by ``end_id``, to a new folder in the order that ``key`` picks.
 
     The stream follows ``doc_id``, then a hash of the text, so the files don't depend on partitioning. A
-    null or empty text is the end id alone, repeated rows are all written, other columns are ignored, and
-    an empty table gives no shards. The Parquet table ``documents`` in the folder says where each document
-    lies in the stream. The manifest comes last and marks the folder as finished.
+    null or empty text is the end id alone, and a very long one runs on through as many sequences as it
+    fills. Repeated rows are all written, other columns are ignored, and an empty table gives no shards.
+    The Parquet table ``documents`` in the folder says where each document lies in the stream. The manifest
+    comes last and marks the folder as finished. A folder that tasks can't open is refused before any job.
 
     The shards are written in ``waves``, so that only that fraction of the ids is in shuffle files at a time.
+    After a stop, the same call writes only the missing shards, from the ids that the stopped one left in the
+    shared folder, or tokenizes again if those are gone. Other documents or settings are refused there.
     """
     if min(sequence_length, sequences_per_shard, waves) < 1:
         raise ValueError("sequence_length, sequences_per_shard and waves must be at least 1")
-    files = FileSystem(docs.sparkSession)
-    if files.names(folder):
+    spark, files = docs.sparkSession, FileSystem(docs.sparkSession)
+    uri, present = TaskFolder.of(spark, folder).uri, files.names(folder)
+    if present and (PLAN not in present or MANIFEST in present):
         raise FileExistsError(f"{folder} already holds files")
+
+    docs = docs.select("doc_id", F.col("text").cast("string"))
+    rows, checksum = docs.agg(F.count("*"), F.sum(F.xxhash64("doc_id", "text").cast("decimal(38)"))).first()
+    job = [rows, str(checksum), tokenizer.digest, key, sequence_length, sequences_per_shard, end_id]
+    plan = json.loads(files.read_text(f"{folder}/{PLAN}")) if present else {"job": job}
+    if plan["job"] != job:
+        raise ValueError(f"{folder} holds unfinished shards of other documents or settings")
+
     id_bytes = 2 if max(tokenizer.vocabulary_size - 1, end_id) < 1 << 16 else 4
-    stream, tokens = _token_stream(docs, tokenizer, end_id, id_bytes)
-    stream.drop("ids").write.parquet(f"{folder}/documents")
-
-    shards = Shards(files.uri(folder), key, tokens, sequence_length, sequences_per_shard, id_bytes, end_id)
-    stream = stream.select("start", "ids")
-    if padding := end_id.to_bytes(id_bytes, "little") * (-tokens % sequence_length):
-        stream = stream.union(small_table(docs.sparkSession, [(tokens, padding)], "start bigint, ids binary"))
-    borders = sorted({shards.count * wave // waves for wave in range(waves + 1)})
-    written = sum(shards.fill(stream, range(*wave)) for wave in itertools.pairwise(borders))
-    if written != shards.sequences * shards.stride:
-        raise OSError(f"wrote {written} bytes to {folder} instead of {shards.sequences * shards.stride}")
+    remove_own_ids = files.make_folder(own := new_folder(spark, "tokens"))
+    if not present or not _is_whole(spark, plan["ids"], rows):
+        plan["ids"] = f"{own}/ids"
+        store_at(_tokenized(docs, tokenizer, end_id, id_bytes), plan["ids"])
+    if not present:
+        files.publish_text(f"{folder}/{PLAN}", json.dumps(plan))
+
+    stream, tokens = _token_stream(spark.read.parquet(plan["ids"]))
+    shards = Shards(uri, key, tokens, sequence_length, sequences_per_shard, id_bytes, end_id)
+    _write_missing(shards, stream, folder, waves)
     files.publish_text(f"{folder}/{MANIFEST}", json.dumps(asdict(shards), indent=2))
+    remove_own_ids()
     return shards
