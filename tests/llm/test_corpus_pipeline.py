@@ -1,10 +1,11 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import AWKWARD_ROWS, docs_of, library_ids, prose, with_clashes
-from tests.llm.test_packing import assert_best_fit
-from tests.support import read_rows, write_rows
+from tests.llm.test_packing import assert_best_fit, plain_pieces
+from tests.support import assert_same_rows, read_rows, write_rows
 from topicmill.llm.execution import store
 from topicmill.operators.relational import small_table
 
@@ -15,7 +16,8 @@ def write_benchmark(spark, folder, items):
 
 def test_every_stage_takes_effect_on_awkward_rows(spark, tmp_path):
     # The address is made up for the test.
-    planted = [(20, prose(20, 99)), (21, prose(20, 99) + " more"), (22, prose(22, 50)), (23, "bade kilo@example.com")]
+    planted = [(20, prose(20, 99)), (21, prose(20, 99) + " more"), (22, prose(22, 50))]
+    planted.append((23, f"{prose(23, 20)} kilo@example.com"))
     write_benchmark(spark, tmp_path, [(1, prose(22, 12)), (2, None)])
     extras = {"lang": F.when(F.col("doc_id") != 23, "ba"), "source": F.lit(None).cast("string")}
     docs = docs_of(spark, AWKWARD_ROWS + planted).withColumns(extras).withColumn("n_chars", F.lit(None).cast("bigint"))
@@ -26,8 +28,8 @@ def test_every_stage_takes_effect_on_awkward_rows(spark, tmp_path):
         assert kept.dtypes == docs.dtypes
         gone.append(sorted(doc for (doc,) in docs.select("doc_id").exceptAll(kept.select("doc_id")).collect()))
         docs = kept
-    assert gone == [[1, 2, 3], [4, 5, 21], [22], []]
-    assert docs.where("doc_id = 23").select("text", "n_chars").first() == ("bade <EMAIL>", 12)
+    assert gone == [[1, 2, 3, 2**62], [4, 5, 21], [22], []]
+    assert docs.where("doc_id = 23").select("text", "n_chars").first() == (text := f"{prose(23, 20)} <EMAIL>", len(text))
 
     packed = packing(spark, docs, str(tmp_path)).collect()
     assert_best_fit(packed, 1024)
@@ -36,6 +38,30 @@ def test_every_stage_takes_effect_on_awkward_rows(spark, tmp_path):
         assert np.frombuffer(b"".join(ids for _, ids in pieces), "<u4").tolist() == [*library_ids(text), 2]
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        # Besides the texts without letters, these are the ones that aren't in the labelled language.
+        ("language_id", [0, 1, 2, 7, 9, 10]),
+        ("jaccard_join", [4, 5]),
+        ("decontamination", [3, 4, 5]),
+        ("pii", []),
+        ("packing", []),
+    ],
+)
+def test_each_stage_takes_the_awkward_table_itself(spark, tmp_path, name, dropped):
+    write_benchmark(spark, tmp_path, [(None, prose(4, 12)), (2, None), (3, "")])
+    extras = "if(doc_id IN (4, 5, -8), 'ba', NULL) AS lang", "string(NULL) AS source", "bigint(NULL) AS n_chars"
+    docs = with_clashes(docs_of(spark, AWKWARD_ROWS).selectExpr("*", *extras))
+    result = store(dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)), name)
+    if name == "packing":
+        assert_same_rows(result.select("doc_id", "piece", "start", "length", "ids"), plain_pieces(AWKWARD_ROWS, 1024))
+    else:
+        expected = [(*row, "mine") for place, row in enumerate(AWKWARD_ROWS) if place not in dropped]
+        assert_same_rows(result.select("doc_id", "text", "row"), expected)
+        assert result.dtypes == docs.dtypes
+
+
 def test_empty_tables(spark, tmp_path):
     write_rows(tmp_path, "documents", [])
     write_benchmark(spark, tmp_path, [])

@@ -1,11 +1,16 @@
+import os
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.llm.support import docs_of
 from tests.support import assert_same_rows
-from topicmill.llm.execution import store
-from topicmill.llm.stages import run_resumable
+from topicmill.llm.execution import own_steps, step_folder, store
+from topicmill.llm.stages import run_resumable, run_stages
+from topicmill.runtime import shared_folder
+from topicmill.sources.filesystem import FileSystem
 
 
 def keep(condition):
@@ -34,3 +39,51 @@ def test_a_run_on_other_input_or_after_other_stages_is_refused(spark, tmp_path):
         run_resumable(store(docs_of(spark, "xy"), "input"), stages, *folders)
     with pytest.raises(ValueError, match="other stages"):
         run_resumable(docs, [("replaced", keep("true")), stages[1]], *folders)
+
+
+def add_a_file(file):
+    file.with_name("more.parquet").write_bytes(file.read_bytes())
+
+
+def write_again(file):
+    os.utime(file, (0, file.stat().st_mtime + 60))
+
+
+@pytest.mark.parametrize("change", [add_a_file, write_again, Path.unlink])
+def test_a_run_is_refused_after_a_change_in_any_table_that_it_reads(spark, tmp_path, change):
+    docs, stages = store(docs_of(spark, "ab"), "input"), [("only", keep("true"))]
+    docs.write.parquet(str(tmp_path / "benchmark.parquet"))
+    runs = [(str(tmp_path / "all"), None), (str(tmp_path / "named"), ["benchmark"]), (str(tmp_path / "none"), [])]
+    for run in runs:
+        run_resumable(docs, stages, str(tmp_path), *run)
+    change(next(tmp_path.glob("benchmark.parquet/part-*")))
+    for run in runs[:2]:
+        with pytest.raises(ValueError, match="other input"):
+            run_resumable(docs, stages, str(tmp_path), *run)
+    assert run_resumable(docs, [("only", fail)], str(tmp_path), *runs[2]).rows == {"only": 2}
+
+
+def test_stages_leave_nothing_in_the_shared_folder_but_the_last_table(spark, tmp_path):
+    def stored():
+        return set(FileSystem(spark).names(f"{shared_folder(spark)}/topicmill"))
+
+    def storing(spark, docs, data_dir):
+        return store(store(docs, "step").where("doc_id > 0"), "step")
+
+    docs, stages, before = docs_of(spark, "abc"), [("first", storing), ("second", storing)], stored()
+    run_resumable(docs, stages, str(tmp_path), str(tmp_path / "run"))
+    with pytest.raises(PySparkException, match="stopped"):
+        run_stages(docs, [*stages, ("third", lambda *given: fail(*given).collect())], str(tmp_path))
+    assert stored() == before
+    assert_same_rows(run_stages(docs, stages, str(tmp_path)), [(1, "b"), (2, "c")])
+    assert [name.partition("-")[0] for name in stored() - before] == ["second"]
+
+
+def test_steps_go_with_the_innermost_block_that_stored_them(spark):
+    files = FileSystem(spark)
+    with own_steps(spark):
+        with own_steps(spark):
+            files.write_text(inner := step_folder(spark, "inner"), "")
+        files.write_text(outer := step_folder(spark, "outer"), "")
+        assert files.exists(outer) and not files.exists(inner)
+    assert not files.exists(outer)

@@ -7,11 +7,13 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from topicmill.llm.execution import store_at
+from topicmill.llm.execution import own_steps, step_folder, store_at
 from topicmill.sources.filesystem import FileSystem
 
-Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+StageFunction = Callable[[SparkSession, DataFrame, str], DataFrame]
+Stage = tuple[str, StageFunction]
 
 
 class Outcome(NamedTuple):
@@ -21,22 +23,63 @@ class Outcome(NamedTuple):
     rows: dict[str, int]
 
 
-def run_resumable(docs: DataFrame, stages: Sequence[Stage], data_dir: str, folder: str) -> Outcome:
+def _run_stage(stage: StageFunction, docs: DataFrame, data_dir: str, table: str) -> DataFrame:
+    """Store what a stage returns, and remove the steps that it stored on its way."""
+    with own_steps(docs.sparkSession):
+        return store_at(stage(docs.sparkSession, docs, data_dir), table)
+
+
+def run_stages(docs: DataFrame, stages: Sequence[Stage], data_dir: str) -> DataFrame:
+    """Apply the stages to ``docs``. Each one's table is written to the shared folder as Parquet and read again.
+
+    It is removed once the next stage has ended, so only the last table stays, and none if a stage fails.
+    No copy of a text outlasts the stage that drops or redacts it.
+    """
+    spark, removers = docs.sparkSession, []
+    try:
+        for name, stage in stages:
+            removers.append(FileSystem(spark).make_folder(folder := step_folder(spark, name)))
+            docs = _run_stage(stage, docs, data_dir, f"{folder}/table")
+            if len(removers) > 1:
+                removers.pop(0)()
+        removers.clear()
+    finally:
+        for remove in removers:
+            remove()
+    return docs
+
+
+def _file_checksum(spark: SparkSession, data_dir: str, tables: Sequence[str] | None) -> str:
+    """Changes when a file of these tables is added, removed or written again. No file is opened."""
+    names = [name for name in FileSystem(spark).names(data_dir) if name.endswith(".parquet")]
+    locations = [f"{data_dir}/{name}" for name in names if tables is None or name.removesuffix(".parquet") in tables]
+    if not locations:
+        return ""
+    listed = spark.read.load(locations, "binaryFile", recursiveFileLookup=True)
+    return str(listed.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38)"))).first()[0])
+
+
+def run_resumable(
+    docs: DataFrame, stages: Sequence[Stage], data_dir: str, folder: str, tables: Sequence[str] | None = None
+) -> Outcome:
     """Apply the stages to ``docs``, keeping each one's table in ``folder``, and skip those that are there already.
 
     A stage is finished once its receipt, ``<number>-<name>.json``, names its table. Every attempt writes a
     table of its own, so what an interrupted one left behind is never read, and nothing is overwritten.
-    Receipts for other input files or other earlier stages are refused. Files are told apart by path, so
-    take a new folder after changing a file in place or changing a stage's code.
+
+    Receipts for other input or other earlier stages are refused. The input is the files of ``docs``, and
+    the path, size and time of every file of the ``tables`` in ``data_dir`` that any stage reads; by default
+    those are all its Parquet tables. Take a new folder after changing a stage's code.
     """
     spark, files, rows = docs.sparkSession, FileSystem(docs.sparkSession), {}
-    lineage = hashlib.sha256(json.dumps([files.uri(data_dir), sorted(docs.inputFiles())]).encode())
+    inputs = [files.uri(data_dir), sorted(docs.inputFiles()), _file_checksum(spark, data_dir, tables)]
+    lineage = hashlib.sha256(json.dumps(inputs).encode())
     for number, (name, stage) in enumerate(stages, 1):
         label = f"{number}-{name}"
         lineage.update(label.encode())
         if not files.exists(location := f"{folder}/{label}.json"):
             table = f"{label}-{uuid.uuid4().hex}"
-            count = store_at(stage(spark, docs, data_dir), f"{folder}/{table}").count()
+            count = _run_stage(stage, docs, data_dir, f"{folder}/{table}").count()
             files.publish_text(location, json.dumps({"lineage": lineage.hexdigest(), "table": table, "rows": count}))
         receipt = json.loads(files.read_text(location))
         if receipt["lineage"] != lineage.hexdigest():
