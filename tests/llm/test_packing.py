@@ -5,8 +5,18 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-
-from tests.llm.support import AWKWARD_ROWS, awkward_docs, compiled_tokenizer, docs_of, empty_docs, library_ids, prose
+from pyspark.sql import functions as F
+
+from tests.llm.support import (
+    AWKWARD_ROWS,
+    awkward_docs,
+    compiled_tokenizer,
+    docs_of,
+    empty_docs,
+    library_ids,
+    prose,
+    with_clashes,
+)
 from tests.support import assert_same_rows, read_rows
 from topicmill.llm.packing import assemble_sequences, best_fit_decreasing, cut_pieces, pack
 from topicmill.llm.queries import packed_pieces
@@ -63,7 +73,17 @@ def test_awkward_and_empty_tables(spark):
     packed = pack(cut_pieces(awkward_docs(spark), compiled_tokenizer(), 200, 2), 200)
     assert_same_rows(packed.select("doc_id", "piece", "start", "length", "ids"), plain_pieces(AWKWARD_ROWS, 200))
     assert_best_fit(packed.collect(), 200)
-    assert pack(cut_pieces(empty_docs(spark), compiled_tokenizer(), 200, 2), 200).collect() == []
+    nothing = pack(cut_pieces(empty_docs(spark), compiled_tokenizer(), 200, 2), 200)
+    assert nothing.collect() == assemble_sequences(nothing).collect() == []
+
+
+def test_columns_with_clashing_names_are_kept(spark):
+    names = ["_row", "rank", "descending", "first_rank", "pieces", "each", "filled", "_range", "_before", "parts"]
+    sizes = {"length": F.col("doc_id") + 1, "piece": F.lit(0), "ids": F.lit(b"")}
+    packed = pack(with_clashes(docs_of(spark, "abcde")).withColumns(dict.fromkeys(names, F.lit("mine")) | sizes), 6)
+    assert_best_fit(packed.collect(), 6)
+    assert_same_rows(packed.select(*names, "`dotted.name`"), [["mine"] * 11] * 5)
+    assert_same_rows(assemble_sequences(packed).select("doc_ids"), [([4, 0],), ([3, 1],), ([2],)])
 
 
 def test_sequences_hold_their_pieces_however_the_input_is_partitioned(spark):

@@ -1,15 +1,18 @@
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
 
 from tests.llm.support import AWKWARD_ROWS, docs_of, empty_docs, prose, with_clashes
 from tests.support import assert_same_rows, physical_plan, read_rows
-from topicmill.llm.quality_rules import QualityRules
+from topicmill.llm.quality_rules import BOILERPLATE_PHRASES, LINE_FAULTS, LINK_LABELS, QualityRules
 from topicmill.llm.queries import quality_verdicts
 
 MEASURES = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+VERDICTS = ["doc_id", "kept", *(f"n_{fault}_lines" for fault in LINE_FAULTS)]
+SENTENCE_END = r"""[.!?…。！？؟।]["'”’»)\]]{0,3}"""
 
 
 def plain_measures(doc, text):
@@ -22,6 +25,42 @@ def plain_measures(doc, text):
     return doc, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
+def plain_fault(line, words):
+    separators, symbols, shouts = (sum(map(line.count, marks)) for marks in ("|>»›•·", "#*$%&|<>", "!"))
+    letters = [place for place, character in enumerate(" ".join(words)) if character.isalpha()] or [0]
+    label = " ".join(words)[letters[0] : letters[-1] + 1].lower()
+    if separators >= max(2, len(words) / 4) or (len(words) <= 4 and label in LINK_LABELS):
+        return "navigation"
+    if len(words) <= 30 and any(phrase in line.lower() for phrase in BOILERPLATE_PHRASES):
+        return "boilerplate"
+    is_noisy = (symbols >= 3 and 10 * symbols > len("".join(words))) or shouts >= max(3, len(words) / 2)
+    trails_off = len(words) >= 10 and re.search(rf"{SENTENCE_END}[ \t-\r]", line)
+    return "punctuation" if is_noisy or not (re.search(rf"{SENTENCE_END}\Z", words[-1]) or trails_off) else None
+
+
+def plain_verdict(doc, text):
+    """Whether the text is kept, how many lines fail by each rule, and the checksum of the others."""
+    lines = [(line, words) for line in (text or "").split("\n") if (words := re.findall(r"[^ \t-\r]+", line))]
+    faults = [plain_fault(*line) for line in lines]
+    lost = sum(len("".join(words)) for (_, words), fault in zip(lines, faults) if fault)
+    _, _, chars, *_, failed = plain_measures(doc, text)
+    clean = "\n".join(line for (line, _), fault in zip(lines, faults) if not fault)
+    return doc, not failed and 2 * lost <= chars, *map(faults.count, LINE_FAULTS), zlib.crc32(clean.encode())
+
+
+def test_verdicts_on_random_lines_equal_a_plain_version(spark):
+    chance = random.Random(1)
+    parts = [*"|»!#.\n\n\n", "!! ", '?"', "$% ", " | ", "Read More", "Terms of Use ", "。", "\r", ".\n"]
+
+    def text(size):
+        return "".join(chance.choice([f"{prose(chance.random(), 3)[:-1]} ", chance.choice(parts)]) for _ in range(size))
+
+    rows = AWKWARD_ROWS + [(100 + number, text(number % 40)) for number in range(600)]
+    expected = [plain_verdict(*row) for row in rows]
+    assert all(sum(row[column] > 0 for row in expected) > 15 for column in range(1, 5))
+    assert_same_rows(QualityRules().apply(docs_of(spark, rows)).selectExpr(*VERDICTS, "crc32(clean_text)"), expected)
+
+
 def test_measures_of_awkward_and_random_texts(spark):
     chance, parts = random.Random(0), ["a ", "a ", "a ", "b ", "A\n", "\n", "😀#\t", "\r", "\u00a0", "\u2028", "<"]
     rows = AWKWARD_ROWS + [(100 + size, "".join(chance.choices(parts, k=size))) for size in range(200)]
@@ -52,5 +91,7 @@ def test_sample_documents_agree_with_their_labels(spark, sample_dir):
     rows = quality_verdicts(spark, sample_dir).collect()
     expected = [plain_measures(row["doc_id"], row["text"]) for row in read_rows(sample_dir, "documents")]
     assert_same_rows([row[:7] for row in rows], expected)
+    verdicts = [plain_verdict(row["doc_id"], row["text"]) for row in read_rows(sample_dir, "documents")]
+    assert_same_rows([[row[name] for name in (*VERDICTS, "clean_crc32")] for row in rows], verdicts)
     kept = {row.doc_id: row.kept for row in rows}
     assert np.mean([kept[label["doc_id"]] == label["quality"] for label in read_rows(sample_dir, "labels")]) > 0.9

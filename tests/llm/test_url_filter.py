@@ -1,8 +1,11 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import with_clashes
 from tests.support import assert_same_rows, read_rows
+from topicmill.llm import execution
 from topicmill.llm.queries import URL_RULES, url_verdicts
 from topicmill.llm.url_filter import RULE_SCHEMA, alias_links, candidate_scopes, judge_urls
 from topicmill.operators.relational import small_table
@@ -95,16 +98,43 @@ def test_links_are_read_from_pages_and_resolved(spark):
 
 def test_empty_tables(spark):
     assert judge(spark, [], rules=[]).collect() == []
+    assert alias_links(small_table(spark, [], "url string, html string")).collect() == []
+
+
+def plain_ruling(url):
+    """The host, the path, and the longest rule that fits with its verdict."""
+    host, slash, rest = url.split("://")[1].split("?")[0].split("#")[0].partition("/")
+    fitting = [
+        (len(domain + prefix), domain + prefix, verdict)
+        for domain, prefix, verdict in URL_RULES
+        if f".{host}".lower().endswith(f".{domain}") and (slash + rest).startswith(prefix)
+    ]
+    return host.lower(), slash + rest, *max(fitting, default=(0, None, "allow"))[1:]
+
+
+def test_blocks_spread_along_chains_and_around_hubs_as_in_a_flood_fill(spark, set_conf, monkeypatch, tmp_path):
+    monkeypatch.setattr(execution, "ROWS_PER_SALT", 20)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 40)
+    chance, hosts = random.Random(0), ["a.io/"] * 20 + ["spam.net/", "good.org/fr/", "example.net/en/"]
+    urls = [f"http://{chance.choice(hosts) if page >= 180 else 'a.io/'}{page}" for page in range(300)]
+    targets = [*urls[1:30], "http://unseen.net/", *urls[31:60], urls[59], *[urls[0]] * 60, *[urls[179]] * 60]
+    targets += [chance.choice(urls[page // 6 * 6 :][:6]) for page in range(180, 300)]
+    tags = ['<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">']
+    pages = [(page, url, chance.choice(tags).format(target)) for page, (url, target) in enumerate(zip(urls, targets))]
+    table = small_table(spark, chance.sample(pages, 300), "page_id bigint, url string, html string")
+    table.write.parquet(str(tmp_path / "pages.parquet"))
+
+    reached = {url for url in urls + targets if plain_ruling(url)[3] == "block"}
+    while further := {end for link in zip(urls, targets) if reached.intersection(link) for end in link} - reached:
+        reached |= further
+    inherited = {url for url in reached if plain_ruling(url)[2] is None}
+    assert {urls[0], urls[100]} <= inherited and not {urls[40], urls[150]} & inherited
+    assert any(plain_ruling(url)[3] == "allow" for url in reached - inherited)
+    expected = [(page, *plain_ruling(url)) for page, url in enumerate(urls)]
+    expected = [(*row[:4], "block") if url in inherited else row for url, row in zip(urls, expected)]
+    assert_same_rows(url_verdicts(spark, str(tmp_path)), expected)
 
 
 def test_sample_pages(spark, sample_dir):
-    expected = []
-    for page in read_rows(sample_dir, "pages"):
-        host, slash, rest = page["url"].split("://")[1].split("?")[0].split("#")[0].partition("/")
-        fitting = [
-            (len(domain + prefix), domain + prefix, verdict)
-            for domain, prefix, verdict in URL_RULES
-            if f".{host}".lower().endswith(f".{domain}") and (slash + rest).startswith(prefix)
-        ]
-        expected.append((page["page_id"], host.lower(), slash + rest, *max(fitting, default=(0, None, "allow"))[1:]))
+    expected = [(page["page_id"], *plain_ruling(page["url"])) for page in read_rows(sample_dir, "pages")]
     assert_same_rows(url_verdicts(spark, sample_dir), expected)

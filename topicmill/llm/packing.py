@@ -134,7 +134,11 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` at which attention must reset."""
+    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` at which attention must reset.
+
+    Every piece is listed, also repeated ones and those with a null id. No row is longer than the capacity
+    that it was packed to. Other columns are ignored, and an empty table gives no sequences.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     return (

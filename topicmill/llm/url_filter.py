@@ -68,7 +68,12 @@ def _resolve(base: Column, link: Column) -> Column:
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
-    """The ``url`` and absolute ``target`` of every canonical link and refresh redirect in the pages' ``html``."""
+    """The ``url`` and absolute ``target`` of every canonical link and refresh redirect in the pages' ``html``.
+
+    A page is searched whole, however long, except for its comments and scripts. Null or empty html has no
+    links, and a relative link on a page without a URL has a null target. Repeated rows and tags each give
+    a link, other columns are ignored, and an empty table gives none.
+    """
     tags = pages.select("url", F.explode_outer(F.regexp_extract_all("html", F.lit(_TAGS))).alias("tag"))
     link = F.concat(F.regexp_extract("tag", _CANONICAL, 1), F.regexp_extract("tag", _REFRESH, 1))
     links = tags.select("url", F.replace(link, F.lit("&amp;"), F.lit("&")).alias("link")).where("link != ''")
@@ -122,6 +127,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
 
     Null URLs and those without ``://`` have an empty host and path and are allowed. Repeated rows get
     equal verdicts, rules without a host and links with a null end are ignored, and any table may be empty.
+    Very long URLs are judged whole, and chains of links may have any length.
     """
     links = store(links.select("url", "target").dropna(), "links")
     classes = connected_components(links.select(_address(F.col("url")), _address(F.col("target"))))
