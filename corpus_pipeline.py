@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.llm.decontamination import drop_contaminated
-from topicmill.llm.execution import store
 from topicmill.llm.jaccard_join import JaccardJoin
 from topicmill.llm.packing import pack
 from topicmill.llm.personal_data import SpanClassifier
 from topicmill.llm.queries import SEQUENCE_LENGTH, checksummed_pieces, fit_language_identifier, read_benchmark
-from topicmill.llm.stages import run_resumable
+from topicmill.llm.stages import run_resumable, run_stages
 from topicmill.session import get_session
 from topicmill.sources.tables import read_spread
 
@@ -25,29 +24,51 @@ from topicmill.sources.tables import read_spread
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or aren't surely in a language that ``lang`` labels.
 
-    A document needs no label of its own to stay. If no training document has one, none stays.
+    That includes empty texts, noise, other languages, and texts that tie between two languages. A document
+    needs no label or id of its own to stay. If no training document has a label, none stays. Very long
+    texts are judged whole, repeated rows stay or go together, other columns pass through whatever their
+    names, and an empty table stays empty.
     """
     model, _ = fit_language_identifier(docs)
     return model.keep_identified(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of exact and near copies, once."""
+    """Keep the document with the smallest id of each class of exact and near copies, once.
+
+    Repeated rows are such a class, and a null id comes last in any. Null and empty texts are like no other
+    text, so one stays for each id. Very long texts are compared whole, other columns pass through whatever
+    their names, and an empty table stays empty.
+    """
     return JaccardJoin().deduplicate(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item. Texts without words stay."""
+    """Drop documents that hold ten consecutive words of a benchmark item, or all words of a shorter one.
+
+    Null and empty texts stay, very long ones are searched whole, and repeated rows stay or go together.
+    Other columns pass through whatever their names, nulls included. Either table may be empty.
+    """
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and set ``n_chars`` to the length of the text. Every row stays."""
+    """Replace personal data by tags, and set ``n_chars`` to the length of the text.
+
+    Every row stays, repeated ones too. Null and empty texts are unchanged, very long ones are searched
+    whole, and overlapping spans share one tag. Other columns pass through whatever their names, nulls
+    included, and an empty table stays empty.
+    """
     return SpanClassifier.fit(docs).redact(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ``ids`` and its place in a sequence of 1,024."""
+    """One row per piece of a document, with its token ``ids`` and its place in a sequence of 1,024.
+
+    A null or empty text is the end token alone, and a very long one fills as many pieces as it needs.
+    Pieces that tie in length are placed by id, null first. Repeated rows get places of their own, other
+    columns are dropped, and an empty table gives no rows.
+    """
     packed = pack(checksummed_pieces(docs), SEQUENCE_LENGTH)
     return packed.select(*packed.drop("ids").columns, "ids")
 
@@ -63,10 +84,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
-    docs = read_spread(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+    return run_stages(read_spread(spark, sf_dir, "documents"), STAGES, sf_dir)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -76,7 +94,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine with that many cores")
     options = parser.parse_args(arguments)
     docs = read_spread(get_session(options.local), options.data_dir, "documents")
-    outcome = run_resumable(docs, STAGES, options.data_dir, options.output)
+    outcome = run_resumable(docs, STAGES, options.data_dir, options.output, ["documents", "benchmark"])
     for name, rows in {"documents": docs.count(), **outcome.rows}.items():
         print(f"{name:16}{rows:>15,} rows")
 
