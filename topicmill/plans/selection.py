@@ -6,14 +6,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicmill.functions.text import draw_key
+from topicmill.functions.linalg import EUCLIDEAN
+from topicmill.functions.text import DEFAULT_SEED, draw_key
+from topicmill.functions.vectors import VECTOR, VectorSource
 from topicmill.operators.agreement import with_adjusted_rand
 from topicmill.operators.centroids import Centroids
 from topicmill.operators.coherence import with_coherence, with_shared_terms
+from topicmill.operators.features import IdfModel, document_frequencies, hashed_counts
 from topicmill.operators.lloyd import Lloyd
 from topicmill.operators.relational import small_table
 from topicmill.operators.report import flatten_report, zero_if_negligible
-from topicmill.operators.seeding import TooFewVectors, draw_centroids, draw_up_to
+from topicmill.operators.seeding import TooFewVectors, draw_centroids, draw_up_to, drawable
 from topicmill.operators.vectors import distinct_vectors
 from topicmill.plans.clustering import Corpus, Mode, Run
 from topicmill.plans.models import TopicModel
@@ -75,7 +78,8 @@ def compare_coherence(lines: DataFrame, runs: Sequence[Run]) -> DataFrame:
     with Corpus(lines) as corpus:
         reports = {run.mode.value: flatten_report(corpus.report(run)).collect() for run in runs}
     rows = [(mode, row.id, row["size"], row.terms) for mode, report in reports.items() for row in report]
-    topics = small_table(lines.sparkSession, rows, "run_mode string, cluster_id bigint, size bigint, terms array<string>")
+    schema = "run_mode string, cluster_id bigint, size bigint, terms array<string>"
+    topics = small_table(lines.sparkSession, rows, schema)
     weighted = ("coherence * size", "nvl2(coherence, size, 0)")
     mean = F.try_divide(*(F.sum(F.expr(amount)).over(Window.partitionBy("run_mode")) for amount in weighted))
     return with_shared_terms(with_coherence(topics, lines), "run_mode").withColumn("mode_coherence", mean)
@@ -105,24 +109,29 @@ def cross_validate(lines: DataFrame, run: Run, folds: int) -> DataFrame:
     Equal texts share a fold. Per ``fold`` and ``cluster_id`` of its model, gives the size and error of the
     lines that it was fitted on and of those left out, and the cluster of the full model that it overlaps
     most, as ``matched_id`` and ``jaccard``. A real topic comes back in every fold with a high overlap.
+
+    Lines are tokenized once. All models weigh the same cached counts, and one aggregation gives their IDF.
     """
     spark = lines.sparkSession
-    lines = lines.select("text", (F.conv(F.substring(F.md5("text"), 1, 8), 16, 10).cast("bigint") % folds).alias("own"))
-    labelled = _lloyd_model(lines, run).predict(lines).withColumnRenamed("cluster_id", "matched_id")
-    for fold in range(folds):
-        outcome = F.struct(F.lit(fold).alias("fold"), "cluster_id", "sq_dist")
-        model = _lloyd_model(lines.where(F.col("own") != fold), run)
-        labelled = model.predict(labelled).withColumn(f"fold_{fold}", outcome)
-
+    own = (F.conv(F.substring(F.md5("text"), 1, 8), 16, 10).cast("bigint") % folds).alias("own")
     measures = {
         "train_size": "count_if(own != fold)",
         "train_error": "sum(if(own != fold, sq_dist, 0))",
         "test_size": "count_if(own = fold)",
         "test_error": "sum(if(own = fold, sq_dist, 0))",
     }
-    outcomes = labelled.select("own", "matched_id", F.inline(F.array(*(f"fold_{fold}" for fold in range(folds)))))
-    cells = outcomes.groupBy("fold", "cluster_id", "matched_id")
-    cells = materialize(cells.agg(*(F.expr(measure).alias(name) for name, measure in measures.items())))
+    draw = draw_key(F.col("text"), DEFAULT_SEED).alias("draw")
+    with cached(hashed_counts(lines).select(own, draw, *VECTOR)) as counts:
+        frequencies, labelled = materialize(document_frequencies(counts, "own")), counts
+        # No line is in the fold after the last, so that one's model is the full one.
+        for fold in range(folds + 1):
+            source, centroids = _fit_without(fold, counts, frequencies, run)
+            outcome = F.struct(F.lit(fold).alias("fold"), "cluster_id", "sq_dist")
+            labelled = centroids.plan.assign(labelled, source, EUCLIDEAN).withColumn(f"fold_{fold}", outcome)
+        by_fold = F.inline(F.array(*(f"fold_{fold}" for fold in range(folds))))
+        outcomes = labelled.select("own", F.col(f"fold_{folds}.cluster_id").alias("matched_id"), by_fold)
+        cells = outcomes.groupBy("fold", "cluster_id", "matched_id")
+        cells = materialize(cells.agg(*(F.expr(measure).alias(name) for name, measure in measures.items())))
 
     both = F.col("train_size") + F.col("test_size")
     either = sum(F.sum(both).over(Window.partitionBy("fold", side)) for side in ("cluster_id", "matched_id")) - both
@@ -138,6 +147,19 @@ def cross_validate(lines: DataFrame, run: Run, folds: int) -> DataFrame:
     return filled.withColumns({name: zero_if_negligible(name) for name in ("train_error", "test_error")})
 
 
+def _fit_without(fold: int, counts: DataFrame, frequencies: DataFrame, run: Run) -> tuple[VectorSource, Centroids]:
+    """How the other folds' lines weigh a row of ``counts``, and the centroids of a run on them."""
+    is_other, source, buckets = F.col("own") != fold, VectorSource.stored(), None
+    vectors = counts.where(is_other)
+    if run.mode.uses_idf:
+        idf = IdfModel.from_table(frequencies.where(is_other).groupBy("bucket").agg(F.sum("df").alias("df")))
+        source, buckets = idf.weighing(counts.sparkSession, source), idf.weighted_buckets
+        vectors = source.add_to(vectors)
+    with cached(drawable(vectors, F.col("draw"))) as members:
+        start = draw_centroids(members, F.col("draw"), run.k)
+        return source, Lloyd(run.iterations).fit(members, start, buckets).centroids
+
+
 def _lloyd_model(lines: DataFrame, run: Run) -> TopicModel:
     with Corpus(lines) as corpus:
         return TopicModel(corpus.features(run.mode), corpus.fit_lloyd(run).centroids)
