@@ -59,7 +59,8 @@ def test_coherence_at_its_extremes(spark):
     # The words eati and jarr share a bucket.
     lines = lines_of(spark, ["all ever a b eati", "all ever a b", "all ever c  jarr", "ever all c eati"])
     lists = [["a", "b"], ["a", "c"], ["all", "ever"], ["eati", "jarr"], ["a", "eati"], ["", "jarr"], ["z", "z"], []]
-    topics = small_table(spark, [(place < 2, terms) for place, terms in enumerate(lists)], "run boolean, terms array<string>")
+    rows = [(place < 2, terms) for place, terms in enumerate(lists)]
+    topics = small_table(spark, rows, "run boolean, terms array<string>")
     judged = with_shared_terms(with_coherence(topics, lines), "run").drop("run")
     assert_same_rows(judged, zip(lists, [1.0, -1.0, 0.0, -1.0, 0.0, 1.0, None, None], [1, 1, 0, 2, 1, 1, 0, 0]))
     assert with_coherence(topics, lines_of(spark, [])).where("coherence IS NULL").count() == len(lists)

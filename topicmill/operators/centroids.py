@@ -93,7 +93,7 @@ class Centroids:
     def with_distances(self, frame: DataFrame, features: TextFeatures | None = None) -> DataFrame:
         """Add ``distances``: ``(cluster_id, sq_dist)`` for every centroid, in id order."""
         blocks, pair = self.plan.for_tasks(), f"struct<cluster_id:{self.plan.id_type.simpleString()}, sq_dist:double>"
-        distances = self._source(features).map(lambda *vectors: distances_in_batch(*vectors, blocks()), f"array<{pair}>")
+        distances = self._source(features).map(lambda *batch: distances_in_batch(*batch, blocks()), f"array<{pair}>")
         return with_fields(frame, F.struct(distances.alias("distances")), ("distances",))
 
     def moved_to_means(self, assigned: DataFrame) -> "Centroids":

@@ -31,13 +31,14 @@ def with_coherence(topics: DataFrame, lines: DataFrame) -> DataFrame:
     shares = (F.expr(f"sum(if({holds}, count, 0)) / sum(count)") for holds in ("x", "y", "x AND y"))
     pairs = pairs.groupBy("topic", "first", "second").agg(*shares).toDF("topic", "first", "second", "x", "y", "xy")
     mean = F.avg(F.expr("CASE xy WHEN 0 THEN -1 WHEN 1 THEN 0 ELSE ln(xy / (x * y)) / -ln(xy) END"))
-    scores = pairs.groupBy("topic").agg(F.when(F.abs(mean) > NEGLIGIBLE_COHERENCE, mean).otherwise(0).alias("coherence"))
+    coherence = F.when(F.abs(mean) > NEGLIGIBLE_COHERENCE, mean).otherwise(0)
+    scores = pairs.groupBy("topic").agg(coherence.alias("coherence"))
     scores = scores.join(small_table(lines.sparkSession, enumerate(lists), "topic int, terms array<string>"), "topic")
     return topics.join(scores.drop("topic"), "terms", "left").select(*topics.columns, "coherence")
 
 
 def with_shared_terms(topics: DataFrame, by: str) -> DataFrame:
-    """Add ``shared_terms``: how many of a row's ``terms`` another row of the same report, named by ``by``, lists too."""
+    """Add ``shared_terms``: how many of a row's ``terms`` another row with its value of ``by`` lists too."""
     own = F.array_distinct("terms")
     rows = topics.withColumn("shared_terms", F.collect_list(own).over(Window.partitionBy(by)))
     shared = F.filter(own, lambda term: F.size(F.filter("shared_terms", lambda row: F.array_contains(row, term))) > 1)

@@ -117,7 +117,9 @@ def _random_directions(spark: SparkSession, count: int, buckets: np.ndarray, see
     return blocks, sum(products).reshape(count, count)
 
 
-def _recombined(spark: SparkSession, blocks: Blocks, kept: np.ndarray, *measured: np.ndarray) -> tuple[Blocks, np.ndarray]:
+def _recombined(
+    spark: SparkSession, blocks: Blocks, kept: np.ndarray, *measured: np.ndarray
+) -> tuple[Blocks, np.ndarray]:
     """The ``kept`` combinations of some directions, and the products among these and the ``measured`` ones."""
     factors = np.vstack([kept, *measured])
 
@@ -151,7 +153,8 @@ def _with_images(vectors: DataFrame, trial: Blocks, factors: np.ndarray) -> tupl
 
     def stack(number: int, sums: pa.Table) -> tuple[CentroidMatrix, np.ndarray]:
         basis = factors @ (block := trial[number]).weights
-        stacked, places = np.vstack([basis, np.zeros_like(basis)]), block.buckets.searchsorted(sums["bucket"].to_numpy())
+        stacked = np.vstack([basis, np.zeros_like(basis)])
+        places = block.buckets.searchsorted(sums["bucket"].to_numpy())
         stacked[len(basis) :, places] = [sums[name].to_numpy() for name in names]
         return _block_of(block.buckets, stacked), basis @ stacked.T
 

@@ -90,8 +90,8 @@ class BroadcastPlan:
         return lambda: [CentroidMatrix(*shared.value)]
 
     def in_blocks(self, clusters: int) -> "BlockedPlan":
-        vectors = self.matrix.to_vectors()
-        parts = (CentroidMatrix.from_vectors(vectors.slice(first, clusters)) for first in range(0, self.count, clusters))
+        vectors, firsts = self.matrix.to_vectors(), range(0, self.count, clusters)
+        parts = (CentroidMatrix.from_vectors(vectors.slice(first, clusters)) for first in firsts)
         return BlockedPlan(self.spark, save_blocks(self.spark, parts), self.count, clusters, self.id_type)
 
 
