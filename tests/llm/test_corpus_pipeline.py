@@ -28,8 +28,9 @@ def test_every_stage_takes_effect_on_awkward_rows(spark, tmp_path):
         assert kept.dtypes == docs.dtypes
         gone.append(sorted(doc for (doc,) in docs.select("doc_id").exceptAll(kept.select("doc_id")).collect()))
         docs = kept
-    assert gone == [[1, 2, 3, 2**62], [4, 5, 21], [22], []]
-    assert docs.where("doc_id = 23").select("text", "n_chars").first() == (text := f"{prose(23, 20)} <EMAIL>", len(text))
+    assert gone == [[1, 2, 3, 7, 2**62], [4, 5, 21], [22], []]
+    redacted = f"{prose(23, 20)} <EMAIL>"
+    assert docs.where("doc_id = 23").select("text", "n_chars").first() == (redacted, len(redacted))
 
     packed = packing(spark, docs, str(tmp_path)).collect()
     assert_best_fit(packed, 1024)

@@ -68,7 +68,8 @@ def test_awkward_tables_match_running_every_order(spark, set_conf, monkeypatch,
 
 def test_empty_tables(spark):
     assert audit_of(spark, [], LABELS).collect() == []
-    assert audit_of(spark, DOCS[:1], []).agg(F.count("*"), F.sum("removed"), F.sum("good_lost")).first() == (600, 120, 0)
+    totals = audit_of(spark, DOCS[:1], []).agg(F.count("*"), F.sum("removed"), F.sum("good_lost"))
+    assert totals.first() == (600, 120, 0)
 
 
 def test_any_conditions_can_be_audited(spark):

@@ -65,14 +65,15 @@ def crawled(kind, name, block, *fields):
 
 
 @pytest.mark.parametrize(("min_bytes", "broadcast_bytes"), [(0, 0), (4, 1 << 20)])
-def test_awkward_pages_are_stored_once_and_come_back(spark, tmp_path, set_conf, monkeypatch, min_bytes, broadcast_bytes):
+def test_awkward_pages_are_kept_once_and_come_back(spark, tmp_path, set_conf, monkeypatch, min_bytes, broadcast_bytes):
     set_conf(MAX_LOOKUP_BYTES, broadcast_bytes)
     monkeypatch.setattr(execution, "ROWS_PER_SALT", 8)
     raw = write_archives(pages_of(spark, PAGES), str(tmp_path / "raw files"), archive_bytes=8000)
     archives = raw.deduplicate(str(tmp_path / "once"), min_bytes)
     assert len(raw.names) == len(archives.names) > 3
     assert_same_rows(outcomes(archives), plain_outcomes(PAGES, min_bytes))
-    assert_same_rows(archives.pages().select("page_id", "payload"), [(page, (html or "").encode()) for page, html in PAGES])
+    payloads = [(page, (html or "").encode()) for page, html in PAGES]
+    assert_same_rows(archives.pages().select("page_id", "payload"), payloads)
 
     records = list(plain_records(tmp_path / "once"))
     by_id = {fields["WARC-Record-ID"]: fields for fields, _ in records}
@@ -104,7 +105,9 @@ def test_a_crawler_s_revisits_are_resolved_and_its_references_follow(spark, tmp_
     others = [
         crawled("request", "ask", b"GET /", "WARC-Concurrent-To: <urn:x:later>", "WARC-Target-URI: ask"),
         crawled("revisit", "again", b"", f"WARC-Payload-Digest: sha1:{digest_of(b'body')}", "WARC-Target-URI: again"),
-        crawled("revisit", "lost", b"", "WARC-Payload-Digest: sha1:A", "WARC-Refers-To: <old>", "WARC-Target-URI: lost"),
+        crawled(
+            "revisit", "lost", b"", "WARC-Payload-Digest: sha1:A", "WARC-Refers-To: <old>", "WARC-Target-URI: lost"
+        ),
     ]
     (tmp_path / "a.warc").write_bytes(later + b"".join(others) + first)
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(crawled("warcinfo", "info", b"") + first))
