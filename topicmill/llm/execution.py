@@ -173,12 +173,18 @@ def store_at(frame: DataFrame, folder: str) -> DataFrame:
 
 
 def salted_join(
-    facts: DataFrame, table: DataFrame, key: str, how: str = "inner", counts: DataFrame | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """An inner or left shuffle join that spreads the facts of every hot key over many tasks.
 
     A hot key holds over ``SHARE_PER_SALT`` of the rows, so there are too few of them to burden a broadcast.
     Unless ``counts`` gives each key's ``count``, the facts are read again to count them, so they should be cheap.
+    Spark broadcasts a side whose files are small, unless ``may_broadcast`` is false.
     """
     salts, salt, hashed = (unused_name(name, facts, table) for name in ("salts", "salt", "hashed"))
     total = facts.agg(F.count("*")) if counts is None else counts.agg(F.sum("count"))
@@ -193,6 +199,7 @@ def salted_join(
     is_hot = F.xxhash64(F.col(key).cast(facts.schema[key].dataType.simpleString())) == F.col(hashed)
     facts = facts.join(hot, is_hot, "left").withColumn(salt, F.nvl2(salts, F.pmod(F.xxhash64(*row), spread), F.lit(0)))
     table = table.join(hot, is_hot, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), spread - 1)))
+    table = table if may_broadcast else table.hint("merge")
     return facts.drop(hashed, salts).join(table.drop(hashed, salts), [key, salt], how).drop(salt)
 
 

@@ -105,7 +105,9 @@ class Sieve:
         rows = store(rows, "repeats")
         scattered = rows.where("count IS NULL").drop("count")
         counts = store(scattered.groupBy("token").agg(F.sum(F.size("holders")).alias("count")), "counts")
-        return rows.where("count IS NOT NULL").unionByName(salted_join(scattered, counts, "token", counts=counts))
+        # The files of these counts are far smaller than their hash table, which would mislead Spark.
+        counted = salted_join(scattered, counts, "token", counts=counts, may_broadcast=False)
+        return rows.where("count IS NOT NULL").unionByName(counted)
 
     def send(self, pairs: Pairs) -> tuple[np.ndarray, pa.Array]:
         """The groups of the first level that a chunk goes to, and the parcel for each."""
