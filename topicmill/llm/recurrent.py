@@ -18,7 +18,9 @@ _TRUNCATION, _LANES = 16, 256
 # A short pass takes fewer lanes, so that it still makes about this many updates.
 _UPDATES = 256
 # Scoring takes windows of about this many symbols, whose arrays fit the processor's cache.
-_WINDOW_SYMBOLS = 8192
+_WINDOW_SYMBOLS = 4096
+# Single precision holds the exponentials of logits up to this size, their sums and their reciprocals.
+_SAFE_LOGIT = 40
 
 
 class Weights(NamedTuple):
@@ -32,11 +34,25 @@ class Weights(NamedTuple):
     to_member: np.ndarray
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(0)
-    np.exp(logits, out=logits)
-    logits *= 1 / logits.sum(0)
-    return logits
+class _Softmax:
+    """A distribution in each column, left unnormalized, and the row that each column should have predicted."""
+
+    def __init__(self, logits: np.ndarray, targets: np.ndarray):
+        # Shifting each column by its maximum costs as much as all the rest, and is rarely needed.
+        self._targets = targets * len(targets) + np.arange(len(targets))
+        if logits.max() > _SAFE_LOGIT or logits.take(self._targets).min() < -_SAFE_LOGIT:
+            logits -= logits.max(0)
+        self._chosen = logits.take(self._targets)
+        self._odds = np.exp(logits, out=logits)
+        self.totals = np.ones(len(logits), logits.dtype) @ self._odds
+
+    def log_likelihoods(self) -> np.ndarray:
+        return self._chosen - np.log(self.totals)
+
+    def into_errors(self) -> np.ndarray:
+        """The slopes of the loss by the logits, each column times its total."""
+        self._odds.ravel()[self._targets] -= self.totals
+        return self._odds
 
 
 class Network:
@@ -70,7 +86,11 @@ class Network:
     def _step(self, drive: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
         """The next state, and what backpropagation needs to know about this step."""
         units, recalled = self.units, self.weights.from_state @ state
-        gates = 0.5 + 0.5 * np.tanh(drive[: 2 * units] + recalled[: 2 * units])
+        gates = recalled[: 2 * units]
+        gates += drive[: 2 * units]
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
         proposal = np.tanh(drive[2 * units :] + gates[units:] * recalled[2 * units :])
         change = proposal - state
         return state + gates[:units] * change, (state, gates, recalled[2 * units :], proposal, change)
@@ -80,19 +100,21 @@ class Network:
         drive += self.weights.gate_bias
         return drive
 
-    def _predict(self, states: np.ndarray, targets: np.ndarray) -> tuple:
-        """For ascending targets: both distributions, where the targets are in each, and the runs of equal class."""
-        classes, columns = targets // self.classes, np.arange(len(targets))
+    def _predict(self, states: np.ndarray, targets: np.ndarray) -> tuple[_Softmax, _Softmax, list]:
+        """For ascending targets: the distributions over classes and within each target's, and the runs of a class."""
+        classes, members = np.divmod(targets, self.classes)
         groups = [(classes[run.start], run) for run in runs(classes)]
-        members = np.hstack([self.weights.to_member[number] @ states[:, run] for number, run in groups])
-        places = classes * len(targets) + columns, (targets - classes * self.classes) * len(targets) + columns
-        return _softmax(self.weights.to_class @ states), _softmax(members), *places, groups
+        logits = np.empty((self.classes, len(targets)), states.dtype)
+        for number, run in groups:
+            np.matmul(self.weights.to_member[number], states[run].T, out=logits[:, run])
+        within = _Softmax(logits, members)
+        return _Softmax(self.weights.to_class @ states.T, classes), within, groups
 
     def _by_class(self, states: list[np.ndarray], order: np.ndarray) -> np.ndarray:
-        """The states of a window in the given order, above a row of ones for the bias."""
-        ordered = np.ones((self.units + 1, len(order)), self.values.dtype)
-        np.hstack(states).take(order, 1, ordered[:-1], "wrap")
-        return ordered
+        """The states of a window as rows in the given order, each followed by a one for the bias."""
+        rows = np.ones((sum(state.shape[1] for state in states), self.units + 1), self.values.dtype)
+        np.concatenate([state.T for state in states], out=rows[:, :-1])
+        return rows.take(order, 0)
 
     def log_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log probability of each whole text. Its state is carried from one window to the next."""
@@ -107,10 +129,8 @@ class Network:
                 state, _ = self._step(drive[:, first:last], state[:, : last - first])
                 states.append(state)
             order = np.argsort(targets := symbols.take(positions), kind="stable")
-            classes, members, class_at, member_at, _ = self._predict(
-                self._by_class(states, order), targets.take(order).astype(np.intp)
-            )
-            likelihoods = np.log(classes.take(class_at) * members.take(member_at) + np.finfo(np.float32).tiny)
+            classes, members, _ = self._predict(self._by_class(states, order), targets.take(order).astype(np.intp))
+            likelihoods = classes.log_likelihoods() + members.log_likelihoods()
             totals[texts[: cuts[1]]] += np.bincount(lanes.take(order), likelihoods)
         return totals
 
@@ -128,36 +148,36 @@ class Network:
 
         order = np.argsort(targets, axis=None, kind="stable")[np.count_nonzero(targets < 0) :]
         ordered = self._by_class(states, order)
-        classes, members, class_at, member_at, groups = self._predict(ordered, targets.take(order).astype(np.intp))
-        classes.ravel()[class_at] -= 1
-        members.ravel()[member_at] -= 1
-        slopes.to_class[:] = classes @ ordered.T
-        errors = np.zeros((len(order) + 1, self.units), state.dtype)
-        np.matmul(classes.T, weights.to_class[:, :-1], out=errors[:-1])
+        classes, members, groups = self._predict(ordered, targets.take(order).astype(np.intp))
+        by_class, by_member = classes.into_errors(), members.into_errors()
+        slopes.to_class[:] = by_class @ (ordered / classes.totals[:, None])
+        errors, scaled = np.zeros((len(order) + 1, self.units), state.dtype), ordered / members.totals[:, None]
         for number, run in groups:
-            slopes.to_member[number] = members[:, run] @ ordered[:, run].T
-            errors[run] += members[:, run].T @ weights.to_member[number, :, :-1]
+            np.matmul(by_member[:, run], scaled[run], out=slopes.to_member[number])
+            np.matmul(by_member[:, run].T, weights.to_member[number, :, :-1], out=errors[run])
+        errors[:-1] /= members.totals[:, None]
+        errors[:-1] += by_class.T @ weights.to_class[:, :-1] / classes.totals[:, None]
         rows = np.full(targets.size, len(order))
         rows[order] = np.arange(len(order))
         errors = errors.take(rows, 0).reshape(*targets.shape, self.units)
 
-        error, units, by_input = np.zeros_like(state), self.units, []
+        error, units = np.zeros_like(state), self.units
+        by_drive = np.empty((len(steps), 3 * units, state.shape[1]), state.dtype)
         for at in reversed(range(len(steps))):
             before, gates, recalled, proposal, change = steps[at]
             error += errors[at].T
-            updated = error * gates[:units]
-            proposed = updated * (1 - proposal * proposal)
-            driven = np.vstack([error * change, proposed * recalled, proposed])
-            driven[: 2 * units] *= 2 * gates * (1 - gates)
-            slopes.from_input[:] += driven @ weights.embedding.take(inputs[at], 0)
-            slopes.gate_bias[:, 0] += driven.sum(1)
-            by_input.append(weights.from_input.T @ driven)
-            driven[2 * units :] *= gates[units:]
-            slopes.from_state[:] += driven @ before.T
-            error = (error - updated + weights.from_state.T @ driven) * going_on[at]
-        read = inputs[::-1].astype(np.intp).ravel()
-        for unit, values in enumerate(np.hstack(by_input)):
-            slopes.embedding[:, unit] = np.bincount(read, values, self.classes**2)
+            updated, driven = error * gates[:units], by_drive[at]
+            proposed = np.multiply(updated, 1 - proposal * proposal, out=driven[2 * units :])
+            np.multiply(error, change, out=driven[:units])
+            np.multiply(proposed, recalled, out=driven[units : 2 * units])
+            driven[: 2 * units] *= 2 * (gates - gates * gates)
+            by_recall = np.concatenate([driven[: 2 * units], proposed * gates[units:]])
+            slopes.from_state[:] += by_recall @ before.T
+            error = (error - updated + weights.from_state.T @ by_recall) * going_on[at]
+        slopes.from_input[:] = (by_drive @ weights.embedding.take(inputs, 0)).sum(0)
+        slopes.gate_bias[:, 0] = by_drive.sum(0).sum(1)
+        cells = inputs[:, None, :].astype(np.intp) * units + np.arange(units)[:, None]
+        np.add.at(slopes.embedding.ravel(), cells.ravel(), (weights.from_input.T @ by_drive).ravel())
         return flat, state
 
     def train(self, symbols: np.ndarray, rate: float) -> None:
@@ -172,6 +192,9 @@ class Network:
         for done, first in enumerate(firsts):
             window = slice(first, first + _TRUNCATION)
             slope, state = self.gradient(inputs[window], targets[window], state)
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope * slope - square)
-            self.values -= rate * (1 - done / len(firsts)) * mean / (np.sqrt(square) + 0.1)
+            # These are 10 times the moving mean and 100 times the moving square, which saves scaling each slope.
+            mean *= 0.9
+            mean += slope
+            square *= 0.99
+            square += np.square(slope, out=slope)
+            self.values -= rate * (1 - done / len(firsts)) * mean / (np.sqrt(square, out=slope) + 1)
