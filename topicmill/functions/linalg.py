@@ -4,8 +4,9 @@ Spark SQL has no sparse-by-dense product. Spelling one as explode, join and grou
 entry and centroid, plus a shuffle; these routines do it within the scan.
 """
 
+import copy
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -104,13 +105,25 @@ class SparseRows:
 
     def __init__(self, buckets: pa.ListArray, weights: pa.ListArray):
         self.buckets, self._columns = dictionary_of(buckets)
-        self._weights = weights.flatten().to_numpy()
         self._lengths = buckets.value_lengths().to_numpy()
-        self.sq_norms = reduce_rows(np.add, np.square(self._weights), self._lengths)
+        self._located = None, None
+        self._set_weights(weights.flatten().to_numpy())
 
     def __len__(self) -> int:
         return len(self._lengths)
 
+    def scaled(self, factors: np.ndarray) -> Self:
+        """The vectors times one factor per entry of ``buckets``. They share their indices with these."""
+        scaled = copy.copy(self)
+        scaled._set_weights(self._weights * factors.take(self._columns))
+        return scaled
+
+    def located_in(self, ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``locate`` for the ``buckets``. Models that share one array of buckets share one search."""
+        if self._located[0] is not ascending:
+            self._located = ascending, locate(ascending, self.buckets)
+        return self._located[1]
+
     def sq_distances(self, matrix: CentroidMatrix) -> np.ndarray:
         """The squared Euclidean distance of every vector to every centroid."""
         sq_norms, dots, centroid_sq_norms = self._products(matrix, EUCLIDEAN)
@@ -140,13 +153,17 @@ class SparseRows:
 
     def dots(self, matrix: CentroidMatrix) -> np.ndarray:
         """The dot product of every vector with every row of the matrix."""
-        found, positions = locate(matrix.buckets, self.buckets)
+        found, positions = self.located_in(matrix.buckets)
         gathered, dots = np.zeros(len(found)), np.empty((len(matrix), len(self)))
         for centroid, row in zip(matrix.weights, dots):
             gathered[found] = centroid.take(positions)
             row[:] = reduce_rows(np.add, gathered.take(self._columns) * self._weights, self._lengths)
         return dots.T
 
+    def _set_weights(self, weights: np.ndarray) -> None:
+        self._weights = weights
+        self.sq_norms = reduce_rows(np.add, np.square(weights), self._lengths)
+
     def _products(self, matrix: CentroidMatrix, metric: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The vectors' squared lengths, their dot products with all centroids, and the centroids' squared lengths."""
         return self.sq_norms, self.dots(matrix), matrix.sq_norms
@@ -164,8 +181,8 @@ class DenseRows(SparseRows):
     cancel out. So distances are measured from the middle of the centroids, or entry by entry.
     """
 
-    def __init__(self, buckets: pa.ListArray, weights: pa.ListArray):
-        super().__init__(buckets, weights)
+    def _set_weights(self, weights: np.ndarray) -> None:
+        super()._set_weights(weights)
         self._dense = np.zeros((len(self), len(self.buckets)))
         self._dense[np.repeat(np.arange(len(self)), self._lengths), self._columns] = self._weights
 

@@ -88,7 +88,7 @@ class Centroids:
         if not self:
             types = zip(ASSIGNMENT, [self.plan.id_type, "double", "double"])
             return frame.withColumns({name: F.lit(None).cast(kind) for name, kind in types})
-        return self.plan.assign(frame, self._source(features), metric)
+        return with_fields(frame, self.plan.nearest(self._source(features), metric), ASSIGNMENT)
 
     def with_distances(self, frame: DataFrame, features: TextFeatures | None = None) -> DataFrame:
         """Add ``distances``: ``(cluster_id, sq_dist)`` for every centroid, in id order."""

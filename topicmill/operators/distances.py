@@ -10,14 +10,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import DataType
 
 from topicmill.functions.batches import as_lists
 from topicmill.functions.linalg import COSINE, NOISE, CentroidMatrix, Nearest, chunks
-from topicmill.functions.vectors import VECTOR_FIELDS, VectorSource, with_fields
+from topicmill.functions.vectors import VECTOR_FIELDS, VectorSource
 from topicmill.operators.blocks import Blocks, block_numbers, make_blocks, save_blocks
 from topicmill.operators.relational import number_rows
 
@@ -80,10 +80,9 @@ class BroadcastPlan:
     def vectors(self) -> DataFrame:
         return self.spark.createDataFrame(self.matrix.to_vectors())
 
-    def assign(self, frame: DataFrame, source: VectorSource, metric: str) -> DataFrame:
+    def nearest(self, source: VectorSource, metric: str) -> Column:
         blocks, result_type = self.for_tasks(), _nearest_type(self.id_type)
-        nearest = source.map(lambda *vectors: nearest_in_batch(*vectors, *blocks(), metric), result_type)
-        return with_fields(frame, nearest, ASSIGNMENT)
+        return source.map(lambda *vectors: nearest_in_batch(*vectors, *blocks(), metric), result_type)
 
     def for_tasks(self) -> Callable[[], Iterable[CentroidMatrix]]:
         shared = self.spark.sparkContext.broadcast(self.matrix.parts())
@@ -122,14 +121,14 @@ class BlockedPlan:
     def vectors(self) -> DataFrame:
         return self._read(lambda block: block.to_vectors(), VECTOR_FIELDS)
 
-    def assign(self, frame: DataFrame, source: VectorSource, metric: str) -> DataFrame:
+    def nearest(self, source: VectorSource, metric: str) -> Column:
         blocks = self.blocks
 
         def nearest(buckets: pa.Array, weights: pa.Array) -> pa.StructArray:
             ids, best = nearest_in_blocks(buckets, weights, blocks, metric)
             return pa.StructArray.from_arrays([ids.take(best.position), best.sq_dist, best.cosine], ASSIGNMENT)
 
-        return with_fields(frame, source.map_windows(nearest, _nearest_type(self.id_type)), ASSIGNMENT)
+        return source.map_windows(nearest, _nearest_type(self.id_type))
 
     def for_tasks(self) -> Callable[[], Iterable[CentroidMatrix]]:
         blocks = self.blocks

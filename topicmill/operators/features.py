@@ -94,6 +94,15 @@ class IdfModel:
         """The buckets that the corpus's own TF-IDF vectors use: all but those that every document holds."""
         return self.buckets[self.frequencies < self.documents]
 
+    @property
+    def weightless_buckets(self) -> np.ndarray:
+        """The buckets that every document holds. Vectors that differ only in these become equal."""
+        return self.buckets[self.frequencies == self.documents]
+
+    def factors(self, buckets: np.ndarray) -> np.ndarray:
+        """The IDF of each of the given buckets. One that the corpus lacks is held by no document."""
+        return np.log((self.documents + 1) / (self._frequencies_of(buckets) + 1))
+
     def table(self, spark: SparkSession) -> DataFrame:
         """The model in the form that ``from_table`` loads."""
         buckets = np.append(TALLY_BUCKET, self.buckets).astype(np.int32)
@@ -112,8 +121,8 @@ class IdfModel:
     def weigh(self, buckets: pa.ListArray, counts: pa.ListArray, unit_length: bool = False) -> Vectors:
         """Weigh one Arrow batch of count vectors."""
         lengths, held, values = buckets.value_lengths().to_numpy(), buckets.flatten(), counts.flatten().to_numpy()
-        frequencies, columns = self._look_up(buckets)
-        factors = np.log((self.documents + 1) / (frequencies + 1))[columns]
+        different, columns = dictionary_of(buckets)
+        factors = self.factors(different)[columns]
         kept = factors != 0
         if not kept.all():
             lengths = reduce_rows(np.add, kept.astype(np.int32), lengths)
@@ -132,19 +141,17 @@ class IdfModel:
 
         @F.arrow_udf("int")
         def unseen(lists: pa.Array) -> pa.Array:
-            frequencies, columns = IdfModel(*shared.value)._look_up(lists)
-            is_unseen = (frequencies == 0).astype(np.int32)[columns]
+            different, columns = dictionary_of(lists)
+            is_unseen = (IdfModel(*shared.value)._frequencies_of(different) == 0).astype(np.int32)[columns]
             return pa.array(reduce_rows(np.add, is_unseen, lists.value_lengths().to_numpy()))
 
         return unseen(buckets)
 
-    def _look_up(self, buckets: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """The frequency of each different bucket of a batch, and for every entry its position among these."""
-        different, columns = dictionary_of(buckets)
-        seen, positions = locate(self.buckets, different)
-        frequencies = np.zeros(len(different))
+    def _frequencies_of(self, buckets: np.ndarray) -> np.ndarray:
+        seen, positions = locate(self.buckets, buckets)
+        frequencies = np.zeros(len(buckets))
         frequencies[seen] = self.frequencies[positions]
-        return frequencies, columns
+        return frequencies
 
 
 @dataclass(frozen=True)

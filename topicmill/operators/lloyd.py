@@ -1,6 +1,7 @@
 """Lloyd's k-means on a table of vectors, with one scan per iteration."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +14,8 @@ from topicmill.operators.relational import small_table
 from topicmill.operators.report import NEGLIGIBLE_ERROR
 from topicmill.operators.scans import STATISTICS, Scanner, Totals, scan_blocks
 from topicmill.operators.vectors import buckets_in_use
-from topicmill.runtime import MAX_MODEL_CELLS, size_limit
+from topicmill.operators.views import WHOLE, View
+from topicmill.runtime import MAX_MODEL_CELLS, persisted, size_limit
 
 
 @dataclass(frozen=True)
@@ -79,12 +81,20 @@ class Lloyd:
         return self.fit_many(vectors, [start], buckets)[0]
 
     def fit_many(
-        self, vectors: DataFrame, starts: Sequence[Centroids], buckets: np.ndarray | None = None
+        self,
+        vectors: DataFrame,
+        starts: Sequence[Centroids],
+        buckets: np.ndarray | None = None,
+        views: Sequence[View] | None = None,
     ) -> list[Clustering]:
         """Make one run per start. As many as the broadcast limit allows advance in the same scans.
 
-        Giving the ``buckets`` that the vectors use saves a scan.
+        Giving the ``buckets`` that the vectors use saves a scan. With one of ``views`` per start, each run
+        clusters its own rows under its own weights, and they still share their scans.
         """
+        views = [WHOLE] * len(starts) if views is None else views
+        if len(views) != len(starts):
+            raise ValueError(f"{len(starts)} starts need as many views, not {len(views)}")
         if not all(starts):
             raise ValueError("a run needs at least one centroid")
         limit = size_limit(vectors.sparkSession, MAX_MODEL_CELLS)
@@ -93,26 +103,33 @@ class Lloyd:
             buckets = np.unique(np.concatenate([buckets, *(start.matrix.buckets for start in starts if start.matrix)]))
             capacity = limit // (len(buckets) + STATISTICS) // self._generations
 
-        results = {}
-        waiting = [index for index, start in enumerate(starts) if start.matrix and len(start) <= capacity]
+        # A view's weights take as much room in the broadcast as one more centroid.
+        results, room = {}, [len(start) + (view.idf is not None) for start, view in zip(starts, views)]
+        waiting = [index for index, start in enumerate(starts) if start.matrix and room[index] <= capacity]
         while waiting:
-            team_size = np.searchsorted(np.cumsum([len(starts[index]) for index in waiting]), capacity, "right")
+            team_size = np.searchsorted(np.cumsum([room[index] for index in waiting]), capacity, "right")
             team, waiting = waiting[:team_size], waiting[team_size:]
             matrices = [starts[index].matrix.widened(buckets) for index in team]
-            results.update(zip(team, self._fit_with_broadcasts(vectors, matrices)))
-        width = limit if buckets is None else len(buckets)
-        return [results.get(index) or self._fit_in_blocks(vectors, start, width) for index, start in enumerate(starts)]
+            results.update(zip(team, self._fit_with_broadcasts(vectors, matrices, [views[index] for index in team])))
+        for index, (start, view) in enumerate(zip(starts, views)):
+            if index not in results:
+                with nullcontext(vectors) if view.is_whole else persisted(view.of(vectors)) as seen:
+                    results[index] = self._fit_in_blocks(seen, start, limit if buckets is None else len(buckets))
+        return [results[index] for index in range(len(starts))]
 
     @property
     def _generations(self) -> int:
         """How many sets of centroids a run sends to the tasks: counting moves takes the previous one too."""
         return 2 if self.count_moves else 1
 
-    def _fit_with_broadcasts(self, vectors: DataFrame, starts: list[CentroidMatrix]) -> list[Clustering]:
-        spark, scanner = vectors.sparkSession, Scanner(vectors, self.metric)
+    def _fit_with_broadcasts(
+        self, vectors: DataFrame, starts: list[CentroidMatrix], views: list[View]
+    ) -> list[Clustering]:
+        spark, scanner = vectors.sparkSession, Scanner(vectors, views, starts[0].buckets, self.metric)
         runs = [_Run([start], []) for start in starts]
-        while active := [run for run in runs if not run.is_done]:
-            for run, totals in zip(active, scanner.scan([run.newest_first for run in active])):
+        while active := {number: run for number, run in enumerate(runs) if not run.is_done}:
+            found = scanner.scan({number: run.newest_first for number, run in active.items()})
+            for run, totals in zip(active.values(), found):
                 means = run.record(totals)
                 run.is_done |= len(run.history) > self.iterations
                 if not run.is_done:

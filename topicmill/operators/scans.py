@@ -2,13 +2,14 @@
 
 Each task keeps one table of totals, with a row per cluster and a column per bucket, and emits its
 non-zero cells. Spark merges the tasks' cells, so the vectors are never shuffled and a dominant
-cluster is no hot key. Several sets of centroids can share the scan, each with its own rows.
+cluster is no hot key. Several sets of centroids can share the scan, each with its own rows of that
+table and its own view of the vectors. A batch is then decoded and indexed once for all of them.
 
 Centroids beyond the broadcast limit take one scan as well. Their merged cells go to one task per block,
 which writes that block's means.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -23,6 +24,7 @@ from topicmill.functions.linalg import NOISE, CentroidMatrix, chunks
 from topicmill.functions.vectors import VECTOR
 from topicmill.operators.blocks import Blocks, make_blocks
 from topicmill.operators.distances import BlockedPlan, nearest_in_blocks
+from topicmill.operators.views import View
 from topicmill.runtime import MAX_MODEL_CELLS, size_limit
 
 # After its bucket sums, a cluster's row holds its size, its error and its number of newcomers.
@@ -41,26 +43,29 @@ class Totals(NamedTuple):
 
 
 class Scanner:
-    """Scans one table of vectors again and again."""
+    """Scans some ``views`` of one table again and again. The ascending ``buckets`` include all that it uses."""
 
-    def __init__(self, vectors: DataFrame, metric: str):
-        self._vectors = vectors.select(*VECTOR)
+    def __init__(self, vectors: DataFrame, views: Sequence[View], buckets: np.ndarray, metric: str):
+        flags = (view.includes().alias(f"in_{number}") for number, view in enumerate(views))
+        self._vectors = vectors.select(*VECTOR, *flags)
+        self._factors = [view.idf.factors(buckets) if view.idf else None for view in views]
         self._metric = metric
         # Small jobs skip the shuffle: those in which the tables of all tasks together are well below a model's limit.
         tasks = max(self._vectors.rdd.getNumPartitions(), 1)
         self._cells_without_shuffle = size_limit(vectors.sparkSession, MAX_MODEL_CELLS) // (4 * tasks)
 
-    def scan(self, models: Sequence[Sequence[CentroidMatrix]]) -> list[Totals]:
-        """Find the totals of each model.
+    def scan(self, models: Mapping[int, Sequence[CentroidMatrix]]) -> list[Totals]:
+        """Find the totals of each model, on the view whose number is its key.
 
         A model lists its current centroids, optionally followed by the previous ones to count
-        newcomers against. All must span the same buckets, including every one that the vectors use.
+        newcomers against. All must span the scanner's buckets.
         """
-        table, rows_by_model = _empty_table([model[0] for model in models])
-        parts, metric = [[matrix.parts() for matrix in model] for model in models], self._metric
-        shared = self._vectors.sparkSession.sparkContext.broadcast(parts)
+        table, rows_by_model = _empty_table([model[0] for model in models.values()])
+        parts, metric = [[matrix.parts() for matrix in model] for model in models.values()], self._metric
+        views = [(f"in_{number}", self._factors[number]) for number in models]
+        shared = self._vectors.sparkSession.sparkContext.broadcast((parts, views))
         try:
-            partial = self._vectors.mapInArrow(lambda batches: _add_up(batches, shared.value, metric), _CELLS)
+            partial = self._vectors.mapInArrow(lambda batches: _add_up(batches, *shared.value, metric), _CELLS)
             merged = partial if table.size <= self._cells_without_shuffle else partial.groupBy("cell").sum("total")
             cells, amounts = merged.toArrow().columns
         finally:
@@ -69,18 +74,22 @@ class Scanner:
         return [Totals(rows[:, :-STATISTICS], *rows[:, -STATISTICS:].T) for rows in rows_by_model]
 
 
-def _add_up(batches: Iterator[pa.RecordBatch], parts: list, metric: str) -> Iterator[pa.RecordBatch]:
+def _add_up(batches: Iterator[pa.RecordBatch], parts: list, views: list, metric: str) -> Iterator[pa.RecordBatch]:
     models = [[CentroidMatrix(*matrix) for matrix in model] for model in parts]
     table, rows_by_model = _empty_table([model[0] for model in models])
     for batch in batches:
-        for vectors in chunks(batch["buckets"], batch["weights"], max(map(len, rows_by_model))):
-            columns = np.searchsorted(models[0][0].buckets, vectors.buckets)
-            for model, rows in zip(models, rows_by_model):
+        for stored in chunks(batch["buckets"], batch["weights"], max(map(len, rows_by_model))):
+            piece, batch = batch[: len(stored)], batch[len(stored) :]
+            _, columns = stored.located_in(models[0][0].buckets)
+            for model, rows, (flag, factors) in zip(models, rows_by_model, views):
+                vectors = stored if factors is None else stored.scaled(factors.take(columns))
                 found = [vectors.nearest(matrix, metric) for matrix in model]
-                position = found[0].position
-                rows[:, columns] += vectors.sums(position, len(rows))
+                # Vectors outside the view go to a spare cluster after the last, whose totals are dropped.
+                position = np.where(piece[flag].to_numpy(zero_copy_only=False), found[0].position, len(rows))
+                for row, sums in zip(rows, vectors.sums(position, len(rows) + 1)):
+                    row[columns] += sums
                 for column, amounts in enumerate([None, found[0].sq_dist, position != found[-1].position]):
-                    rows[:, column - STATISTICS] += np.bincount(position, amounts, len(rows))
+                    rows[:, column - STATISTICS] += np.bincount(position, amounts, len(rows) + 1)[:-1]
     cells = np.flatnonzero(table != 0)
     yield pa.record_batch({"cell": pa.array(cells, pa.int32()), "total": table.take(cells)})
 

@@ -1,6 +1,6 @@
 """Drawing different vectors, repeatably, as the first centroids of a run."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from topicmill.operators.centroids import Centroids
 from topicmill.operators.features import TextFeatures
 from topicmill.operators.relational import number_rows
 from topicmill.operators.vectors import distinct_vectors, summarize_copies
+from topicmill.operators.views import View
 from topicmill.runtime import materialize
 
 # Up to this many seeds are picked by a top-k scan, more by a distributed sort.
@@ -81,6 +82,19 @@ def draw_centroids(vectors: DataFrame, draw: Column, k: int) -> Centroids:
     return start
 
 
+def draw_for_views(vectors: DataFrame, views: Sequence[View], k: int) -> list[Centroids]:
+    """Start each view at its first ``k`` rows by ``draw``, from one set of candidates for all of them.
+
+    The vectors within a view must all differ. Raises ``TooFewVectors`` if any view has too few.
+    """
+    for rows in _candidates(vectors, F.col("draw"), k):
+        candidates = materialize(rows)
+        if (found := min(candidates.agg(*(F.count_if(view.includes()) for view in views)).first())) >= k:
+            break
+    require_vectors(found, k)
+    return [Centroids.from_vectors(first_vectors(view.of(candidates), k)) for view in views]
+
+
 def require_vectors(found: int, k: int) -> None:
     if found < k:
         raise TooFewVectors(f"{k} clusters need {k} different vectors, but there are only {found}")

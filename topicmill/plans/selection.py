@@ -1,9 +1,12 @@
 """Comparing Lloyd runs: over iterations, cluster counts, starts, weightings and folds."""
 
+import functools
 import itertools
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.functions.linalg import EUCLIDEAN
@@ -16,8 +19,9 @@ from topicmill.operators.features import IdfModel, document_frequencies, hashed_
 from topicmill.operators.lloyd import Lloyd
 from topicmill.operators.relational import small_table
 from topicmill.operators.report import flatten_report, zero_if_negligible
-from topicmill.operators.seeding import TooFewVectors, draw_centroids, draw_up_to, drawable
-from topicmill.operators.vectors import distinct_vectors
+from topicmill.operators.seeding import TooFewVectors, draw_centroids, draw_for_views, draw_up_to
+from topicmill.operators.vectors import distinct_vectors, summarize_copies
+from topicmill.operators.views import View
 from topicmill.plans.clustering import Corpus, Mode, Run
 from topicmill.plans.models import TopicModel
 from topicmill.runtime import cached, materialize
@@ -110,8 +114,11 @@ def cross_validate(lines: DataFrame, run: Run, folds: int) -> DataFrame:
     lines that it was fitted on and of those left out, and the cluster of the full model that it overlaps
     most, as ``matched_id`` and ``jaccard``. A real topic comes back in every fold with a high overlap.
 
-    Lines are tokenized once. All models weigh the same cached counts, and one aggregation gives their IDF.
+    Lines are tokenized once and their counts shuffled once. One aggregation gives the IDF of all models,
+    which then advance in the same scans, each on its own view of the counts.
     """
+    if folds < 2:
+        raise ValueError(f"cross-validation needs at least 2 folds, not {folds}")
     spark = lines.sparkSession
     own = (F.conv(F.substring(F.md5("text"), 1, 8), 16, 10).cast("bigint") % folds).alias("own")
     measures = {
@@ -122,14 +129,10 @@ def cross_validate(lines: DataFrame, run: Run, folds: int) -> DataFrame:
     }
     draw = draw_key(F.col("text"), DEFAULT_SEED).alias("draw")
     with cached(hashed_counts(lines).select(own, draw, *VECTOR)) as counts:
-        frequencies, labelled = materialize(document_frequencies(counts, "own")), counts
         # No line is in the fold after the last, so that one's model is the full one.
-        for fold in range(folds + 1):
-            source, centroids = _fit_without(fold, counts, frequencies, run)
-            outcome = F.struct(F.lit(fold).alias("fold"), "cluster_id", "sq_dist")
-            labelled = centroids.plan.assign(labelled, source, EUCLIDEAN).withColumn(f"fold_{fold}", outcome)
-        by_fold = F.inline(F.array(*(f"fold_{fold}" for fold in range(folds))))
-        outcomes = labelled.select("own", F.col(f"fold_{folds}.cluster_id").alias("matched_id"), by_fold)
+        *nearest, full = _nearest_without_each(folds + 1, counts, run)
+        labelled = counts.select("own", full["cluster_id"].alias("matched_id"), F.array(*nearest).alias("by_fold"))
+        outcomes = labelled.select("*", F.posexplode_outer("by_fold").alias("fold", "found")).select("*", "found.*")
         cells = outcomes.groupBy("fold", "cluster_id", "matched_id")
         cells = materialize(cells.agg(*(F.expr(measure).alias(name) for name, measure in measures.items())))
 
@@ -147,17 +150,37 @@ def cross_validate(lines: DataFrame, run: Run, folds: int) -> DataFrame:
     return filled.withColumns({name: zero_if_negligible(name) for name in ("train_error", "test_error")})
 
 
-def _fit_without(fold: int, counts: DataFrame, frequencies: DataFrame, run: Run) -> tuple[VectorSource, Centroids]:
-    """How the other folds' lines weigh a row of ``counts``, and the centroids of a run on them."""
-    is_other, source, buckets = F.col("own") != fold, VectorSource.stored(), None
-    vectors = counts.where(is_other)
+def _nearest_without_each(folds: int, counts: DataFrame, run: Run) -> list[Column]:
+    """Per fold: the assignment of a row of ``counts`` under the weights and centroids of the other folds' lines."""
+    idfs, buckets, stored = [None] * folds, None, VectorSource.stored()
     if run.mode.uses_idf:
-        idf = IdfModel.from_table(frequencies.where(is_other).groupBy("bucket").agg(F.sum("df").alias("df")))
-        source, buckets = idf.weighing(counts.sparkSession, source), idf.weighted_buckets
-        vectors = source.add_to(vectors)
-    with cached(drawable(vectors, F.col("draw"))) as members:
-        start = draw_centroids(members, F.col("draw"), run.k)
-        return source, Lloyd(run.iterations).fit(members, start, buckets).centroids
+        frequencies = materialize(document_frequencies(counts, "own"))
+        others = (frequencies.where(F.col("own") != fold).groupBy("bucket") for fold in range(folds))
+        idfs = [IdfModel.from_table(rows.agg(F.sum("df").alias("df"))) for rows in others]
+        buckets = functools.reduce(np.union1d, (idf.buckets for idf in idfs))
+    views = [View(F.array_contains("fitted_in", fold), idf) for fold, idf in enumerate(idfs)]
+    with cached(counts.dropDuplicates(["draw"]).join(_first_draws(counts, idfs), "draw")) as members:
+        fitted = Lloyd(run.iterations).fit_many(members, draw_for_views(members, views, run.k), buckets, views)
+    sources = (idf.weighing(counts.sparkSession, stored) if idf else stored for idf in idfs)
+    return [clustering.centroids.plan.nearest(source, EUCLIDEAN) for source, clustering in zip(sources, fitted)]
+
+
+def _first_draws(counts: DataFrame, idfs: Sequence[IdfModel | None]) -> DataFrame:
+    """``(draw, fitted_in)``: the folds in whose run a text stands for all texts with its vector.
+
+    Which vectors are equal depends only on the buckets that weigh nothing, so the folds that agree in
+    those, usually all, share one aggregation.
+    """
+    alike, tables = defaultdict(list), []
+    for fold, idf in enumerate(idfs):
+        alike[tuple(idf.weightless_buckets) if idf else ()].append(fold)
+    for weightless, folds in alike.items():
+        draws = (F.min(F.when(F.col("own") != fold, F.col("draw"))).alias("draw") for fold in folds)
+        firsts = F.array(*(F.struct(F.lit(fold).alias("fold"), draw) for fold, draw in zip(folds, draws)))
+        vectors = idfs[folds[0]].transform(counts) if weightless else counts
+        tables.append(summarize_copies(vectors, firsts.alias("firsts")).select(F.inline("firsts")))
+    chosen = functools.reduce(DataFrame.union, tables).where(F.col("draw").isNotNull())
+    return chosen.groupBy("draw").agg(F.collect_set("fold").alias("fitted_in"))
 
 
 def _lloyd_model(lines: DataFrame, run: Run) -> TopicModel:
