@@ -121,6 +121,34 @@ def test_a_crawler_s_revisits_are_resolved_and_its_references_follow(spark, tmp_
     assert copy["WARC-Record-ID"] != first["WARC-Record-ID"]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_revisits_without_a_base32_sha1_find_their_originals(spark, tmp_path, set_conf, broadcast_bytes):
+    set_conf(MAX_LOOKUP_BYTES, broadcast_bytes)
+    day, other_hash = "2024-02-01T00:00:00Z", f"WARC-Payload-Digest: sha256:{hashlib.sha256(b'body').hexdigest()}"
+    responses = [("first", "first", b"body"), ("later", "later", b"body"), ("twin", "a", b"a"), ("twin", "b", b"b")]
+    revisits = {
+        "hex": (b"body", f"WARC-Payload-Digest: sha1:{hashlib.sha1(b'body').hexdigest()}"),
+        "by-id": (b"body", other_hash, "WARC-Refers-To: <urn:x:later>"),
+        "by-capture": (b"body", other_hash, "WARC-Refers-To-Target-URI: later", f"WARC-Refers-To-Date: {day}"),
+        "later": (b"body", f"WARC-Refers-To-Date: {day}"),
+        "unmodified": (b"body", "WARC-Refers-To: <urn:x:first>", f"Page-ID: {2**63}"),
+        "ambiguous": (None, "WARC-Refers-To: <urn:x:twin>"),
+        "elsewhere": (None, other_hash, "WARC-Refers-To: <urn:x:absent>"),
+        "nameless": (None,),
+    }
+    held = (crawled("response", *row[::2], f"WARC-Date: {day}", f"WARC-Target-URI: {row[1]}") for row in responses)
+    again = (crawled("revisit", f"again-{url}", b"", f"WARC-Target-URI: {url}", *revisits[url][1:]) for url in revisits)
+    (tmp_path / "a.warc").write_bytes(b"".join(held))
+    (tmp_path / "b.warc").write_bytes(b"".join(again))
+    archives = Archives.open(spark, str(tmp_path)).deduplicate(str(tmp_path / "once"))
+    expected = [*(row[1:] for row in responses), *((url, row[0]) for url, row in revisits.items())]
+    assert_same_rows(archives.pages().select("url", "payload"), expected)
+
+    _, first, *others = (fields for fields, _ in plain_records(tmp_path / "once"))
+    targets = [fields.get("WARC-Refers-To") for fields in others[-len(revisits) :]]
+    assert targets == [*[first["WARC-Record-ID"]] * 5, "<urn:x:twin>", "<urn:x:absent>", None]
+
+
 def test_different_payloads_of_one_digest_both_stay(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "sha1_of", lambda data: "CLASH")
     raw = write_archives(pages_of(spark, [(1, "a"), (2, "b"), (3, "a")]), str(tmp_path / "raw"))

@@ -55,7 +55,8 @@ class FillInMiddle:
 
         A text that is null, empty or holds a sentinel stays plain, and null becomes empty. Equal cuts give
         an empty middle. The draws depend on the seed and ``doc_id`` alone, so repeated rows agree, and a null
-        id draws as an empty one. A long text takes time in proportion; an empty table stays empty.
+        id draws as an empty one. A long text takes time in proportion; an empty table stays empty. Other
+        columns pass through, but those that have the name of an added one are replaced.
         """
         text, digest = F.coalesce(F.col("text").cast("string"), F.lit("")), unused_name("digest", docs)
         key = F.concat_ws("", F.lit(f"{self.seed}:"), F.col("doc_id").cast("string"))

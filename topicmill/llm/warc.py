@@ -30,6 +30,7 @@ from topicmill.llm.warc_records import (
     REVISIT,
     BrokenArchive,
     Record,
+    bare_digest,
     parse_records,
     record_id,
     sha1_of,
@@ -45,7 +46,7 @@ STARTED, FINISHED = "_STARTED", "_SUCCESS"
 
 HEADERS = (
     "archive int, place bigint, record_id string, record_type string, page_id bigint, url string, date string, "
-    "refers_to_id string, payload_digest string, payload_bytes bigint, fingerprint bigint"
+    "refers_to_id string, refers_to_capture string, payload_digest string, payload_bytes bigint, fingerprint bigint"
 )
 _ORIGINAL = ("page_id", "date", "archive", "place", "record_id", "url", "payload_bytes", "fingerprint")
 # Fields that hold the id of a record, which must follow when ids are renewed.
@@ -94,18 +95,23 @@ def _response(page: dict, place: tuple) -> Record:
 def _described(record: Record) -> tuple:
     """The values of ``HEADERS`` after the record's place, and then its payload."""
     values, payload, measures = record.values(), None, (None, None)
-    kind, digest = values.get("warc-type"), values.get("warc-payload-digest", "").upper().removeprefix("SHA1:")
+    kind, digest = values.get("warc-type"), bare_digest(values.get("warc-payload-digest", ""))
     if kind == RESPONSE:
         payload = record.block[len(record.http_head()) :]
         # SHA-1 collisions can be made on purpose, so a second hash has to agree before a payload is dropped.
         fingerprint = int.from_bytes(hashlib.sha256(payload).digest()[:8], signed=True)
         digest, measures = sha1_of(payload), (len(payload), fingerprint)
-    page_id = values.get("page-id", "")
+    page_id, capture = values.get("page-id", ""), None
+    is_number = len(page_id) <= 20 and page_id.removeprefix("-").isdecimal() and -(2**63) <= int(page_id) < 2**63
+    if "warc-refers-to-date" in values and "warc-refers-to" not in values:
+        url = values.get("warc-refers-to-target-uri", values.get("warc-target-uri", ""))
+        capture = f"{values['warc-refers-to-date']} {url}"
     return (
         values.get("warc-record-id"),
         kind,
-        int(page_id) if page_id.removeprefix("-").isdecimal() else None,
+        int(page_id) if is_number else None,
         *(values.get(name) for name in ("warc-target-uri", "warc-date", "warc-refers-to")),
+        capture,
         digest or None,
         *measures,
         payload,
@@ -134,6 +140,26 @@ def _renewed(record: Record, decision: dict | None) -> Record:
     return Record(fields, record.http_head()).changed(changes)
 
 
+def _with_named_digests(headers: DataFrame) -> DataFrame:
+    """Give each revisit that states no SHA-1 the digest of the response that it names, by id or else by capture.
+
+    Crawlers write such revisits when they use another hash, or when a server answered "not modified". A
+    name that fits responses with different payloads resolves nothing.
+    """
+    name, has_sha1 = F.coalesce("refers_to_id", "refers_to_capture"), F.col("payload_digest").rlike("^[A-Z2-7]{32}$")
+    is_open = F.col("record_type").eqNullSafe(REVISIT) & name.isNotNull() & ~has_sha1.eqNullSafe(True)
+    revisits = headers.where(is_open).withColumn("name", name)
+    if revisits.isEmpty():
+        return headers
+    names = F.explode(F.array("record_id", F.concat("date", F.lit(" "), "url"))).alias("name")
+    responses = headers.where(F.col("record_type") == RESPONSE).select(names, "payload_digest")
+    named = attach(responses, store(revisits.select("name").distinct(), "names"), "name", "inner").groupBy("name")
+    digests = named.agg(F.min("payload_digest").alias("found"), F.max("payload_digest").alias("rival"))
+    revisits = attach(revisits, store(digests.where("found = rival").drop("rival"), "digests"), "name")
+    revisits = revisits.withColumn("payload_digest", F.coalesce("found", "payload_digest"))
+    return headers.where(~is_open).union(revisits.select(*headers.columns))
+
+
 def _write_file(file: pa.NativeFile, name: str, records: Iterable[Record], level: int) -> None:
     """An info record and then the others, each as a gzip member of its own so that tools can seek to it."""
     first = list(itertools.islice(records := iter(records), 1))
@@ -243,8 +269,9 @@ class Archives:
         """The ``HEADERS`` of all records but the info ones, and on request their ``payload``.
 
         ``archive`` is a position in ``names``, and ``place`` one in that file. Only a response has a payload,
-        whose size and digest are measured; other records show the digest that they state. A record is held
-        whole, however long. A broken file fails the job and is named in the error.
+        whose size and digest are measured; other records show the digest that they state. A revisit that
+        names its original by no id has that one's date and address in ``refers_to_capture``. A page id that is no
+        64-bit number is null. A record is held whole, however long. A broken file fails the job and is named.
         """
         folder = self.folder
 
@@ -260,7 +287,8 @@ class Archives:
     def resolved(self) -> DataFrame:
         """The headers, where each revisit has the ``original`` response of its digest and that one's size.
 
-        Both are null for a revisit whose payload no archive here holds.
+        A revisit that states no SHA-1 gets the digest of the response that it names. Both values are null for
+        a revisit whose payload no archive here holds.
         """
         is_revisit = F.col("record_type") == REVISIT
         headers = self._with_originals().withColumn("original", F.when(is_revisit, F.col("original")))
@@ -323,7 +351,7 @@ class Archives:
         Minima combine within each task, and the join back is broadcast or salted, so a payload that fills
         much of a crawl burdens no task.
         """
-        headers, is_response = store(self.records(), "headers"), F.col("record_type") == RESPONSE
+        headers, is_response = _with_named_digests(store(self.records(), "headers")), F.col("record_type") == RESPONSE
         first = F.min(F.when(is_response, F.struct(F.col("page_id").isNull().alias("unnamed"), *_ORIGINAL)))
         captures = headers.where(F.col("record_type").isin(RESPONSE, REVISIT)).groupBy("payload_digest")
         originals = captures.agg(first.dropFields("unnamed").alias("original"), F.count("*").alias("records"))

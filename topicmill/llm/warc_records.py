@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
@@ -11,6 +12,7 @@ RESPONSE, REVISIT, INFO = "response", "revisit", "warcinfo"
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _BLANK_LINE = b"\r\n\r\n"
+_HEX_SHA1 = re.compile("[0-9A-F]{40}")
 
 
 class BrokenArchive(ValueError):
@@ -22,6 +24,12 @@ def sha1_of(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def bare_digest(stated: str) -> str:
+    """A stated SHA-1, in Base32 or hex, as ``sha1_of`` gives it. Other digests keep their label."""
+    digest = stated.upper().removeprefix("SHA1:").removeprefix("SHA-1:")
+    return base64.b32encode(bytes.fromhex(digest)).decode() if _HEX_SHA1.fullmatch(digest) else digest
+
+
 def record_id(*traits: object) -> str:
     """An id that depends on the traits alone, so that a repeated task writes the same one."""
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, ascii(traits))}>"
