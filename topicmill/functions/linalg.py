@@ -112,6 +112,24 @@ class SparseRows:
     def __len__(self) -> int:
         return len(self._lengths)
 
+    def packed(self, ascending: np.ndarray) -> list[bytes]:
+        """The vectors as four byte strings, which name buckets by their positions in an array that holds them all."""
+        positions = self.located_in(ascending)[1].astype(np.int32)
+        columns = self._columns.astype(np.min_scalar_type(len(positions)))
+        arrays = positions, columns, self._lengths.astype(np.int32), self._weights.astype(float, copy=False)
+        return [array.tobytes() for array in arrays]
+
+    @classmethod
+    def unpacked(cls, ascending: np.ndarray, positions: bytes, columns: bytes, lengths: bytes, weights: bytes) -> Self:
+        """The reverse of ``packed``. It neither hashes nor searches any bucket."""
+        rows, positions = cls.__new__(cls), np.frombuffer(positions, np.int32).astype(np.intp)
+        rows.buckets = ascending.take(positions)
+        rows._columns = np.frombuffer(columns, np.min_scalar_type(len(positions))).astype(np.intp)
+        rows._lengths = np.frombuffer(lengths, np.int32)
+        rows._located = ascending, (np.ones(len(positions), bool), positions)
+        rows._set_weights(np.frombuffer(weights))
+        return rows
+
     def scaled(self, factors: np.ndarray) -> Self:
         """The vectors times one factor per entry of ``buckets``. They share their indices with these."""
         scaled = copy.copy(self)

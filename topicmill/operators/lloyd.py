@@ -17,6 +17,9 @@ from topicmill.operators.vectors import buckets_in_use
 from topicmill.operators.views import WHOLE, View
 from topicmill.runtime import MAX_MODEL_CELLS, persisted, size_limit
 
+# Caching the indexed vectors costs about one scan, which a shorter run would not win back.
+_ITERATIONS_THAT_REPAY_BUNDLES = 4
+
 
 @dataclass(frozen=True)
 class Assignment:
@@ -64,7 +67,7 @@ class Lloyd:
     keeps its centroid. A run ends early once no vector changes cluster, which doesn't alter its
     result. ``count_moves`` records how many vectors changed cluster, at the price of measuring each
     twice. ``after_move`` is called with the iteration and its centroids. Cache the vectors: each
-    iteration scans them.
+    iteration may scan them. A long run within the broadcast limit caches an indexed copy until it ends.
     """
 
     iterations: int = 20
@@ -125,17 +128,19 @@ class Lloyd:
     def _fit_with_broadcasts(
         self, vectors: DataFrame, starts: list[CentroidMatrix], views: list[View]
     ) -> list[Clustering]:
-        spark, scanner = vectors.sparkSession, Scanner(vectors, views, starts[0].buckets, self.metric)
-        runs = [_Run([start], []) for start in starts]
-        while active := {number: run for number, run in enumerate(runs) if not run.is_done}:
-            found = scanner.scan({number: run.newest_first for number, run in active.items()})
-            for run, totals in zip(active.values(), found):
-                means = run.record(totals)
-                run.is_done |= len(run.history) > self.iterations
-                if not run.is_done:
-                    run.newest_first = [means, *run.newest_first][: self._generations]
-                    if self.after_move:
-                        self.after_move(len(run.history), Centroids.from_matrix(spark, means))
+        spark, runs = vectors.sparkSession, [_Run([start], []) for start in starts]
+        with Scanner(vectors, views, starts[0].buckets, max(map(len, starts)), self.metric) as scanner:
+            if self.iterations >= _ITERATIONS_THAT_REPAY_BUNDLES:
+                scanner.keep_bundles()
+            while active := {number: run for number, run in enumerate(runs) if not run.is_done}:
+                found = scanner.scan({number: run.newest_first for number, run in active.items()})
+                for run, totals in zip(active.values(), found):
+                    means = run.record(totals)
+                    run.is_done |= len(run.history) > self.iterations
+                    if not run.is_done:
+                        run.newest_first = [means, *run.newest_first][: self._generations]
+                        if self.after_move:
+                            self.after_move(len(run.history), Centroids.from_matrix(spark, means))
         return [Clustering(Centroids.from_matrix(spark, run.newest_first[0]), run.history) for run in runs]
 
     def _fit_in_blocks(self, vectors: DataFrame, start: Centroids, width: int) -> Clustering:

@@ -3,13 +3,15 @@
 Each task keeps one table of totals, with a row per cluster and a column per bucket, and emits its
 non-zero cells. Spark merges the tasks' cells, so the vectors are never shuffled and a dominant
 cluster is no hot key. Several sets of centroids can share the scan, each with its own rows of that
-table and its own view of the vectors. A batch is then decoded and indexed once for all of them.
+table and its own view of the vectors. The vectors are indexed once for all of them, and a long run
+keeps them in that form for all its scans.
 
 Centroids beyond the broadcast limit take one scan as well. Their merged cells go to one task per block,
 which writes that block's means.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -20,18 +22,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructType
 
 from topicmill.functions.batches import windows
-from topicmill.functions.linalg import NOISE, CentroidMatrix, chunks
+from topicmill.functions.linalg import NOISE, CentroidMatrix
 from topicmill.functions.vectors import VECTOR
 from topicmill.operators.blocks import Blocks, make_blocks
+from topicmill.operators.bundles import BUNDLE_SCHEMA, BUNDLE_SETTINGS, Bundle, bundle, pack, unpack
 from topicmill.operators.distances import BlockedPlan, nearest_in_blocks
 from topicmill.operators.views import View
-from topicmill.runtime import MAX_MODEL_CELLS, size_limit
+from topicmill.runtime import MAX_MODEL_CELLS, changed_settings, persisted, size_limit
 
 # After its bucket sums, a cluster's row holds its size, its error and its number of newcomers.
 STATISTICS = 3
 
 _CELLS = StructType().add("cell", IntegerType()).add("total", DoubleType())
 
+# Turns a task's batches into bundles, given the scanner's buckets.
+_Reader = Callable[[Iterator[pa.RecordBatch], np.ndarray], Iterator[Bundle]]
+
 
 class Totals(NamedTuple):
     """What a scan finds for one set of centroids, by cluster."""
@@ -42,18 +48,36 @@ class Totals(NamedTuple):
     newcomers: np.ndarray
 
 
-class Scanner:
-    """Scans some ``views`` of one table again and again. The ascending ``buckets`` include all that it uses."""
+class Scanner(ExitStack):
+    """Scans some ``views`` of one table again and again, for models of at most so many ``clusters``.
+
+    The ascending ``buckets`` include all that the table uses. What the scanner keeps is freed at the end of
+    its ``with`` block.
+    """
 
-    def __init__(self, vectors: DataFrame, views: Sequence[View], buckets: np.ndarray, metric: str):
+    def __init__(self, vectors: DataFrame, views: Sequence[View], buckets: np.ndarray, clusters: int, metric: str):
+        super().__init__()
         flags = (view.includes().alias(f"in_{number}") for number, view in enumerate(views))
-        self._vectors = vectors.select(*VECTOR, *flags)
+        self._rows = vectors.select(*VECTOR, *flags)
+        self._read: _Reader = lambda batches, _: bundle(batches, clusters)
+        self._buckets = buckets
         self._factors = [view.idf.factors(buckets) if view.idf else None for view in views]
         self._metric = metric
         # Small jobs skip the shuffle: those in which the tables of all tasks together are well below a model's limit.
-        tasks = max(self._vectors.rdd.getNumPartitions(), 1)
+        tasks = max(self._rows.rdd.getNumPartitions(), 1)
         self._cells_without_shuffle = size_limit(vectors.sparkSession, MAX_MODEL_CELLS) // (4 * tasks)
 
+    def keep_bundles(self) -> None:
+        """Have the next scan cache its bundles, so that later ones neither read nor index the vectors again.
+
+        They take about ten bytes per entry and spill to disk. Those of a lost executor are made anew.
+        """
+        read, buckets = self._read, self._rows.sparkSession.sparkContext.broadcast(self._buckets)
+        self.callback(buckets.destroy)
+        self.enter_context(changed_settings(self._rows.sparkSession, BUNDLE_SETTINGS))
+        packed = self._rows.mapInArrow(lambda batches: pack(read(batches, buckets.value), buckets.value), BUNDLE_SCHEMA)
+        self._rows, self._read = self.enter_context(persisted(packed)), unpack
+
     def scan(self, models: Mapping[int, Sequence[CentroidMatrix]]) -> list[Totals]:
         """Find the totals of each model, on the view whose number is its key.
 
@@ -61,11 +85,11 @@ class Scanner:
         newcomers against. All must span the scanner's buckets.
         """
         table, rows_by_model = _empty_table([model[0] for model in models.values()])
-        parts, metric = [[matrix.parts() for matrix in model] for model in models.values()], self._metric
-        views = [(f"in_{number}", self._factors[number]) for number in models]
-        shared = self._vectors.sparkSession.sparkContext.broadcast((parts, views))
+        parts = [[matrix.parts() for matrix in model] for model in models.values()]
+        views = [(number, self._factors[number]) for number in models]
+        read, shared = self._read, self._rows.sparkSession.sparkContext.broadcast((parts, views, self._metric))
         try:
-            partial = self._vectors.mapInArrow(lambda batches: _add_up(batches, *shared.value, metric), _CELLS)
+            partial = self._rows.mapInArrow(lambda batches: _add_up(batches, read, *shared.value), _CELLS)
             merged = partial if table.size <= self._cells_without_shuffle else partial.groupBy("cell").sum("total")
             cells, amounts = merged.toArrow().columns
         finally:
@@ -74,22 +98,22 @@ class Scanner:
         return [Totals(rows[:, :-STATISTICS], *rows[:, -STATISTICS:].T) for rows in rows_by_model]
 
 
-def _add_up(batches: Iterator[pa.RecordBatch], parts: list, views: list, metric: str) -> Iterator[pa.RecordBatch]:
+def _add_up(
+    batches: Iterator[pa.RecordBatch], read: _Reader, parts: list, views: list, metric: str
+) -> Iterator[pa.RecordBatch]:
     models = [[CentroidMatrix(*matrix) for matrix in model] for model in parts]
-    table, rows_by_model = _empty_table([model[0] for model in models])
-    for batch in batches:
-        for stored in chunks(batch["buckets"], batch["weights"], max(map(len, rows_by_model))):
-            piece, batch = batch[: len(stored)], batch[len(stored) :]
-            _, columns = stored.located_in(models[0][0].buckets)
-            for model, rows, (flag, factors) in zip(models, rows_by_model, views):
-                vectors = stored if factors is None else stored.scaled(factors.take(columns))
-                found = [vectors.nearest(matrix, metric) for matrix in model]
-                # Vectors outside the view go to a spare cluster after the last, whose totals are dropped.
-                position = np.where(piece[flag].to_numpy(zero_copy_only=False), found[0].position, len(rows))
-                for row, sums in zip(rows, vectors.sums(position, len(rows) + 1)):
-                    row[columns] += sums
-                for column, amounts in enumerate([None, found[0].sq_dist, position != found[-1].position]):
-                    rows[:, column - STATISTICS] += np.bincount(position, amounts, len(rows) + 1)[:-1]
+    (table, rows_by_model), buckets = _empty_table([model[0] for model in models]), models[0][0].buckets
+    for stored, included in read(batches, buckets):
+        _, columns = stored.located_in(buckets)
+        for model, rows, (view, factors) in zip(models, rows_by_model, views):
+            vectors = stored if factors is None else stored.scaled(factors.take(columns))
+            found = [vectors.nearest(matrix, metric) for matrix in model]
+            # Vectors outside the view go to a spare cluster after the last, whose totals are dropped.
+            position = np.where(included[view], found[0].position, len(rows))
+            for row, sums in zip(rows, vectors.sums(position, len(rows) + 1)):
+                row[columns] += sums
+            for column, amounts in enumerate([None, found[0].sq_dist, position != found[-1].position]):
+                rows[:, column - STATISTICS] += np.bincount(position, amounts, len(rows) + 1)[:-1]
     cells = np.flatnonzero(table != 0)
     yield pa.record_batch({"cell": pa.array(cells, pa.int32()), "total": table.take(cells)})
 
