@@ -171,6 +171,40 @@ def test_a_failed_write_leaves_nothing_and_can_be_repeated(spark, tmp_path):
         write_archives(pages, str(tmp_path))
 
 
+def test_a_stopped_deduplication_copies_only_what_is_missing(spark, tmp_path, monkeypatch):
+    def archives_of(rows, name):
+        return write_archives(pages_of(spark, rows), str(tmp_path / name), archive_bytes=2000)
+
+    def contents(name):
+        return {path.name: path.read_bytes() for path in (tmp_path / name).glob("*.warc.gz")}
+
+    rows, folder = [(page, "abc"[page % 3]) for page in range(30)], tmp_path / "resumed"
+    raw, write_file = archives_of(rows, "raw"), warc._write_file
+    last = raw.deduplicate(str(tmp_path / "unbroken")).names[-1]
+
+    def stopping(file, name, records, level):
+        write_file(file, name, records, level)
+        if name == last:
+            raise InterruptedError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="stopped"):
+        patch.setattr(warc, "_write_file", stopping)
+        raw.deduplicate(str(folder))
+    finished = {path: path.stat().st_mtime_ns for path in folder.glob("*.warc.gz")}
+    assert 0 < len(finished) < len(raw.names)
+    with pytest.raises(FileNotFoundError):
+        Archives.open(spark, str(folder))
+    for other, min_bytes in (raw, 2), (archives_of([*rows[:-1], (29, "d")], "edited"), 0):
+        with pytest.raises(ValueError, match="other records or settings"):
+            other.deduplicate(str(folder), min_bytes)
+
+    archives_of(rows, "written again").deduplicate(str(folder))
+    assert contents("resumed") == contents("unbroken")
+    assert finished == {path: path.stat().st_mtime_ns for path in finished}
+    with pytest.raises(FileExistsError):
+        raw.deduplicate(str(folder))
+
+
 def test_unfinished_unreachable_and_broken_archives_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="tasks can't open"):
         write_archives(pages_of(spark, []), "nowhere://bucket/crawl")

@@ -3,16 +3,18 @@
 De-duplication shuffles headers and never a payload. Headers are grouped by payload digest to find each
 payload's original response, and every other record of that digest is joined to it. These decisions go to
 the task that copies their archive, which turns the repeats into revisit records as it streams through.
+A copy depends on nothing but the input and the settings, so a stopped job goes on with the missing ones.
 """
 
 import gzip
 import hashlib
 import io
 import itertools
+import json
 import re
 import uuid
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -41,7 +43,7 @@ from topicmill.sources.task_files import TaskFolder, draft_folder
 
 # The format demands an address and a time for every capture. These stand for unknown ones.
 NO_URL, NO_DATE = "about:invalid", "1970-01-01T00:00:00Z"
-# These files say that archives are being moved into a folder, and that all have arrived.
+# These files say that archives are arriving in a folder, and that all have arrived.
 STARTED, FINISHED = "_STARTED", "_SUCCESS"
 
 HEADERS = (
@@ -160,6 +162,23 @@ def _with_named_digests(headers: DataFrame) -> DataFrame:
     return headers.where(~is_open).union(revisits.select(*headers.columns))
 
 
+def _with_originals(headers: DataFrame) -> DataFrame:
+    """Stored headers, with the ``original`` of every digest that several records have.
+
+    Minima combine within each task, and the join back is broadcast or salted, so a payload that fills
+    much of a crawl burdens no task.
+    """
+    headers, is_response = _with_named_digests(headers), F.col("record_type") == RESPONSE
+    first = F.min(F.when(is_response, F.struct(F.col("page_id").isNull().alias("unnamed"), *_ORIGINAL)))
+    captures = headers.where(F.col("record_type").isin(RESPONSE, REVISIT)).groupBy("payload_digest")
+    originals = captures.agg(first.dropFields("unnamed").alias("original"), F.count("*").alias("records"))
+    return attach(headers, store(originals.where("records > 1").drop("records"), "originals"), "payload_digest")
+
+
+def _copy_name(archive: int) -> str:
+    return f"part-{archive:07d}.warc.gz"
+
+
 def _write_file(file: pa.NativeFile, name: str, records: Iterable[Record], level: int) -> None:
     """An info record and then the others, each as a gzip member of its own so that tools can seek to it."""
     first = list(itertools.islice(records := iter(records), 1))
@@ -182,6 +201,8 @@ def _write(rows: DataFrame, fill: _Filler, folder: str, level: int) -> "Archives
     """Tasks write drafts, and only those of the attempts that Spark accepted are then moved into the folder."""
     spark, files = rows.sparkSession, FileSystem(rows.sparkSession)
     target = TaskFolder.of(spark, folder)
+    if files.names(folder):
+        raise FileExistsError(f"{folder} already holds files")
     with own_steps(spark), draft_folder(spark, folder) as drafts:
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -202,12 +223,6 @@ def _write(rows: DataFrame, fill: _Filler, folder: str, level: int) -> "Archives
     return Archives.open(spark, folder)
 
 
-def _require_new(spark: SparkSession, folder: str) -> None:
-    TaskFolder.of(spark, folder)
-    if FileSystem(spark).names(folder):
-        raise FileExistsError(f"{folder} already holds files")
-
-
 def _read_file(folder: TaskFolder, name: str) -> Iterator[tuple[int, Record]]:
     """The records of an archive with their places in it, without its info records."""
     with folder.open(name) as file:
@@ -220,6 +235,15 @@ def _read_file(folder: TaskFolder, name: str) -> Iterator[tuple[int, Record]]:
             raise BrokenArchive(f"{name} can't be read: {fault}") from fault
 
 
+def _copied(folder: TaskFolder, name: str, decisions: Iterator[dict]) -> Iterator[Record]:
+    """The renewed records of an archive, given the decisions on them in file order."""
+    waiting = next(decisions, None)
+    for place, record in _read_file(folder, name):
+        is_due = waiting and waiting["place"] == place
+        yield _renewed(record, waiting if is_due else None)
+        waiting = next(decisions, None) if is_due else waiting
+
+
 def write_archives(
     pages: DataFrame, folder: str, date: Column | None = None, archive_bytes: int = 1 << 30, level: int = 6
 ) -> "Archives":
@@ -230,7 +254,6 @@ def write_archives(
     address are percent-encoded. Repeated rows get a record each, other columns are ignored, and an empty
     table gives no archives. An archive ends at ``archive_bytes`` before compression by gzip at this ``level``.
     """
-    _require_new(pages.sparkSession, folder)
     seconds = F.lit(0) if date is None else F.coalesce(F.unix_seconds(date.cast("timestamp")), F.lit(0))
     in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
     rows = pages.select(
@@ -258,7 +281,7 @@ class Archives:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Archives":
-        """A folder is refused if it is missing, or if a job of this library stopped while moving files into it."""
+        """A folder is refused if it is missing, or if a job of this library has not finished filling it."""
         reachable, files = TaskFolder.of(spark, folder), FileSystem(spark)
         names = files.names(folder)
         if not files.exists(folder) or (STARTED in names and FINISHED not in names):
@@ -290,8 +313,8 @@ class Archives:
         A revisit that states no SHA-1 gets the digest of the response that it names. Both values are null for
         a revisit whose payload no archive here holds.
         """
-        is_revisit = F.col("record_type") == REVISIT
-        headers = self._with_originals().withColumn("original", F.when(is_revisit, F.col("original")))
+        headers = _with_originals(store(self.records(), "headers"))
+        headers = headers.withColumn("original", F.when(F.col("record_type") == REVISIT, F.col("original")))
         return headers.withColumn("payload_bytes", F.coalesce("payload_bytes", "original.payload_bytes"))
 
     def pages(self) -> DataFrame:
@@ -315,44 +338,53 @@ class Archives:
         then to the first in the archives. The others become revisits of it, and earlier revisits are pointed
         at it. Those without an original, and records of other types, stay as they are. Every record gets a
         fresh id, and the references between records follow.
+
+        After a stop, the same call reads the headers again and copies only the archives that the folder lacks.
+        Other records or settings are refused there, and until all have arrived the folder can't be opened.
         """
-        _require_new(self.spark, folder)
-        source = self.folder
+        files, target = FileSystem(self.spark), TaskFolder.of(self.spark, folder)
+        present = set(files.names(folder))
+        if present and (STARTED not in present or FINISHED in present):
+            raise FileExistsError(f"{folder} already holds files")
         is_other = (F.col("archive") != F.col("original.archive")) | (F.col("place") != F.col("original.place"))
         is_repeat = (F.col("fingerprint") == F.col("original.fingerprint")) & (F.col("payload_bytes") >= min_bytes)
 
-        def copies(name: str, decisions: Iterator[dict]) -> Iterator[Record]:
-            waiting = next(decisions, None)
-            for place, record in _read_file(source, name):
-                is_due = waiting and waiting["place"] == place
-                yield _renewed(record, waiting if is_due else None)
-                waiting = next(decisions, None) if is_due else waiting
+        with own_steps(self.spark):
+            headers = store(self.records(), "headers")
+            checksum = headers.agg(F.sum(F.xxhash64(*headers.columns).cast("decimal(38)"))).first()[0]
+            job = json.dumps([len(self.names), str(checksum), min_bytes, level])
+            if not present:
+                files.publish_text(f"{folder}/{STARTED}", job)
+            elif files.read_text(f"{folder}/{STARTED}") != job:
+                raise ValueError(f"{folder} holds unfinished archives of other records or settings")
+            revisits = _with_originals(headers).where(is_other & (is_repeat | (F.col("record_type") == REVISIT)))
+            with draft_folder(self.spark, folder) as drafts:
+                self._copy_missing(revisits, present, target, drafts, level)
+        files.write_text(f"{folder}/{FINISHED}", "")
+        return Archives.open(self.spark, folder)
+
+    def _copy_missing(
+        self, revisits: DataFrame, present: Collection[str], target: TaskFolder, drafts: TaskFolder, level: int
+    ) -> None:
+        """Publish each copy that isn't ``present`` as soon as it is whole. A repeated task writes the same bytes."""
+        source = self.folder
 
-        def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterable[Record]]]:
+        def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for archive, rows in itertools.groupby(_rows(batches), key=lambda row: row["archive"]):
-                yield f"part-{archive:07d}.warc.gz", copies(next(rows)["name"], rows)
+                if name := next(rows)["name"]:
+                    with target.publishing(_copy_name(archive), drafts) as file:
+                        _write_file(file, _copy_name(archive), _copied(source, name, rows), level)
+                    yield ([name],)
 
-        with own_steps(self.spark):
-            revisits = self._with_originals().where(is_other & (is_repeat | (F.col("record_type") == REVISIT)))
-            decisions = revisits.select("archive", "place", "record_id", "payload_digest", "original")
-            # A file's own row has no place, so it comes before the decisions on its records.
-            rows = self._by_archive(self._files().unionByName(decisions, allowMissingColumns=True))
-            return _write(rows.sortWithinPartitions("archive", "place"), fill, folder, level)
+        decisions = revisits.select("archive", "place", "record_id", "payload_digest", "original")
+        # Only a file that is still to be copied has a row of its own. Having no place, it comes before the decisions.
+        rows = self._by_archive(self._files(present).unionByName(decisions, allowMissingColumns=True))
+        map_batches(rows.sortWithinPartitions("archive", "place"), copy, "name string").count()
 
-    def _files(self) -> DataFrame:
-        return small_table(self.spark, enumerate(self.names), "archive int, name string")
+    def _files(self, copies: Collection[str] = ()) -> DataFrame:
+        """The archives, less those that have one of these ``copies``."""
+        files = ((archive, name) for archive, name in enumerate(self.names) if _copy_name(archive) not in copies)
+        return small_table(self.spark, files, "archive int, name string")
 
     def _by_archive(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionById(max(len(self.names), 1), "archive")
-
-    def _with_originals(self) -> DataFrame:
-        """The headers, with the ``original`` of every digest that several records have.
-
-        Minima combine within each task, and the join back is broadcast or salted, so a payload that fills
-        much of a crawl burdens no task.
-        """
-        headers, is_response = _with_named_digests(store(self.records(), "headers")), F.col("record_type") == RESPONSE
-        first = F.min(F.when(is_response, F.struct(F.col("page_id").isNull().alias("unnamed"), *_ORIGINAL)))
-        captures = headers.where(F.col("record_type").isin(RESPONSE, REVISIT)).groupBy("payload_digest")
-        originals = captures.agg(first.dropFields("unnamed").alias("original"), F.count("*").alias("records"))
-        return attach(headers, store(originals.where("records > 1").drop("records"), "originals"), "payload_digest")
