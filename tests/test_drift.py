@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force as brute
 from tests.support import assert_same_rows, lines_of, read_rows
+from topicmill.operators.features import TextFeatures, hash_texts
 from topicmill.operators.relational import small_table
 from topicmill.plans.drift import DriftMonitor, match_topics
 from topicmill.plans.models import TopicModel
@@ -86,3 +87,25 @@ def test_every_long_change_is_scored_once(spark, data_dir):
     log = models.refit_on_drift(spark, data_dir)
     assert log.agg(F.sum("n_reviews")).first()[0] == len(changes)
     assert {row.day for row in log.collect()} == {change["received_at"].date() for change in changes}
+
+
+def test_refits_read_each_text_only_once(spark, tmp_path):
+    rng, rows_read = random.Random(3), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    corpus = lines_of(spark, texts(rng, "food", 60) + texts(rng, "hotel", 60))
+    rows = [(datetime.date(2024, 1, 1), text) for text in texts(rng, "garage", 40)]
+    tables = corpus, small_table(spark, rows, "day date, text string")
+    log = DriftMonitor(str(tmp_path), 2, 2).watch(*(table.mapInArrow(counted, table.schema) for table in tables))
+    assert log.first().refitted and rows_read.value == 160
+
+
+def test_hashed_texts_give_the_vectors_of_their_texts(spark):
+    lines = lines_of(spark, ["b a b", " ", "", None, "a  c", "c"])
+    hashed = hash_texts(lines, 64)
+    vectors = TextFeatures.tfidf(hashed, 64, from_hashes=True).transform(hashed)
+    assert_same_rows(vectors.drop("hashes"), TextFeatures.tfidf(lines, 64).transform(lines).drop("text"))
