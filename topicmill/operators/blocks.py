@@ -4,6 +4,7 @@ Tasks write the blocks and tasks read them, one at a time, so no such matrix pas
 has to fit one machine. The files outlive any executor.
 """
 
+import itertools
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from topicmill.sources.task_files import TaskFolder
 
 # Makes the block of a number from the rows sent to it, together with a few values for the driver.
 BlockMaker = Callable[[int, pa.Table], tuple[CentroidMatrix, np.ndarray]]
+StreamingBlockMaker = Callable[[int, Iterator[pa.RecordBatch]], tuple[CentroidMatrix, np.ndarray]]
 
 # The task that makes a block holds several arrays of its size, so blocks stay well below the default limit.
 _BLOCK_CELLS = 1 << 22
@@ -75,11 +77,18 @@ def make_blocks(
 
     Returns the blocks and, flattened, the values that came with each.
     """
+    return stream_into_blocks(spark, count, lambda number, own: make(number, pa.Table.from_batches(own)), rows)
+
+
+def stream_into_blocks(
+    spark: SparkSession, count: int, make: StreamingBlockMaker, rows: DataFrame | None = None
+) -> tuple[Blocks, list[np.ndarray]]:
+    """Like ``make_blocks``, but a task gets its rows batch by batch, so they need not fit its memory."""
     folder, remove = TaskFolder.create(spark, new_folder(spark, "blocks"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        matrix, values = make(number := table["block"][0].as_py(), table.drop_null())
+        number = (first := next(batches))["block"][0].as_py()
+        matrix, values = make(number, (batch.drop_null() for batch in itertools.chain([first], batches)))
         _save(folder, number, matrix)
         yield pa.record_batch({"values": as_lists(values.ravel().astype(float), [values.size])})
 

@@ -12,7 +12,7 @@ from topicmill.operators.blocks import block_length
 from topicmill.operators.centroids import Centroids
 from topicmill.operators.relational import small_table
 from topicmill.operators.report import NEGLIGIBLE_ERROR
-from topicmill.operators.scans import STATISTICS, Scanner, Totals, scan_blocks
+from topicmill.operators.scans import STATISTICS, Matrix, Scanner, Totals, loaded, scan_blocks
 from topicmill.operators.vectors import buckets_in_use
 from topicmill.operators.views import WHOLE, View
 from topicmill.runtime import MAX_MODEL_CELLS, persisted, size_limit
@@ -135,12 +135,14 @@ class Lloyd:
             while active := {number: run for number, run in enumerate(runs) if not run.is_done}:
                 found = scanner.scan({number: run.newest_first for number, run in active.items()})
                 for run, totals in zip(active.values(), found):
-                    means = run.record(totals)
+                    run.record(totals)
                     run.is_done |= len(run.history) > self.iterations
-                    if not run.is_done:
-                        run.newest_first = [means, *run.newest_first][: self._generations]
+                    if run.is_done:
+                        run.newest_first = [loaded(run.newest_first[0])]
+                    else:
+                        run.newest_first = [totals.means, *run.newest_first][: self._generations]
                         if self.after_move:
-                            self.after_move(len(run.history), Centroids.from_matrix(spark, means))
+                            self.after_move(len(run.history), Centroids.from_matrix(spark, loaded(totals.means)))
         return [Clustering(Centroids.from_matrix(spark, run.newest_first[0]), run.history) for run in runs]
 
     def _fit_in_blocks(self, vectors: DataFrame, start: Centroids, width: int) -> Clustering:
@@ -174,19 +176,17 @@ class Lloyd:
 class _Run:
     """A run in progress, with its latest centroids."""
 
-    newest_first: list[CentroidMatrix]
+    newest_first: list[Matrix]
     history: list[Assignment]
     is_done: bool = False
 
-    def record(self, totals: Totals) -> CentroidMatrix:
-        """Note an assignment and whether any vector changed cluster in it, and return the members' means."""
-        current, *previous = self.newest_first
-        means, sizes = current.moved(totals.sums, totals.sizes), totals.sizes.astype(int).tolist()
-        moved = int(totals.newcomers.sum()) if previous else None
-        if previous:
+    def record(self, totals: Totals) -> None:
+        """Note an assignment and whether any vector changed cluster in it."""
+        sizes = totals.sizes.astype(int).tolist()
+        moved = int(totals.newcomers.sum()) if self.newest_first[1:] else None
+        if moved is not None:
             self.is_done = moved == 0
         elif self.history and sizes == self.history[-1].sizes:
             # No vector changed cluster exactly if all sizes and all means are as before.
-            self.is_done = np.allclose(means.weights, current.weights, rtol=NOISE, atol=0)
+            self.is_done = not totals.elsewhere.any()
         self.history.append(Assignment(sizes, totals.errors.tolist(), moved))
-        return means

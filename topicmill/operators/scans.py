@@ -1,51 +1,80 @@
 """One scan that assigns all vectors to centroids and adds them up by cluster.
 
 Each task keeps one table of totals, with a row per cluster and a column per bucket, and emits its
-non-zero cells. Spark merges the tasks' cells, so the vectors are never shuffled and a dominant
-cluster is no hot key. Several sets of centroids can share the scan, each with its own rows of that
-table and its own view of the vectors. The vectors are indexed once for all of them, and a long run
-keeps them in that form for all its scans.
+non-zero cells. These are merged by range of buckets, so the vectors are never shuffled and a dominant
+cluster is no hot key. The task that merges a range writes its means to the shared folder, where the next
+scan reads them, and the driver gets a few numbers per cluster. Only small tables are merged on the driver.
+
+Several sets of centroids can share the scan, each with its own rows of that table and its own view of the
+vectors. The vectors are indexed once for all of them, and a long run keeps them in that form for all its scans.
 
 Centroids beyond the broadcast limit take one scan as well. Their merged cells go to one task per block,
 which writes that block's means.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import itertools
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructType
 
 from topicmill.functions.batches import windows
 from topicmill.functions.linalg import NOISE, CentroidMatrix
 from topicmill.functions.vectors import VECTOR
-from topicmill.operators.blocks import Blocks, make_blocks
+from topicmill.operators.blocks import Blocks, make_blocks, stream_into_blocks
 from topicmill.operators.bundles import BUNDLE_SCHEMA, BUNDLE_SETTINGS, Bundle, bundle, pack, unpack
 from topicmill.operators.distances import BlockedPlan, nearest_in_blocks
 from topicmill.operators.views import View
-from topicmill.runtime import MAX_MODEL_CELLS, changed_settings, persisted, size_limit
+from topicmill.runtime import changed_settings, is_cheap_to_collect, persisted
 
 # After its bucket sums, a cluster's row holds its size, its error and its number of newcomers.
 STATISTICS = 3
 
-_CELLS = StructType().add("cell", IntegerType()).add("total", DoubleType())
+# A task's totals in one range of buckets: the places of the non-zero cells and their values, as byte strings.
+_CELLS = "block int, places binary, totals binary"
+
+# A task merges about this many cells, unless that takes more ranges than a scanning task should open files.
+_CELLS_PER_RANGE = 1 << 22
+_MAX_RANGES = 256
 
 # Turns a task's batches into bundles, given the scanner's buckets.
 _Reader = Callable[[Iterator[pa.RecordBatch], np.ndarray], Iterator[Bundle]]
 
 
+@dataclass(frozen=True)
+class StoredMatrix:
+    """Centroids that lie in the rows from ``first`` on of some blocks, one block per range of buckets."""
+
+    ids: pa.Array
+    blocks: Blocks
+    first: int
+
+
+Matrix = CentroidMatrix | StoredMatrix
+
+
+def loaded(matrix: Matrix) -> CentroidMatrix:
+    if isinstance(matrix, CentroidMatrix):
+        return matrix
+    rows = slice(matrix.first, matrix.first + len(matrix.ids))
+    buckets, weights = zip(*((block.buckets, block.weights[rows]) for block in matrix.blocks))
+    return CentroidMatrix(matrix.ids, np.concatenate(buckets), np.hstack(weights))
+
+
 class Totals(NamedTuple):
-    """What a scan finds for one set of centroids, by cluster."""
+    """What a scan finds for one set of centroids: their ``means``, and by cluster whether these lie ``elsewhere``."""
 
-    sums: np.ndarray
+    means: Matrix | BlockedPlan
     sizes: np.ndarray
     errors: np.ndarray
     newcomers: np.ndarray
+    elsewhere: np.ndarray
 
 
 class Scanner(ExitStack):
@@ -60,50 +89,89 @@ class Scanner(ExitStack):
         flags = (view.includes().alias(f"in_{number}") for number, view in enumerate(views))
         self._rows = vectors.select(*VECTOR, *flags)
         self._read: _Reader = lambda batches, _: bundle(batches, clusters)
-        self._buckets = buckets
-        self._factors = [view.idf.factors(buckets) if view.idf else None for view in views]
+        self._spark = vectors.sparkSession
+        self._width = len(buckets)
         self._metric = metric
-        # Small jobs skip the shuffle: those in which the tables of all tasks together are well below a model's limit.
-        tasks = max(self._rows.rdd.getNumPartitions(), 1)
-        self._cells_without_shuffle = size_limit(vectors.sparkSession, MAX_MODEL_CELLS) // (4 * tasks)
+        self._tasks = self._rows.rdd.getNumPartitions()
+        self._stored: list[Blocks] = []
+        self._buckets = self._spark.sparkContext.broadcast(buckets)
+        self._factors = self._spark.sparkContext.broadcast([view.idf and view.idf.factors(buckets) for view in views])
+        for free in (self._buckets.destroy, self._factors.destroy, self._remove_stored):
+            self.callback(free)
 
     def keep_bundles(self) -> None:
         """Have the next scan cache its bundles, so that later ones neither read nor index the vectors again.
 
         They take about ten bytes per entry and spill to disk. Those of a lost executor are made anew.
         """
-        read, buckets = self._read, self._rows.sparkSession.sparkContext.broadcast(self._buckets)
-        self.callback(buckets.destroy)
-        self.enter_context(changed_settings(self._rows.sparkSession, BUNDLE_SETTINGS))
+        read, buckets = self._read, self._buckets
+        self.enter_context(changed_settings(self._spark, BUNDLE_SETTINGS))
         packed = self._rows.mapInArrow(lambda batches: pack(read(batches, buckets.value), buckets.value), BUNDLE_SCHEMA)
         self._rows, self._read = self.enter_context(persisted(packed)), unpack
 
-    def scan(self, models: Mapping[int, Sequence[CentroidMatrix]]) -> list[Totals]:
+    def scan(self, models: Mapping[int, Sequence[Matrix]]) -> list[Totals]:
         """Find the totals of each model, on the view whose number is its key.
 
-        A model lists its current centroids, optionally followed by the previous ones to count
-        newcomers against. All must span the scanner's buckets.
+        A model lists its current centroids, optionally followed by the previous ones to count newcomers
+        against. All must span the scanner's buckets. Stored means last until a scan is made without them.
         """
-        table, rows_by_model = _empty_table([model[0] for model in models.values()])
-        parts = [[matrix.parts() for matrix in model] for model in models.values()]
-        views = [(number, self._factors[number]) for number in models]
-        read, shared = self._read, self._rows.sparkSession.sparkContext.broadcast((parts, views, self._metric))
+        matrices = {(view, age): matrix for view, model in models.items() for age, matrix in enumerate(model)}
+        stored = {key: matrix for key, matrix in matrices.items() if isinstance(matrix, StoredMatrix)}
+        self._remove_stored(but=[matrix.blocks for matrix in stored.values()])
+        held = self._spark.sparkContext.broadcast({key: matrices[key].parts() for key in matrices.keys() - stored})
+
+        current = [model[0] for model in models.values()]
+        firsts = np.cumsum([0, *(len(matrix.ids) for matrix in current)]).tolist()
+        cells = self._tasks * firsts[-1] * (self._width + STATISTICS)
+        is_small = is_cheap_to_collect(self._spark, cells)
+        ranges = 1 if is_small else min(math.ceil(cells / _CELLS_PER_RANGE), self._tasks, _MAX_RANGES)
+        bounds = [self._width * number // ranges for number in range(ranges + 1)]
+        read, buckets, factors, metric = self._read, self._buckets, self._factors, self._metric
+        keys = {view: [(view, age) for age in range(len(model))] for view, model in models.items()}
+
+        def fetch(key: tuple[int, int]) -> Matrix:
+            return stored.get(key) or CentroidMatrix(*held.value[key])
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = [[loaded(fetch(key)) for key in model] for model in keys.values()]
+            views = [(view, factors.value[view]) for view in keys]
+            yield from _cut(_add_up(read(batches, buckets.value), buckets.value, own, views, metric), bounds)
+
+        def merge(number: int, batches: Iterable[pa.RecordBatch]) -> tuple[CentroidMatrix, np.ndarray]:
+            own = buckets.value[bounds[number] : bounds[number + 1]]
+            return _merge(batches, own, np.vstack([loaded(fetch((view, 0))).at(own) for view in keys]))
+
         try:
-            partial = self._rows.mapInArrow(lambda batches: _add_up(batches, read, *shared.value), _CELLS)
-            merged = partial if table.size <= self._cells_without_shuffle else partial.groupBy("cell").sum("total")
-            cells, amounts = merged.toArrow().columns
+            partial = self._rows.mapInArrow(add_up, _CELLS)
+            if is_small:
+                merged, found = merge(0, partial.toArrow().to_batches())
+                by_model, by_range = zip(current, np.split(merged.weights, firsts[1:-1])), [found]
+                means = [CentroidMatrix(matrix.ids, merged.buckets, weights) for matrix, weights in by_model]
+            else:
+                blocks, by_range = stream_into_blocks(self._spark, ranges, merge, partial)
+                self._stored.append(blocks)
+                means = [StoredMatrix(matrix.ids, blocks, first) for matrix, first in zip(current, firsts)]
         finally:
-            shared.destroy()
-        np.add.at(table.ravel(), cells.to_numpy(), amounts.to_numpy())
-        return [Totals(rows[:, :-STATISTICS], *rows[:, -STATISTICS:].T) for rows in rows_by_model]
+            held.destroy()
+        # All ranges report the same statistics, and a mean lies elsewhere if it does so in any of them.
+        statistics = np.split(np.max(by_range, axis=0).reshape(firsts[-1], -1), firsts[1:-1])
+        return [Totals(matrix, *rows.T) for matrix, rows in zip(means, statistics)]
+
+    def _remove_stored(self, but: Sequence[Blocks] = ()) -> None:
+        for blocks in [blocks for blocks in self._stored if blocks not in but]:
+            self._stored.remove(blocks)
+            blocks.remove()
 
 
 def _add_up(
-    batches: Iterator[pa.RecordBatch], read: _Reader, parts: list, views: list, metric: str
-) -> Iterator[pa.RecordBatch]:
-    models = [[CentroidMatrix(*matrix) for matrix in model] for model in parts]
-    (table, rows_by_model), buckets = _empty_table([model[0] for model in models]), models[0][0].buckets
-    for stored, included in read(batches, buckets):
+    bundles: Iterable[Bundle], buckets: np.ndarray, models: list[list[CentroidMatrix]], views: list, metric: str
+) -> np.ndarray:
+    """The table of totals of one task."""
+    table, rows_by_model = _empty_table([model[0] for model in models])
+    # With one array of buckets for all matrices, a bundle looks up its own only once.
+    for matrix in itertools.chain(*models):
+        matrix.buckets = buckets
+    for stored, included in bundles:
         _, columns = stored.located_in(buckets)
         for model, rows, (view, factors) in zip(models, rows_by_model, views):
             vectors = stored if factors is None else stored.scaled(factors.take(columns))
@@ -114,8 +182,30 @@ def _add_up(
                 row[columns] += sums
             for column, amounts in enumerate([None, found[0].sq_dist, position != found[-1].position]):
                 rows[:, column - STATISTICS] += np.bincount(position, amounts, len(rows) + 1)[:-1]
-    cells = np.flatnonzero(table != 0)
-    yield pa.record_batch({"cell": pa.array(cells, pa.int32()), "total": table.take(cells)})
+    return table
+
+
+def _cut(table: np.ndarray, bounds: list[int]) -> Iterator[pa.RecordBatch]:
+    """One row of ``_CELLS`` per range of columns. Each gets the statistics too, since its means need the sizes."""
+    for number, (start, end) in enumerate(itertools.pairwise(bounds)):
+        part = np.hstack([table[:, start:end], table[:, -STATISTICS:]])
+        places = np.flatnonzero(part != 0)
+        strings = [places.astype(np.int32).tobytes()], [part.take(places).tobytes()]
+        yield pa.record_batch([pa.array([number], pa.int32()), *strings], ["block", "places", "totals"])
+
+
+def _merge(
+    batches: Iterable[pa.RecordBatch], buckets: np.ndarray, weights: np.ndarray
+) -> tuple[CentroidMatrix, np.ndarray]:
+    """The means in one range, given the centroids' ``weights`` there, and the other ``Totals`` as columns."""
+    table = np.zeros((len(weights), len(buckets) + STATISTICS))
+    for batch in batches:
+        for places, totals in zip(batch["places"], batch["totals"]):
+            np.add.at(table.ravel(), np.frombuffer(places.as_buffer(), np.int32), np.frombuffer(totals.as_buffer()))
+    sums, statistics = np.hsplit(table, [len(buckets)])
+    means = CentroidMatrix(pa.array(np.arange(len(weights))), buckets, weights).moved(sums, statistics[:, 0])
+    elsewhere = [not np.allclose(new, old, rtol=NOISE, atol=0) for new, old in zip(means.weights, weights)]
+    return means, np.column_stack([statistics, elsewhere])
 
 
 def _empty_table(matrices: list[CentroidMatrix]) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -125,17 +215,7 @@ def _empty_table(matrices: list[CentroidMatrix]) -> tuple[np.ndarray, list[np.nd
     return table, np.split(table, ends[:-1])
 
 
-class BlockedTotals(NamedTuple):
-    """What a scan finds for centroids in blocks: their ``means``, and by cluster whether these lie ``elsewhere``."""
-
-    means: BlockedPlan
-    sizes: np.ndarray
-    errors: np.ndarray
-    newcomers: np.ndarray
-    elsewhere: np.ndarray
-
-
-def scan_blocks(vectors: DataFrame, model: Sequence[BlockedPlan], metric: str) -> BlockedTotals:
+def scan_blocks(vectors: DataFrame, model: Sequence[BlockedPlan], metric: str) -> Totals:
     """Like ``Scanner.scan`` for one model beyond the broadcast limit. The driver gets four numbers per cluster."""
     current, generations = model[0], [plan.blocks for plan in model]
     clusters = current.clusters_per_block
@@ -157,7 +237,7 @@ def scan_blocks(vectors: DataFrame, model: Sequence[BlockedPlan], metric: str) -
     merged = partial.groupBy("position", "bucket").agg(F.sum("total").alias("total"))
     merged = merged.withColumn("block", F.expr(f"int(position DIV {clusters})"))
     blocks, statistics = make_blocks(current.spark, current.blocks.count, move, merged)
-    return BlockedTotals(replace(current, blocks=blocks), *np.concatenate(statistics).reshape(current.count, -1).T)
+    return Totals(replace(current, blocks=blocks), *np.concatenate(statistics).reshape(current.count, -1).T)
 
 
 def _add_up_sparsely(batches: Iterator[pa.RecordBatch], model: list[Blocks], metric: str) -> Iterator[pa.RecordBatch]:

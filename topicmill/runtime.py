@@ -19,6 +19,9 @@ _DEFAULT_LIMITS = {
     MAX_FITTED_CELLS: 1 << 28,
 }
 
+# What the driver collects anew in every iteration stays below this share of the limit for a model.
+_ITERATION_SHARE = 1 / 16
+
 # A task should get about this many vectors. Smaller tables are spread over the cores, down to the minimum.
 ROWS_PER_TASK = 100_000
 MIN_ROWS_PER_TASK = 2_500
@@ -34,6 +37,11 @@ def size_limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
+def is_cheap_to_collect(spark: SparkSession, cells: int) -> bool:
+    """Whether so many values may go to the driver in every iteration. More should stay in the shared folder."""
+    return cells <= _ITERATION_SHARE * size_limit(spark, MAX_MODEL_CELLS)
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, changes: dict[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
