@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.support import lines_of, rows_of, vectors_of
+from topicmill.functions.batches import as_lists, windows
 from topicmill.operators.directions import NotConverged, main_directions, project
 from topicmill.operators.relational import small_table
 from topicmill.plans.topic_structure import merge_topics
@@ -52,3 +53,9 @@ def test_the_driver_never_holds_the_directions(spark):
 @pytest.mark.parametrize(("texts", "nodes"), [([], []), (["a", "a"], [(1, None, 1, 0.0, None, ())])])
 def test_too_few_vectors_leave_nothing_to_merge(spark, texts, nodes):
     assert rows_of(merge_topics(lines_of(spark, texts), 32, 20)) == nodes
+
+
+def test_a_task_holds_no_more_than_a_window_however_its_batches_are_cut():
+    batches = [(as_lists(np.arange(9 * rows), np.full(rows, 9)),) * 2 for rows in (9, 9, 500, 1)]
+    sizes = [len(buckets) for buckets, _ in windows(batches, 100)]
+    assert sum(sizes) == 519 and max(sizes) == 10

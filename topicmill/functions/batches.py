@@ -80,13 +80,15 @@ def renumber(buckets: pa.ListArray, ascending: np.ndarray) -> pa.ListArray:
 
 
 def windows(batches: Iterable[Vectors], entries: int = WINDOW_ENTRIES) -> Iterator[Vectors]:
-    """Join consecutive batches until they hold so many entries. Every vector counts as one more."""
+    """Join consecutive batches up to about so many entries, and cut larger ones. Every vector counts as one more."""
     held, filled = [], 0
-    for buckets, weights in batches:
-        held.append((buckets, weights))
-        if (filled := filled + len(buckets) + len(buckets.flatten())) >= entries:
+    for buckets, weights in (piece for batch in batches for piece in pieces(*batch, entries)):
+        size = len(buckets) + len(buckets.flatten())
+        if held and filled + size > entries:
             joined, held, filled = tuple(map(pa.concat_arrays, zip(*held))), [], 0
             yield joined
+        held.append((buckets, weights))
+        filled += size
     if held:
         yield tuple(map(pa.concat_arrays, zip(*held)))
 

@@ -6,6 +6,7 @@ entry and centroid, plus a shuffle; these routines do it within the scan.
 
 import copy
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -39,7 +40,11 @@ class CentroidMatrix:
         self.ids = ids
         self.buckets = buckets
         self.weights = weights
-        self.sq_norms = _sq_lengths(weights)
+
+    @cached_property
+    def sq_norms(self) -> np.ndarray:
+        """Computed on demand, so that a task touches only the part of a mapped block that it needs."""
+        return _sq_lengths(self.weights)
 
     def __len__(self) -> int:
         return len(self.ids)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from topicmill.functions.batches import Vectors, windows
+from topicmill.functions.batches import WINDOW_ENTRIES, Vectors, windows
 from topicmill.functions.linalg import NOISE
 
 VECTOR = ("buckets", "weights")
@@ -47,14 +47,19 @@ class VectorSource(NamedTuple):
 
         return over_vectors(*self.columns)
 
-    def map_windows(self, function: Callable[[pa.ListArray, pa.ListArray], pa.Array], result_type: str) -> Column:
+    def map_windows(
+        self,
+        function: Callable[[pa.ListArray, pa.ListArray], pa.Array],
+        result_type: str,
+        entries: int = WINDOW_ENTRIES,
+    ) -> Column:
         """Like ``map``, on many batches at a time, for a function that reads a model from files in every call."""
         decode = self.decode
 
         @F.arrow_udf(result_type)
         def over_windows(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
             decoded = (decode(*batch) if isinstance(batch, tuple) else decode(batch) for batch in batches)
-            return (function(*window) for window in windows(decoded))
+            return (function(*window) for window in windows(decoded, entries))
 
         return over_windows(*self.columns)
 

@@ -18,7 +18,10 @@ from topicmill.functions.batches import as_lists, keep_entries, windows
 from topicmill.functions.linalg import NOISE, CentroidMatrix, SparseRows
 from topicmill.functions.text import DEFAULT_SEED
 from topicmill.functions.vectors import VECTOR, VectorSource
-from topicmill.operators.blocks import Blocks, block_length, make_blocks
+from topicmill.operators.blocks import Blocks, block_length, make_blocks, stream_into_blocks
+
+# A task holds its vectors several times over while it multiplies them, so it takes about this many entries at a time.
+_HELD_ENTRIES = 1 << 20
 
 
 class NotConverged(RuntimeError):
@@ -82,7 +85,8 @@ def project(vectors: DataFrame, directions: Directions) -> DataFrame:
             coords += _part_in(block, buckets, weights).dots(block)
         return as_lists(coords.ravel(), np.full(len(buckets), directions.count))
 
-    return vectors.withColumn("coords", VectorSource.stored().map_windows(projections, "array<double>")).drop(*VECTOR)
+    coords = VectorSource.stored().map_windows(projections, "array<double>", _HELD_ENTRIES)
+    return vectors.withColumn("coords", coords).drop(*VECTOR)
 
 
 def _orthonormalizer(gram: np.ndarray) -> np.ndarray:
@@ -140,7 +144,7 @@ def _with_images(vectors: DataFrame, trial: Blocks, factors: np.ndarray) -> tupl
     names = [f"d{number}" for number in range(len(factors))]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for window in windows(batch.columns for batch in batches):
+        for window in windows((batch.columns for batch in batches), _HELD_ENTRIES):
             parts, dots = [], 0
             for block in trial:
                 parts.append(_part_in(block, *window))
@@ -151,14 +155,18 @@ def _with_images(vectors: DataFrame, trial: Blocks, factors: np.ndarray) -> tupl
                 columns = [np.full(len(part.buckets), number, np.int32), part.buckets, *sums]
                 yield pa.record_batch(columns, ["block", "bucket", *names])
 
-    def stack(number: int, sums: pa.Table) -> tuple[CentroidMatrix, np.ndarray]:
-        basis = factors @ (block := trial[number]).weights
-        stacked = np.vstack([basis, np.zeros_like(basis)])
-        places = block.buckets.searchsorted(sums["bucket"].to_numpy())
-        stacked[len(basis) :, places] = [sums[name].to_numpy() for name in names]
+    def stack(number: int, batches: Iterator[pa.RecordBatch]) -> tuple[CentroidMatrix, np.ndarray]:
+        block = trial[number]
+        basis, images = np.vsplit(stacked := np.zeros((2 * len(factors), len(block.buckets))), 2)
+        np.matmul(factors, block.weights, out=basis)
+        for sums in batches:
+            places = block.buckets.searchsorted(sums["bucket"].to_numpy())
+            for image, name in zip(images, names):
+                image[places] = sums[name].to_numpy()
         return _block_of(block.buckets, stacked), basis @ stacked.T
 
     schema = "block int, bucket int" + "".join(f", {name} double" for name in names)
     sums = vectors.select(*VECTOR).mapInArrow(add_up, schema).groupBy("block", "bucket").sum(*names)
-    blocks, products = make_blocks(vectors.sparkSession, trial.count, stack, sums.toDF("block", "bucket", *names))
+    sums = sums.toDF("block", "bucket", *names)
+    blocks, products = stream_into_blocks(vectors.sparkSession, trial.count, stack, sums)
     return blocks, *np.hsplit(sum(products).reshape(len(names), -1), 2)
