@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, lines_of, rows_of
+from topicmill.operators.scans import Scanner
 from topicmill.plans import selection
 from topicmill.plans.clustering import Mode, Run
 from topicmill.runtime import MAX_MODEL_CELLS
@@ -20,8 +21,8 @@ def lines(spark):
 
 
 @pytest.fixture
-def assert_models_stay_away(spark, set_conf, monkeypatch):
-    """Checks that a job of so many iterations collects no model in the added ones, and that its rows stay the same."""
+def collected(spark, monkeypatch):
+    """The size in bytes of each Arrow table that reaches the driver."""
     sizes, frame = [], type(spark.range(0))
     to_arrow = frame.toArrow
 
@@ -29,9 +30,33 @@ def assert_models_stay_away(spark, set_conf, monkeypatch):
         sizes.append((table := to_arrow(self)).nbytes)
         return table
 
+    monkeypatch.setattr(frame, "toArrow", measuring)
+    return sizes
+
+
+@pytest.fixture
+def collected_by_scan(collected, set_conf, monkeypatch):
+    """The bytes that each k-means scan collects, under a limit by which the models here count as large."""
+    sizes, scan = [], Scanner.scan
+
+    def measuring(*arguments):
+        collected.clear()
+        totals = scan(*arguments)
+        sizes.append(sum(collected))
+        return totals
+
+    set_conf(MAX_MODEL_CELLS, 20 * WORDS)
+    monkeypatch.setattr(Scanner, "scan", measuring)
+    return sizes
+
+
+@pytest.fixture
+def assert_models_stay_away(collected, set_conf):
+    """Checks that a job of so many iterations collects no model in the added ones, and that its rows stay the same."""
+
     def run(job, iterations):
-        sizes.clear()
-        return rows_of(job(iterations)), sum(sizes)
+        collected.clear()
+        return rows_of(job(iterations)), sum(collected)
 
     def check(job):
         expected, _ = run(job, 3)
@@ -40,9 +65,13 @@ def assert_models_stay_away(spark, set_conf, monkeypatch):
         assert long - short < 8 * WORDS
         assert_same_rows(rows, expected)
 
-    monkeypatch.setattr(frame, "toArrow", measuring)
     return check
 
 
 def test_cross_validation(lines, assert_models_stay_away):
     assert_models_stay_away(lambda moves: selection.cross_validate(lines, Run(Mode.LLOYD_TFIDF, 2, moves), 2))
+
+
+def test_elbow_curve(lines, collected_by_scan):
+    assert selection.elbow_curve(lines, Mode.LLOYD_TFIDF, [1, 3], 2).first().largest == 90
+    assert max(collected_by_scan) < 1000
