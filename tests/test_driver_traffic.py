@@ -75,3 +75,8 @@ def test_cross_validation(lines, assert_models_stay_away):
 def test_elbow_curve(lines, collected_by_scan):
     assert selection.elbow_curve(lines, Mode.LLOYD_TFIDF, [1, 3], 2).first().largest == 90
     assert max(collected_by_scan) < 1000
+
+
+def test_restarts(lines, collected_by_scan):
+    _, best = selection.compare_restarts(lines, Run(Mode.LLOYD_TFIDF, 2, 1), [1, 2])
+    assert len(best) == 2 and max(collected_by_scan) < 1000
