@@ -1,6 +1,6 @@
 import numpy as np
 import pytest
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import BisectingKMeans, KMeans
 
 from tests import brute_force as brute
 from tests.support import assert_same_rows, lines_of, rows_of, vectors_of
@@ -135,3 +135,12 @@ def test_centres_from_a_sample_fit_the_vectors_left_out(spark):
 
 def test_fine_grained_count_is_held_to_the_different_vectors(spark):
     assert len(fit_fine_grained(vectors_of(spark, [1, 2, 3] * 20), "vec_id", at_most=1000)) == 3
+
+
+def test_a_wide_tree_is_that_of_mllib_without_its_collecting(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    vectors = vectors_of(spark, rng.random((200, 50)) * (rng.random((200, 50)) < 0.15)).repartition(4)
+    expected = fit_bisecting(vectors, 7, 2)
+    monkeypatch.setattr("topicmill.operators.estimators.MAX_COLLECTED_CELLS", 0)
+    monkeypatch.setattr(BisectingKMeans, "fit", None)
+    assert_same_rows(fit_bisecting(vectors, 7, 2).centres.entries(), expected.centres.entries())

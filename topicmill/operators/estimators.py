@@ -5,6 +5,7 @@ depends on the cluster count and the feature space, not on the rows. Cache the v
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from topicmill.functions.batches import renumber
 from topicmill.functions.linalg import COSINE, EUCLIDEAN, CentroidMatrix, check_metric
 from topicmill.functions.text import DEFAULT_SEED, MAX_FEATURES
 from topicmill.functions.vectors import VECTOR, VectorSource, fingerprint
+from topicmill.operators.bisection import ROOT, Node, centres_of, grow_by_levels
 from topicmill.operators.centroids import Centroids, mean_centroids
 from topicmill.operators.lloyd import Lloyd
 from topicmill.operators.relational import small_table
@@ -27,11 +29,12 @@ from topicmill.operators.vectors import buckets_in_use, distinct_vectors, summar
 from topicmill.runtime import MAX_FITTED_CELLS, cached, new_folder, size_limit
 from topicmill.sources.filesystem import FileSystem
 
-ROOT = 1
-
 # MLlib compares all candidate centres with one another on a single machine.
 MAX_CLUSTERS = 10_000
 
+# MLlib grows a tree only if the centres that it collects in all iterations together hold at most so many values.
+MAX_COLLECTED_CELLS = 1 << 24
+
 
 class ModelTooLarge(ValueError):
     """The requested centres would not fit one machine, as MLlib needs them to."""
@@ -156,20 +159,24 @@ def fit_bisecting(
 ) -> ClusterTree:
     """Fit a tree of ``k`` leaves, with up to ``iterations`` per split. Equal vectors can't be split.
 
-    MLlib splits a whole level at a time, tight clusters as well as loose ones. With ``spare_levels``
+    A whole level is split at a time, tight clusters as well as loose ones. With ``spare_levels``
     the tree is grown that much deeper, and only the splits that lower the error most are kept.
     """
     _check_arguments(k, iterations)
     grown, buckets = _model_shape(vectors, k << spare_levels, buckets, copies=2)
     k = min(k, grown)
     if k > 1:
-        model = BisectingKMeans(k=grown, maxIter=iterations, seed=seed).fit(_as_features(vectors, buckets))
-        tree = _read_tree(vectors.sparkSession, model, buckets, k)
+        if 2 * (grown - 1) * iterations * len(buckets) <= MAX_COLLECTED_CELLS:
+            model = BisectingKMeans(k=grown, maxIter=iterations, seed=seed).fit(_as_features(vectors, buckets))
+            nodes = _read_nodes(vectors.sparkSession, model)
+        else:
+            nodes = grow_by_levels(vectors, buckets, grown, iterations, seed, partial(_with_node, vectors, buckets))
+        tree = _tree_of(vectors.sparkSession, _best_splits(nodes, k), buckets)
     else:
         mean = _overall_mean(vectors)
         tree = ClusterTree(mean, frozenset([ROOT] if mean else []))
 
-    # MLlib also falls short when it spends a split on a cluster of equal vectors.
+    # The tree also falls short when a split is spent on a cluster of equal vectors.
     indivisible = set()
     while 0 < len(tree.leaves) < k and not indivisible.issuperset(tree.leaves):
         tree = _split_leaves(vectors, tree, k - len(tree.leaves), indivisible, iterations, seed)
@@ -196,31 +203,52 @@ def _split_leaves(
     return ClusterTree(Centroids.from_vectors(centres), frozenset(node_ids))
 
 
-def _read_tree(spark: SparkSession, model: BisectingKMeansModel, buckets: np.ndarray, k: int) -> ClusterTree:
-    """The model's best splits, up to ``k`` leaves."""
-    nodes = _saved_nodes(spark, model)
-    indexes = nodes["index"].to_pylist()
-    children, cost = (dict(zip(indexes, nodes[name].to_pylist())) for name in ("children", "cost"))
+def _tree_of(spark: SparkSession, centres: dict[int, np.ndarray], buckets: np.ndarray) -> ClusterTree:
+    return ClusterTree(centres_of(spark, centres, buckets), frozenset(centres))
 
-    def halves(index: int) -> list[int]:
-        """A failed split leaves a single child, which stands for the same cluster."""
-        return halves(children[index][0]) if len(children[index]) == 1 else children[index]
+
+def _with_node(vectors: DataFrame, buckets: np.ndarray, centres: dict[int, np.ndarray]) -> DataFrame:
+    """The vectors with the id of the ``node`` that each descends to."""
+    if len(centres) == 1:
+        return vectors.select(*VECTOR, F.lit(ROOT).alias("node"))
+    reached = _tree_of(vectors.sparkSession, centres, buckets).with_path(vectors)
+    return reached.select(*VECTOR, F.element_at("path", -1)["cluster_id"].alias("node"))
+
+
+def _best_splits(nodes: dict[int, Node], k: int) -> dict[int, np.ndarray]:
+    """The centres by node id after the splits that lower the error most, up to ``k`` leaves."""
 
     def gain(node_id: int) -> float:
-        return cost[placed[node_id]] - sum(cost[half] for half in halves(placed[node_id]))
+        return nodes[node_id].error - (nodes[2 * node_id].error + nodes[2 * node_id + 1].error)
 
-    (root,) = set(indexes).difference(*children.values())
-    placed = {ROOT: root}
+    kept = {ROOT: nodes[ROOT].centre}
     for _ in range(k - 1):
-        divisible = [node_id for node_id, index in placed.items() if 2 * node_id not in placed and halves(index)]
+        divisible = [node_id for node_id in kept if 2 * node_id in nodes and 2 * node_id not in kept]
         if not divisible:
             break
         best = max(divisible, key=gain)
-        placed[2 * best], placed[2 * best + 1] = halves(placed[best])
+        kept.update({half: nodes[half].centre for half in (2 * best, 2 * best + 1)})
+    return kept
+
+
+def _read_nodes(spark: SparkSession, model: BisectingKMeansModel) -> dict[int, Node]:
+    """The model's nodes by id."""
+    saved = _saved_nodes(spark, model)
+    indexes = saved["index"].to_pylist()
+    children, size, cost = (dict(zip(indexes, saved[name].to_pylist())) for name in ("children", "size", "cost"))
+    centre = {index: values.values.to_numpy() for index, values in zip(indexes, saved["centre"])}
+
+    def halves(index: int) -> list[int]:
+        """A failed split leaves a single child, which stands for the same cluster."""
+        return halves(children[index][0]) if len(children[index]) == 1 else children[index]
 
-    ids = sorted(placed)
-    centres = np.array([nodes["centre"][indexes.index(placed[node_id])].values for node_id in ids])
-    return ClusterTree(Centroids.from_matrix(spark, CentroidMatrix(pa.array(ids), buckets, centres)), frozenset(ids))
+    (root,) = set(indexes).difference(*children.values())
+    nodes, waiting = {}, [(ROOT, root)]
+    while waiting:
+        node_id, index = waiting.pop()
+        nodes[node_id] = Node(centre[index], size[index], cost[index])
+        waiting += enumerate(halves(index), 2 * node_id)
+    return nodes
 
 
 def _saved_nodes(spark: SparkSession, model: BisectingKMeansModel) -> pa.Table:
@@ -230,7 +258,8 @@ def _saved_nodes(spark: SparkSession, model: BisectingKMeansModel) -> pa.Table:
     try:
         model.save(f"{folder}/model")
         saved = spark.read.parquet(f"{folder}/model/data/data")
-        return saved.select("index", "children", "cost", vector_to_array(F.col("center")).alias("centre")).toArrow()
+        centre = vector_to_array(F.col("center")).alias("centre")
+        return saved.select("index", "children", "size", "cost", centre).toArrow()
     finally:
         remove_folder()
 
