@@ -6,7 +6,7 @@ import pytest
 from tests.support import assert_same_rows, lines_of, rows_of
 from topicmill.operators.scans import Scanner
 from topicmill.plans import selection
-from topicmill.plans.clustering import Mode, Run
+from topicmill.plans.clustering import Corpus, Mode, Run
 from topicmill.runtime import MAX_MODEL_CELLS
 
 WORDS = 3000
@@ -80,3 +80,11 @@ def test_elbow_curve(lines, collected_by_scan):
 def test_restarts(lines, collected_by_scan):
     _, best = selection.compare_restarts(lines, Run(Mode.LLOYD_TFIDF, 2, 1), [1, 2])
     assert len(best) == 2 and max(collected_by_scan) < 1000
+
+
+def test_bisecting_report(lines, collected_by_scan, monkeypatch):
+    monkeypatch.setattr("topicmill.operators.estimators.MAX_COLLECTED_CELLS", WORDS)
+    with Corpus(lines) as corpus:
+        clusters = corpus.report(Run(Mode.BISECTING, 3, 1)).first().clusters
+    assert len(clusters) == 3 and sum(cluster["size"] for cluster in clusters) == 90
+    assert max(collected_by_scan) < 1000
