@@ -15,7 +15,7 @@ from topicmill.operators.relational import small_table
 from topicmill.operators.terms import top_terms
 from topicmill.operators.vectors import distinct_vectors
 from topicmill.plans.clustering import report_each_group
-from topicmill.runtime import MAX_MODEL_CELLS
+from topicmill.runtime import MAX_MODEL_CELLS, shared_folder
 
 SIX_DOCUMENTS = [
     "pizza pizza crust",
@@ -202,3 +202,20 @@ def test_each_language_gets_its_planted_topics_in_its_own_words(spark):
     topics = [(row.lang, row["size"], sorted(row.terms)) for row in report.collect()]
     hotels = [("x", 20, ["bed", "pool", "room"]), ("y", 15, ["bed", "pool", "room"])]
     assert_same_rows(topics, [("x", 20, ["eati", "salad", "soup"]), ("y", 15, ["jarr", "salad", "soup"]), *hotels])
+
+
+def test_shards_get_the_name_of_their_centroids_and_not_a_copy(spark, monkeypatch, tmp_path):
+    copied, copies = [], _Shards.copies
+
+    def recording(shards, model):
+        if model.where("shards > 1").count():
+            copied.extend(model.columns)
+        return copies(shards, model)
+
+    shared_folder(spark)
+    monkeypatch.setattr(_Shards, "copies", recording)
+    monkeypatch.setattr("topicmill.runtime.shared_folder", lambda spark: str(tmp_path))
+    vectors = vectors_of(spark, [1, 2, 9, 11]).withColumn("town", F.lit(7))
+    clusters = lloyd_by_group(vectors, "town", 2, 2, "vec_id", shard_entries=4)
+    assert_same_rows(clusters.select("size", "weights"), [(2, [1.5]), (2, [10.0])])
+    assert copied and "weights" not in copied and not list(tmp_path.glob("topicmill/*"))
