@@ -1,10 +1,14 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force as brute
 from tests.support import assert_same_rows, centroids_of, lines_of, rows_of, vectors_of
-from topicmill.functions.linalg import COSINE, EUCLIDEAN
+from topicmill.functions.batches import as_lists
+from topicmill.functions.linalg import COSINE, EUCLIDEAN, CentroidMatrix
 from topicmill.functions.vectors import dense
 from topicmill.operators import groups
 from topicmill.operators.centroids import Centroids
@@ -219,3 +223,16 @@ def test_shards_get_the_name_of_their_centroids_and_not_a_copy(spark, monkeypatc
     clusters = lloyd_by_group(vectors, "town", 2, 2, "vec_id", shard_entries=4)
     assert_same_rows(clusters.select("size", "weights"), [(2, [1.5]), (2, [10.0])])
     assert copied and "weights" not in copied and not list(tmp_path.glob("topicmill/*"))
+
+
+def test_working_on_a_large_shard_takes_less_memory_than_the_shard():
+    rows, buckets = 40_000, np.arange(100, dtype=np.int32)
+    entries = np.tile(buckets, rows), np.repeat(np.arange(rows) % 2 + 1.0, 100)
+    shard = pa.table([as_lists(values, np.full(rows, 100)) for values in entries], ["buckets", "weights"])
+    matrix = CentroidMatrix(pa.array([1, 2]), buckets, np.repeat([[1.0], [2.0]], 100, 1))
+    tracemalloc.start()
+    _, found = groups._iterate(shard, matrix, 0)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found.sizes.tolist() == [rows // 2] * 2 and np.array_equal(found.sums, matrix.weights * rows / 2)
+    assert peak < shard.nbytes / 2
