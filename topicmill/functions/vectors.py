@@ -21,6 +21,9 @@ VECTOR_FIELDS = "buckets array<int>, weights array<double>"
 # aggregates their real buckets, zero vectors included.
 TALLY_BUCKET = -1
 
+# Decoding and using vectors takes many times their size, so a batch is worked on in slices of about this many bytes.
+_SLICE_BYTES = 1 << 20
+
 
 class VectorSource(NamedTuple):
     """Where a Python call gets its vectors: the columns that it is sent, and how to decode a batch of them.
@@ -37,12 +40,15 @@ class VectorSource(NamedTuple):
         return cls([F.col(name) for name in VECTOR], lambda buckets, weights: (buckets, weights))
 
     def map(self, function: Callable[[pa.ListArray, pa.ListArray], pa.Array], result_type: DataType | str) -> Column:
-        """Apply a function to the buckets and weights of each Arrow batch."""
+        """Apply a function, which gives one value per vector, to the buckets and weights of each Arrow batch."""
         decode = self.decode
 
         @F.arrow_udf(result_type)
         def over_vectors(*batch: pa.Array) -> pa.Array:
-            return function(*decode(*batch))
+            rows = max(len(batch[0]), 1)
+            step = max(rows * _SLICE_BYTES // max(sum(column.nbytes for column in batch), 1), 1)
+            slices = ([column.slice(start, step) for column in batch] for start in range(0, rows, step))
+            return pa.concat_arrays([function(*decode(*columns)) for columns in slices])
 
         return over_vectors(*self.columns)
 

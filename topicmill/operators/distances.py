@@ -85,8 +85,15 @@ class BroadcastPlan:
         return source.map(lambda *vectors: nearest_in_batch(*vectors, *blocks(), metric), result_type)
 
     def for_tasks(self) -> Callable[[], Iterable[CentroidMatrix]]:
-        shared = self.spark.sparkContext.broadcast(self.matrix.parts())
-        return lambda: [CentroidMatrix(*shared.value)]
+        shared, held = self.spark.sparkContext.broadcast(self.matrix.parts()), []
+
+        def blocks() -> list[CentroidMatrix]:
+            """A task builds the matrix once, so its lengths are computed once too."""
+            if not held:
+                held.append(CentroidMatrix(*shared.value))
+            return held
+
+        return blocks
 
     def in_blocks(self, clusters: int) -> "BlockedPlan":
         vectors, firsts = self.matrix.to_vectors(), range(0, self.count, clusters)
