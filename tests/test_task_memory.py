@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from topicmill.functions.vectors import VectorSource
 from topicmill.operators.features import WORD_COUNTS
 
 
@@ -25,3 +26,7 @@ def assert_sliced(frame, source):
 
 def test_long_texts_are_scored_in_slices(spark):
     assert_sliced(long_lines(spark), WORD_COUNTS.source(spark))
+
+
+def test_stored_vectors_are_used_in_slices(spark):
+    assert_sliced(WORD_COUNTS.transform(long_lines(spark)), VectorSource.stored())
