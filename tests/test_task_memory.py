@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from topicmill.functions.vectors import VectorSource
-from topicmill.operators.features import WORD_COUNTS
+from topicmill.operators.features import WORD_COUNTS, TextFeatures, hash_texts
 
 
 def long_lines(spark):
@@ -30,3 +30,7 @@ def test_long_texts_are_scored_in_slices(spark):
 
 def test_stored_vectors_are_used_in_slices(spark):
     assert_sliced(WORD_COUNTS.transform(long_lines(spark)), VectorSource.stored())
+
+
+def test_hashed_texts_are_scored_in_slices(spark):
+    assert_sliced(hash_texts(long_lines(spark)), TextFeatures(from_hashes=True).source(spark))
