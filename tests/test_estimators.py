@@ -4,8 +4,9 @@ from pyspark.ml.clustering import BisectingKMeans, KMeans
 
 from tests import brute_force as brute
 from tests.support import assert_same_rows, lines_of, rows_of, vectors_of
+from topicmill.functions.linalg import COSINE, EUCLIDEAN
 from topicmill.operators.centroids import Centroids
-from topicmill.operators.estimators import ClusterTree, ModelTooLarge, fit_bisecting, fit_kmeans
+from topicmill.operators.estimators import ClusterTree, ModelTooLarge, _as_features, fit_bisecting, fit_kmeans
 from topicmill.operators.lloyd import Lloyd
 from topicmill.operators.relational import small_table
 from topicmill.plans.models import TopicModel, fit_fine_grained, fit_on_sample
@@ -144,3 +145,19 @@ def test_a_wide_tree_is_that_of_mllib_without_its_collecting(spark, monkeypatch)
     monkeypatch.setattr("topicmill.operators.estimators.MAX_COLLECTED_CELLS", 0)
     monkeypatch.setattr(BisectingKMeans, "fit", None)
     assert_same_rows(fit_bisecting(vectors, 7, 2).centres.entries(), expected.centres.entries())
+
+
+@pytest.mark.parametrize("metric", [EUCLIDEAN, COSINE])
+def test_kmeans_gives_the_centres_of_mllib_without_its_collecting(spark, monkeypatch, metric):
+    points = np.random.default_rng(8).normal(size=(120, 6))
+    vectors = vectors_of(spark, points / np.linalg.norm(points, axis=1, keepdims=True))
+    expected = KMeans(k=3, maxIter=4, seed=1, distanceMeasure=metric).fit(_as_features(vectors, np.arange(6)))
+    spent, fit = [], KMeans.fit
+
+    def counting(*arguments):
+        spent.append((model := fit(*arguments)).summary.numIter)
+        return model
+
+    monkeypatch.setattr(KMeans, "fit", counting)
+    assert fit_kmeans(vectors, 3, 4, 1, metric).matrix.weights == pytest.approx(np.array(expected.clusterCenters()))
+    assert spent == [0]
