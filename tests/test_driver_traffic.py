@@ -7,6 +7,7 @@ from tests.support import assert_same_rows, lines_of, rows_of
 from topicmill.operators.scans import Scanner
 from topicmill.plans import selection
 from topicmill.plans.clustering import Corpus, Mode, Run
+from topicmill.plans.mixed_topics import MixedTopics
 from topicmill.runtime import MAX_MODEL_CELLS
 
 WORDS = 3000
@@ -88,3 +89,8 @@ def test_bisecting_report(lines, collected_by_scan, monkeypatch):
         clusters = corpus.report(Run(Mode.BISECTING, 3, 1)).first().clusters
     assert len(clusters) == 3 and sum(cluster["size"] for cluster in clusters) == 90
     assert max(collected_by_scan) < 1000
+
+
+def test_mixed_topics(lines, assert_models_stay_away, monkeypatch):
+    monkeypatch.setattr("topicmill.plans.mixed_topics.START_ITERATIONS", 1)
+    assert_models_stay_away(lambda iterations: MixedTopics.fit(lines, 2, iterations).topics.entries())
