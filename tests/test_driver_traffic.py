@@ -8,6 +8,7 @@ from topicmill.operators.scans import Scanner
 from topicmill.plans import selection
 from topicmill.plans.clustering import Corpus, Mode, Run
 from topicmill.plans.mixed_topics import MixedTopics
+from topicmill.plans.topic_structure import merge_topics
 from topicmill.runtime import MAX_MODEL_CELLS
 
 WORDS = 3000
@@ -94,3 +95,8 @@ def test_bisecting_report(lines, collected_by_scan, monkeypatch):
 def test_mixed_topics(lines, assert_models_stay_away, monkeypatch):
     monkeypatch.setattr("topicmill.plans.mixed_topics.START_ITERATIONS", 1)
     assert_models_stay_away(lambda iterations: MixedTopics.fit(lines, 2, iterations).topics.entries())
+
+
+def test_merging_topics(lines, collected_by_scan):
+    assert merge_topics(lines, 4, 1).where("parent_id IS NULL").first()["size"] == 90
+    assert max(collected_by_scan) < 1000
