@@ -100,3 +100,8 @@ def test_mixed_topics(lines, assert_models_stay_away, monkeypatch):
 def test_merging_topics(lines, collected_by_scan):
     assert merge_topics(lines, 4, 1).where("parent_id IS NULL").first()["size"] == 90
     assert max(collected_by_scan) < 1000
+
+
+def test_comparing_weightings(lines, collected_by_scan):
+    assert sum(row.n_lines for row in selection.compare_weightings(lines, 2, 1).collect()) == 90
+    assert max(collected_by_scan) < 1000
