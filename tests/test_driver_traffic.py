@@ -105,3 +105,8 @@ def test_merging_topics(lines, collected_by_scan):
 def test_comparing_weightings(lines, collected_by_scan):
     assert sum(row.n_lines for row in selection.compare_weightings(lines, 2, 1).collect()) == 90
     assert max(collected_by_scan) < 1000
+
+
+def test_coherence(lines, collected_by_scan):
+    topics = selection.compare_coherence(lines, [Run(Mode.LLOYD_COUNTS, 2, 1)]).collect()
+    assert sum(row["size"] for row in topics) == 90 and max(collected_by_scan) < 1000
