@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, lines_of, rows_of
+from topicmill.operators import blocks
 from topicmill.operators.scans import Scanner
 from topicmill.plans import selection
 from topicmill.plans.clustering import Corpus, Mode, Run
@@ -52,6 +53,27 @@ def collected_by_scan(collected, set_conf, monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def assert_driver_reads_no_model(spark, set_conf, monkeypatch, tmp_path):
+    """Checks that a job has the same rows with models that count as large, and leaves so many of their files."""
+    read, read_matrix = [], blocks.read_matrix
+
+    def noting(folder, name):
+        read.append(name)
+        return read_matrix(folder, name)
+
+    def check(job, files_left=0):
+        expected = rows_of(job())
+        set_conf(MAX_MODEL_CELLS, 12 * WORDS)
+        monkeypatch.setattr(blocks, "read_matrix", noting)
+        monkeypatch.setattr("topicmill.runtime.shared_folder", lambda spark: str(tmp_path))
+        assert_same_rows(job(), expected)
+        assert expected and not read
+        assert len(list(tmp_path.glob("topicmill/blocks-*/*"))) == files_left
+
+    return check
+
+
 @pytest.fixture
 def assert_models_stay_away(collected, set_conf):
     """Checks that a job of so many iterations collects no model in the added ones, and that its rows stay the same."""
@@ -110,3 +132,7 @@ def test_comparing_weightings(lines, collected_by_scan):
 def test_coherence(lines, collected_by_scan):
     topics = selection.compare_coherence(lines, [Run(Mode.LLOYD_COUNTS, 2, 1)]).collect()
     assert sum(row["size"] for row in topics) == 90 and max(collected_by_scan) < 1000
+
+
+def test_elbow_curve_reads_no_centroids(lines, assert_driver_reads_no_model):
+    assert_driver_reads_no_model(lambda: selection.elbow_curve(lines, Mode.LLOYD_TFIDF, [1, 3], 2))

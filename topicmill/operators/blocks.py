@@ -48,6 +48,26 @@ class Blocks:
         return (self[number] for number in range(self.count))
 
 
+@dataclass(frozen=True)
+class StoredMatrix:
+    """Centroids that lie in the rows from ``first`` on of some blocks, one block per range of buckets."""
+
+    ids: pa.Array
+    blocks: Blocks
+    first: int
+
+
+Matrix = CentroidMatrix | StoredMatrix
+
+
+def loaded(matrix: Matrix) -> CentroidMatrix:
+    if isinstance(matrix, CentroidMatrix):
+        return matrix
+    rows = slice(matrix.first, matrix.first + len(matrix.ids))
+    buckets, weights = zip(*((block.buckets, block.weights[rows]) for block in matrix.blocks))
+    return CentroidMatrix(matrix.ids, np.concatenate(buckets), np.hstack(weights))
+
+
 def read_matrix(folder: TaskFolder, name: int | str) -> CentroidMatrix:
     with folder.open(f"{name}.arrow") as file:
         ids, buckets, weights = (column.flatten() for column in pa.ipc.open_file(file).get_batch(0).columns)

@@ -1,13 +1,19 @@
 """Sets of centroids: loading them, assigning vectors to them and moving them."""
 
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from topicmill.functions.linalg import EUCLIDEAN, CentroidMatrix, check_metric
 from topicmill.functions.vectors import VECTOR, VectorSource, entries, with_fields
-from topicmill.operators.blocks import block_length
-from topicmill.operators.distances import ASSIGNMENT, BlockedPlan, BroadcastPlan, distances_in_batch
+from topicmill.operators.blocks import StoredMatrix, block_length, make_blocks
+from topicmill.operators.distances import ASSIGNMENT, BlockedPlan, BroadcastPlan, StoredPlan, distances_in_batch
 from topicmill.operators.features import TextFeatures
 from topicmill.operators.vectors import pack_entries, vector_means
 from topicmill.runtime import MAX_MODEL_CELLS, materialize, size_limit
@@ -19,18 +25,22 @@ _SMALL_TABLE_ROWS = 1 << 18
 class Centroids:
     """Centroids with ids of any sortable type. Ties between them go to the lowest id.
 
-    While clusters times buckets in use stays within the broadcast limit they are held as ``matrix``.
-    Beyond it ``matrix`` is None, and they lie in files, whose blocks each task reads in turn.
+    While clusters times buckets in use stays within the broadcast limit they can be had as ``matrix``.
+    Large ones that tasks made stay in the shared folder until that is asked for.
+    Beyond the limit ``matrix`` is None, and they lie in files, whose blocks each task reads in turn.
     """
 
     def __init__(self, plan: BroadcastPlan | BlockedPlan):
         self.spark = plan.spark
-        self.matrix = plan.matrix
         self.plan = plan
 
     def __len__(self) -> int:
         return self.plan.count
 
+    @property
+    def matrix(self) -> CentroidMatrix | None:
+        return self.plan.matrix
+
     @classmethod
     def from_matrix(cls, spark: SparkSession, matrix: CentroidMatrix) -> "Centroids":
         plan, limit = BroadcastPlan(spark, matrix), size_limit(spark, MAX_MODEL_CELLS)
@@ -38,6 +48,23 @@ class Centroids:
             plan = plan.in_blocks(block_length(spark, len(matrix.buckets)))
         return cls(plan)
 
+    @classmethod
+    def made_by_tasks(
+        cls, spark: SparkSession, ids: pa.Array, buckets: np.ndarray, weights: Callable[[slice], np.ndarray]
+    ) -> "Centroids":
+        """Have tasks store the centroids, given a function for the dense ``weights`` of a slice of the sorted ids."""
+        is_whole = len(ids) * len(buckets) <= size_limit(spark, MAX_MODEL_CELLS)
+        clusters = len(ids) if is_whole else block_length(spark, len(buckets))
+
+        def make(number: int, _: pa.Table) -> tuple[CentroidMatrix, np.ndarray]:
+            rows = slice(number * clusters, (number + 1) * clusters)
+            return CentroidMatrix(ids[rows], buckets, weights(rows)), np.empty(0)
+
+        blocks, _ = make_blocks(spark, math.ceil(len(ids) / clusters), make)
+        if is_whole:
+            return cls(StoredPlan(spark, StoredMatrix(ids, blocks, 0)))
+        return cls(BlockedPlan(spark, blocks, len(ids), clusters, from_arrow_type(ids.type)))
+
     @classmethod
     def from_vectors(cls, vectors: DataFrame) -> "Centroids":
         """Take each row of ``(cluster_id, buckets, weights)`` as a centroid, and pick the plan by their size."""
@@ -106,6 +133,10 @@ class Centroids:
         idle = self.vectors().join(means, "cluster_id", "left_anti")
         return Centroids.from_vectors(means.unionByName(idle))
 
+    def discard(self) -> None:
+        """Remove any files that were made to hold the centroids. Results that are still to be computed need them."""
+        self.plan.discard()
+
     def _source(self, features: TextFeatures | None) -> VectorSource:
         return features.source(self.spark) if features else VectorSource.stored()
 

@@ -1,12 +1,14 @@
-"""Two plans for measuring vectors against centroids.
+"""Three plans for measuring vectors against centroids.
 
-Both score vectors where they lie, in one scan. The broadcast plan sends all centroids to every task. The
-blocked plan is for models too large for that: tasks read its blocks in turn. ``Centroids`` picks the plan.
+All score vectors where they lie, in one scan. The broadcast plan sends all centroids to every task. The
+stored plan leaves those that tasks made in the shared folder. The blocked plan is for models too large
+for a task to hold: it reads their blocks in turn. ``Centroids`` picks the plan.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql.types import DataType
 from topicmill.functions.batches import as_lists
 from topicmill.functions.linalg import COSINE, NOISE, CentroidMatrix, Nearest, chunks
 from topicmill.functions.vectors import VECTOR_FIELDS, VectorSource
-from topicmill.operators.blocks import Blocks, block_numbers, make_blocks, save_blocks
+from topicmill.operators.blocks import Blocks, StoredMatrix, block_numbers, loaded, make_blocks, save_blocks
 from topicmill.operators.relational import number_rows
 
 ASSIGNMENT = ("cluster_id", "sq_dist", "cosine")
@@ -100,6 +102,29 @@ class BroadcastPlan:
         parts = (CentroidMatrix.from_vectors(vectors.slice(first, clusters)) for first in firsts)
         return BlockedPlan(self.spark, save_blocks(self.spark, parts), self.count, clusters, self.id_type)
 
+    def discard(self) -> None:
+        """There are no files to remove."""
+
+
+class StoredPlan(BroadcastPlan):
+    """Keeps centroids within the broadcast limit in a file, which the driver reads only when asked for ``matrix``."""
+
+    def __init__(self, spark: SparkSession, stored: StoredMatrix):
+        self.spark = spark
+        self.stored = stored
+        self.count = len(stored.ids)
+        self.id_type = from_arrow_type(stored.ids.type)
+
+    @cached_property
+    def matrix(self) -> CentroidMatrix:
+        return loaded(self.stored)
+
+    def ids(self) -> DataFrame:
+        return self.spark.createDataFrame(pa.table({"cluster_id": self.stored.ids}))
+
+    def discard(self) -> None:
+        self.stored.blocks.remove()
+
 
 @dataclass(frozen=True)
 class BlockedPlan:
@@ -153,6 +178,9 @@ class BlockedPlan:
         blocks, _ = make_blocks(self.spark, math.ceil(self.count / clusters), cut)
         return replace(self, blocks=blocks, clusters_per_block=clusters)
 
+    def discard(self) -> None:
+        self.blocks.remove()
+
     def _read(self, rows_of: Callable[[CentroidMatrix], pa.Table], *fields: str) -> DataFrame:
         blocks = self.blocks
 

@@ -5,17 +5,17 @@ from contextlib import nullcontext
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.functions.linalg import EUCLIDEAN, NOISE, CentroidMatrix, check_metric
-from topicmill.operators.blocks import block_length
+from topicmill.operators.blocks import Matrix, block_length, loaded
 from topicmill.operators.centroids import Centroids
 from topicmill.operators.relational import small_table
 from topicmill.operators.report import NEGLIGIBLE_ERROR
-from topicmill.operators.scans import STATISTICS, Matrix, Scanner, Totals, loaded, scan_blocks
+from topicmill.operators.scans import STATISTICS, Scanner, Totals, scan_blocks
 from topicmill.operators.vectors import buckets_in_use
 from topicmill.operators.views import WHOLE, View
-from topicmill.runtime import MAX_MODEL_CELLS, persisted, size_limit
+from topicmill.runtime import MAX_MODEL_CELLS, is_cheap_to_collect, persisted, size_limit
 
 # Caching the indexed vectors costs about one scan, which a shorter run would not win back.
 _ITERATIONS_THAT_REPAY_BUNDLES = 4
@@ -68,6 +68,7 @@ class Lloyd:
     result. ``count_moves`` records how many vectors changed cluster, at the price of measuring each
     twice. ``after_move`` is called with the iteration and its centroids. Cache the vectors: each
     iteration may scan them. A long run within the broadcast limit caches an indexed copy until it ends.
+    Large centroids are left in the shared folder, from which ``Centroids.discard`` removes them.
     """
 
     iterations: int = 20
@@ -129,21 +130,23 @@ class Lloyd:
         self, vectors: DataFrame, starts: list[CentroidMatrix], views: list[View]
     ) -> list[Clustering]:
         spark, runs = vectors.sparkSession, [_Run([start], []) for start in starts]
-        with Scanner(vectors, views, starts[0].buckets, max(map(len, starts)), self.metric) as scanner:
+        buckets, results = starts[0].buckets, {}
+        is_small = is_cheap_to_collect(spark, sum(map(len, starts)) * len(buckets))
+        with Scanner(vectors, views, buckets, max(map(len, starts)), self.metric) as scanner:
             if self.iterations >= _ITERATIONS_THAT_REPAY_BUNDLES:
                 scanner.keep_bundles()
             while active := {number: run for number, run in enumerate(runs) if not run.is_done}:
                 found = scanner.scan({number: run.newest_first for number, run in active.items()})
-                for run, totals in zip(active.values(), found):
+                for (number, run), totals in zip(active.items(), found):
                     run.record(totals)
                     run.is_done |= len(run.history) > self.iterations
                     if run.is_done:
-                        run.newest_first = [loaded(run.newest_first[0])]
+                        results[number] = _kept(spark, run.newest_first[0], buckets, is_small)
                     else:
                         run.newest_first = [totals.means, *run.newest_first][: self._generations]
                         if self.after_move:
                             self.after_move(len(run.history), Centroids.from_matrix(spark, loaded(totals.means)))
-        return [Clustering(Centroids.from_matrix(spark, run.newest_first[0]), run.history) for run in runs]
+        return [Clustering(results[number], run.history) for number, run in enumerate(runs)]
 
     def _fit_in_blocks(self, vectors: DataFrame, start: Centroids, width: int) -> Clustering:
         """The same loop for a model beyond the broadcast limit, whose centroids may come to hold ``width`` buckets.
@@ -172,6 +175,13 @@ class Lloyd:
                 self.after_move(len(history), Centroids(needed[0]))
 
 
+def _kept(spark: SparkSession, last: Matrix, buckets: np.ndarray, is_small: bool) -> Centroids:
+    """A run's last centroids, which outlive the scanner's files. A task copies large ones to a file of their own."""
+    if is_small or isinstance(last, CentroidMatrix):
+        return Centroids.from_matrix(spark, loaded(last))
+    return Centroids.made_by_tasks(spark, last.ids, buckets, lambda rows: loaded(last).weights[rows])
+
+
 @dataclass
 class _Run:
     """A run in progress, with its latest centroids."""

@@ -16,7 +16,7 @@ import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from topicmill.functions.batches import windows
 from topicmill.functions.linalg import NOISE, CentroidMatrix
 from topicmill.functions.vectors import VECTOR
-from topicmill.operators.blocks import Blocks, make_blocks, stream_into_blocks
+from topicmill.operators.blocks import Blocks, Matrix, StoredMatrix, loaded, make_blocks, stream_into_blocks
 from topicmill.operators.bundles import BUNDLE_SCHEMA, BUNDLE_SETTINGS, Bundle, bundle, pack, unpack
 from topicmill.operators.distances import BlockedPlan, nearest_in_blocks
 from topicmill.operators.views import View
@@ -47,26 +47,6 @@ _MAX_RANGES = 256
 _Reader = Callable[[Iterator[pa.RecordBatch], np.ndarray], Iterator[Bundle]]
 
 
-@dataclass(frozen=True)
-class StoredMatrix:
-    """Centroids that lie in the rows from ``first`` on of some blocks, one block per range of buckets."""
-
-    ids: pa.Array
-    blocks: Blocks
-    first: int
-
-
-Matrix = CentroidMatrix | StoredMatrix
-
-
-def loaded(matrix: Matrix) -> CentroidMatrix:
-    if isinstance(matrix, CentroidMatrix):
-        return matrix
-    rows = slice(matrix.first, matrix.first + len(matrix.ids))
-    buckets, weights = zip(*((block.buckets, block.weights[rows]) for block in matrix.blocks))
-    return CentroidMatrix(matrix.ids, np.concatenate(buckets), np.hstack(weights))
-
-
 class Totals(NamedTuple):
     """What a scan finds for one set of centroids: their ``means``, and by cluster whether these lie ``elsewhere``."""
 

@@ -46,8 +46,10 @@ def elbow_curve(lines: DataFrame, mode: Mode, cluster_counts: Sequence[int], ite
         drawn = draw_up_to(members, F.col("draw"), max(cluster_counts))
         feasible = [k for k in cluster_counts if k <= len(drawn)]
         starts = [Centroids.from_table(drawn.table().where(F.col("cluster_id") <= k)) for k in feasible]
-        outcomes = [clustering.last for clustering in Lloyd(iterations).fit_many(members, starts)]
-    rows = [(k, last.wsse, min(last.sizes), max(last.sizes)) for k, last in zip(feasible, outcomes)]
+        runs = Lloyd(iterations).fit_many(members, starts, corpus.buckets(mode))
+    for run in runs:
+        run.centroids.discard()
+    rows = [(k, run.last.wsse, min(run.last.sizes), max(run.last.sizes)) for k, run in zip(feasible, runs)]
     return small_table(lines.sparkSession, rows, "k int, wsse double, smallest bigint, largest bigint")
 
 
