@@ -136,3 +136,8 @@ def test_coherence(lines, collected_by_scan):
 
 def test_elbow_curve_reads_no_centroids(lines, assert_driver_reads_no_model):
     assert_driver_reads_no_model(lambda: selection.elbow_curve(lines, Mode.LLOYD_TFIDF, [1, 3], 2))
+
+
+def test_tasks_list_the_centroids_of_the_best_restart(lines, assert_driver_reads_no_model):
+    run = Run(Mode.LLOYD_TFIDF, 5, 1)
+    assert_driver_reads_no_model(lambda: selection.compare_restarts(lines, run, [1, 2])[1].table(), files_left=1)

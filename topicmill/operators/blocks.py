@@ -56,6 +56,10 @@ class StoredMatrix:
     blocks: Blocks
     first: int
 
+    def slice(self, first: int, count: int) -> "StoredMatrix":
+        """Up to ``count`` of the centroids, from a position on."""
+        return StoredMatrix(self.ids.slice(first, count), self.blocks, self.first + first)
+
 
 Matrix = CentroidMatrix | StoredMatrix
 

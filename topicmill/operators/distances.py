@@ -67,6 +67,18 @@ def _nearest_type(id_type: DataType) -> str:
     return f"struct<cluster_id:{id_type.simpleString()}, sq_dist:double, cosine:double>"
 
 
+def _read_parts(
+    spark: SparkSession, parts: int, rows_of: Callable[[int], pa.Table], id_type: DataType, *fields: str
+) -> DataFrame:
+    """Have one task give the rows of ``(cluster_id, *fields)`` for each numbered part of a model."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (number for batch in batches for number in batch["block"].to_pylist()):
+            yield from rows_of(number).to_batches()
+
+    return block_numbers(spark, parts).mapInArrow(read, ", ".join([f"cluster_id {id_type.simpleString()}", *fields]))
+
+
 class BroadcastPlan:
     """Sends the centroids to every task. It needs no shuffle and works on streams too."""
 
@@ -122,6 +134,14 @@ class StoredPlan(BroadcastPlan):
     def ids(self) -> DataFrame:
         return self.spark.createDataFrame(pa.table({"cluster_id": self.stored.ids}))
 
+    def vectors(self) -> DataFrame:
+        stored, clusters = self.stored, math.ceil(self.count / self.spark.sparkContext.defaultParallelism)
+
+        def rows_of(number: int) -> pa.Table:
+            return loaded(stored.slice(number * clusters, clusters)).to_vectors()
+
+        return _read_parts(self.spark, math.ceil(self.count / clusters), rows_of, self.id_type, VECTOR_FIELDS)
+
     def discard(self) -> None:
         self.stored.blocks.remove()
 
@@ -183,10 +203,4 @@ class BlockedPlan:
 
     def _read(self, rows_of: Callable[[CentroidMatrix], pa.Table], *fields: str) -> DataFrame:
         blocks = self.blocks
-
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number in (number for batch in batches for number in batch["block"].to_pylist()):
-                yield from rows_of(blocks[number]).to_batches()
-
-        schema = ", ".join([f"cluster_id {self.id_type.simpleString()}", *fields])
-        return block_numbers(self.spark, blocks.count).mapInArrow(read, schema)
+        return _read_parts(self.spark, blocks.count, lambda number: rows_of(blocks[number]), self.id_type, *fields)

@@ -56,11 +56,14 @@ def elbow_curve(lines: DataFrame, mode: Mode, cluster_counts: Sequence[int], ite
 def compare_restarts(lines: DataFrame, run: Run, seeds: Sequence[int]) -> tuple[DataFrame, Centroids]:
     """Run once per seed. Returns ``(run_seed, wsse, sizes, is_best)`` and the centroids of the best run."""
     draws = (F.min(draw_key(F.col("text"), seed)).alias(f"draw_{index}") for index, seed in enumerate(seeds))
-    with cached(distinct_vectors(Corpus(lines).features(run.mode).transform(lines), *draws)) as members:
+    corpus = Corpus(lines)
+    with cached(distinct_vectors(corpus.features(run.mode).transform(lines), *draws)) as members:
         starts = [draw_centroids(members, F.col(f"draw_{index}"), run.k) for index in range(len(seeds))]
-        runs = dict(zip(seeds, Lloyd(run.iterations).fit_many(members, starts)))
+        runs = dict(zip(seeds, Lloyd(run.iterations).fit_many(members, starts, corpus.buckets(run.mode))))
     ceiling = min(clustering.last.wsse for clustering in runs.values()) * (1 + EQUAL_ERRORS)
     best = min(seed for seed, clustering in runs.items() if clustering.last.wsse <= ceiling)
+    for seed in runs.keys() - {best}:
+        runs[seed].centroids.discard()
     rows = [(seed, clustering.last.wsse, clustering.last.sizes, seed == best) for seed, clustering in runs.items()]
     summary = small_table(lines.sparkSession, rows, "run_seed int, wsse double, sizes array<bigint>, is_best boolean")
     return summary, runs[best].centroids
