@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, lines_of, rows_of
+from tests.support import assert_same_rows, lines_of, rows_of, vectors_of
 from topicmill.operators import blocks
+from topicmill.operators.estimators import fit_bisecting
 from topicmill.operators.scans import Scanner
 from topicmill.plans import selection
 from topicmill.plans.clustering import Corpus, Mode, Run
@@ -141,3 +142,20 @@ def test_elbow_curve_reads_no_centroids(lines, assert_driver_reads_no_model):
 def test_tasks_list_the_centroids_of_the_best_restart(lines, assert_driver_reads_no_model):
     run = Run(Mode.LLOYD_TFIDF, 5, 1)
     assert_driver_reads_no_model(lambda: selection.compare_restarts(lines, run, [1, 2])[1].table(), files_left=1)
+
+
+def test_a_wide_tree_is_grown_and_used_by_tasks(lines, assert_driver_reads_no_model, monkeypatch):
+    monkeypatch.setattr("topicmill.operators.estimators.MAX_COLLECTED_CELLS", WORDS)
+    with Corpus(lines) as corpus:
+        vectors = corpus.members(Mode.BISECTING)
+        assert_driver_reads_no_model(lambda: fit_bisecting(vectors, 3, 1).node_totals(vectors), files_left=1)
+
+
+def test_stored_centres_make_a_tree_beyond_the_broadcast_limit(spark, set_conf, monkeypatch):
+    monkeypatch.setattr("topicmill.operators.estimators.MAX_COLLECTED_CELLS", 0)
+    vectors = vectors_of(spark, np.random.default_rng(1).normal(size=(60, 10)))
+    expected = rows_of(fit_bisecting(vectors, 4, 1).centres.entries())
+    set_conf(MAX_MODEL_CELLS, 30)
+    centres = fit_bisecting(vectors, 4, 1).centres
+    assert centres.matrix is None
+    assert_same_rows(centres.entries(), expected)

@@ -1,10 +1,11 @@
-"""Bisecting k-means for wide vectors, whose centres stay off the driver while they move.
+"""Bisecting k-means for wide vectors, whose centres stay in the shared folder once they are large.
 
 The steps are those of MLlib, which collects all dense centres in every iteration. Here each split is a Lloyd
 run on the vectors of its node, and the splits of a level share their scans.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager, nullcontext
 from typing import NamedTuple
 
 import numpy as np
@@ -13,9 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.linalg import CentroidMatrix
+from topicmill.functions.vectors import VECTOR
+from topicmill.operators.blocks import StoredMatrix, loaded
 from topicmill.operators.centroids import Centroids
-from topicmill.operators.lloyd import Lloyd
+from topicmill.operators.distances import StoredPlan
+from topicmill.operators.lloyd import Clustering, Lloyd
 from topicmill.operators.views import View
+from topicmill.runtime import cached
 
 ROOT = 1
 
@@ -25,59 +30,105 @@ _MAX_LEVELS = 62
 # In each bucket, the halves of a split start up to this share of their parent's length away from it.
 _NUDGE = 1e-4
 
+# A dense row over the buckets in use, or the place in the shared folder where one lies.
+Centre = np.ndarray | StoredMatrix
+
 
 class Node(NamedTuple):
     """A cluster of the tree, with its centre over the buckets in use."""
 
-    centre: np.ndarray
+    centre: Centre
     size: int
     error: float
 
 
-def centres_of(spark: SparkSession, centres: dict[int, np.ndarray], buckets: np.ndarray) -> Centroids:
-    """Centroids from dense rows over the ``buckets``, given by id."""
+def centres_of(spark: SparkSession, centres: dict[int, Centre], buckets: np.ndarray) -> Centroids:
+    """Centroids from centres over the ``buckets``, given by id."""
     ids = sorted(centres)
-    return Centroids.from_matrix(spark, CentroidMatrix(pa.array(ids), buckets, np.array([centres[n] for n in ids])))
+    ordered = [centres[node] for node in ids]
+    return _made_from(spark, ordered, ids, buckets, lambda rows: np.array([_values(one) for one in ordered[rows]]))
 
 
+@contextmanager
 def grow_by_levels(
     vectors: DataFrame,
     buckets: np.ndarray,
     k: int,
     iterations: int,
     seed: int,
-    with_node: Callable[[dict[int, np.ndarray]], DataFrame],
-) -> dict[int, Node]:
+    with_node: Callable[[Centroids, frozenset[int]], DataFrame],
+) -> Iterator[dict[int, Node]]:
     """The nodes by id after up to ``k - 1`` splits. If a level offers more, the fullest clusters are split.
 
-    Given the centres so far, ``with_node`` returns the vectors with the ``node`` that each descends to.
+    Given the centres so far and their ids, ``with_node`` returns the vectors with the ``node`` that each
+    descends to. Stored centres are removed at the end of the block.
     """
-    spark, directions = vectors.sparkSession, _uniform_rows(seed, len(buckets))
-    mean = Lloyd(1).fit(vectors, centres_of(spark, {ROOT: np.zeros(len(buckets))}, buckets), buckets)
-    nodes = {ROOT: Node(mean.centroids.collected().at(buckets)[0], *mean.last.sizes, *mean.last.errors)}
-    level, splits_left = [ROOT], k - 1
-    for _ in range(_MAX_LEVELS):
-        parents = [node for node in level if nodes[node].error > np.finfo(float).eps * nodes[node].size]
-        if len(parents) > splits_left:
-            parents = sorted(parents, key=lambda node: -nodes[node].size)[:splits_left]
-        if not parents:
-            break
-        starts = []
-        for parent, direction in zip(parents, directions):
-            centre = nodes[parent].centre
-            step = _NUDGE * np.linalg.norm(centre) * direction
-            starts.append(centres_of(spark, {2 * parent: centre - step, 2 * parent + 1: centre + step}, buckets))
-        placed = with_node({node_id: node.centre for node_id, node in nodes.items()})
-        runs = Lloyd(iterations).fit_many(placed, starts, buckets, [View(F.col("node") == node) for node in parents])
-
-        level, splits_left = [], splits_left - len(parents)
-        for parent, run in sorted(zip(parents, runs)):
-            # The last centres are the means of the assignment before the last.
-            sizes, halves = run.history[-2].sizes, [2 * parent, 2 * parent + 1]
-            if all(sizes):
-                nodes.update(zip(halves, map(Node, run.centroids.collected().at(buckets), sizes, run.last.errors)))
-                level += halves
-    return nodes
+    spark, directions, files = vectors.sparkSession, _uniform_rows(seed, len(buckets)), ExitStack()
+
+    def temporary(centroids: Centroids) -> Centroids:
+        files.callback(centroids.discard)
+        return centroids
+
+    def split(parents: list[int]) -> list[Clustering]:
+        starts = [temporary(_halves(spark, node, nodes[node].centre, next(directions), buckets)) for node in parents]
+        if len(nodes) == 1:
+            placing = nullcontext(vectors.select(*VECTOR, F.lit(ROOT).alias("node")))
+        else:
+            tree = temporary(centres_of(spark, {node_id: node.centre for node_id, node in nodes.items()}, buckets))
+            # Without the cache a task would need two Python workers, one to descend and one to scan.
+            placing = cached(with_node(tree, frozenset(nodes)))
+        views = [View(F.col("node") == node) for node in parents]
+        with placing as placed:
+            return Lloyd(iterations).fit_many(placed, starts, buckets, views)
+
+    with files:
+        mean = Lloyd(1).fit(vectors, centres_of(spark, {ROOT: np.zeros(len(buckets))}, buckets), buckets)
+        nodes = {ROOT: Node(*_centres_in(temporary(mean.centroids), buckets), *mean.last.sizes, *mean.last.errors)}
+        level, splits_left = [ROOT], k - 1
+        for _ in range(_MAX_LEVELS):
+            parents = [node for node in level if nodes[node].error > np.finfo(float).eps * nodes[node].size]
+            if len(parents) > splits_left:
+                parents = sorted(parents, key=lambda node: -nodes[node].size)[:splits_left]
+            if not parents:
+                break
+            level, splits_left = [], splits_left - len(parents)
+            for parent, run in sorted(zip(parents, split(parents))):
+                # The last centres are the means of the assignment before the last.
+                sizes, halves, centres = run.history[-2].sizes, [2 * parent, 2 * parent + 1], temporary(run.centroids)
+                if all(sizes):
+                    nodes.update(zip(halves, map(Node, _centres_in(centres, buckets), sizes, run.last.errors)))
+                    level += halves
+        yield nodes
+
+
+def _halves(spark: SparkSession, parent: int, centre: Centre, direction: np.ndarray, buckets: np.ndarray) -> Centroids:
+    """Where the two halves of a split start."""
+
+    def weights(rows: slice) -> np.ndarray:
+        middle = _values(centre)
+        step = _NUDGE * np.linalg.norm(middle) * direction
+        return np.array([middle - step, middle + step])[rows]
+
+    return _made_from(spark, [centre], [2 * parent, 2 * parent + 1], buckets, weights)
+
+
+def _made_from(
+    spark: SparkSession, used: list[Centre], ids: list[int], buckets: np.ndarray, weights: Callable[[slice], np.ndarray]
+) -> Centroids:
+    """Centroids whose ``weights`` are computed by tasks if any of the ``used`` centres is stored."""
+    if any(isinstance(centre, StoredMatrix) for centre in used):
+        return Centroids.made_by_tasks(spark, pa.array(ids), buckets, weights)
+    return Centroids.from_matrix(spark, CentroidMatrix(pa.array(ids), buckets, weights(slice(None))))
+
+
+def _centres_in(centroids: Centroids, buckets: np.ndarray) -> list[Centre]:
+    if isinstance(centroids.plan, StoredPlan):
+        return [centroids.plan.stored.slice(row, 1) for row in range(len(centroids))]
+    return list(centroids.collected().at(buckets))
+
+
+def _values(centre: Centre) -> np.ndarray:
+    return centre if isinstance(centre, np.ndarray) else loaded(centre).weights[0]
 
 
 def _uniform_rows(seed: int, length: int) -> Iterator[np.ndarray]:

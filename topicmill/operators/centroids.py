@@ -62,7 +62,7 @@ class Centroids:
 
         blocks, _ = make_blocks(spark, math.ceil(len(ids) / clusters), make)
         if is_whole:
-            return cls(StoredPlan(spark, StoredMatrix(ids, blocks, 0)))
+            return cls(StoredPlan(spark, StoredMatrix(ids, blocks, 0), buckets))
         return cls(BlockedPlan(spark, blocks, len(ids), clusters, from_arrow_type(ids.type)))
 
     @classmethod

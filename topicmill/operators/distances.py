@@ -8,7 +8,7 @@ for a task to hold: it reads their blocks in turn. ``Centroids`` picks the plan.
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql.types import DataType
 from topicmill.functions.batches import as_lists
 from topicmill.functions.linalg import COSINE, NOISE, CentroidMatrix, Nearest, chunks
 from topicmill.functions.vectors import VECTOR_FIELDS, VectorSource
-from topicmill.operators.blocks import Blocks, StoredMatrix, block_numbers, loaded, make_blocks, save_blocks
+from topicmill.operators.blocks import Blocks, Matrix, StoredMatrix, block_numbers, loaded, make_blocks, save_blocks
 from topicmill.operators.relational import number_rows
 
 ASSIGNMENT = ("cluster_id", "sq_dist", "cosine")
@@ -88,6 +88,14 @@ class BroadcastPlan:
         self.count = len(matrix)
         self.id_type = from_arrow_type(matrix.ids.type)
 
+    @property
+    def buckets(self) -> np.ndarray:
+        return self.matrix.buckets
+
+    def widened(self, buckets: np.ndarray) -> Matrix:
+        """The centroids over an ascending superset of their buckets."""
+        return self.matrix.widened(buckets)
+
     def ids(self) -> DataFrame:
         return self.spark.createDataFrame(pa.table({"cluster_id": self.matrix.ids}))
 
@@ -99,12 +107,12 @@ class BroadcastPlan:
         return source.map(lambda *vectors: nearest_in_batch(*vectors, *blocks(), metric), result_type)
 
     def for_tasks(self) -> Callable[[], Iterable[CentroidMatrix]]:
-        shared, held = self.spark.sparkContext.broadcast(self.matrix.parts()), []
+        fetch, held = self._fetcher(), []
 
         def blocks() -> list[CentroidMatrix]:
             """A task builds the matrix once, so its lengths are computed once too."""
             if not held:
-                held.append(CentroidMatrix(*shared.value))
+                held.append(fetch())
             return held
 
         return blocks
@@ -117,20 +125,32 @@ class BroadcastPlan:
     def discard(self) -> None:
         """There are no files to remove."""
 
+    def _fetcher(self) -> Callable[[], CentroidMatrix]:
+        shared = self.spark.sparkContext.broadcast(self.matrix.parts())
+        return lambda: CentroidMatrix(*shared.value)
+
 
 class StoredPlan(BroadcastPlan):
     """Keeps centroids within the broadcast limit in a file, which the driver reads only when asked for ``matrix``."""
 
-    def __init__(self, spark: SparkSession, stored: StoredMatrix):
+    def __init__(self, spark: SparkSession, stored: StoredMatrix, buckets: np.ndarray | None = None):
         self.spark = spark
         self.stored = stored
         self.count = len(stored.ids)
         self.id_type = from_arrow_type(stored.ids.type)
+        self._buckets = buckets
 
     @cached_property
     def matrix(self) -> CentroidMatrix:
         return loaded(self.stored)
 
+    @property
+    def buckets(self) -> np.ndarray:
+        return self.matrix.buckets if self._buckets is None else self._buckets
+
+    def widened(self, buckets: np.ndarray) -> Matrix:
+        return self.stored if len(buckets) == len(self.buckets) else self.matrix.widened(buckets)
+
     def ids(self) -> DataFrame:
         return self.spark.createDataFrame(pa.table({"cluster_id": self.stored.ids}))
 
@@ -145,6 +165,9 @@ class StoredPlan(BroadcastPlan):
     def discard(self) -> None:
         self.stored.blocks.remove()
 
+    def _fetcher(self) -> Callable[[], CentroidMatrix]:
+        return partial(loaded, self.stored)
+
 
 @dataclass(frozen=True)
 class BlockedPlan:

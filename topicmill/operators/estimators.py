@@ -4,6 +4,7 @@ MLlib keeps its centres dense, so vectors are first renumbered onto the buckets
 depends on the cluster count and the feature space, not on the rows. Cache the vectors before fitting.
 """
 
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +20,7 @@ from topicmill.functions.batches import renumber
 from topicmill.functions.linalg import COSINE, EUCLIDEAN, CentroidMatrix, check_metric
 from topicmill.functions.text import DEFAULT_SEED, MAX_FEATURES
 from topicmill.functions.vectors import VECTOR, VectorSource, fingerprint
-from topicmill.operators.bisection import ROOT, Node, centres_of, grow_by_levels
+from topicmill.operators.bisection import ROOT, Centre, Node, centres_of, grow_by_levels
 from topicmill.operators.centroids import Centroids, mean_centroids
 from topicmill.operators.lloyd import Lloyd
 from topicmill.operators.relational import small_table
@@ -168,10 +169,11 @@ def fit_bisecting(
     if k > 1:
         if 2 * (grown - 1) * iterations * len(buckets) <= MAX_COLLECTED_CELLS:
             model = BisectingKMeans(k=grown, maxIter=iterations, seed=seed).fit(_as_features(vectors, buckets))
-            nodes = _read_nodes(vectors.sparkSession, model)
+            growing = nullcontext(_read_nodes(vectors.sparkSession, model))
         else:
-            nodes = grow_by_levels(vectors, buckets, grown, iterations, seed, partial(_with_node, vectors, buckets))
-        tree = _tree_of(vectors.sparkSession, _best_splits(nodes, k), buckets)
+            growing = grow_by_levels(vectors, buckets, grown, iterations, seed, partial(_with_node, vectors))
+        with growing as nodes:
+            tree = _tree_of(vectors.sparkSession, _best_splits(nodes, k), buckets)
     else:
         mean = _overall_mean(vectors)
         tree = ClusterTree(mean, frozenset([ROOT] if mean else []))
@@ -203,19 +205,17 @@ def _split_leaves(
     return ClusterTree(Centroids.from_vectors(centres), frozenset(node_ids))
 
 
-def _tree_of(spark: SparkSession, centres: dict[int, np.ndarray], buckets: np.ndarray) -> ClusterTree:
+def _tree_of(spark: SparkSession, centres: dict[int, Centre], buckets: np.ndarray) -> ClusterTree:
     return ClusterTree(centres_of(spark, centres, buckets), frozenset(centres))
 
 
-def _with_node(vectors: DataFrame, buckets: np.ndarray, centres: dict[int, np.ndarray]) -> DataFrame:
+def _with_node(vectors: DataFrame, centres: Centroids, node_ids: frozenset[int]) -> DataFrame:
     """The vectors with the id of the ``node`` that each descends to."""
-    if len(centres) == 1:
-        return vectors.select(*VECTOR, F.lit(ROOT).alias("node"))
-    reached = _tree_of(vectors.sparkSession, centres, buckets).with_path(vectors)
+    reached = ClusterTree(centres, node_ids).with_path(vectors)
     return reached.select(*VECTOR, F.element_at("path", -1)["cluster_id"].alias("node"))
 
 
-def _best_splits(nodes: dict[int, Node], k: int) -> dict[int, np.ndarray]:
+def _best_splits(nodes: dict[int, Node], k: int) -> dict[int, Centre]:
     """The centres by node id after the splits that lower the error most, up to ``k`` leaves."""
 
     def gain(node_id: int) -> float:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topicmill.functions.linalg import EUCLIDEAN, NOISE, CentroidMatrix, check_metric
 from topicmill.operators.blocks import Matrix, block_length, loaded
 from topicmill.operators.centroids import Centroids
+from topicmill.operators.distances import BroadcastPlan
 from topicmill.operators.relational import small_table
 from topicmill.operators.report import NEGLIGIBLE_ERROR
 from topicmill.operators.scans import STATISTICS, Scanner, Totals, scan_blocks
@@ -103,18 +104,19 @@ class Lloyd:
             raise ValueError("a run needs at least one centroid")
         limit = size_limit(vectors.sparkSession, MAX_MODEL_CELLS)
         buckets, capacity = buckets_in_use(vectors, limit) if buckets is None else buckets, 0
+        whole = {index: start.plan for index, start in enumerate(starts) if isinstance(start.plan, BroadcastPlan)}
         if buckets is not None:
-            buckets = np.unique(np.concatenate([buckets, *(start.matrix.buckets for start in starts if start.matrix)]))
+            buckets = np.unique(np.concatenate([buckets, *(plan.buckets for plan in whole.values())]))
             capacity = limit // (len(buckets) + STATISTICS) // self._generations
 
         # A view's weights take as much room in the broadcast as one more centroid.
         results, room = {}, [len(start) + (view.idf is not None) for start, view in zip(starts, views)]
-        waiting = [index for index, start in enumerate(starts) if start.matrix and room[index] <= capacity]
+        waiting = [index for index in whole if room[index] <= capacity]
         while waiting:
             team_size = np.searchsorted(np.cumsum([room[index] for index in waiting]), capacity, "right")
             team, waiting = waiting[:team_size], waiting[team_size:]
-            matrices = [starts[index].matrix.widened(buckets) for index in team]
-            results.update(zip(team, self._fit_with_broadcasts(vectors, matrices, [views[index] for index in team])))
+            matrices, own_views = [whole[index].widened(buckets) for index in team], [views[index] for index in team]
+            results.update(zip(team, self._fit_with_broadcasts(vectors, matrices, own_views, buckets)))
         for index, (start, view) in enumerate(zip(starts, views)):
             if index not in results:
                 with nullcontext(vectors) if view.is_whole else persisted(view.of(vectors)) as seen:
@@ -127,12 +129,12 @@ class Lloyd:
         return 2 if self.count_moves else 1
 
     def _fit_with_broadcasts(
-        self, vectors: DataFrame, starts: list[CentroidMatrix], views: list[View]
+        self, vectors: DataFrame, starts: list[Matrix], views: list[View], buckets: np.ndarray
     ) -> list[Clustering]:
         spark, runs = vectors.sparkSession, [_Run([start], []) for start in starts]
-        buckets, results = starts[0].buckets, {}
-        is_small = is_cheap_to_collect(spark, sum(map(len, starts)) * len(buckets))
-        with Scanner(vectors, views, buckets, max(map(len, starts)), self.metric) as scanner:
+        clusters, results = [len(start.ids) for start in starts], {}
+        is_small = is_cheap_to_collect(spark, sum(clusters) * len(buckets))
+        with Scanner(vectors, views, buckets, max(clusters), self.metric) as scanner:
             if self.iterations >= _ITERATIONS_THAT_REPAY_BUNDLES:
                 scanner.keep_bundles()
             while active := {number: run for number, run in enumerate(runs) if not run.is_done}:
