@@ -1,10 +1,13 @@
-"""Tasks work on bounded slices of their batches. The texts are made up of numbers."""
+"""A task needs one Python worker, which works on bounded slices of its batches. The texts are made up of numbers."""
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
+from tests.support import vectors_of
 from topicmill.functions.vectors import VectorSource
+from topicmill.operators.estimators import fit_kmeans
 from topicmill.operators.features import WORD_COUNTS, TextFeatures, hash_texts
 
 
@@ -34,3 +37,22 @@ def test_stored_vectors_are_used_in_slices(spark):
 
 def test_hashed_texts_are_scored_in_slices(spark):
     assert_sliced(hash_texts(long_lines(spark)), TextFeatures(from_hashes=True).source(spark))
+
+
+def test_seeding_converts_each_vector_once(spark, monkeypatch):
+    rows_read, seeded, fit = spark.sparkContext.accumulator(0), [], KMeans.fit
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def seeding(*arguments):
+        before, model = rows_read.value, fit(*arguments)
+        seeded.append(rows_read.value - before)
+        return model
+
+    monkeypatch.setattr(KMeans, "fit", seeding)
+    vectors = vectors_of(spark, np.diag(np.arange(1, 31)))
+    assert len(fit_kmeans(vectors.mapInArrow(counted, vectors.schema), 2, 1)) == 2
+    assert seeded == [30]

@@ -10,6 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel, KMeans
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -27,7 +28,7 @@ from topicmill.operators.relational import small_table
 from topicmill.operators.report import NEGLIGIBLE_ERROR, cluster_totals
 from topicmill.operators.seeding import first_vectors
 from topicmill.operators.vectors import buckets_in_use, distinct_vectors, summarize_copies
-from topicmill.runtime import MAX_FITTED_CELLS, cached, new_folder, size_limit
+from topicmill.runtime import MAX_FITTED_CELLS, cached, new_folder, persisted, size_limit
 from topicmill.sources.filesystem import FileSystem
 
 # MLlib compares all candidate centres with one another on a single machine.
@@ -62,7 +63,9 @@ def fit_kmeans(
         return _overall_mean(vectors)
 
     seeding = KMeans(k=k, maxIter=0, seed=seed, initMode="k-means||", distanceMeasure=metric)
-    centres = np.array(seeding.fit(_as_features(points, buckets)).clusterCenters())
+    # MLlib zips its input with the input's norms. Without the cache, each side would need its own Python worker.
+    with persisted(_as_features(points, buckets), StorageLevel.DISK_ONLY) as features:
+        centres = np.array(seeding.fit(features).clusterCenters())
     spark, ids = vectors.sparkSession, pa.array(np.arange(1, len(centres) + 1))
     start = Centroids.from_matrix(spark, CentroidMatrix(ids, buckets, centres))
     if len(start) < k:

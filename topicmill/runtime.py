@@ -86,13 +86,13 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def persisted(frame: DataFrame) -> Iterator[DataFrame]:
+def persisted(frame: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Keep a DataFrame on the executors for the length of a block.
 
     Partitions of a lost executor are rebuilt from lineage. A result that outlives the block should
     be materialized inside it, or it will compute the DataFrame again.
     """
-    frame.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    frame.persist(level)
     try:
         yield frame
     finally:
