@@ -1,14 +1,19 @@
 """A task needs one Python worker, which works on bounded slices of its batches. The texts are made up of numbers."""
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
-from tests.support import vectors_of
+from tests.support import centroids_of, lines_of, physical_plan, vectors_of
 from topicmill.functions.vectors import VectorSource
 from topicmill.operators.estimators import fit_kmeans
 from topicmill.operators.features import WORD_COUNTS, TextFeatures, hash_texts
+from topicmill.plans.drift import _carry_ids_over
+from topicmill.plans.models import TopicModel
+from topicmill.runtime import persisted
 
 
 def long_lines(spark):
@@ -56,3 +61,20 @@ def test_seeding_converts_each_vector_once(spark, monkeypatch):
     vectors = vectors_of(spark, np.diag(np.arange(1, 31)))
     assert len(fit_kmeans(vectors.mapInArrow(counted, vectors.schema), 2, 1)) == 2
     assert seeded == [30]
+
+
+def test_two_models_are_matched_with_one_python_worker_per_task(spark, monkeypatch):
+    workers, predict = [], TopicModel.predict
+
+    def noting(*arguments):
+        above_cache = physical_plan(predicted := predict(*arguments)).partition("InMemoryTableScan")[0]
+        workers.append(above_cache.count("ArrowEvalPython"))
+        return predicted
+
+    monkeypatch.setattr(TopicModel, "predict", noting)
+    features, axes = TextFeatures(2, from_hashes=True), np.eye(2)
+    old, new = (TopicModel(features, centroids_of(spark, centres)) for centres in (axes, axes[::-1]))
+    with persisted(hash_texts(lines_of(spark, map(str, range(20))), 2)) as lines:
+        matched = _carry_ids_over(old, new, lines, itertools.count(3))
+    assert matched.centroids.matrix.weights.tolist() == axes.tolist()
+    assert workers == [1, 1]
