@@ -10,6 +10,7 @@ from topicmill.operators.scans import Scanner
 from topicmill.plans import selection
 from topicmill.plans.clustering import Corpus, Mode, Run
 from topicmill.plans.mixed_topics import MixedTopics
+from topicmill.plans.models import TopicModel
 from topicmill.plans.topic_structure import merge_topics
 from topicmill.runtime import MAX_MODEL_CELLS
 
@@ -159,3 +160,22 @@ def test_stored_centres_make_a_tree_beyond_the_broadcast_limit(spark, set_conf,
     centres = fit_bisecting(vectors, 4, 1).centres
     assert centres.matrix is None
     assert_same_rows(centres.entries(), expected)
+
+
+def test_a_large_model_is_saved_and_loaded_by_tasks(
+    spark, lines, collected, assert_driver_reads_no_model, monkeypatch, tmp_path
+):
+    monkeypatch.setattr("topicmill.operators.centroids._SMALL_TABLE_ROWS", WORDS // 2)
+    folder = str(tmp_path / "model")
+
+    def reloaded_centres():
+        (fitted := TopicModel.fit(lines, 4, 1)).save(folder)
+        collected.clear()
+        model = TopicModel.load(spark, folder)
+        # The document frequencies take twelve bytes per word.
+        assert sum(collected) < 13 * WORDS
+        assert_same_rows(model.centroids.table(), fitted.centroids.table())
+        assert_same_rows(model.predict(lines), fitted.predict(lines))
+        return model.centroids.table()
+
+    assert_driver_reads_no_model(reloaded_centres, files_left=2)
