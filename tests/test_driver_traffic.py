@@ -179,3 +179,7 @@ def test_a_large_model_is_saved_and_loaded_by_tasks(
         return model.centroids.table()
 
     assert_driver_reads_no_model(reloaded_centres, files_left=2)
+
+
+def test_merging_topics_reads_no_centroids(lines, assert_driver_reads_no_model):
+    assert_driver_reads_no_model(lambda: merge_topics(lines, 4, 1))

@@ -78,6 +78,7 @@ def merge_topics(lines: DataFrame, k: int, iterations: int) -> DataFrame:
         around_origin = centroids.assign(members).withColumn("sq_dist", sq_norm())
         totals, sums = totals_and_sums(around_origin, centroids.ids())
     nodes = _ward_tree(totals.where("size > 0").collect(), _products(sums, k), k + 1)
+    centroids.discard()
 
     below = [(node_id, leaf) for node_id, node in nodes.items() for leaf in node.leaves]
     profiles = sums.join(F.broadcast(small_table(spark, below, "node_id bigint, cluster_id bigint")), "cluster_id")
