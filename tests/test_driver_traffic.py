@@ -183,3 +183,12 @@ def test_a_large_model_is_saved_and_loaded_by_tasks(
 
 def test_merging_topics_reads_no_centroids(lines, assert_driver_reads_no_model):
     assert_driver_reads_no_model(lambda: merge_topics(lines, 4, 1))
+
+
+def test_comparing_weightings_collects_only_the_frequencies(lines, collected, assert_driver_reads_no_model):
+    def compare():
+        collected.clear()
+        return selection.compare_weightings(lines, 2, 1)
+
+    assert_driver_reads_no_model(compare, files_left=2)
+    assert len([size for size in collected if size > 3 * WORDS]) == 1

@@ -12,7 +12,7 @@ from topicmill.functions.text import DEFAULT_SEED, NUM_FEATURES, draw_key
 from topicmill.functions.vectors import VECTOR, entries
 from topicmill.operators.centroids import Centroids
 from topicmill.operators.estimators import fit_bisecting, fit_kmeans
-from topicmill.operators.features import TextFeatures, hashed_counts
+from topicmill.operators.features import IdfModel, TextFeatures, hashed_counts
 from topicmill.operators.groups import lloyd_by_group, tfidf_by_group
 from topicmill.operators.lloyd import Clustering, Lloyd
 from topicmill.operators.report import nest_report, totals_and_sums
@@ -64,14 +64,21 @@ class Run:
 
 
 class Corpus(ExitStack):
-    """Lines to cluster. Within a ``with`` block their vectors are built once and shared by all runs."""
+    """Lines to cluster. Within a ``with`` block their vectors are built once and shared by all runs.
 
-    def __init__(self, lines: DataFrame, seed: int = DEFAULT_SEED, num_features: int = NUM_FEATURES):
+    An ``idf`` that was already fitted on these very lines is not fitted again.
+    """
+
+    def __init__(
+        self, lines: DataFrame, seed: int = DEFAULT_SEED, num_features: int = NUM_FEATURES, idf: IdfModel | None = None
+    ):
         super().__init__()
         self.lines = lines
         self.seed = seed
         self.num_features = num_features
         self._features = {False: TextFeatures(num_features)}
+        if idf:
+            self._features[True] = TextFeatures(num_features, idf)
         self._members = {}
 
     def features(self, mode: Mode) -> TextFeatures:
@@ -90,8 +97,10 @@ class Corpus(ExitStack):
         return self._members[kind]
 
     def buckets(self, mode: Mode) -> np.ndarray | None:
-        """The buckets that a mode's vectors use, where its features already tell."""
-        return self.features(mode).idf.weighted_buckets if mode.uses_idf else None
+        """The buckets that a mode's vectors use, where the document frequencies already tell."""
+        if mode.uses_idf:
+            return self.features(mode).idf.weighted_buckets
+        return self._features[True].idf.buckets if True in self._features else None
 
     def start(self, run: Run) -> Centroids:
         """The drawn vectors that a Lloyd run starts from; raises ``TooFewVectors`` if they don't suffice."""

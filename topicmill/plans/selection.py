@@ -15,7 +15,7 @@ from topicmill.functions.vectors import VECTOR, VectorSource
 from topicmill.operators.agreement import with_adjusted_rand
 from topicmill.operators.centroids import Centroids
 from topicmill.operators.coherence import with_coherence, with_shared_terms
-from topicmill.operators.features import IdfModel, document_frequencies, hashed_counts
+from topicmill.operators.features import IdfModel, document_frequencies, hashed_counts, held_buckets
 from topicmill.operators.lloyd import Lloyd
 from topicmill.operators.relational import small_table
 from topicmill.operators.report import flatten_report, zero_if_negligible
@@ -72,8 +72,10 @@ def compare_restarts(lines: DataFrame, run: Run, seeds: Sequence[int]) -> tuple[
 def compare_weightings(lines: DataFrame, k: int, iterations: int) -> DataFrame:
     """Cross-tabulate all lines by their word-count and TF-IDF clusters, with the adjusted Rand index."""
     labelled, names = lines, {Mode.LLOYD_COUNTS: "counts_cluster", Mode.LLOYD_TFIDF: "tfidf_cluster"}
+    idf = IdfModel.fit(held_buckets(lines))
     for mode, name in names.items():
-        labelled = _lloyd_model(lines, Run(mode, k, iterations)).predict(labelled).withColumnRenamed("cluster_id", name)
+        model = _lloyd_model(lines, Run(mode, k, iterations), idf)
+        labelled = model.predict(labelled).withColumnRenamed("cluster_id", name)
     table = labelled.groupBy(*names.values()).agg(F.count("*").alias("n_lines"))
     return with_adjusted_rand(table, *names.values(), "n_lines")
 
@@ -188,6 +190,6 @@ def _first_draws(counts: DataFrame, idfs: Sequence[IdfModel | None]) -> DataFram
     return chosen.groupBy("draw").agg(F.collect_set("fold").alias("fitted_in"))
 
 
-def _lloyd_model(lines: DataFrame, run: Run) -> TopicModel:
-    with Corpus(lines) as corpus:
+def _lloyd_model(lines: DataFrame, run: Run, idf: IdfModel | None = None) -> TopicModel:
+    with Corpus(lines, idf=idf) as corpus:
         return TopicModel(corpus.features(run.mode), corpus.fit_lloyd(run).centroids)
