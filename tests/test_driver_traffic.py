@@ -192,3 +192,12 @@ def test_comparing_weightings_collects_only_the_frequencies(lines, collected, as
 
     assert_driver_reads_no_model(compare, files_left=2)
     assert len([size for size in collected if size > 3 * WORDS]) == 1
+
+
+def test_coherence_collects_only_the_frequencies(lines, collected, assert_driver_reads_no_model):
+    def compare():
+        collected.clear()
+        return selection.compare_coherence(lines, [Run(Mode.LLOYD_COUNTS, 2, 1), Run(Mode.LLOYD_TFIDF, 2, 1)])
+
+    assert_driver_reads_no_model(compare)
+    assert len([size for size in collected if size > 3 * WORDS]) == 1

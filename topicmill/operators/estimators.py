@@ -154,6 +154,10 @@ class ClusterTree:
         kinds = [(node, 2 * node not in self.node_ids) for node in self.node_ids]
         return totals.join(small_table(vectors.sparkSession, kinds, "cluster_id bigint, is_leaf boolean"), "cluster_id")
 
+    def discard(self) -> None:
+        """See ``Centroids.discard``."""
+        self.centres.discard()
+
 
 def fit_bisecting(
     vectors: DataFrame,

@@ -18,7 +18,7 @@ from topicmill.operators.lloyd import Clustering, Lloyd
 from topicmill.operators.report import nest_report, totals_and_sums
 from topicmill.operators.seeding import draw_centroids, drawable
 from topicmill.operators.terms import top_terms
-from topicmill.runtime import cached
+from topicmill.runtime import cached, materialize
 from topicmill.sources.reports import read_report, write_report
 from topicmill.sources.text_files import read_lines
 
@@ -117,13 +117,16 @@ class Corpus(ExitStack):
         """
         if run.mode.is_lloyd:
             clustering = self.fit_lloyd(run)
-            totals, profile = clustering.totals(), clustering.centroids.entries()
+            model = clustering.centroids
+            totals, profile = clustering.totals(), model.entries()
         else:
             members = self.members(run.mode)
             fit = fit_kmeans if run.mode is Mode.KMEANS else fit_bisecting
             model = fit(members, run.k, run.iterations, self.seed, buckets=self.buckets(run.mode))
-            totals, profile = totals_and_sums(model.assign(members), model.ids())
-        return nest_report(run.mode.algorithm, totals, top_terms(profile, self.lines, num_features=self.num_features))
+            totals, profile = totals_and_sums(model.assign(members), materialize(model.ids()))
+        terms = top_terms(profile, self.lines, num_features=self.num_features)
+        model.discard()
+        return nest_report(run.mode.algorithm, totals, terms)
 
 
 def cluster_files(

@@ -87,6 +87,9 @@ def compare_coherence(lines: DataFrame, runs: Sequence[Run]) -> DataFrame:
     the mean of the mode's coherences, weighted by size.
     """
     with Corpus(lines) as corpus:
+        # Frequencies that any run needs tell all runs their buckets.
+        for run in runs:
+            corpus.features(run.mode)
         reports = {run.mode.value: flatten_report(corpus.report(run)).collect() for run in runs}
     rows = [(mode, row.id, row["size"], row.terms) for mode, report in reports.items() for row in report]
     schema = "run_mode string, cluster_id bigint, size bigint, terms array<string>"
